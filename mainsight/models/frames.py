@@ -1,0 +1,66 @@
+"""Frames: the readings that a handful of points need at one instant, side by side in one row.
+
+A frame has the area's `consumption` and a map `readings` from signal name to valid reading. It
+serves one panel, a group of at most `PANEL_SIZE` points of one area, so its width does not grow
+with the size of the network, and a crowded area is spread over many join keys.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from mainsight.domain import MODEL_PERIOD, SIGNAL
+from mainsight.functions.columns import exprs
+from mainsight.functions.numeric import is_valid
+from mainsight.operators.balance import net_flow
+from mainsight.operators.completeness import TIME, complete_times
+from mainsight.operators.topology import Topology
+from mainsight.sources.workspace import lookup
+
+PANEL = ["area_id", "panel"]
+PANEL_SIZE = 16
+
+# SQL for the names of all signals that a row of `Topology.routes` reads.
+ROUTE_SIGNALS = "concat(array(point_gauge, point_meter, station_gauge), station_meters)"
+
+
+def routes_in_panels(topology: Topology) -> DataFrame:
+    """The topology's routes, each with the `panel` of its point."""
+    place = F.dense_rank().over(Window.partitionBy("area_id").orderBy("point_id")) - 1
+    return lookup(topology.routes().withColumn("panel", F.floor(place / PANEL_SIZE)))
+
+
+def wiring(routes: DataFrame, meters: DataFrame) -> DataFrame:
+    """Which panels each signal feeds: as an input of their routes, as an area meter, or both."""
+    inputs = routes.selectExpr(
+        "network_id", *PANEL, f"explode({ROUTE_SIGNALS}) AS signal_name", "true AS is_input"
+    )
+    boundary = routes.select(*PANEL).distinct().join(meters, "area_id")
+    return lookup(
+        inputs.unionByName(boundary, allowMissingColumns=True)
+        .groupBy(*SIGNAL, *PANEL)
+        .agg(*exprs("bool_or(is_input) AS is_input", "max(n_in) AS n_in", "max(n_out) AS n_out"))
+    )
+
+
+def frames(series: DataFrame, wires: DataFrame) -> DataFrame:
+    """One frame per panel and time at which any of its signals is valid."""
+    entries = "collect_list(struct(signal_name, reading)) FILTER (WHERE is_input)"
+    return (
+        series.where(is_valid())
+        .join(wires, SIGNAL)
+        .groupBy(*PANEL, *TIME)
+        .agg(net_flow().alias("consumption"), F.expr(f"map_from_entries({entries}) AS readings"))
+    )
+
+
+def complete_frames(
+    series: DataFrame,
+    wires: DataFrame,
+    present: DataFrame | None = None,
+    period: tuple[datetime, datetime] = MODEL_PERIOD,
+) -> DataFrame:
+    """The frames of the series' `complete_times`."""
+    times = complete_times(series, present, period)
+    return frames(series, wires).join(times, TIME, "left_semi").drop("network_id")
