@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 MICROSECOND = timedelta(microseconds=1)
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_TICK = "INTERVAL '0.000001' SECOND"
 
 
 def wall_clock(moment: date) -> Column:
@@ -31,9 +32,9 @@ def floor_time(column: str, width: timedelta) -> Column:
 
 def micros(column: str) -> Column:
     """A timestamp as microseconds since 1970."""
-    return F.expr(f"cast(cast({column} - {_EPOCH} AS decimal(18, 6)) * 1000000 AS bigint)")
+    return F.expr(f"({column} - {_EPOCH}) div {_TICK}")
 
 
 def from_micros(column: str) -> Column:
     """The inverse of `micros`."""
-    return F.expr(f"{_EPOCH} + {column} * INTERVAL '0.000001' SECOND")
+    return F.expr(f"{_EPOCH} + {column} * {_TICK}")

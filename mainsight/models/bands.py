@@ -8,10 +8,9 @@ to class. The limits are offsets to subtract, so the low one comes from the high
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import exact_mean, on_grid
+from mainsight.operators.joins import Lookup
 from mainsight.operators.ordering import ranked_percentile, with_rank
-from mainsight.sources.workspace import lookup
 
 N_CLASSES = 5
 LOW_SHARE, HIGH_SHARE = 0.05, 0.95
@@ -58,8 +57,10 @@ def approximate_band_parameters(predictions: DataFrame, n_classes: int = N_CLASS
     cuts = known.groupBy("point_id").agg(
         F.percentile_approx("predicted", shares, _SKETCH_ACCURACY).alias("cuts")
     )
-    classes = known.join(lookup(cuts), "point_id").selectExpr(
-        "point_id", "size(filter(cuts, cut -> cut < predicted)) AS class_id", "predicted", _DEVIATION
+    classes = (
+        Lookup(cuts)
+        .attach_to(known, ["point_id"])
+        .selectExpr("*", "size(filter(cuts, cut -> cut < predicted)) AS class_id", _DEVIATION)
     )
     ends = F.percentile_approx("deviation_factor", [LOW_SHARE, HIGH_SHARE], _SKETCH_ACCURACY)
     return _parameters(classes, ends[0], ends[1])
@@ -85,43 +86,48 @@ def bands_by_rank(predictions: DataFrame, classes: DataFrame, parameters: DataFr
     Each class is a knot that takes its own place among the ranked predictions, after those not
     above its mean. Between knots the band runs straight by place, not by predicted value.
     """
-    knots = lookup(parameters.where("avg_factor IS NOT NULL"))
     passed = (
-        classes.select("point_id", "predicted")
-        .join(knots.select(*CLASS, "avg_prediction"), "point_id")
-        .groupBy(*CLASS)
+        Lookup(parameters.where("avg_factor IS NOT NULL"))
+        .attach_to(classes.select("point_id", "ts", "predicted"), ["point_id"])
+        .groupBy(*CLASS, "avg_factor", "spread_low", "spread_high")
         .agg(F.expr("count_if(predicted <= avg_prediction) AS n_passed"))
     )
     in_order = Window.partitionBy("point_id").orderBy("class_id")
-    placed = passed.join(knots, CLASS).withColumn(
-        "place", F.col("n_passed") + F.row_number().over(in_order)
-    )
+    placed = passed.withColumn("place", F.col("n_passed") + F.row_number().over(in_order))
     rows = classes.unionByName(predictions.where("predicted IS NULL"), allowMissingColumns=True)
     knots_before = "size(filter(knots, (knot, i) -> knot.place - i <= prediction_rank))"
-    return _with_band(rows, placed, f"prediction_rank + {knots_before}").drop(
+    return _with_band(rows, _knots_per_point(placed), f"prediction_rank + {knots_before}").drop(
         "prediction_rank", "class_id", "deviation_factor"
     )
 
 
-def bands_by_value(predictions: DataFrame, parameters: DataFrame) -> DataFrame:
-    """Add limits and bounds to new predictions, which have no rank, by their predicted value."""
+def knots_by_value(parameters: DataFrame) -> Lookup:
+    """Each point's classes as knots at their mean prediction; of equal ones, the first counts."""
     same_value = Window.partitionBy("point_id", "avg_prediction").orderBy("class_id")
-    knots = (
+    return _knots_per_point(
         parameters.where("avg_factor IS NOT NULL")
         .withColumn("copy", F.row_number().over(same_value))
         .where("copy = 1")
         .withColumnRenamed("avg_prediction", "place")
     )
+
+
+def bands_by_value(predictions: DataFrame, knots: Lookup) -> DataFrame:
+    """Add limits and bounds to new predictions, which have no rank, from `knots_by_value`."""
     return _with_band(predictions, knots, "predicted")
 
 
-def _with_band(rows: DataFrame, knots: DataFrame, place: str) -> DataFrame:
-    """Interpolate the knots' parameters at each row's `place`, holding those at the ends."""
+def _knots_per_point(knots: DataFrame) -> Lookup:
     knot = "struct(place, avg_factor + spread_low AS low, avg_factor + spread_high AS high)"
-    per_point = knots.groupBy("point_id").agg(F.expr(f"sort_array(collect_list({knot})) AS knots"))
+    in_order = F.expr(f"sort_array(collect_list({knot})) AS knots")
+    return Lookup(knots.groupBy("point_id").agg(in_order))
+
+
+def _with_band(rows: DataFrame, knots: Lookup, place: str) -> DataFrame:
+    """Interpolate the knots' parameters at each row's `place`, holding those at the ends."""
     share = "nvl(try_divide(place - below.place, above.place - below.place), 0)"
     return (
-        rows.join(lookup(per_point), "point_id", "left")
+        knots.attach_to(rows, ["point_id"], "left")
         .selectExpr("*", f"{place} AS place")
         .selectExpr("*", "size(filter(knots, knot -> knot.place <= place)) AS n_below")
         .selectExpr(
@@ -134,5 +140,7 @@ def _with_band(rows: DataFrame, knots: DataFrame, place: str) -> DataFrame:
             f"predicted * (below.low + (above.low - below.low) * {share}) AS limit_low",
             f"predicted * (below.high + (above.high - below.high) * {share}) AS limit_high",
         )
-        .selectExpr("*", "predicted - limit_low AS lower_bound", "predicted - limit_high AS upper_bound")
+        .selectExpr(
+            "*", "predicted - limit_low AS lower_bound", "predicted - limit_high AS upper_bound"
+        )
     )

@@ -4,20 +4,21 @@ Backtests and cross-validation read the training rows once. They summarise them
 and then both fit and score from those summaries.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainsight.domain import FIT, SIGNAL
+from mainsight.domain import FIT, NOISE, SIGNAL
 from mainsight.functions.clock import day_of, wall_clock
 from mainsight.functions.columns import exprs
 from mainsight.models.fits import CONTEST
 from mainsight.models.least_squares import fitted_model, reported_mse, squared_error, summarise
 from mainsight.models.monitoring import ERROR_MEASURES
-from mainsight.models.training import fit_signals
+from mainsight.operators.joins import Lookup, spread
 from mainsight.operators.quality import Code
-from mainsight.sources.workspace import lookup, spread
+from mainsight.operators.topology import Topology, fit_signals
 
 # A model is only judged if it was trained on at least this many rows.
 MIN_TRAINING_ROWS = 20
@@ -91,17 +92,18 @@ def cross_validate(training: DataFrame, n_folds: int = 5) -> DataFrame:
             reported_mse(F.sum(squared_error("model")) / F.sum("n_rows")).alias("cv_mse"),
         )
     )
-    better = f"filter(rivals, mse -> mse < cv_mse * (1 - {_RANK_TOLERANCE}))"
-    return errors.withColumn(
-        "rivals", F.collect_list("cv_mse").over(Window.partitionBy(*CONTEST))
-    ).selectExpr(*errors.columns, f"1 + size({better}) AS cv_rank")
+    # On a log scale a relative margin is a fixed distance, which a window frame can express.
+    n_better = f"""count(*) OVER (
+        PARTITION BY {", ".join(CONTEST)} ORDER BY ln(greatest(cv_mse, {NOISE / 2}))
+        RANGE BETWEEN UNBOUNDED PRECEDING AND {-math.log1p(-_RANK_TOLERANCE)} PRECEDING)"""
+    return errors.selectExpr("*", f"int(1 + {n_better}) AS cv_rank")
 
 
-def masked_fits(training: DataFrame, routes: DataFrame, codes: DataFrame) -> DataFrame:
+def masked_fits(training: DataFrame, topology: Topology, codes: DataFrame) -> DataFrame:
     """Per fit, the error on its trusted rows before and after dropping the others from training."""
     distrusted = (
-        codes.where(f"code != {Code.GOOD}")
-        .join(lookup(fit_signals(routes).where("is_input")), SIGNAL)
+        Lookup(fit_signals(topology.fit_grid()).where("is_input"))
+        .attach_to(codes.where(f"code != {Code.GOOD}"), SIGNAL)
         .selectExpr(*FIT, "ts", "true AS masked")
         .distinct()
     )
@@ -117,9 +119,8 @@ def masked_fits(training: DataFrame, routes: DataFrame, codes: DataFrame) -> Dat
                 "first(factor) FILTER (WHERE NOT masked) AS trusted",
             )
         )
-        .withColumns(
-            {"before": fitted_model("everything"), "after": fitted_model("nvl(trusted, everything)")}
-        )
+        .withColumn("before", fitted_model("everything"))
+        .withColumn("after", fitted_model("nvl(trusted, everything)"))
     )
     errors = (
         reported_mse(squared_error(model, "trusted") / F.col("n_kept")).alias(f"mse_{model}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mainsight.domain import FIT, NOISE
 from mainsight.models.least_squares import fitted_model, reported_mse
-from mainsight.operators.topology import UNMETERED, fit_grid
+from mainsight.operators.topology import UNMETERED, Topology
 
 CONTEST = ["point_id", "regime"]
 RIDGE_PERCENTS = (1, 10, 100)
@@ -15,7 +15,7 @@ RIDGE_PERCENTS = (1, 10, 100)
 
 def fit_models(summaries: DataFrame) -> DataFrame:
     """Add each summary's `intercept`, `coefficients` and in-sample `mse`, `rmse` and `r2`."""
-    r2 = f"CASE WHEN n_rows < 2 THEN NULL WHEN variance < {NOISE} THEN 1 ELSE 1 - mse / variance END"
+    r2 = f"if(n_rows < 2, NULL, if(variance < {NOISE}, 1, 1 - mse / variance))"
     return (
         summaries.withColumn("model", fitted_model())
         .select(*summaries.columns, "model.*")
@@ -24,25 +24,25 @@ def fit_models(summaries: DataFrame) -> DataFrame:
     )
 
 
-def coefficient_table(models: DataFrame, routes: DataFrame) -> DataFrame:
+def coefficient_table(models: DataFrame, topology: Topology) -> DataFrame:
     """One row per fitted model and feature, with the coefficient in original units."""
     return (
-        models.join(fit_grid(routes), FIT)
+        topology.describe(models)
         .selectExpr("*", "posexplode(coefficients) AS (slot, coefficient)")
         .selectExpr(*FIT, "slot", "features[slot] AS feature", "coefficient", "intercept", "n_rows")
     )
 
 
-def fit_report(models: DataFrame, routes: DataFrame) -> DataFrame:
+def fit_report(models: DataFrame, topology: Topology) -> DataFrame:
     """The quality of every candidate. One without training rows stays, with null errors."""
     return (
-        fit_grid(routes)
+        topology.fit_grid()
         .join(models, FIT, "left")
         .selectExpr(*FIT, "fit_name", "features", "nvl(n_rows, 0) AS n_rows", "mse", "rmse", "r2")
     )
 
 
-def best_fits(models: DataFrame, routes: DataFrame) -> DataFrame:
+def best_fits(models: DataFrame, topology: Topology) -> DataFrame:
     """The model with the lowest error per point and regime, together with its route.
 
     A metered point's model that ignores its draw does not compete. Ties go to the station listed
@@ -51,7 +51,7 @@ def best_fits(models: DataFrame, routes: DataFrame) -> DataFrame:
     contest = Window.partitionBy(*CONTEST)
     candidates = (
         models.select(*FIT, "n_rows", "intercept", "coefficients", "mse")
-        .join(routes, ["point_id", "station_id"])
+        .transform(topology.describe)
         .where(f"point_meter IS NULL OR regime != '{UNMETERED}'")
     )
     return (
@@ -61,7 +61,6 @@ def best_fits(models: DataFrame, routes: DataFrame) -> DataFrame:
         .where(f"mse <= lowest * (1 + {NOISE})")
         .withColumn("place", F.row_number().over(contest.orderBy("ordinal", "station_id")))
         .where("place = 1")
-        .withColumn("fit_name", F.concat_ws("-", "point_name", "station_name", "regime"))
         .drop("lowest", "place")
     )
 

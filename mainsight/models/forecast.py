@@ -13,7 +13,8 @@ from mainsight.domain import DAY, MAX_PRESSURE, MIN_PRESSURE, QUARTER_HOUR, SIGN
 from mainsight.functions.clock import wall_clock
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import is_valid, on_grid
-from mainsight.sources.workspace import checkpoint, lookup
+from mainsight.operators.joins import Lookup
+from mainsight.sources.workspace import checkpoint
 
 SLOTS_PER_DAY = DAY // QUARTER_HOUR
 
@@ -32,8 +33,8 @@ def forecast_day(series: DataFrame, points: DataFrame, day: date) -> DataFrame:
 
     `measured` and `naive_forecast`, the reading 24 hours earlier, are there to judge it by.
     """
-    gauges = lookup(points.selectExpr("point_id", "network_id", "point_gauge AS signal_name"))
-    slots = checkpoint(_slot_totals(series.join(gauges, SIGNAL, "left_semi"), day))
+    gauges = Lookup(points.selectExpr("point_id", "network_id", "point_gauge AS signal_name"))
+    slots = checkpoint(_slot_totals(gauges.select_from(series, SIGNAL), day))
     levels = (
         slots.groupBy(*SIGNAL)
         .agg(*exprs("sum(n_known) AS n_known", "try_divide(sum(total), sum(weight)) AS level"))
@@ -66,9 +67,9 @@ def forecast_day(series: DataFrame, points: DataFrame, day: date) -> DataFrame:
         )
         .where("wanted")
     )
-    ts = wall_clock(day) + F.col("slot") * F.lit(QUARTER_HOUR)
-    return forecasts.join(gauges, SIGNAL).select(
-        "point_id", ts.alias("ts"), "forecast", "measured", "naive_forecast"
+    timed = forecasts.withColumn("ts", wall_clock(day) + F.col("slot") * F.lit(QUARTER_HOUR))
+    return gauges.attach_to(timed, SIGNAL).select(
+        "point_id", "ts", "forecast", "measured", "naive_forecast"
     )
 
 
@@ -80,7 +81,9 @@ def _slot_totals(series: DataFrame, day: date) -> DataFrame:
     return (
         series.where(is_valid() & (F.col("ts") < wall_clock(day + DAY)))
         .selectExpr(
-            "*", f"datediff(DATE'{day}', date(ts)) AS age", "int(hour(ts) * 4 + minute(ts) div 15) AS slot"
+            "*",
+            f"datediff(DATE'{day}', date(ts)) AS age",
+            "int(hour(ts) * 4 + minute(ts) div 15) AS slot",
         )
         .selectExpr("*", weight, "minute(ts) % 15 = 0 AND extract(SECOND FROM ts) = 0 AS on_time")
         .groupBy(*SIGNAL, "slot")

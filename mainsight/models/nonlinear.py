@@ -14,7 +14,8 @@ from mainsight.functions.clock import wall_clock
 from mainsight.functions.numeric import dot, on_grid
 from mainsight.models.fits import CONTEST
 from mainsight.models.least_squares import fitted_model, summarise
-from mainsight.sources.workspace import checkpoint, lookup
+from mainsight.operators.joins import Lookup
+from mainsight.sources.workspace import checkpoint
 
 # The exponent of the flow in the Hazen-Williams formula for head loss.
 _HAZEN_WILLIAMS = 1.852
@@ -45,16 +46,17 @@ def corrected_predictions(predictions: DataFrame, split: datetime) -> DataFrame:
         .selectExpr(*CONTEST, "ts", "is_test", "measured", "predicted AS linear_predicted", _BASIS)
     )
     known = rows.where("NOT is_test").selectExpr("*", "measured - linear_predicted AS residual")
-    reaches = lookup(known.groupBy(*CONTEST).agg(F.expr(f"{_REACH} * avg(abs(residual)) AS reach")))
-    summaries = summarise(
-        known.join(reaches, CONTEST), CONTEST, "basis", "greatest(-reach, least(residual, reach))"
+    reaches = Lookup(known.groupBy(*CONTEST).agg(F.expr(f"{_REACH} * avg(abs(residual)) AS reach")))
+    clipped = "greatest(-reach, least(residual, reach))"
+    models = (
+        summarise(reaches.attach_to(known, CONTEST), CONTEST, "basis", clipped)
+        .select(*CONTEST, fitted_model(penalty=f"{_PRIOR_ROWS} / n_rows").alias("model"))
+        .join(reaches.rows, CONTEST)
     )
-    models = summaries.select(*CONTEST, fitted_model(penalty=f"{_PRIOR_ROWS} / n_rows").alias("model"))
-    correction = F.col("model.intercept") + dot("basis", "model.coefficients")
-    predicted = F.expr("linear_predicted + nvl(greatest(-reach, least(correction, reach)), 0)")
     return (
-        rows.where("is_test")
-        .join(lookup(models.join(reaches, CONTEST)), CONTEST, "left")
-        .withColumn("correction", correction)
-        .select("point_id", "ts", "measured", "linear_predicted", on_grid(predicted).alias("predicted"))
+        Lookup(models)
+        .attach_to(rows.where("is_test"), CONTEST, "left")
+        .withColumn("residual", F.col("model.intercept") + dot("basis", "model.coefficients"))
+        .withColumn("predicted", on_grid(F.expr(f"linear_predicted + nvl({clipped}, 0)")))
+        .select("point_id", "ts", "measured", "linear_predicted", "predicted")
     )

@@ -5,32 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.domain import MIN_PRESSURE, PRESSURE_MARGIN, SIGNAL
+from mainsight.domain import CELL, MIN_PRESSURE, PRESSURE_MARGIN, SIGNAL
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import dot, on_grid
-from mainsight.models.frames import PANEL
-from mainsight.operators.completeness import TIME, network_times
+from mainsight.models.sites import point_readings, station_readings
+from mainsight.operators.completeness import network_times
+from mainsight.operators.joins import Lookup
 from mainsight.operators.quality import Code, quality_codes
 from mainsight.operators.topology import IDLE, RUNNING
-from mainsight.sources.workspace import lookup
 
 FLOW_PERCENTS = (100, 125, 150, 200)
 
-_POINT = ["point_id", "network_id", *PANEL, "point_gauge", "point_meter", "min_flow"]
 
-
-def point_models(winners: DataFrame, routes: DataFrame | None = None) -> DataFrame:
-    """One row per point with its `main` and `idle` model, either of which may be null.
-
-    With `routes`, their points are included even if they have no model at all.
-    """
-    if routes is not None:
-        winners = winners.unionByName(routes.select(*_POINT), allowMissingColumns=True)
-    model = f"""struct(
-        regime, station_id, station_gauge, intercept, coefficients,
-        if(regime = '{RUNNING}', array_append(station_meters, point_meter), station_meters) AS meters)"""
-    return lookup(
-        winners.groupBy(*_POINT).agg(
+def point_models(winners: DataFrame) -> Lookup:
+    """One row per point with its `main` and `idle` model, one of which may be null."""
+    model = "struct(regime, station_id, intercept, coefficients)"
+    return Lookup(
+        winners.groupBy("point_id").agg(
             *exprs(
                 f"first({model}) FILTER (WHERE regime != '{IDLE}') AS main",
                 f"first({model}) FILTER (WHERE regime = '{IDLE}') AS idle",
@@ -39,39 +30,40 @@ def point_models(winners: DataFrame, routes: DataFrame | None = None) -> DataFra
     )
 
 
-def predict(frames: DataFrame, models: DataFrame, flow_tolerance: float = 0.0) -> DataFrame:
-    """The `measured` and `predicted` pressure of each point in each frame that has its gauge.
+def predict(sites: DataFrame, models: Lookup, flow_tolerance: float = 0.0) -> DataFrame:
+    """The `measured` and `predicted` pressure of each point, whenever its gauge has a reading.
 
     The idle model applies while the point's flow is below `min_flow`, if there is one. `predicted`
     is null without the model or an input; `friction` is the part of the drop that flows cause.
     """
-    return _score(frames.join(models, PANEL), flow_tolerance).where("measured IS NOT NULL")
+    gauged = point_readings(sites).where("point_pressure IS NOT NULL")
+    return _score(gauged, sites, models, flow_tolerance).selectExpr(
+        "point_id",
+        "ts",
+        "regime",
+        "station_id",
+        "point_pressure AS measured",
+        "predicted",
+        "flows",
+        "friction",
+        "point_flow AS flow",
+        "area_id",
+        "consumption",
+    )
 
 
-def _score(point_frames: DataFrame, flow_tolerance: float, *keep: str) -> DataFrame:
-    idle = f"idle IS NOT NULL AND min_flow - readings[point_meter] > {flow_tolerance}"
-    flows = "concat(array(consumption), transform(model.meters, name -> readings[name]))"
-    friction = dot("transform(flows, flow -> flow * flow)", "model.coefficients")
-    predicted = on_grid(F.expr("readings[model.station_gauge] - (model.intercept + friction)"))
+def _score(points: DataFrame, sites: DataFrame, models: Lookup, flow_tolerance: float) -> DataFrame:
+    """Choose each row's model, fetch the readings of that model's station, and apply it."""
+    idle = f"idle IS NOT NULL AND min_flow - point_flow > {flow_tolerance}"
+    flows = F.expr(f"if(regime = '{RUNNING}', array_append(flows, point_flow), flows)")
     return (
-        point_frames.selectExpr("*", f"if({idle}, idle, main) AS model")
-        .selectExpr("*", f"{flows} AS flows")
-        .withColumn("friction", friction)
-        .withColumn("predicted", predicted)
-        .selectExpr(
-            "point_id",
-            "ts",
-            "model.regime",
-            "model.station_id",
-            "readings[point_gauge] AS measured",
-            "predicted",
-            "flows",
-            "friction",
-            "readings[point_meter] AS flow",
-            "area_id",
-            "consumption",
-            *keep,
-        )
+        models.attach_to(points, ["point_id"], "left")
+        .withColumn("model", F.expr(f"if({idle}, idle, main)"))
+        .select(*points.columns, "model.*")
+        .join(station_readings(sites).drop("area_id").hint("merge"), ["station_id", "ts"], "left")
+        .withColumn("flows", flows)
+        .withColumn("friction", dot("transform(flows, flow -> flow * flow)", "coefficients"))
+        .withColumn("predicted", on_grid(F.expr("station_pressure - (intercept + friction)")))
     )
 
 
@@ -94,25 +86,22 @@ def demand_scenarios(predictions: DataFrame, percents: Sequence[int] = FLOW_PERC
 
 
 def virtual_sensor(
-    series: DataFrame, config: DataFrame, all_frames: DataFrame, models: DataFrame
+    series: DataFrame, config: DataFrame, all_sites: DataFrame, winners: DataFrame
 ) -> DataFrame:
     """An `estimate` of each point's pressure wherever its own gauge's `code` is not good.
 
-    `all_frames` must include the incomplete times, since a missing gauge makes a time incomplete.
+    `all_sites` must include the incomplete times, since a missing gauge makes a time incomplete.
     """
-    gauges = models.selectExpr("network_id", "point_gauge AS signal_name")
-    codes = quality_codes(series.join(gauges, SIGNAL, "left_semi"), config).selectExpr(
-        *TIME, "signal_name AS point_gauge", "code"
+    gauges = Lookup(
+        winners.selectExpr("point_id", "network_id", "point_gauge AS signal_name").distinct()
     )
+    codes = quality_codes(gauges.select_from(series, SIGNAL), config)
     distrusted = (
-        network_times(series)
-        .join(models.select("point_id", "network_id", *PANEL, "point_gauge"), "network_id")
-        .join(codes.hint("shuffle_hash"), [*TIME, "point_gauge"], "left")
-        .selectExpr("point_id", *PANEL, *TIME, f"nvl(code, {Code.MISSING}) AS code")
+        gauges.fan_out(network_times(series), "network_id")
+        .join(codes.hint("merge"), CELL, "left")
+        .selectExpr("point_id", "ts", f"nvl(code, {Code.MISSING}) AS code")
         .where(f"code != {Code.GOOD}")
+        .join(point_readings(all_sites), ["point_id", "ts"], "left")
     )
-    point_frames = distrusted.join(all_frames, [*PANEL, *TIME], "left").join(
-        models.drop("network_id", *PANEL), "point_id"
-    )
-    scored = _score(point_frames, 0.0, "code")
+    scored = _score(distrusted, all_sites, point_models(winners), flow_tolerance=0.0)
     return scored.selectExpr("point_id", "ts", "code", "predicted AS estimate")

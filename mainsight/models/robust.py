@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from mainsight.domain import FIT
 from mainsight.models import newton
-from mainsight.sources.workspace import checkpoint, lookup, snapshot, spread
+from mainsight.operators.joins import Lookup, spread
+from mainsight.sources.workspace import checkpoint, snapshot
 
 HUBER_THRESHOLD = 5.0
 QUANTILE_PERCENTS = (5, 95)
@@ -25,7 +26,9 @@ PART_ROWS = 20_000
 _PROBLEM = [*FIT, "level"]
 
 
-def huber_fits(training: DataFrame, models: DataFrame, threshold: float = HUBER_THRESHOLD) -> DataFrame:
+def huber_fits(
+    training: DataFrame, models: DataFrame, threshold: float = HUBER_THRESHOLD
+) -> DataFrame:
     """Refit `models` so that residuals beyond `threshold` kPa count linearly, not squared."""
     problems = models.withColumn("level", F.lit(float(threshold)))
     return _minimise(training, problems, newton.HUBER).drop("level")
@@ -50,13 +53,13 @@ def quantile_fits(
 
 def _minimise(training: DataFrame, problems: DataFrame, loss: newton.Loss) -> DataFrame:
     first_search = _call(newton.start_each, loss, newton.SEARCH, "factor", "level")
-    searches = lookup(problems.select(*_PROBLEM, "n_rows", first_search.alias("search")))
+    searches = checkpoint(problems.select(*_PROBLEM, "n_rows", first_search.alias("search")))
     small = searches.where(f"n_rows <= {PART_ROWS}")
     results = [
         _parts(training, small)
         .join(small, FIT)
         .withColumn("search", _call(newton.finish_each, loss, newton.SEARCH, "search", "rows"))
-        .drop("rows")
+        .drop("part", "rows")
     ]
     large = searches.where(f"n_rows > {PART_ROWS}")
     if not large.isEmpty():
@@ -72,14 +75,14 @@ def _minimise(training: DataFrame, problems: DataFrame, loss: newton.Loss) -> Da
 
 def _parts(training: DataFrame, searches: DataFrame) -> DataFrame:
     """The searched fits' training rows, dealt over as many matrices as their number calls for."""
-    sizes = searches.selectExpr(*FIT, f"ceil(n_rows / {PART_ROWS}) AS n_parts").distinct()
-    dealt = training.join(sizes, FIT).selectExpr(
+    sizes = Lookup(searches.selectExpr(*FIT, f"ceil(n_rows / {PART_ROWS}) AS n_parts").distinct())
+    dealt = sizes.attach_to(training, FIT).selectExpr(
         *FIT,
         "pmod(xxhash64(ts), n_parts) AS part",
         "concat(array(1D), squared_flows, array(pressure_drop)) AS line",
     )
     parts = spread(dealt, *FIT, "part").groupBy(*FIT, "part")
-    return parts.agg(F.expr("collect_list(line) AS rows")).drop("part")
+    return parts.agg(F.expr("collect_list(line) AS rows"))
 
 
 def _search_across_tasks(parts: DataFrame, searches: DataFrame, loss: newton.Loss) -> DataFrame:
@@ -87,7 +90,8 @@ def _search_across_tasks(parts: DataFrame, searches: DataFrame, loss: newton.Los
     advanced = _call(newton.advance_each, loss, newton.SEARCH, "search", "totals")
     while not (running := searches.where("NOT search.done")).isEmpty():
         totals = (
-            parts.join(running, FIT)
+            Lookup(running)
+            .attach_to(parts, FIT, salt_by="part")
             .select(*_PROBLEM, F.posexplode(measured).alias("entry", "total"))
             .groupBy(*_PROBLEM, "entry")
             .agg(F.expr("sum(total) AS total"))

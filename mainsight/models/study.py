@@ -1,4 +1,4 @@
-"""The modelling chain for one series, from frames to pressure bands."""
+"""The modelling chain for one series, from its readings to pressure bands."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from mainsight.domain import FIT, MODEL_PERIOD
 from mainsight.functions.clock import wall_clock
-from mainsight.models import bands, fits, frames, prediction, training
+from mainsight.models import bands, fits, prediction, sites, training
 from mainsight.models.least_squares import summarise
-from mainsight.operators.balance import AREA_TIME, area_meters
+from mainsight.operators.balance import Metering
+from mainsight.operators.completeness import TIME, complete_times
+from mainsight.operators.joins import Lookup
 from mainsight.operators.topology import Topology
 from mainsight.sources.warehouse import Warehouse
 from mainsight.sources.workspace import checkpoint
@@ -47,31 +49,38 @@ class PressureStudy:
         return cls(warehouse.history, warehouse.config, topology, train_before=train_before)
 
     @cached_property
-    def routes(self) -> DataFrame:
-        """Each point with each station that supplies it."""
-        return frames.routes_in_panels(self.topology)
+    def wiring(self) -> Lookup:
+        """Which signals belong to which points and stations."""
+        return sites.wiring(self.topology.accepted_points(), self.topology.supplying_stations())
 
     @cached_property
-    def wiring(self) -> DataFrame:
-        """Which signals go into which frames."""
-        return frames.wiring(self.routes, area_meters(self.config, self.topology.areas))
+    def metering(self) -> Metering:
+        """Which signals make up the consumption of the modelled areas."""
+        return Metering(self.config, self.topology.areas_with_points())
 
     @cached_property
-    def frames(self) -> DataFrame:
-        """The models' inputs at the complete times."""
-        complete = frames.complete_frames(self.series, self.wiring, period=self.period)
-        if self.balance is not None:
-            stored = self.balance.select(*AREA_TIME, "consumption")
-            complete = complete.drop("consumption").join(stored, AREA_TIME)
-        return checkpoint(complete)
+    def sites(self) -> DataFrame:
+        """The readings of the points and stations at the complete times."""
+        times = complete_times(self.series, period=self.period)
+        if self.balance is None:
+            balance = self.metering.balance(self.series, times)
+        else:
+            balance = self.balance.join(times, TIME, "left_semi")
+        return checkpoint(sites.site_readings(self.series, self.wiring, balance))
+
+    @cached_property
+    def all_sites(self) -> DataFrame:
+        """The same at all times, complete or not."""
+        balance = self.metering.balance(self.series) if self.balance is None else self.balance
+        return checkpoint(sites.site_readings(self.series, self.wiring, balance))
 
     @cached_property
     def observations(self) -> DataFrame:
         """Each route's inputs at the times that may be learned from."""
-        known = self.frames
+        known = self.sites
         if self.train_before is not None:
             known = known.where(F.col("ts") < wall_clock(self.train_before))
-        return training.observations(known, self.routes, self.flow_tolerance)
+        return training.observations(known, self.flow_tolerance)
 
     @cached_property
     def training_rows(self) -> DataFrame:
@@ -91,13 +100,13 @@ class PressureStudy:
     @cached_property
     def winners(self) -> DataFrame:
         """The best model per point and regime."""
-        return fits.best_fits(self.models, self.routes)
+        return fits.best_fits(self.models, self.topology)
 
     @cached_property
     def scored(self) -> DataFrame:
         """Measured and predicted pressure per point and complete time, with the flows used."""
-        models = prediction.point_models(self.winners, self.routes)
-        return prediction.predict(self.frames, models, self.flow_tolerance)
+        models = prediction.point_models(self.winners)
+        return prediction.predict(self.sites, models, self.flow_tolerance)
 
     @cached_property
     def predictions(self) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from mainsight.domain import FIT, NOISE, SIGNAL
 from mainsight.functions.columns import exprs
-from mainsight.models.frames import PANEL
+from mainsight.models.sites import point_readings, station_readings
+from mainsight.operators.balance import AREA_TIME
 from mainsight.operators.completeness import complete_times, present_signals
 from mainsight.operators.ordering import with_neighbours
-from mainsight.operators.topology import IDLE, RUNNING, UNMETERED, fit_grid
+from mainsight.operators.topology import IDLE, RUNNING, UNMETERED, Topology, fit_signals
 
 # A route has two tracks of times: all of them, and those at which its point is idle.
 TRACK = ["point_id", "station_id", "idle_only"]
@@ -23,27 +24,23 @@ TRACK = ["point_id", "station_id", "idle_only"]
 _BLOCK = timedelta(days=2)
 
 
-def observations(frames: DataFrame, routes: DataFrame, flow_tolerance: float = 0.0) -> DataFrame:
+def observations(sites: DataFrame, flow_tolerance: float = 0.0) -> DataFrame:
     """The `inputs` of each route at each time of its two tracks.
 
     A point runs above `min_flow` and is idle below it; within `flow_tolerance` it does neither.
     """
-    inputs = """struct(
-        concat(array(consumption), transform(station_meters, name -> readings[name])) AS flows,
-        readings[point_meter] AS point_flow,
-        readings[station_gauge] AS station_pressure,
-        readings[point_gauge] AS point_pressure) AS inputs"""
-    idle = f"min_flow - inputs.point_flow > {flow_tolerance}"
+    idle = f"min_flow - point_flow > {flow_tolerance}"
     return (
-        frames.join(routes, PANEL)
-        .selectExpr("point_id", "station_id", "ts", "min_flow", inputs)
+        point_readings(sites)
+        .where("point_pressure IS NOT NULL")
+        .join(station_readings(sites).hint("merge"), AREA_TIME)
         .selectExpr(
             "point_id",
             "station_id",
             f"explode(if({idle}, array(false, true), array(false))) AS idle_only",
             "ts",
-            "inputs",
-            f"(inputs.point_flow - min_flow > {flow_tolerance}) IS TRUE AS running",
+            "struct(flows, point_flow, station_pressure, point_pressure) AS inputs",
+            f"(point_flow - min_flow > {flow_tolerance}) IS TRUE AS running",
         )
     )
 
@@ -91,47 +88,30 @@ def training_rows(observed: DataFrame) -> DataFrame:
     )
 
 
-def fit_signals(routes: DataFrame) -> DataFrame:
-    """The signals each fit needs. `is_input` is false for a meter that only picks idle times."""
-    grid = fit_grid(routes).join(routes.drop("network_id"), ["point_id", "station_id"])
-    inputs = "concat(array(point_gauge, station_gauge), slice(features, 2, size(features)))"
-    selectors = grid.where(f"regime = '{IDLE}'").selectExpr(*FIT, "network_id", "point_meter", "false")
-    return grid.selectExpr(
-        *FIT, "network_id", f"explode({inputs}) AS signal_name", "true AS is_input"
-    ).union(selectors)
-
-
-def row_funnel(series: DataFrame, routes: DataFrame, observed: DataFrame) -> DataFrame:
+def row_funnel(series: DataFrame, topology: Topology, observed: DataFrame) -> DataFrame:
     """Per fit, where its network's complete times went: no input, stale, other regime, or kept."""
-    verdicts = candidate_rows(observed).groupBy(*FIT).agg(
-        *exprs("count_if(NOT is_fresh) AS n_stale", "count_if(is_fresh AND in_regime) AS n_rows")
-    )
+    grid = topology.fit_grid()
+    counts = exprs("count_if(NOT is_fresh) AS stale", "count_if(is_fresh AND in_regime) AS n_rows")
+    verdicts = candidate_rows(observed).groupBy(*FIT).agg(*counts)
     sizes = complete_times(series).groupBy("network_id").agg(F.expr("count(*) AS n_complete"))
-    starved = fit_signals(routes).join(present_signals(series), SIGNAL, "left_anti")
+    starved = fit_signals(grid).join(present_signals(series), SIGNAL, "left_anti")
     return (
-        fit_grid(routes)
-        .join(sizes, "network_id", "left")
+        grid.join(sizes, "network_id", "left")
         .join(verdicts, FIT, "left")
         .join(starved.selectExpr(*FIT, "true AS starved").distinct(), FIT, "left")
-        .fillna(0, ["n_complete", "n_stale", "n_rows"])
-        .withColumns(
-            {
-                "n_no_input": F.expr("if(starved, n_complete, 0)"),
-                "n_stale": F.expr("if(starved, 0, n_stale)"),
-            }
-        )
+        .fillna(0, ["n_complete", "stale", "n_rows"])
         .selectExpr(
             *FIT,
             "n_complete",
-            "n_no_input",
-            "n_stale",
-            "n_complete - n_no_input - n_stale - n_rows AS n_other_regime",
+            "if(starved, n_complete, 0) AS n_no_input",
+            "if(starved, 0, stale) AS n_stale",
+            "if(starved, 0, n_complete - stale - n_rows) AS n_other_regime",
             "n_rows",
         )
     )
 
 
-def feature_scaling(training: DataFrame, routes: DataFrame) -> DataFrame:
+def feature_scaling(training: DataFrame, topology: Topology) -> DataFrame:
     """Each feature's mean and population deviation per fit, and its range in standard units."""
     constant = f"deviation <= {NOISE} * feature_mean"
     return (
@@ -146,7 +126,7 @@ def feature_scaling(training: DataFrame, routes: DataFrame) -> DataFrame:
                 "max(value) AS high",
             )
         )
-        .join(fit_grid(routes), FIT)
+        .transform(topology.describe)
         .selectExpr(
             *FIT,
             "slot",

@@ -7,8 +7,9 @@ from mainsight.domain import HOUR, SIGNAL, TARGET_READINGS_PER_HOUR
 from mainsight.functions.clock import day_of, floor_time
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import valid_or_null
+from mainsight.operators.joins import spread
 from mainsight.operators.spans import merge_steps
-from mainsight.sources.workspace import checkpoint, lookup
+from mainsight.sources.workspace import checkpoint
 
 # A box plot's fences lie this many interquartile ranges outside its box.
 _FENCE = 1.5
@@ -26,8 +27,10 @@ def hourly_availability(readings: DataFrame) -> DataFrame:
     spans = counts.groupBy("network_id").agg(
         *exprs("min(hour_start) AS first_hour", "max(hour_start) AS last_hour")
     )
-    every_hour = "explode(sequence(first_hour, last_hour, INTERVAL 1 HOUR)) AS hour_start"
-    grid = counts.select(*SIGNAL).distinct().join(spans, "network_id").selectExpr(*SIGNAL, every_hour)
+    signals = spread(counts.select(*SIGNAL).distinct().join(spans, "network_id"), *SIGNAL)
+    grid = signals.selectExpr(
+        *SIGNAL, "explode(sequence(first_hour, last_hour, INTERVAL 1 HOUR)) AS hour_start"
+    )
     return grid.join(counts, [*SIGNAL, "hour_start"], "left").selectExpr(
         *SIGNAL,
         "hour_start",
@@ -42,25 +45,26 @@ def density_profile(
 ) -> DataFrame:
     """Box-plot statistics of each signal's readings per hour.
 
-    A configured signal without readings counts as 0 in every hour of its network. A signal has
-    one row per hour here, so the exact percentiles hold a number of values set by the calendar.
+    A configured signal without readings counts as 0 in every hour of its network. The exact
+    quartiles come from a histogram of the counts, so a signal's hours never meet in one task.
     """
-    quartiles = F.expr("percentile(n_readings, array(0.25, 0.5, 0.75))")
+    histogram = availability.groupBy(*SIGNAL, "n_readings").agg(F.expr("count(*) AS hours"))
+    quartiles = F.expr("percentile(n_readings, array(0.25, 0.5, 0.75), hours)")
     inside = f"n_readings BETWEEN q1 - {_FENCE} * (q3 - q1) AND q3 + {_FENCE} * (q3 - q1)"
     boxes = checkpoint(
-        availability.withColumn("q", quartiles.over(Window.partitionBy(*SIGNAL)))
-        .selectExpr(*SIGNAL, "n_readings", "q[0] AS q1", "q[1] AS q2", "q[2] AS q3")
+        histogram.withColumn("q", quartiles.over(Window.partitionBy(*SIGNAL)))
+        .selectExpr("*", "q[0] AS q1", "q[1] AS q2", "q[2] AS q3")
         .groupBy(*SIGNAL)
         .agg(
             *exprs(
-                "count(*) AS n_hours",
+                "sum(hours) AS n_hours",
                 "max(q1) AS q1",
                 "max(q2) AS q2",
                 "max(q3) AS q3",
                 f"min(n_readings) FILTER (WHERE {inside}) AS whisker_low",
                 f"max(n_readings) FILTER (WHERE {inside}) AS whisker_high",
-                f"count_if(NOT {inside}) AS n_outliers",
-                f"count_if(n_readings >= {target}) AS n_on_target",
+                f"sum(if({inside}, 0, hours)) AS n_outliers",
+                f"sum(if(n_readings >= {target}, hours, 0)) AS n_on_target",
             )
         )
     )
@@ -89,7 +93,7 @@ def outage_periods(availability: DataFrame) -> DataFrame:
     )
     empty_hours = (
         availability.where("available = 0")
-        .join(lookup(network_hours), network_hour)
+        .join(network_hours, network_hour)
         .selectExpr("*", "hour_start AS ts", "1L AS n_hours")
     )
     totals = {"n_hours": F.sum, "n_network_hours": F.sum, "at_start": F.max, "at_end": F.max}

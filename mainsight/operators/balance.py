@@ -1,6 +1,6 @@
 """The water balance of supply areas: what flows in, what flows out, and what is used."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.domain import HOUR, QUARTER_HOUR, SIGNAL
@@ -8,8 +8,8 @@ from mainsight.functions.clock import day_of
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import is_valid, snap_to_zero, stable_sum
 from mainsight.operators.completeness import TIME, complete_times, network_times
+from mainsight.operators.joins import Lookup
 from mainsight.operators.quality import Code, quality_codes
-from mainsight.sources.workspace import lookup
 
 # A flow in m3/h that lasts for one cell amounts to this many m3 per unit.
 CELL_HOURS = QUARTER_HOUR / HOUR
@@ -17,6 +17,11 @@ CELL_HOURS = QUARTER_HOUR / HOUR
 AREA_TIME = ["area_id", "ts"]
 FLOWS = ["inflow", "outflow", "consumption"]
 
+BALANCE_SCHEMA = (
+    "area_id bigint, ts timestamp_ntz, network_id bigint, area_name string, "
+    "balance_signal string, inflow double, outflow double, consumption double"
+)
+
 
 def area_meters(config: DataFrame, areas: DataFrame) -> DataFrame:
     """Per area and signal on its boundary, how many sheet rows count it in and how many out."""
@@ -31,7 +36,11 @@ def area_meters(config: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def sheet_links(config: DataFrame, areas: DataFrame) -> DataFrame:
-    """The sheet rows that lead into an area from elsewhere; the outside is a null source."""
+    """The signals that lead into an area from elsewhere, each `n_listed` times in the sheet.
+
+    The outside is a null `source_area_id`.
+    """
+
     def named(end: str) -> DataFrame:
         return areas.selectExpr("network_id", f"area_name AS {end}", f"area_id AS {end}_id")
 
@@ -39,34 +48,43 @@ def sheet_links(config: DataFrame, areas: DataFrame) -> DataFrame:
         config.where("NOT source_area <=> dest_area")
         .join(named("dest_area"), ["network_id", "dest_area"])
         .join(named("source_area"), ["network_id", "source_area"], "left")
-        .select(*SIGNAL, "source_area_id", "dest_area_id")
+        .groupBy(*SIGNAL, "source_area_id", "dest_area_id")
+        .agg(F.expr("count(*) AS n_listed"))
     )
 
 
-def net_flow() -> Column:
-    """Aggregate: an area's consumption, over valid readings joined to its `area_meters`."""
-    return snap_to_zero(stable_sum("reading", "n_in - n_out"))
+def _at_times(sums: DataFrame, areas: Lookup, times: DataFrame) -> DataFrame:
+    """Every area at all `times` of its network, with the columns of `sums`, or zeros."""
+    grid = areas.fan_out(times, "network_id")
+    filled = [name for name in sums.columns if name not in AREA_TIME]
+    return grid.join(sums.hint("merge"), AREA_TIME, "left").fillna(0, filled)
 
 
-def _area_times(series: DataFrame, areas: DataFrame, sums: DataFrame) -> DataFrame:
-    """Every area at every time of its network, with the columns of `sums`, or zeros."""
-    grid = network_times(series).join(areas, "network_id")
-    filled = [name for name in sums.columns if name not in AREA_TIME]
-    return grid.join(sums.hint("shuffle_hash"), AREA_TIME, "left").fillna(0, filled)
+class Metering:
+    """The areas and the meters on their boundaries, resolved once to balance any series."""
 
+    def __init__(self, config: DataFrame, areas: DataFrame):
+        self._areas = Lookup(areas)
+        self._meters = Lookup(area_meters(config, areas))
 
-def gross_flows(series: DataFrame, config: DataFrame, areas: DataFrame) -> DataFrame:
-    """Each area's `inflow` and `outflow` per time. Parts of a series give parts that add up."""
-    sums = (
-        series.where(is_valid())
-        .join(lookup(area_meters(config, areas)), SIGNAL)
-        .groupBy(*AREA_TIME)
-        .agg(
-            stable_sum("reading", "n_in").alias("inflow"),
-            stable_sum("reading", "n_out").alias("outflow"),
+    def gross_flows(self, series: DataFrame, times: DataFrame | None = None) -> DataFrame:
+        """Each area's `inflow` and `outflow` at `times`, or else at all times of its network.
+
+        Missing readings count as 0, so parts of a series give parts that add up.
+        """
+        sums = (
+            self._meters.attach_to(series.where(is_valid()), SIGNAL)
+            .groupBy(*AREA_TIME)
+            .agg(
+                stable_sum("reading", "n_in").alias("inflow"),
+                stable_sum("reading", "n_out").alias("outflow"),
+            )
         )
-    )
-    return _area_times(series, areas, sums)
+        return _at_times(sums, self._areas, network_times(series) if times is None else times)
+
+    def balance(self, series: DataFrame, times: DataFrame | None = None) -> DataFrame:
+        """The gross flows with their difference, `consumption`."""
+        return with_consumption(self.gross_flows(series, times))
 
 
 def with_consumption(gross: DataFrame) -> DataFrame:
@@ -77,40 +95,39 @@ def with_consumption(gross: DataFrame) -> DataFrame:
 
 def flow_balance(series: DataFrame, config: DataFrame, areas: DataFrame) -> DataFrame:
     """Every area's net `consumption` at every time of its network. Missing readings count as 0."""
-    return with_consumption(gross_flows(series, config, areas))
+    return Metering(config, areas).balance(series)
 
 
 def complete_balance(series: DataFrame, config: DataFrame, areas: DataFrame) -> DataFrame:
     """The balance at complete times only, where no gap can pass for low use."""
-    return flow_balance(series, config, areas).join(lookup(complete_times(series)), TIME, "left_semi")
+    return Metering(config, areas).balance(series, complete_times(series))
 
 
 def model_series(series: DataFrame, config: DataFrame, areas: DataFrame) -> DataFrame:
     """Signals and area balances in one long table, at the times when the network is complete."""
-    signals = series.where(is_valid()).selectExpr(
+    times = Lookup(complete_times(series))
+    signals = times.select_from(series.where(is_valid()), TIME).selectExpr(
         *TIME, "false AS is_balance", "signal_name AS series_name", "reading"
     )
-    balances = flow_balance(series, config, areas).selectExpr(
-        *TIME, "true AS is_balance", "area_name AS series_name", "consumption AS reading"
-    )
-    return signals.unionByName(balances).join(lookup(complete_times(series)), TIME, "left_semi")
+    balance = Metering(config, areas).balance(series, times.rows)
+    return signals.union(balance.selectExpr(*TIME, "true", "area_name", "consumption"))
 
 
 def balance_reliability(series: DataFrame, config: DataFrame, areas: DataFrame) -> DataFrame:
     """The balance with a count of its missing and stuck meters, which it cannot show by itself."""
-    meters = lookup(area_meters(config, areas))
+    meters = Lookup(area_meters(config, areas))
+    codes = quality_codes(meters.select_from(series.where(is_valid()), SIGNAL), config)
     sums = (
-        quality_codes(series.where(is_valid()).join(meters, SIGNAL, "left_semi"), config)
-        .join(meters, SIGNAL)
+        meters.attach_to(codes, SIGNAL)
         .groupBy(*AREA_TIME)
         .agg(
-            net_flow().alias("consumption"),
+            snap_to_zero(stable_sum("reading", "n_in - n_out")).alias("consumption"),
             *exprs("count(*) AS n_valid", f"count_if(code = {Code.CONSTANT}) AS n_stuck"),
         )
     )
-    sizes = meters.groupBy("area_id").agg(F.expr("count(*) AS n_meters"))
-    sized_areas = lookup(areas.join(sizes, "area_id", "left").fillna(0, ["n_meters"]))
-    return _area_times(series, sized_areas, sums).selectExpr(
+    sizes = meters.rows.groupBy("area_id").agg(F.expr("count(*) AS n_meters"))
+    sized_areas = Lookup(areas.join(sizes, "area_id", "left").fillna(0, ["n_meters"]))
+    return _at_times(sums, sized_areas, network_times(series)).selectExpr(
         *AREA_TIME,
         "consumption",
         "n_meters",
@@ -122,16 +139,15 @@ def balance_reliability(series: DataFrame, config: DataFrame, areas: DataFrame)
 
 def area_transfers(series: DataFrame, config: DataFrame, areas: DataFrame) -> DataFrame:
     """Daily volumes from one area to another, with backflow as `reverse_volume`."""
-    links = lookup(sheet_links(config, areas).where("source_area_id IS NOT NULL"))
+    links = Lookup(sheet_links(config, areas).where("source_area_id IS NOT NULL"))
     return (
-        series.where(is_valid())
-        .join(links, SIGNAL)
+        links.attach_to(series.where(is_valid()), SIGNAL)
         .groupBy("source_area_id", "dest_area_id", day_of("ts").alias("cal_day"))
         .agg(
             *exprs(
-                "count(*) AS n_terms",
-                f"sum(greatest(reading, 0)) * {CELL_HOURS} AS forward_volume",
-                f"sum(greatest(0, -reading)) * {CELL_HOURS} AS reverse_volume",
+                "sum(n_listed) AS n_terms",
+                f"sum(greatest(reading, 0) * n_listed) * {CELL_HOURS} AS forward_volume",
+                f"sum(greatest(0, -reading) * n_listed) * {CELL_HOURS} AS reverse_volume",
             )
         )
     )

@@ -4,7 +4,7 @@ Rows may repeat. The last row with a tag gives that tag its name, and the first
 gives that name its interpolation method. All text is compared exactly, within its network.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.domain import SIGNAL
@@ -16,14 +16,15 @@ TAG = ["network_id", "tag"]
 
 def mark_effective_rows(config: DataFrame) -> DataFrame:
     """Add `maps_tag` and `sets_method`: whether the row is the one that counts among repeats."""
-    last_of_tag = F.max("config_id").over(Window.partitionBy(*TAG))
-    first_of_name = F.min("config_id").over(Window.partitionBy(*SIGNAL))
-    return config.withColumns(
-        {
-            "maps_tag": F.isnotnull("tag") & (F.col("config_id") == last_of_tag),
-            "sets_method": F.isnotnull("signal_name") & (F.col("config_id") == first_of_name),
-        }
+    last_of_tag = config.dropna(subset="tag").groupBy(*TAG).agg(F.max("config_id").alias("id"))
+    first_of_name = (
+        config.dropna(subset="signal_name").groupBy(*SIGNAL).agg(F.min("config_id").alias("id"))
     )
+    marked = config
+    for flag, rows in {"maps_tag": last_of_tag, "sets_method": first_of_name}.items():
+        flagged = rows.selectExpr("id AS config_id", f"true AS {flag}")
+        marked = marked.join(flagged, "config_id", "left").fillna({flag: False})
+    return marked
 
 
 def tag_names(config: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from mainsight.functions.clock import wall_clock
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import is_valid, valid_or_null
 from mainsight.operators.catalog import signals_of_kind
-from mainsight.sources.workspace import checkpoint, lookup
+from mainsight.operators.joins import Lookup
+from mainsight.sources.workspace import checkpoint
 
 TIME = ["network_id", "ts"]
 
@@ -27,7 +28,7 @@ def present_signals(series: DataFrame) -> DataFrame:
 
 def complete_times(
     series: DataFrame,
-    present: DataFrame | None = None,
+    present: Lookup | None = None,
     period: tuple[datetime, datetime] = MODEL_PERIOD,
 ) -> DataFrame:
     """The times strictly inside `period` at which all of a network's present signals are valid.
@@ -36,16 +37,14 @@ def complete_times(
     """
     start, end = period
     valid = series.where(is_valid())
-    if present is None:
-        present = present_signals(series)
-    else:
-        valid = valid.join(present, SIGNAL, "left_semi")
-    expected = present.groupBy("network_id").agg(F.expr("count(*) AS n_present"))
+    if present is not None:
+        valid = present.select_from(valid, SIGNAL)
+    signals = present_signals(series) if present is None else present.rows
     return (
         valid.where((F.col("ts") > wall_clock(start)) & (F.col("ts") < wall_clock(end)))
         .groupBy(*TIME)
         .agg(F.expr("count(*) AS n_valid"))
-        .join(expected, "network_id")
+        .join(signals.groupBy("network_id").agg(F.expr("count(*) AS n_present")), "network_id")
         .where("n_valid >= n_present")
         .select(*TIME)
     )
@@ -58,19 +57,20 @@ def completeness_blockers(series: DataFrame) -> DataFrame:
     the XOR of all numbers and of those that reported leaves that signal's.
     """
     cells = series.select(*CELL, valid_or_null().alias("reading"))
-    present = lookup(
+    present = Lookup(
         cells.groupBy(*SIGNAL)
         .agg(F.expr("count(reading) AS n_valid"))
         .where("n_valid > 0")
         .withColumn("signal_no", F.monotonically_increasing_id())
     )
-    everyone = present.groupBy("network_id").agg(
+    everyone = present.rows.groupBy("network_id").agg(
         *exprs("count(*) AS n_present", "bit_xor(signal_no) AS all_numbers")
     )
     tallies = checkpoint(
-        cells.join(present, SIGNAL, "left")
+        present.attach_to(cells, SIGNAL, "left")
+        .selectExpr(*TIME, "nvl2(reading, signal_no, NULL) AS reporter")
         .groupBy(*TIME)
-        .agg(*exprs("count(reading) AS n_reported", "bit_xor(nvl2(reading, signal_no, 0)) AS numbers"))
+        .agg(*exprs("count(reporter) AS n_reported", "nvl(bit_xor(reporter), 0) AS numbers"))
         .join(everyone, "network_id")
         .selectExpr("*", "if(n_reported = n_present - 1, all_numbers ^ numbers, NULL) AS signal_no")
         .groupBy("network_id", "signal_no")
@@ -80,7 +80,7 @@ def completeness_blockers(series: DataFrame) -> DataFrame:
         *exprs("sum(n_times) AS n_times", "sum(n_complete) AS n_complete")
     )
     return (
-        present.join(per_network, "network_id")
+        present.rows.join(per_network, "network_id")
         .join(tallies.selectExpr("signal_no", "n_times AS n_sole"), "signal_no", "left")
         .selectExpr(
             *SIGNAL,
@@ -103,8 +103,8 @@ def pad_flows(series: DataFrame, config: DataFrame, without_data: DataFrame) ->
         without_data.selectExpr(*SIGNAL, "true AS padded"), SIGNAL, "left"
     )
     return (
-        network_times(series)
-        .join(lookup(flows), "network_id")
-        .join(series.where(is_valid()).hint("shuffle_hash"), CELL, "left")
+        Lookup(flows)
+        .fan_out(network_times(series), "network_id")
+        .join(series.where(is_valid()).hint("merge"), CELL, "left")
         .selectExpr(*CELL, "reading", "nvl(padded, false) AS padded")
     )

@@ -9,7 +9,7 @@ from mainsight.domain import CELL, EXTRACT_START
 from mainsight.functions.clock import wall_clock
 from mainsight.functions.numeric import exact_mean, is_valid, valid_or_null
 from mainsight.operators.catalog import TAG, channel_names
-from mainsight.sources.workspace import lookup
+from mainsight.operators.joins import Lookup
 
 
 def extract_facts(
@@ -23,8 +23,8 @@ def extract_facts(
     booked = facts.where(F.col("date_key") >= wall_clock(start))
     if end is not None:
         booked = booked.where(F.col("date_key") <= wall_clock(end))
-    channels = lookup(signals.join(config, TAG, "left_semi"))
-    return booked.join(channels, "signal_id").select(
+    channels = Lookup(signals.join(config, TAG, "left_semi"))
+    return channels.attach_to(booked, ["signal_id"]).select(
         "signal_id", *TAG, "date_key", "ts", valid_or_null().alias("reading")
     )
 
@@ -33,12 +33,9 @@ def usable_facts(
     facts: DataFrame, signals: DataFrame, config: DataFrame, start: date = EXTRACT_START
 ) -> DataFrame:
     """The facts booked from `start` on that have a name, a time and a valid reading."""
-    channels = lookup(channel_names(signals, config).where("signal_name IS NOT NULL"))
-    return (
-        facts.where((F.col("date_key") >= wall_clock(start)) & F.isnotnull("ts") & is_valid())
-        .join(channels, "signal_id")
-        .select(*CELL, "reading", "date_key")
-    )
+    channels = Lookup(channel_names(signals, config).where("signal_name IS NOT NULL"))
+    sound = facts.where((F.col("date_key") >= wall_clock(start)) & F.isnotnull("ts") & is_valid())
+    return channels.attach_to(sound, ["signal_id"]).select(*CELL, "reading", "date_key")
 
 
 def classify_facts(
@@ -52,11 +49,8 @@ def classify_facts(
         .when(F.isnull("ts"), "no_time")
         .when(F.isnull("reading"), "no_reading")
     )
-    return (
-        facts.withColumn("reading", valid_or_null())
-        .join(lookup(channel_names(signals, config)), "signal_id", "left")
-        .withColumn("reason", reason)
-    )
+    named = Lookup(channel_names(signals, config)).attach_to(facts, ["signal_id"], "left")
+    return named.withColumn("reading", valid_or_null()).withColumn("reason", reason)
 
 
 def quarantined(classified: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from mainsight.functions.clock import floor_time
 from mainsight.functions.columns import exprs
-from mainsight.sources.workspace import checkpoint, lookup
+from mainsight.operators.joins import Lookup
+from mainsight.sources.workspace import checkpoint
 
 # The largest group that one task ranks by itself.
 MAX_GROUP_ROWS = 50_000
@@ -41,16 +42,13 @@ def with_neighbours(
     return local.where("NOT on_rim").union(rims).drop("block", "on_rim")
 
 
-def join_as_of(
-    rows: DataFrame, updates: DataFrame, keys: Sequence[str], column: str, block: timedelta
-) -> DataFrame:
-    """Add `column` from the key's latest update at or before each row's `ts`, however old.
+def match_as_of(events: DataFrame, keys: Sequence[str], column: str, block: timedelta) -> DataFrame:
+    """An as-of join of two kinds of event in one table: updates, which have `column`, and rows.
 
-    Rows without such an update stay, with a null. `column` must never be null in `updates`.
+    Returns the rows, with `column` from their key's latest update at or before their `ts`, however
+    old. Rows without such an update stay, with a null.
     """
-    events = checkpoint(
-        rows.unionByName(updates.select(*keys, "ts", column), allowMissingColumns=True)
-    ).withColumn("block", floor_time("ts", block))
+    events = checkpoint(events).withColumn("block", floor_time("ts", block))
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -110,9 +108,8 @@ def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
             F.sum("n_rows").over(group).alias("group_size"),
         )
     )
-    return numbered.join(lookup(slices), [*keys, "slice"]).select(
-        *rows.columns, F.expr("serial + shift AS rank"), "group_size"
-    )
+    shifted = Lookup(slices).attach_to(numbered, [*keys, "slice"], salt_by=None)
+    return shifted.select(*rows.columns, F.expr("serial + shift AS rank"), "group_size")
 
 
 def ranked_percentile(column: str, share: float) -> Column:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from mainsight.domain import CELL, DAY, MAX_PRESSURE, MIN_PRESSURE, QUARTER_HOUR, SIGNAL
 from mainsight.functions.clock import MICROSECOND, day_of, floor_time, micros
 from mainsight.functions.columns import exprs
-from mainsight.functions.numeric import is_valid, valid_or_null
+from mainsight.functions.numeric import valid_or_null
 from mainsight.operators.catalog import signals_of_kind
-from mainsight.operators.spans import merge_spans, merge_steps
-from mainsight.sources.workspace import lookup
+from mainsight.operators.completeness import TIME, network_times, present_signals
+from mainsight.operators.joins import Lookup
+from mainsight.operators.spans import merge_steps
+from mainsight.sources.workspace import checkpoint
 
 
 class Code(IntEnum):
@@ -38,7 +40,7 @@ def quality_codes(
     range. Readings that are not valid come back as null. Values within `tolerance` count as equal,
     which a series that was computed rather than stored needs.
     """
-    gauges = lookup(signals_of_kind(config, "Pressure").selectExpr("*", "true AS is_pressure"))
+    gauges = Lookup(signals_of_kind(config, "Pressure").selectExpr("*", "true AS is_pressure"))
     code = f"""
         CASE WHEN reading IS NULL THEN {Code.MISSING}
              WHEN abs(reading - step_earlier) <= {tolerance} THEN {Code.CONSTANT}
@@ -46,7 +48,7 @@ def quality_codes(
              WHEN is_pressure AND reading - {high} > {tolerance} THEN {Code.ABOVE_MAX}
              ELSE {Code.GOOD} END AS code"""
     cells = _with_step_earlier(series.select(*CELL, valid_or_null().alias("reading")))
-    return cells.join(gauges, SIGNAL, "left").selectExpr(*CELL, "reading", code)
+    return gauges.attach_to(cells, SIGNAL, "left").selectExpr(*CELL, "reading", code)
 
 
 def _with_step_earlier(cells: DataFrame) -> DataFrame:
@@ -66,49 +68,31 @@ def _with_step_earlier(cells: DataFrame) -> DataFrame:
     )
 
 
-def apply_rules(codes: DataFrame, series: DataFrame, config: DataFrame, rules: DataFrame) -> DataFrame:
-    """Set every cell of a network in an untrusted period to 6; `base_code` keeps the old code.
+def untrusted_times(series: DataFrame, config: DataFrame, rules: DataFrame) -> DataFrame:
+    """The times of each network that lie in a period of a rule in force, ends included.
 
-    A rule is in force if a signal of its kind has data in `series`. It then covers all signals.
+    A rule is in force if a signal of its kind has data in `series`. It is listed under each day of
+    data that it touches, so that a time is compared with the rules of its own day only.
     """
-    covered = (
-        codes.withColumn("cal_day", day_of("ts"))
-        .alias("cell")
-        .join(
-            lookup(_untrusted_days(series, config, rules)).alias("rule"),
-            F.expr(
-                "cell.network_id = rule.network_id AND cell.cal_day = rule.cal_day "
-                "AND cell.ts BETWEEN rule.start_ts AND rule.end_ts"
-            ),
-            "left",
-        )
-    )
-    return covered.selectExpr(
-        *(f"cell.{name}" for name in CELL),
-        "code AS base_code",
-        f"if(rule.start_ts IS NULL, code, {Code.UNTRUSTED}) AS code",
+    times = checkpoint(network_times(series)).withColumn("cal_day", day_of("ts"))
+    spans = times.groupBy("network_id").agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts"))
+    kinds = config.join(present_signals(series), SIGNAL, "left_semi")
+    days = "sequence(date(greatest(start_ts, first_ts)), date(least(end_ts, last_ts)))"
+    periods = (
+        rules.join(kinds, ["network_id", "kind"], "left_semi")
+        .join(spans, "network_id")
+        .where("start_ts <= end_ts AND start_ts <= last_ts AND end_ts >= first_ts")
+        .selectExpr("network_id AS network", f"explode({days}) AS day", "start_ts", "end_ts")
     )
+    inside = F.expr("network_id = network AND cal_day = day AND ts BETWEEN start_ts AND end_ts")
+    return times.join(periods, inside, "left_semi").select(*TIME)
 
 
-def _untrusted_days(series: DataFrame, config: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rules in force as disjoint periods, each listed under every day of data it touches."""
-    extents = lookup(
-        series.groupBy(*SIGNAL).agg(
-            F.bool_or(is_valid()).alias("has_data"),
-            *exprs("min(ts) AS first_ts", "max(ts) AS last_ts"),
-        )
-    )
-    kinds = config.join(extents.where("has_data"), SIGNAL, "left_semi")
-    in_force = rules.where("start_ts <= end_ts").join(kinds, ["network_id", "kind"], "left_semi")
-    spans = extents.groupBy("network_id").agg(
-        *exprs("min(first_ts) AS first_ts", "max(last_ts) AS last_ts")
-    )
-    days = "sequence(date(greatest(start_ts, first_ts)), date(least(end_ts, last_ts)))"
-    return (
-        merge_spans(in_force, ["network_id"], {})
-        .join(spans, "network_id")
-        .where("start_ts <= last_ts AND end_ts >= first_ts")
-        .selectExpr("network_id", f"explode({days}) AS cal_day", "start_ts", "end_ts")
+def apply_rules(codes: DataFrame, untrusted: DataFrame) -> DataFrame:
+    """Set all of a network's cells at its `untrusted_times` to 6; `base_code` is the old code."""
+    covered = Lookup(untrusted.selectExpr("*", "true AS covered"))
+    return covered.attach_to(codes, TIME, "left").selectExpr(
+        *CELL, "code AS base_code", f"if(covered, {Code.UNTRUSTED}, code) AS code"
     )
 
 
@@ -121,13 +105,19 @@ def scorecard(codes: DataFrame) -> DataFrame:
         "n_constant": Code.CONSTANT,
         "n_missing": Code.MISSING,
     }
-    daily = codes.groupBy(*SIGNAL, day_of("ts").alias("cal_day")).agg(
-        F.expr("count(*) AS n_cells"),
-        *(F.expr(f"count_if(code = {code}) AS {name}") for name, code in counters.items()),
+    daily = checkpoint(
+        codes.groupBy(*SIGNAL, day_of("ts").alias("cal_day")).agg(
+            *exprs("count(*) AS n_cells", f"count_if(code != {Code.GOOD}) AS n_faults"),
+            *(F.expr(f"count_if(code = {code}) AS {name}") for name, code in counters.items()),
+        )
     )
-    worst_first = Window.partitionBy("network_id", "cal_day").orderBy(F.expr("n_good - n_cells"))
-    return daily.withColumns(
-        {"good_share": F.expr("n_good / n_cells"), "fault_rank": F.rank().over(worst_first)}
+    # Only the distinct numbers of faults are ranked, which are few however large the network.
+    level = ["network_id", "cal_day", "n_faults"]
+    worst_first = Window.partitionBy("network_id", "cal_day").orderBy(F.desc("n_faults"))
+    rank = F.sum("count").over(worst_first) - F.col("count") + 1
+    ranks = daily.groupBy(*level).count().select(*level, rank.cast("int").alias("fault_rank"))
+    return daily.join(ranks, level).selectExpr(
+        *SIGNAL, "cal_day", "n_cells", *counters, "n_good / n_cells AS good_share", "fault_rank"
     )
 
 

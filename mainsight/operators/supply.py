@@ -12,7 +12,8 @@ from mainsight.functions.clock import day_of
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import is_valid
 from mainsight.operators.balance import sheet_links
-from mainsight.sources.workspace import lookup, snapshot
+from mainsight.operators.joins import Lookup
+from mainsight.sources.workspace import snapshot
 
 _PAIR = ["source_area_id", "dest_area_id"]
 
@@ -124,11 +125,9 @@ def inlet_shares(series: DataFrame, config: DataFrame, areas: DataFrame) -> Data
 
 def _direct_mixes(series: DataFrame, config: DataFrame, areas: DataFrame) -> DataFrame:
     """The `share` of an area's daily inflow that comes straight from each area or inlet."""
-    links = lookup(sheet_links(config, areas))
+    links = Lookup(sheet_links(config, areas))
     feeds = snapshot(
-        series.where(is_valid())
-        .where("reading > 0")
-        .join(links, SIGNAL)
+        links.attach_to(series.where(is_valid()).where("reading > 0"), SIGNAL)
         .groupBy(
             day_of("ts").alias("cal_day"),
             *exprs(
@@ -137,7 +136,7 @@ def _direct_mixes(series: DataFrame, config: DataFrame, areas: DataFrame) -> Dat
                 "if(source_area_id IS NULL, signal_name, NULL) AS inlet_signal",
             ),
         )
-        .agg(F.expr("sum(reading) AS weight"))
+        .agg(F.expr("sum(reading * n_listed) AS weight"))
     )
     totals = feeds.groupBy("area_id", "cal_day").agg(F.expr("sum(weight) AS total"))
     return feeds.join(totals, ["area_id", "cal_day"]).selectExpr(

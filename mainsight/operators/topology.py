@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.domain import FIT, SIGNAL
+from mainsight.operators.joins import Lookup
 from mainsight.sources.warehouse import Warehouse
 
 # A metered point has a model for while it draws water, one for while it does not, and one that
@@ -26,19 +27,11 @@ class Topology:
         """The topology that a warehouse holds."""
         return cls(warehouse.areas, warehouse.stations, warehouse.points)
 
-    def routes(self) -> DataFrame:
-        """Each point with each station of its area, and the signal names at both ends.
+    def points_in_areas(self, how: str = "inner") -> DataFrame:
+        """The points joined to their areas, with the names of their signals.
 
         `point_meter` is null for an unmetered point, and `min_flow` where it is not a number.
         """
-        return self.points_in_areas().join(self._supplies(), "area_id")
-
-    def accepted_points(self) -> DataFrame:
-        """The points that can be modelled, because their area exists and has a station."""
-        return self.points_in_areas().join(self.stations, "area_id", "left_semi")
-
-    def points_in_areas(self, how: str = "inner") -> DataFrame:
-        """The points joined to their areas."""
         return self.points.join(self.areas, "area_id", how).selectExpr(
             "point_id",
             "area_id",
@@ -50,7 +43,12 @@ class Topology:
             "nanvl(min_flow, NULL) AS min_flow",
         )
 
-    def _supplies(self) -> DataFrame:
+    def accepted_points(self) -> DataFrame:
+        """The points that can be modelled, because their area exists and has a station."""
+        return self.points_in_areas().join(self.stations, "area_id", "left_semi")
+
+    def outlets(self) -> DataFrame:
+        """The stations with the names of their signals; `station_meters` is never null."""
         return self.stations.selectExpr(
             "station_id",
             "area_id",
@@ -60,48 +58,89 @@ class Topology:
             "coalesce(flow_signals, array()) AS station_meters",
         )
 
+    def areas_with_points(self) -> DataFrame:
+        """The areas whose consumption a model may need."""
+        return self.areas.join(self.points, "area_id", "left_semi")
 
-def fit_grid(routes: DataFrame) -> DataFrame:
-    """Every candidate model: a route in one regime, with the flows that are its `features`."""
-    regimes = (
-        f"if(point_meter IS NULL, array('{UNMETERED}'), "
-        f"array('{RUNNING}', '{IDLE}', '{UNMETERED}'))"
-    )
-    return routes.selectExpr("*", f"explode({regimes}) AS regime").selectExpr(
-        *FIT,
-        "network_id",
+    def supplying_stations(self) -> DataFrame:
+        """The `outlets` of the areas with points, with their `network_id`."""
+        networks = self.areas_with_points().select("area_id", "network_id")
+        return self.outlets().join(networks, "area_id")
+
+    def routes(self) -> DataFrame:
+        """Each point with each station of its area."""
+        return Lookup(self.outlets()).fan_out(self.points_in_areas(), "area_id", "point_id")
+
+    def fit_grid(self) -> DataFrame:
+        """Every candidate model: a route in one `regime`, with its `fit_name` and `features`."""
+        regimes = (
+            f"if(point_meter IS NULL, array('{UNMETERED}'), "
+            f"array('{RUNNING}', '{IDLE}', '{UNMETERED}'))"
+        )
+        return _with_labels(self.routes().selectExpr("*", f"explode({regimes}) AS regime"))
+
+    def describe(self, fits: DataFrame) -> DataFrame:
+        """Add the columns of `fit_grid` to rows that are keyed by fit."""
+        at_points = fits.join(self.points_in_areas(), "point_id")
+        return _with_labels(at_points.join(self.outlets().drop("area_id"), "station_id"))
+
+
+def _with_labels(fits: DataFrame) -> DataFrame:
+    own_flow = f"if(regime = '{RUNNING}', array(point_meter), array())"
+    return fits.selectExpr(
+        "*",
         "concat_ws('-', point_name, station_name, regime) AS fit_name",
-        "concat(array(balance_signal), station_meters, "
-        f"if(regime = '{RUNNING}', array(point_meter), array())) AS features",
+        f"concat(array(balance_signal), station_meters, {own_flow}) AS features",
     )
 
 
-def check_points(topology: Topology, config: DataFrame) -> DataFrame:
-    """Each point's `status`, and how many of the signals it needs are not in the signal sheet."""
+def fit_signals(grid: DataFrame) -> DataFrame:
+    """The signals each fit needs. `is_input` is false for a meter that only picks idle times."""
+    inputs = "concat(array(point_gauge, station_gauge), slice(features, 2, size(features)))"
+    selectors = f"if(regime = '{IDLE}', array(point_meter), array())"
+    return grid.selectExpr(
+        "*", f"posexplode(concat({inputs}, {selectors})) AS (place, signal_name)"
+    ).selectExpr(*FIT, *SIGNAL, "place <= size(features) AS is_input")
+
+
+def point_status(topology: Topology) -> DataFrame:
+    """Each point with its area's `n_stations` and a `status`: `ok`, or why it has no models."""
+    supplied = topology.stations.groupBy("area_id").agg(F.expr("count(*) AS n_stations"))
+    status = """
+        CASE WHEN network_id IS NULL THEN 'no_area'
+             WHEN n_stations IS NULL THEN 'no_stations'
+             ELSE 'ok' END AS status"""
     points = topology.points_in_areas("left")
-    own_names = points.selectExpr(
-        "point_id", "network_id", "explode(array(point_gauge, point_meter)) AS signal_name"
-    )
-    station_names = topology.routes().selectExpr(
-        "point_id", "network_id", "explode(array_append(station_meters, station_gauge))"
-    )
-    unconfigured = (
-        own_names.union(station_names)
-        .join(config, SIGNAL, "left_anti")
-        .groupBy("point_id")
-        .agg(F.expr("count(DISTINCT signal_name) AS n_unconfigured"))
+    return points.join(supplied, "area_id", "left").selectExpr("*", status)
+
+
+def check_points(topology: Topology, config: DataFrame) -> DataFrame:
+    """Each point's `status`, and how many of the signals it needs are not in the signal sheet.
+
+    The stations' signals are counted once per area, not once for each of its points.
+    """
+
+    def unconfigured(sites: DataFrame, names: str, *keys: str) -> DataFrame:
+        needed = sites.selectExpr(*keys, "network_id", f"explode({names}) AS signal_name")
+        return needed.where("signal_name IS NOT NULL").join(config, SIGNAL, "left_anti").distinct()
+
+    shared = unconfigured(
+        topology.supplying_stations(), "array_append(station_meters, station_gauge)", "area_id"
     )
-    supplied = topology.stations.groupBy("area_id").agg(F.expr("count(*) AS n_stations"))
+    own = unconfigured(
+        topology.points_in_areas(), "array(point_gauge, point_meter)", "area_id", "point_id"
+    ).join(shared, ["area_id", "signal_name"], "left_anti")
     return (
-        points.join(supplied, "area_id", "left")
-        .join(unconfigured, "point_id", "left")
+        point_status(topology)
+        .join(shared.groupBy("area_id").agg(F.expr("count(*) AS n_shared")), "area_id", "left")
+        .join(own.groupBy("point_id").agg(F.expr("count(*) AS n_own")), "point_id", "left")
+        .fillna(0, ["n_stations", "n_shared", "n_own"])
         .selectExpr(
             "point_id",
             "network_id",
-            "CASE WHEN network_id IS NULL THEN 'no_area' WHEN n_stations IS NULL "
-            "THEN 'no_stations' ELSE 'ok' END AS status",
+            "status",
             "point_meter IS NOT NULL AS metered",
-            "nvl2(network_id, nvl(n_stations, 0), NULL) AS n_stations",
-            "nvl2(network_id, nvl(n_unconfigured, 0), NULL) AS n_unconfigured",
+            "nvl2(network_id, n_stations, NULL) AS n_stations",
+            "nvl2(network_id, n_shared + n_own, NULL) AS n_unconfigured",
         )
     )

@@ -8,9 +8,10 @@ from mainsight.functions.clock import floor_time
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import is_valid, snap_to_zero
 from mainsight.operators.catalog import signals_of_kind
-from mainsight.operators.ordering import join_as_of, with_neighbours
+from mainsight.operators.joins import Lookup
+from mainsight.operators.ordering import match_as_of, with_neighbours
 from mainsight.operators.spans import merge_runs
-from mainsight.sources.workspace import lookup
+from mainsight.operators.topology import Topology
 
 RANGE_PERCENTILES = (1, 5, 50, 95, 99)
 
@@ -25,8 +26,8 @@ def pressure_excursions(
 
     `next_ts` is the time of the signal's first reading after the run, if there is one.
     """
-    gauges = lookup(signals_of_kind(config, "Pressure"))
-    pressures = readings.select(*CELL, "reading").join(gauges, SIGNAL, "left_semi")
+    gauges = Lookup(signals_of_kind(config, "Pressure"))
+    pressures = gauges.select_from(readings.select(*CELL, "reading"), SIGNAL)
     spans = (
         with_neighbours(pressures, SIGNAL, "ts", HOUR, next_ts=1)
         .where(f"reading < {low} OR reading > {high}")
@@ -75,32 +76,28 @@ def bucket_envelope(readings: DataFrame) -> DataFrame:
     )
 
 
-def pressure_drops(readings: DataFrame, routes: DataFrame) -> DataFrame:
+def pressure_drops(readings: DataFrame, topology: Topology) -> DataFrame:
     """For each route and reading of its point, the drop from the station's latest reading."""
-    ends = lookup(
-        routes.select("network_id", "point_id", "station_id", "point_gauge", "station_gauge")
+    at_points = topology.routes().selectExpr(
+        "network_id", "point_gauge AS signal_name", "station_id", "point_id"
     )
-    gauges = ends.selectExpr(
-        "network_id", "explode(array(point_gauge, station_gauge)) AS signal_name"
+    at_stations = topology.supplying_stations().selectExpr(
+        "network_id", "station_gauge AS signal_name", "station_id"
     )
-    pressures = readings.select(*CELL, "reading").join(gauges, SIGNAL, "left_semi")
-    at_points = pressures.selectExpr(
-        "network_id", "signal_name AS point_gauge", "ts", "reading AS point_pressure"
-    ).join(ends, ["network_id", "point_gauge"])
-    at_stations = pressures.selectExpr(
-        "network_id", "signal_name AS station_gauge", "ts", "struct(ts, reading) AS station"
-    )
-    key = ["network_id", "station_gauge"]
-    matched = join_as_of(
-        at_points.drop("point_gauge"), at_stations.join(ends, key, "left_semi"), key, "station", HOUR
+    gauges = Lookup(at_points.unionByName(at_stations, allowMissingColumns=True))
+    events = gauges.attach_to(readings, SIGNAL).selectExpr(
+        "station_id",
+        "point_id",
+        "ts",
+        "reading",
+        "if(point_id IS NULL, struct(ts, reading), NULL) AS station",
     )
-    return matched.select(
+    return match_as_of(events, ["station_id"], "station", HOUR).select(
         "point_id",
         "station_id",
         "ts",
-        "point_pressure",
-        F.expr("station.ts AS station_ts"),
-        snap_to_zero(F.expr("station.reading - point_pressure")).alias("pressure_drop"),
+        *exprs("reading AS point_pressure", "station.ts AS station_ts"),
+        snap_to_zero(F.expr("station.reading - reading")).alias("pressure_drop"),
     )
 
 

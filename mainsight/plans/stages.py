@@ -9,13 +9,14 @@ from mainsight.models.bands import BANDED
 from mainsight.models.fits import fit_report
 from mainsight.models.study import PressureStudy
 from mainsight.operators.availability import density_profile, hourly_availability
-from mainsight.operators.balance import flow_balance
+from mainsight.operators.balance import BALANCE_SCHEMA, flow_balance
 from mainsight.operators.catalog import interpolation_methods, unknown_methods
 from mainsight.operators.completeness import flows_without_data
 from mainsight.operators.ingest import raw_readings
+from mainsight.operators.joins import Lookup
 from mainsight.operators.quality import quality_codes
 from mainsight.operators.resampling import resample
-from mainsight.operators.topology import check_points
+from mainsight.operators.topology import point_status
 from mainsight.plans.scoring import save_models
 from mainsight.sources.store import Store
 from mainsight.sources.warehouse import Warehouse
@@ -71,8 +72,7 @@ def run_validate(
 
 def stored_balance(store: Store) -> DataFrame:
     """The consumption that the validate stage stored."""
-    schema = "area_id bigint, ts timestamp_ntz, network_id bigint, area_name string, consumption double"
-    return store.read(FLOW_BALANCE, schema)
+    return store.read(FLOW_BALANCE, BALANCE_SCHEMA)
 
 
 def validation_outputs(store: Store) -> DataFrame:
@@ -89,9 +89,10 @@ def validation_outputs(store: Store) -> DataFrame:
 
 def run_model(study: PressureStudy, store: Store) -> DataFrame:
     """Store the fit report, the chosen models and bands, and the predictions; return the last."""
-    report_rejected_points(check_points(study.topology, study.config), store)
-    store.write(FIT_REPORT, fit_report(study.models, study.routes))
+    report_rejected_points(point_status(study.topology), store)
+    store.write(FIT_REPORT, fit_report(study.models, study.topology))
     save_models(study, store)
-    named = study.bands.join(study.topology.points, "point_id")
+    names = Lookup(study.topology.points.select("point_id", "point_name"))
+    named = names.attach_to(study.bands, ["point_id"])
     predictions = named.select("point_id", "ts", "point_name", *BANDED)
     return store.write_per_point(PREDICTIONS, predictions, "ts")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainsight.operators import catalog, supply, topology
+from mainsight.domain import FIT
+from mainsight.operators import catalog, supply
 from mainsight.operators.topology import Topology
 from mainsight.plans.imports import import_topology
 from mainsight.sources.store import Store
@@ -28,7 +29,8 @@ def topology_import(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate model: each point with each station of its area and each flow regime."""
-    return topology.fit_grid(Topology.of(Warehouse(spark, folder)).routes())
+    grid = Topology.of(Warehouse(spark, folder)).fit_grid()
+    return grid.select(*FIT, "network_id", "fit_name", "features")
 
 
 def supply_reachability(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,25 +26,25 @@ def training_sets(spark: SparkSession, folder: str) -> DataFrame:
 def training_row_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows the stale-sensor filter and the regime filter cost each fit."""
     study = PressureStudy.of(Warehouse(spark, folder))
-    return training.row_funnel(study.series, study.routes, study.observations)
+    return training.row_funnel(study.series, study.topology, study.observations)
 
 
 def feature_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """How each fit's features are standardised, and how far they reach in standard units."""
     study = PressureStudy.of(Warehouse(spark, folder))
-    return training.feature_scaling(study.training_rows, study.routes)
+    return training.feature_scaling(study.training_rows, study.topology)
 
 
 def fit_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """The least-squares model of every point, station and regime, one row per feature."""
     study = PressureStudy.of(Warehouse(spark, folder))
-    return fits.coefficient_table(study.models, study.routes)
+    return fits.coefficient_table(study.models, study.topology)
 
 
 def fit_report(spark: SparkSession, folder: str) -> DataFrame:
     """The stored report of every fit's rows, features and in-sample errors."""
     study = PressureStudy.of(Warehouse(spark, folder))
-    return Store.scratch(spark).write(FIT_REPORT, fits.fit_report(study.models, study.routes))
+    return Store.scratch(spark).write(FIT_REPORT, fits.fit_report(study.models, study.topology))
 
 
 def best_fits(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def quality_masked_fits(spark: SparkSession, folder: str) -> DataFrame:
     """What each fit gains from leaving out the cells that validation distrusts."""
     study = PressureStudy.of(Warehouse(spark, folder))
     codes = quality_codes_with_rules(spark, folder)
-    return evaluation.masked_fits(study.training_rows, study.routes, codes)
+    return evaluation.masked_fits(study.training_rows, study.topology, codes)
 
 
 def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:

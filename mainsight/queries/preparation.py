@@ -121,8 +121,8 @@ def raw_bucket_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_pressure_drop(spark: SparkSession, folder: str) -> DataFrame:
     """The pressure drop from each station to each point, at every reading of the point."""
-    routes = Topology.of(Warehouse(spark, folder)).routes()
-    return transients.pressure_drops(raw_readings(spark, folder), routes)
+    topology = Topology.of(Warehouse(spark, folder))
+    return transients.pressure_drops(raw_readings(spark, folder), topology)
 
 
 def reading_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainsight.models import bands, forecast, frames, monitoring, prediction
+from mainsight.models import bands, forecast, monitoring, prediction
 from mainsight.models.study import PressureStudy
 from mainsight.operators.topology import Topology
 from mainsight.sources.warehouse import Warehouse
@@ -76,12 +76,7 @@ def demand_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 def virtual_pressure_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """A point's modelled pressure wherever its gauge is missing, stuck or out of range."""
     study = _study(spark, folder)
-    return prediction.virtual_sensor(
-        study.series,
-        study.config,
-        frames.frames(study.series, study.wiring),
-        prediction.point_models(study.winners),
-    )
+    return prediction.virtual_sensor(study.series, study.config, study.all_sites, study.winners)
 
 
 def day_ahead_pressure_forecast(

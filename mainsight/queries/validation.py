@@ -24,8 +24,8 @@ def quality_codes(spark: SparkSession, folder: str) -> DataFrame:
 def quality_codes_with_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The quality codes with the sheet of untrusted periods applied on top."""
     tables = Warehouse(spark, folder)
-    codes = quality_codes(spark, folder)
-    return quality.apply_rules(codes, tables.history, tables.config, tables.rules)
+    untrusted = quality.untrusted_times(tables.history, tables.config, tables.rules)
+    return quality.apply_rules(quality_codes(spark, folder), untrusted)
 
 
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """A Parquet table that is revised a few days at a time, and safely so."""
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mainsight.functions.clock import day_of
 from mainsight.sources.journal import Journal
 from mainsight.sources.store import DAY_COLUMN, write_by_day
 
+# Up to this many days, every task may write a file for each without making too many small ones.
+_FEW_DAYS = 7
+
 
 def days_in(rows: DataFrame, time: str = "ts") -> list[date]:
     """The calendar days on which the rows fall, in order."""
@@ -53,7 +57,8 @@ class DailyTable:
         """Put `rows` in the place of `days`, and of any other day on which they fall."""
         folder = f"{label}-{uuid.uuid4().hex}"
         path = f"{self._path}/{folder}"
-        write_by_day(rows.to(self.read(days=()).schema), self._time, path)
+        typed = rows.to(StructType.fromDDL(self._schema))
+        write_by_day(typed, self._time, path, regroup=not 0 < len(days) <= _FEW_DAYS)
         kept = {day: old for day, old in self._folders().items() if day not in days}
         folders = kept | dict.fromkeys(self._written_days(path), folder)
         self._journal.append(label, folders={str(day): name for day, name in folders.items()})

@@ -16,11 +16,24 @@ log = logging.getLogger(__name__)
 # The name of the folders that hold one calendar day of a table.
 DAY_COLUMN = "ts_day"
 
+# A day is dealt over this many tasks. Adaptive execution merges small shares and splits large ones.
+_WRITERS_PER_DAY = 4
 
-def write_by_day(rows: DataFrame, time: str, path: str, mode: str = "error") -> None:
-    """Write one folder per day of `time`, in files of even size however large a day is."""
-    days = rows.withColumn(DAY_COLUMN, day_of(time)).hint("rebalance", DAY_COLUMN)
-    days.write.partitionBy(DAY_COLUMN).option("partitionOverwriteMode", "static").parquet(path, mode)
+
+def write_by_day(
+    rows: DataFrame, time: str, path: str, mode: str = "error", regroup: bool = True
+) -> None:
+    """Write one folder per day of `time`.
+
+    Rows are regrouped so that files are of even size, however large a day is and however many
+    days there are. Rows known to fall on a few days can do without that shuffle.
+    """
+    days = rows.withColumn(DAY_COLUMN, day_of(time))
+    if regroup:
+        dealt = days.withColumn("writer", F.pmod(F.hash(*rows.columns), _WRITERS_PER_DAY))
+        days = dealt.hint("rebalance", DAY_COLUMN, "writer").drop("writer")
+    writer = days.write.partitionBy(DAY_COLUMN).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode)
 
 
 @dataclass(frozen=True)
