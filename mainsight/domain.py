@@ -2,9 +2,12 @@
 
 from datetime import date, datetime, timedelta
 
-# Columns that identify a signal, a cell of a series, and a candidate pressure model.
+# Columns that identify a signal, a cell of a series, a time of a network or of an area, and a
+# candidate pressure model.
 SIGNAL = ["network_id", "signal_name"]
 CELL = [*SIGNAL, "ts"]
+TIME = ["network_id", "ts"]
+AREA_TIME = ["area_id", "ts"]
 FIT = ["point_id", "station_id", "regime"]
 
 QUARTER_HOUR = timedelta(minutes=15)

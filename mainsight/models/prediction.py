@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainsight.domain import CELL, MIN_PRESSURE, PRESSURE_MARGIN, SIGNAL
+from mainsight.domain import CELL, MIN_PRESSURE, NOISE, PRESSURE_MARGIN, SIGNAL
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import dot, on_grid
 from mainsight.models.sites import point_readings, station_readings
@@ -85,6 +85,29 @@ def demand_scenarios(predictions: DataFrame, percents: Sequence[int] = FLOW_PERC
     )
 
 
+def pressure_headroom(predictions: DataFrame, minimum: float = MIN_PRESSURE) -> DataFrame:
+    """Per point, the percentage of today's flows at which it would first fall to `minimum`.
+
+    That is 0 if the pressure is too low even without flow, and null if flow never lowers it.
+    `tightest_ts` is the time that sets the limit, and `limits_area` marks an area's weakest point.
+    """
+    percent = f"""CASE WHEN reserve <= 0 THEN 0
+                       WHEN friction > {NOISE} THEN 100 * sqrt(reserve / friction) END"""
+    weakest = F.min("max_flow_percent").over(Window.partitionBy("area_id"))
+    return (
+        predictions.where("predicted IS NOT NULL")
+        .selectExpr("*", f"predicted + friction - {minimum} AS reserve")
+        .selectExpr("*", f"{percent} AS percent")
+        .groupBy("point_id", "area_id")
+        .agg(F.expr("min(struct(percent, ts)) FILTER (WHERE percent IS NOT NULL) AS least"))
+        .selectExpr(
+            "point_id", "area_id", "least.percent AS max_flow_percent", "least.ts AS tightest_ts"
+        )
+        .withColumn("limits_area", F.col("max_flow_percent") == weakest)
+        .fillna({"limits_area": False})
+    )
+
+
 def virtual_sensor(
     series: DataFrame, config: DataFrame, all_sites: DataFrame, winners: DataFrame
 ) -> DataFrame:

@@ -7,9 +7,8 @@ that include the time, so no row grows with the size of an area and a crowded ar
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainsight.domain import SIGNAL
+from mainsight.domain import AREA_TIME, SIGNAL
 from mainsight.functions.numeric import is_valid
-from mainsight.operators.balance import AREA_TIME
 from mainsight.operators.joins import Lookup
 
 # One of the two is null.

@@ -7,12 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.domain import FIT, MODEL_PERIOD
+from mainsight.domain import FIT, MODEL_PERIOD, TIME
 from mainsight.functions.clock import wall_clock
 from mainsight.models import bands, fits, prediction, sites, training
 from mainsight.models.least_squares import summarise
 from mainsight.operators.balance import Metering
-from mainsight.operators.completeness import TIME, complete_times
+from mainsight.operators.completeness import complete_times
 from mainsight.operators.joins import Lookup
 from mainsight.operators.topology import Topology
 from mainsight.sources.warehouse import Warehouse

@@ -10,10 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.domain import FIT, NOISE, SIGNAL
+from mainsight.domain import AREA_TIME, FIT, NOISE, SIGNAL
 from mainsight.functions.columns import exprs
 from mainsight.models.sites import point_readings, station_readings
-from mainsight.operators.balance import AREA_TIME
 from mainsight.operators.completeness import complete_times, present_signals
 from mainsight.operators.ordering import with_neighbours
 from mainsight.operators.topology import IDLE, RUNNING, UNMETERED, Topology, fit_signals

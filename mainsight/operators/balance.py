@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.domain import HOUR, QUARTER_HOUR, SIGNAL
+from mainsight.domain import AREA_TIME, HOUR, QUARTER_HOUR, SIGNAL, TIME
 from mainsight.functions.clock import day_of
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import is_valid, snap_to_zero, stable_sum
-from mainsight.operators.completeness import TIME, complete_times, network_times
+from mainsight.operators.completeness import complete_times, network_times
 from mainsight.operators.joins import Lookup
 from mainsight.operators.quality import Code, quality_codes
 
 # A flow in m3/h that lasts for one cell amounts to this many m3 per unit.
 CELL_HOURS = QUARTER_HOUR / HOUR
 
-AREA_TIME = ["area_id", "ts"]
 FLOWS = ["inflow", "outflow", "consumption"]
 
 BALANCE_SCHEMA = (

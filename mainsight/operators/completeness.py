@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.domain import CELL, MODEL_PERIOD, SIGNAL
+from mainsight.domain import CELL, MODEL_PERIOD, SIGNAL, TIME
 from mainsight.functions.clock import wall_clock
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import is_valid, valid_or_null
@@ -13,8 +13,6 @@ from mainsight.operators.catalog import signals_of_kind
 from mainsight.operators.joins import Lookup
 from mainsight.sources.workspace import checkpoint
 
-TIME = ["network_id", "ts"]
-
 
 def network_times(series: DataFrame) -> DataFrame:
     """The times at which a network has any row, valid or not."""

@@ -5,12 +5,12 @@ from enum import IntEnum
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainsight.domain import CELL, DAY, MAX_PRESSURE, MIN_PRESSURE, QUARTER_HOUR, SIGNAL
+from mainsight.domain import CELL, DAY, MAX_PRESSURE, MIN_PRESSURE, QUARTER_HOUR, SIGNAL, TIME
 from mainsight.functions.clock import MICROSECOND, day_of, floor_time, micros
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import valid_or_null
 from mainsight.operators.catalog import signals_of_kind
-from mainsight.operators.completeness import TIME, network_times, present_signals
+from mainsight.operators.completeness import network_times, present_signals
 from mainsight.operators.joins import Lookup
 from mainsight.operators.spans import merge_steps
 from mainsight.sources.workspace import checkpoint
@@ -129,3 +129,21 @@ def fault_episodes(codes: DataFrame) -> DataFrame:
     totals = {"n_cells": F.sum, "min_reading": F.min, "max_reading": F.max}
     episodes = merge_steps(faults, [*SIGNAL, "code"], totals, QUARTER_HOUR)
     return episodes.select(*SIGNAL, "start_ts", "end_ts", "code", *totals)
+
+
+def network_fault_periods(codes: DataFrame, present: DataFrame, untrusted: DataFrame) -> DataFrame:
+    """The periods in which most of a network's `present` signals were not good at once.
+
+    These point at the telemetry rather than at sensors, and belong in the sheet of untrusted
+    periods; `n_listed` counts the times that are among the `untrusted` ones already.
+    """
+    faulty = (
+        codes.groupBy(*TIME)
+        .agg(F.expr(f"count_if(code = {Code.GOOD}) AS n_good"))
+        .join(present.groupBy("network_id").agg(F.expr("count(*) AS n_present")), "network_id")
+        .where("2 * n_good < n_present")
+        .join(untrusted.selectExpr("*", "1L AS n_listed"), TIME, "left")
+        .selectExpr("*", "1L AS n_times", "1 - n_good / n_present AS max_faulty_share")
+    )
+    totals = {"n_times": F.sum, "n_listed": F.sum, "max_faulty_share": F.max}
+    return merge_steps(faulty, ["network_id"], totals, QUARTER_HOUR).fillna(0, ["n_listed"])

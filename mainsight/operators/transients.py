@@ -1,10 +1,12 @@
 """What the raw readings show and 15-minute means hide: peaks, short excursions, instant drops."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainsight.domain import CELL, HOUR, MAX_PRESSURE, MIN_PRESSURE, NOISE, QUARTER_HOUR, SIGNAL
-from mainsight.functions.clock import floor_time
+from mainsight.functions.clock import day_of, floor_time
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import is_valid, snap_to_zero
 from mainsight.operators.catalog import signals_of_kind
@@ -15,6 +17,10 @@ from mainsight.operators.topology import Topology
 
 RANGE_PERCENTILES = (1, 5, 50, 95, 99)
 
+# A surge is a step of more than this many kPa between readings at most this far apart.
+SURGE_SIZE = 50
+SURGE_TIME = timedelta(minutes=1)
+
 # The percentile sketch is off by at most one in this many ranks.
 _SKETCH_ACCURACY = 2000
 
@@ -54,6 +60,32 @@ def pressure_excursions(
     )
 
 
+def pressure_surges(
+    readings: DataFrame, config: DataFrame, size: float = SURGE_SIZE, within: timedelta = SURGE_TIME
+) -> DataFrame:
+    """Per gauge and day, the sudden rises and falls that fatigue pipes, and the largest of each.
+
+    Only the `n_steps` between readings close enough in time count, so slow gauges have no rows.
+    """
+    gauges = Lookup(signals_of_kind(config, "Pressure"))
+    pressures = gauges.select_from(readings, SIGNAL).selectExpr(*CELL, "struct(ts, reading) AS here")
+    return (
+        with_neighbours(pressures, SIGNAL, "here", HOUR, earlier=-1)
+        .where(F.expr("ts - earlier.ts") <= F.lit(within))
+        .selectExpr("*", "here.reading - earlier.reading AS step")
+        .groupBy(*SIGNAL, day_of("ts").alias("cal_day"))
+        .agg(
+            *exprs(
+                "count(*) AS n_steps",
+                f"count_if(step - {size} > {NOISE}) AS n_rises",
+                f"count_if(-step - {size} > {NOISE}) AS n_falls",
+                "greatest(0, max(step)) AS max_rise",
+                "greatest(0, max(-step)) AS max_fall",
+            )
+        )
+    )
+
+
 def bucket_envelope(readings: DataFrame) -> DataFrame:
     """The first, last, lowest and highest reading of each quarter-hour, for charts."""
     bucket = Window.partitionBy(*SIGNAL, "bucket")

@@ -1,11 +1,12 @@
 """Running the batch stages one after another, and picking up after a stop."""
 
 import logging
-from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from mainsight.domain import NOISE
+from mainsight.domain import EXTRACT_START, NOISE
 from mainsight.models.study import PressureStudy
 from mainsight.operators.topology import Topology
 from mainsight.plans import stages
@@ -15,6 +16,8 @@ from mainsight.sources.warehouse import SCHEMAS, Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGES = ("prepare", "validate", "model")
+
 
 def _stored_series(store: Store) -> DataFrame:
     return store.read(stages.RESAMPLED, SCHEMAS["series_history"])
@@ -35,15 +38,12 @@ def _model(warehouse: Warehouse, store: Store) -> DataFrame:
     return stages.run_model(study, store)
 
 
-STAGES: dict[str, Callable[[Warehouse, Store], DataFrame]] = {
-    "prepare": stages.run_prepare,
-    "validate": _validate,
-    "model": _model,
-}
-
-
 def refresh(
-    warehouse: Warehouse, store: Store, last_stage: str = "model", resume: bool = False
+    warehouse: Warehouse,
+    store: Store,
+    last_stage: str = STAGES[-1],
+    resume: bool = False,
+    start: date = EXTRACT_START,
 ) -> list[str]:
     """Run the stages up to `last_stage`, each on the stored output of the one before.
 
@@ -51,18 +51,20 @@ def refresh(
     since it, or any stage before it, last started; so output that is half-written, or older than
     its input, is never taken as finished. Returns the stages that ran.
     """
-    names = list(STAGES)
+    if last_stage not in STAGES:
+        raise ValueError(f"the stages are {STAGES}, not {last_stage!r}")
+    work = dict(zip(STAGES, (partial(stages.run_prepare, start=start), _validate, _model)))
     journal = Journal(store.spark, store.path("_stages"))
     ran = []
     latest_start = 0
-    for name in names[: names.index(last_stage) + 1]:
+    for name in STAGES[: STAGES.index(last_stage) + 1]:
         latest_start = max(latest_start, journal.position(f"{name}-started"))
         if resume and not ran and journal.position(f"{name}-finished") > latest_start:
             log.info("stage %s has already finished", name)
             continue
         log.info("stage %s starts", name)
         journal.append(f"{name}-started")
-        STAGES[name](warehouse, store)
+        work[name](warehouse, store)
         journal.append(f"{name}-finished")
         log.info("stage %s has finished", name)
         ran.append(name)

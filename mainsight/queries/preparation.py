@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainsight.domain import EXTRACT_START
+from mainsight.domain import CELL, EXTRACT_START
 from mainsight.operators import (
     availability,
     catalog,
@@ -53,8 +53,8 @@ def raw_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
 def fact_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table of facts that cannot be used, each with the reason."""
     tables = Warehouse(spark, folder)
-    classified = ingest.classify_facts(tables.facts, tables.signals, tables.config)
-    return Store.scratch(spark).write_series("quarantine", ingest.quarantined(classified), "date_key")
+    unusable = ingest.quarantined(ingest.classify_facts(tables.facts, tables.signals, tables.config))
+    return Store.scratch(spark).write_series("quarantine", unusable, "date_key")
 
 
 def absent_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +95,12 @@ def interpolation_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
     return interpolation.holdout_error(raw_readings(spark, folder))
 
 
+def resampled_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The interpolated signals averaged per quarter-hour, without storing anything."""
+    series = resampling.resample(raw_readings(spark, folder), _methods(spark, folder))
+    return series.select(*CELL, "reading")
+
+
 def resample_frequencies(
     spark: SparkSession, folder: str, minutes: Sequence[int] = (5, 60, 1440)
 ) -> DataFrame:
@@ -114,6 +120,11 @@ def raw_pressure_excursions(spark: SparkSession, folder: str) -> DataFrame:
     return transients.pressure_excursions(raw_readings(spark, folder), config)
 
 
+def pressure_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gauge and day, the sudden pressure steps that fatigue pipes."""
+    return transients.pressure_surges(raw_readings(spark, folder), Warehouse(spark, folder).config)
+
+
 def raw_bucket_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """The first, last, lowest and highest raw reading of each quarter-hour."""
     return transients.bucket_envelope(raw_readings(spark, folder))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainsight.models import bands, forecast, monitoring, prediction
+from mainsight.models import bands, diagnosis, forecast, monitoring, prediction
 from mainsight.models.study import PressureStudy
 from mainsight.operators.topology import Topology
 from mainsight.sources.warehouse import Warehouse
@@ -85,3 +85,18 @@ def day_ahead_pressure_forecast(
     """Each point's pressure on `day`, forecast from earlier days only."""
     tables = Warehouse(spark, folder)
     return forecast.forecast_day(tables.history, Topology.of(tables).accepted_points(), day)
+
+
+def breach_cause_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each breach was a burst, a sensor fault, changed operation or mere scatter."""
+    return diagnosis.diagnose_breaches(_study(spark, folder))
+
+
+def gauge_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each point's gauge creeps away from its model, to plan recalibrations."""
+    return diagnosis.gauge_drift(_study(spark, folder).scored)
+
+
+def pressure_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """How far all flows could grow before each point falls to the minimum pressure."""
+    return prediction.pressure_headroom(_study(spark, folder).scored)

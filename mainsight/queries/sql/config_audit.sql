@@ -1,10 +1,10 @@
 -- One row per sheet row and problem.
--- Uses: signal_config_import, known_methods
+-- Uses: effective_rows, known_methods
 WITH sheet AS (
     SELECT c.*,
            (SELECT list(tag) FROM signals s WHERE s.network_id = c.network_id) AS tags,
            (SELECT list(area_name) FROM areas a WHERE a.network_id = c.network_id) AS area_names
-    FROM signal_config_import c
+    FROM effective_rows c
 ), checked AS (
     SELECT config_id, network_id, unnest([
         if(tag IS NULL OR signal_name IS NULL, 'blank', NULL),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.models import clusters
-from mainsight.operators import balance, completeness, demand, quality
+from mainsight.operators import balance, completeness, demand, quality, thresholds
+from mainsight.operators.topology import Topology
 from mainsight.plans.stages import report_flows_without_data
 from mainsight.sources.store import Store
 from mainsight.sources.warehouse import Warehouse
@@ -38,6 +39,20 @@ def fault_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.fault_episodes(quality_codes(spark, folder))
 
 
+def network_fault_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which most sensors of a network failed together, listed as untrusted or not."""
+    tables = Warehouse(spark, folder)
+    untrusted = quality.untrusted_times(tables.history, tables.config, tables.rules)
+    present = completeness.present_signals(tables.history)
+    return quality.network_fault_periods(quality_codes(spark, folder), present, untrusted)
+
+
+def min_flow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow that best separates each metered point's idle times from its running ones."""
+    tables = Warehouse(spark, folder)
+    return thresholds.suggest_min_flows(tables.history, Topology.of(tables).points_in_areas())
+
+
 def completeness_blockers(spark: SparkSession, folder: str) -> DataFrame:
     """How much modelling data each sensor's gaps cost its network."""
     return completeness.completeness_blockers(Warehouse(spark, folder).history)

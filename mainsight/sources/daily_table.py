@@ -26,7 +26,8 @@ class DailyTable:
     Overwriting Parquet partitions in place loses them if the job stops halfway. A revision
     instead writes its days to a new folder and then journals which folder holds each day. So a
     stop leaves the table as it was, the cost follows the days touched rather than the history,
-    and the journal tells which revisions have been applied. Replaced folders are left in place.
+    and the journal tells which revisions have been applied. Replaced folders are left in place, for
+    readers that still use them; those not in `live_folders` can be expired afterwards.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str = "ts"):
@@ -46,12 +47,15 @@ class DailyTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of some days, or of all, as they are now; later revisions leave them alone."""
-        paths = [
+        return self._spark.read.schema(self._schema).parquet(*self.live_folders(days))
+
+    def live_folders(self, days: Collection[date] | None = None) -> list[str]:
+        """The folders that now hold some days, or all."""
+        return [
             f"{self._path}/{folder}/{DAY_COLUMN}={day}"
             for day, folder in self._folders().items()
             if days is None or day in days
         ]
-        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def replace(self, days: Collection[date], rows: DataFrame, label: str) -> None:
         """Put `rows` in the place of `days`, and of any other day on which they fall."""

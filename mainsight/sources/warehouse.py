@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "measurements": "signal_id bigint, date_key timestamp_ntz, ts timestamp_ntz, reading double",
@@ -31,17 +32,14 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files.
-
-    To read from a catalog or over JDBC instead, override `table`.
-    """
+    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
 
     spark: SparkSession
-    folder: str
+    location: str
 
     def table(self, name: str) -> DataFrame:
         """One of the tables of `SCHEMAS`."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
 
     @property
     def facts(self) -> DataFrame:
@@ -82,3 +80,16 @@ class Warehouse:
     def points(self) -> DataFrame:
         """Places whose pressure is modelled."""
         return self.table("pressure_points")
+
+
+class CatalogWarehouse(Warehouse):
+    """The input tables as tables or views in one namespace of a Spark catalog.
+
+    This is how to read a database: declare its tables with `USING jdbc` and a `partitionColumn`.
+    Columns are matched by name, and a missing one or an unfit type fails at once.
+    """
+
+    def table(self, name: str) -> DataFrame:
+        """One of the tables of `SCHEMAS`."""
+        schema = StructType.fromDDL(SCHEMAS[name])
+        return self.spark.table(f"{self.location}.{name}").select(schema.names).to(schema)
