@@ -64,11 +64,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(arrivals, args.every).awaitTermination()
 
 
-def _print_menu() -> None:
+def _menu() -> str:
+    lines = []
     for title, entries in (("Queries", QUERIES), ("Streams", STREAMS)):
-        print(f"{title}:")
+        lines.append(f"{title}:")
         for name in sorted(entries):
-            print(f"  {name:30}{inspect.getdoc(entries[name]).splitlines()[0]}")
+            lines.append(f"  {name:30}{inspect.getdoc(entries[name]).splitlines()[0]}")
+    return "\n".join(lines)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,7 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`, or in the arguments of the process."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        _print_menu()
+        print(_menu())
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("mainsight").setLevel(logging.INFO)

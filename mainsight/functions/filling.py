@@ -21,28 +21,33 @@ def method_in(methods: tuple[str, ...]) -> Column:
     return F.expr(f"interp_method IN ({', '.join(map(repr, methods))})")
 
 
-def filled_value(earlier: str, later: str, steps: str, elapsed: str) -> Column:
-    """The value that the row's `interp_method` gives a place between two readings.
+def gap_between(earlier: str, later: str) -> Column:
+    """How the row's `interp_method` fills the places between two readings, for `filled_value`.
 
     `earlier` and `later` are structs of `micros`, `position` (on the network's timeline) and
-    `reading`; one of them is null beyond the signal's ends. The place lies `steps` positions and
-    `elapsed` microseconds after `earlier`. An unknown method fills nothing.
+    `reading`; one of them is null beyond the signal's ends. The result is a line that starts at
+    `earlier`, so the method is looked at once per gap. An unknown method fills nothing.
     """
-    previous, following = f"{earlier}.reading", f"{later}.reading"
+    previous, following = F.col(f"{earlier}.reading"), F.col(f"{later}.reading")
     duration = f"({later}.micros - {earlier}.micros)"
 
-    def line(share: str) -> Column:
-        return F.expr(f"{previous} + ({following} - {previous}) * ({share})")
-
-    nearest = F.expr(
-        f"CASE 2 * ({elapsed}) <= {duration} WHEN true THEN {previous} "
-        f"WHEN false THEN {following} END"
-    )
-    return (
-        F.when(method_in(BY_NEXT), F.expr(following))
-        .when(F.expr(f"{following} IS NULL"), F.when(method_in(HOLDING), F.expr(previous)))
-        .when(method_in(BY_POSITION), line(f"({steps}) / ({later}.position - {earlier}.position)"))
-        .when(method_in(BY_TIME), line(f"({elapsed}) / {duration}"))
-        .when(method_in(BY_PREVIOUS), F.expr(previous))
-        .when(method_in(BY_NEAREST), nearest)
+    def slope(methods: tuple[str, ...], run: str) -> Column:
+        rise = f"{later}.reading - {earlier}.reading"
+        return F.when(method_in(methods), F.expr(f"nvl(({rise}) / {run}, 0)")).otherwise(0.0)
+
+    holds = method_in(HOLDING) | (method_in(METHODS) & following.isNotNull())
+    return F.struct(
+        F.expr(f"nvl({earlier}.position, 0) AS position"),
+        F.expr(f"nvl({earlier}.micros, 0) AS micros"),
+        F.when(method_in(BY_NEXT), following).when(holds, previous).alias("start"),
+        slope(BY_POSITION, f"({later}.position - {earlier}.position)").alias("per_step"),
+        slope(BY_TIME, duration).alias("per_micro"),
+        F.when(method_in(BY_NEAREST), F.expr(f"{duration} div 2")).alias("jump_after"),
+        following.alias("jump_to"),
     )
+
+
+def filled_value(gap: str, steps: str, elapsed: str) -> Column:
+    """The value of the place that lies `steps` positions and `elapsed` microseconds into a gap."""
+    line = f"{gap}.start + {gap}.per_step * ({steps}) + {gap}.per_micro * ({elapsed})"
+    return F.expr(f"if({elapsed} > {gap}.jump_after, {gap}.jump_to, {line})")

@@ -1,12 +1,12 @@
 """Pressure-drop models under losses that outliers cannot dominate: Huber and quantile regression.
 
-These need several passes over the rows. A fit's rows are packed into parts of bounded size. A fit
-with a single part is solved inside one task; larger fits take each step as a Spark job over their
-parts, all of them together.
+These need several passes over the rows. A fit's rows are dealt over parts of bounded size, and its
+first part is solved inside a task. That settles the fits with a single part. For the larger ones it
+is a close start, from which they all take their last few steps together, each a job over all parts.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,19 +52,18 @@ def quantile_fits(
 
 
 def _minimise(training: DataFrame, problems: DataFrame, loss: newton.Loss) -> DataFrame:
-    first_search = _call(newton.start_each, loss, newton.SEARCH, "factor", "level")
-    searches = checkpoint(problems.select(*_PROBLEM, "n_rows", first_search.alias("search")))
-    small = searches.where(f"n_rows <= {PART_ROWS}")
-    results = [
-        _parts(training, small)
-        .join(small, FIT)
+    problems = checkpoint(problems.select(*_PROBLEM, "n_rows", "factor"))
+    parts = checkpoint(_parts(training, problems))
+    searches = checkpoint(
+        spread(parts.where("part = 0"), *FIT)
+        .join(problems.hint("merge"), FIT)
+        .withColumn("search", _call(newton.start_each, loss, newton.SEARCH, "factor", "level"))
         .withColumn("search", _call(newton.finish_each, loss, newton.SEARCH, "search", "rows"))
-        .drop("part", "rows")
-    ]
-    large = searches.where(f"n_rows > {PART_ROWS}")
-    if not large.isEmpty():
-        results.append(_search_across_tasks(checkpoint(_parts(training, large)), large, loss))
-    return reduce(DataFrame.unionByName, results).selectExpr(
+        .select(*_PROBLEM, "n_rows", "search")
+    )
+    settled = searches.where(f"n_rows <= {PART_ROWS}")
+    refined = _search_across_tasks(parts, searches.where(f"n_rows > {PART_ROWS}"), loss)
+    return settled.unionByName(refined).selectExpr(
         *_PROBLEM,
         "n_rows",
         "search.weights[0] AS intercept",
@@ -73,9 +72,9 @@ def _minimise(training: DataFrame, problems: DataFrame, loss: newton.Loss) -> Da
     )
 
 
-def _parts(training: DataFrame, searches: DataFrame) -> DataFrame:
-    """The searched fits' training rows, dealt over as many matrices as their number calls for."""
-    sizes = Lookup(searches.selectExpr(*FIT, f"ceil(n_rows / {PART_ROWS}) AS n_parts").distinct())
+def _parts(training: DataFrame, problems: DataFrame) -> DataFrame:
+    """The problems' training rows, dealt over as many matrices as their number calls for."""
+    sizes = Lookup(problems.selectExpr(*FIT, f"ceil(n_rows / {PART_ROWS}) AS n_parts").distinct())
     dealt = sizes.attach_to(training, FIT).selectExpr(
         *FIT,
         "pmod(xxhash64(ts), n_parts) AS part",
@@ -86,6 +85,9 @@ def _parts(training: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _search_across_tasks(parts: DataFrame, searches: DataFrame, loss: newton.Loss) -> DataFrame:
+    """Take searches that ended on one part further, until they end on all parts."""
+    reopened = F.col("search").withField("done", F.lit(False)).withField("objective", F.lit(inf))
+    searches = searches.withColumn("search", reopened)
     measured = _call(newton.measure_each, loss, "array<double>", "search", "rows")
     advanced = _call(newton.advance_each, loss, newton.SEARCH, "search", "totals")
     while not (running := searches.where("NOT search.done")).isEmpty():

@@ -1,8 +1,9 @@
 """Joining many rows to a smaller table, whatever that table's size and however hot a key."""
 
+import copy
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mainsight.sources.workspace import checkpoint
@@ -38,6 +39,12 @@ class Lookup:
         threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         self.is_small = not threshold.startswith("-") and size.get["bytes"] <= MAX_BROADCAST_BYTES
 
+    def where(self, condition: Column | str) -> "Lookup":
+        """Some of the table's rows. They need no measuring, as they cannot be more."""
+        narrowed = copy.copy(self)
+        narrowed.rows = self.rows.where(condition)
+        return narrowed
+
     def attach_to(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", salt_by: str | None = "ts"
     ) -> DataFrame:

@@ -67,8 +67,10 @@ def robust_fits(spark: SparkSession, folder: str) -> DataFrame:
 def quantile_fits(spark: SparkSession, folder: str) -> DataFrame:
     """The best fits retrained to the 5th and 95th percentile of the pressure drop."""
     study = PressureStudy.of(Warehouse(spark, folder))
-    chosen = study.models.join(study.winners, FIT, "left_semi")
-    return robust.quantile_fits(study.training_rows, chosen)
+    rows = checkpoint(study.training_rows)
+    models = checkpoint(fits.fit_models(summarise(rows, FIT)))
+    chosen = models.join(fits.best_fits(models, study.topology), FIT, "left_semi")
+    return robust.quantile_fits(rows, chosen)
 
 
 def quality_masked_fits(spark: SparkSession, folder: str) -> DataFrame:
