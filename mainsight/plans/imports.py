@@ -10,15 +10,17 @@ from mainsight.sources.store import Store
 from mainsight.sources.warehouse import SCHEMAS
 
 
-def import_signal_sheet(path: str, store: Store) -> DataFrame:
+def import_signal_sheet(path: str, store: Store, line_end: str = "\n") -> DataFrame:
     """Store the signal sheets at `path`, marking which of the repeated rows take effect."""
-    sheet = read_sheet(store.spark, path, SCHEMAS["signal_config"])
+    sheet = read_sheet(store.spark, path, SCHEMAS["signal_config"], line_end)
     return store.write("signal_config", mark_effective_rows(sheet))
 
 
-def import_rule_sheet(path: str, config: DataFrame, store: Store) -> DataFrame:
+def import_rule_sheet(
+    path: str, config: DataFrame, store: Store, line_end: str = "\n"
+) -> DataFrame:
     """Store the sheets of untrusted periods at `path`, saying which rules are unusable."""
-    sheet = read_sheet(store.spark, path, SCHEMAS["validation_rules"])
+    sheet = read_sheet(store.spark, path, SCHEMAS["validation_rules"], line_end)
     return store.write("validation_rules", check_rules(sheet, config))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -19,12 +18,15 @@ _NO_MARKER = "\ufdd0"
 def write_sheet(sheet: DataFrame, path: str) -> None:
     """Export a sheet for editing, to a folder that does not exist yet."""
     writer = sheet.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(path)
+    writer.csv(path, lineSep="\n")
 
 
-def read_sheet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read sheets with declared types. A wrong header or a malformed cell fails the job."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
+def read_sheet(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+    """Read sheets with declared types. A wrong header or a malformed cell fails the job.
+
+    The `line_end` is not guessed, since a line break inside a remark would mislead the guess.
+    """
+    reader = spark.read.schema(schema).options(**_DIALECT, lineSep=line_end)
     return reader.csv(
         path, multiLine=True, nullValue=_NO_MARKER, enforceSchema=False, mode="FAILFAST"
     )

@@ -35,10 +35,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _signature(table: pa.Table) -> list[str]:
-    return [
-        f"{field.name} {field.type.value_type}[]" if pa.types.is_list(field.type) else f"{field.name} {field.type}"
-        for field in table.schema
-    ]
+    return [f"{field.name} {_type_name(field.type)}" for field in table.schema]
+
+
+def _type_name(data_type: pa.DataType) -> str:
+    return f"{data_type.value_type}[]" if pa.types.is_list(data_type) else str(data_type)
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -54,10 +55,10 @@ def _mismatches(left: pa.Array, right: pa.Array) -> np.ndarray:
         if len(wrong):
             return wrong
         return left.value_parent_indices().to_numpy()[_mismatches(left.flatten(), right.flatten())]
+    equal = pc.equal(left, right)
     if pa.types.is_floating(left.type):
-        allowed = pc.add(pc.multiply(pc.abs(right), RELATIVE_ERROR), ABSOLUTE_ERROR)
-        equal = pc.less_equal(pc.abs(pc.subtract(left, right)), allowed)
-    else:
-        equal = pc.equal(left, right)
+        size = pc.min_element_wise(pc.abs(left), pc.abs(right))
+        allowed = pc.add(pc.multiply(size, RELATIVE_ERROR), ABSOLUTE_ERROR)
+        equal = pc.or_(equal, pc.less_equal(pc.abs(pc.subtract(left, right)), allowed))
     agree = pc.coalesce(equal, pc.and_(left.is_null(), right.is_null()))
     return np.flatnonzero(~agree.to_numpy(zero_copy_only=False))
