@@ -9,9 +9,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = date(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_ZERO = f"TIMESTAMP_NTZ'{EPOCH}'"
 _TICK = "INTERVAL '0.000001' SECOND"
 
 
@@ -32,9 +33,9 @@ def floor_time(column: str, width: timedelta) -> Column:
 
 def micros(column: str) -> Column:
     """A timestamp as microseconds since 1970."""
-    return F.expr(f"({column} - {_EPOCH}) div {_TICK}")
+    return F.expr(f"({column} - {_ZERO}) div {_TICK}")
 
 
 def from_micros(column: str) -> Column:
     """The inverse of `micros`."""
-    return F.expr(f"{_EPOCH} + {column} * {_TICK}")
+    return F.expr(f"{_ZERO} + {column} * {_TICK}")

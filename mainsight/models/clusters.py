@@ -61,7 +61,8 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame
                 "centre": _literal(means[best], "array<array<double>>")[F.col("cluster")],
             }
         )
-        .selectExpr("area_id", "cluster_id", f"sqrt({_squared_distance('centre')}) AS centre_distance")
+        .withColumn("centre_distance", F.sqrt(F.expr(_squared_distance("centre"))))
+        .select("area_id", "cluster_id", "centre_distance")
     )
 
 
@@ -79,9 +80,8 @@ def _assign(shapes: DataFrame, starts: list[Centres]) -> DataFrame:
     return (
         shapes.select("*", every_start.alias("start", "centres"))
         .selectExpr("*", f"transform(centres, c -> {_squared_distance('c')}) AS costs")
-        .selectExpr(
-            "*", "int(array_position(costs, array_min(costs))) - 1 AS cluster", "array_min(costs) AS cost"
-        )
+        .selectExpr("*", "array_min(costs) AS cost")
+        .selectExpr("*", "int(array_position(costs, cost)) - 1 AS cluster")
     )
 
 
@@ -98,7 +98,7 @@ def _add_seeds(shapes: DataFrame, starts: list[Centres], n_clusters: int) -> lis
         )
         if not seeds:
             break
-        starts = [[*old, seeds[start]] if start in seeds else old for start, old in enumerate(starts)]
+        starts = [[*old, seeds[i]] if i in seeds else old for i, old in enumerate(starts)]
     return starts
 
 

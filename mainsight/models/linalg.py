@@ -54,7 +54,8 @@ def shrink_factors(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterat
             continue
         rows = pa.concat_batches([*carried, batch])
         numbered = pa.table(rows.select(keys)).append_column("row", pa.arange(0, rows.num_rows))
-        groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list"), ("row", "max")])
+        by_key = numbered.group_by(keys, use_threads=False)
+        groups = by_key.aggregate([("row", "list"), ("row", "max")])
         members = groups.sort_by("row_max")["row_list"].combine_chunks()
         ends = np.cumsum(members.value_lengths().to_numpy())
         rows = rows.take(members.flatten())
@@ -69,7 +70,7 @@ def shrink_factors(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterat
     yield from carried
 
 
-def principal_axes(triangle: np.ndarray, cutoff: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def principal_axes(triangle: np.ndarray, cutoff: float) -> tuple[np.ndarray, ...]:
     """Decompose the standardised features of a triangular factor.
 
     Returns the axes as columns of model weights (intercept first, in original units) that give
@@ -80,7 +81,8 @@ def principal_axes(triangle: np.ndarray, cutoff: float) -> tuple[np.ndarray, np.
     means, centred, target = scaled[0, 1:-1], scaled[1:, 1:-1], scaled[1:, -1]
     deviations = np.linalg.norm(centred, axis=0)
     varying = deviations > CONSTANT_SHARE * np.abs(means)
-    left, spread, right = np.linalg.svd(centred[:, varying] / deviations[varying], full_matrices=False)
+    standardised = centred[:, varying] / deviations[varying]
+    left, spread, right = np.linalg.svd(standardised, full_matrices=False)
     kept = spread**2 >= cutoff * spread.max(initial=0) ** 2
     slopes = np.zeros((len(means), kept.sum()))
     slopes[varying] = right[kept].T / deviations[varying, None]

@@ -30,14 +30,14 @@ def point_models(winners: DataFrame) -> Lookup:
     )
 
 
-def predict(sites: DataFrame, models: Lookup, flow_tolerance: float = 0.0) -> DataFrame:
+def predict(readings: DataFrame, models: Lookup, flow_tolerance: float = 0.0) -> DataFrame:
     """The `measured` and `predicted` pressure of each point, whenever its gauge has a reading.
 
     The idle model applies while the point's flow is below `min_flow`, if there is one. `predicted`
     is null without the model or an input; `friction` is the part of the drop that flows cause.
     """
-    gauged = point_readings(sites).where("point_pressure IS NOT NULL")
-    return _score(gauged, sites, models, flow_tolerance).selectExpr(
+    gauged = point_readings(readings).where("point_pressure IS NOT NULL")
+    return _score(gauged, readings, models, flow_tolerance).selectExpr(
         "point_id",
         "ts",
         "regime",
@@ -52,15 +52,18 @@ def predict(sites: DataFrame, models: Lookup, flow_tolerance: float = 0.0) -> Da
     )
 
 
-def _score(points: DataFrame, sites: DataFrame, models: Lookup, flow_tolerance: float) -> DataFrame:
+def _score(
+    points: DataFrame, readings: DataFrame, models: Lookup, flow_tolerance: float
+) -> DataFrame:
     """Choose each row's model, fetch the readings of that model's station, and apply it."""
     idle = f"idle IS NOT NULL AND min_flow - point_flow > {flow_tolerance}"
     flows = F.expr(f"if(regime = '{RUNNING}', array_append(flows, point_flow), flows)")
+    stations = station_readings(readings).drop("area_id")
     return (
         models.attach_to(points, ["point_id"], "left")
         .withColumn("model", F.expr(f"if({idle}, idle, main)"))
         .select(*points.columns, "model.*")
-        .join(station_readings(sites).drop("area_id").hint("merge"), ["station_id", "ts"], "left")
+        .join(stations.hint("merge"), ["station_id", "ts"], "left")
         .withColumn("flows", flows)
         .withColumn("friction", dot("transform(flows, flow -> flow * flow)", "coefficients"))
         .withColumn("predicted", on_grid(F.expr("station_pressure - (intercept + friction)")))
@@ -109,11 +112,11 @@ def pressure_headroom(predictions: DataFrame, minimum: float = MIN_PRESSURE) ->
 
 
 def virtual_sensor(
-    series: DataFrame, config: DataFrame, all_sites: DataFrame, winners: DataFrame
+    series: DataFrame, config: DataFrame, all_readings: DataFrame, winners: DataFrame
 ) -> DataFrame:
     """An `estimate` of each point's pressure wherever its own gauge's `code` is not good.
 
-    `all_sites` must include the incomplete times, since a missing gauge makes a time incomplete.
+    `all_readings` must include the incomplete times, since a missing gauge makes a time incomplete.
     """
     gauges = Lookup(
         winners.selectExpr("point_id", "network_id", "point_gauge AS signal_name").distinct()
@@ -124,7 +127,7 @@ def virtual_sensor(
         .join(codes.hint("merge"), CELL, "left")
         .selectExpr("point_id", "ts", f"nvl(code, {Code.MISSING}) AS code")
         .where(f"code != {Code.GOOD}")
-        .join(point_readings(all_sites), ["point_id", "ts"], "left")
+        .join(point_readings(all_readings), ["point_id", "ts"], "left")
     )
-    scored = _score(distrusted, all_sites, point_models(winners), flow_tolerance=0.0)
+    scored = _score(distrusted, all_readings, point_models(winners), flow_tolerance=0.0)
     return scored.selectExpr("point_id", "ts", "code", "predicted AS estimate")

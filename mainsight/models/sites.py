@@ -7,49 +7,70 @@ that include the time, so no row grows with the size of an area and a crowded ar
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainsight.domain import AREA_TIME, SIGNAL
+from mainsight.domain import AREA_TIME, SIGNAL, TIME
 from mainsight.functions.numeric import is_valid
+from mainsight.operators.balance import area_meters, sum_flows, with_consumption
 from mainsight.operators.joins import Lookup
+from mainsight.operators.topology import Topology
+from mainsight.sources.workspace import checkpoint
 
 # One of the two is null.
 _SITE = ["point_id", "station_id"]
 
 
-def wiring(points: DataFrame, stations: DataFrame) -> Lookup:
-    """The `slot` of each site that each signal feeds: 0 for its gauge, then its meters in order."""
-    at_points = points.selectExpr(
-        "network_id",
-        "area_id",
-        "point_id",
-        "min_flow",
-        "nvl2(point_meter, array(point_gauge, point_meter), array(point_gauge)) AS names",
-    )
-    at_stations = stations.selectExpr(
-        "network_id",
-        "area_id",
-        "station_id",
-        "concat(array(station_gauge), station_meters) AS names",
-    )
-    return Lookup(
-        at_points.unionByName(at_stations, allowMissingColumns=True).selectExpr(
+class Sites:
+    """Some points and stations, and the signals that they and their areas' balances read."""
+
+    def __init__(self, points: DataFrame, stations: DataFrame, meters: DataFrame):
+        """Each signal feeds a `slot` of a site (0 is its gauge), or is one of the `area_meters`."""
+        at_points = points.selectExpr(
+            *("network_id", "area_id", "point_id", "min_flow"),
+            "nvl2(point_meter, array(point_gauge, point_meter), array(point_gauge)) AS names",
+        )
+        at_stations = stations.selectExpr(
+            *("network_id", "area_id", "station_id"),
+            "concat(array(station_gauge), station_meters) AS names",
+        )
+        slots = at_points.unionByName(at_stations, allowMissingColumns=True).selectExpr(
             "* EXCEPT (names)",
             "size(names) - 1 AS n_meters",
             "posexplode(names) AS (slot, signal_name)",
         )
-    )
+        boundary = meters.join(points, "area_id", "left_semi")
+        self._wiring = Lookup(slots.unionByName(boundary, allowMissingColumns=True))
+
+    @classmethod
+    def of(cls, topology: Topology, config: DataFrame) -> "Sites":
+        """All points that can be modelled, and the stations that supply them."""
+        meters = area_meters(config, topology.areas)
+        return cls(topology.accepted_points(), topology.supplying_stations(), meters)
+
+    def readings(
+        self, series: DataFrame, times: DataFrame | None = None, balance: DataFrame | None = None
+    ) -> DataFrame:
+        """Each site's `pressure` and `flows` and its area's `consumption`, computed once.
 
+        `pressure` is null without a valid reading, and `flows` unless all meters have one. Pass
+        `times` to keep only those, and `balance` if the series' flow balance is already stored.
+        """
+        valid = series.where(is_valid())
+        if balance is None:
+            terms = self._wiring.where("slot IS NULL").attach_to(valid, SIGNAL)
+            balance = with_consumption(sum_flows(terms))
+        consumption = balance.select(*AREA_TIME, "consumption").hint("merge")
+        sites = _side_by_side(self._wiring.where("slot IS NOT NULL").attach_to(valid, SIGNAL))
+        sites = sites.join(consumption, AREA_TIME, "left").fillna({"consumption": 0})
+        if times is not None:
+            sites = sites.join(times, TIME)
+        return checkpoint(sites.drop("network_id"))
 
-def site_readings(series: DataFrame, wires: Lookup, balance: DataFrame) -> DataFrame:
-    """Each site's `pressure` and `flows` and its area's `consumption`, at the times of `balance`.
 
-    `pressure` is null without a valid reading, and `flows` unless all meters have one.
-    """
+def _side_by_side(slots: DataFrame) -> DataFrame:
+    """One row per site and time, partitioned and sorted as a join on area and time needs them."""
     site = Window.partitionBy(*AREA_TIME, *_SITE).orderBy("slot")
     whole_site = site.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One shuffle and one sort serve both the window and the join.
     return (
-        wires.attach_to(series.where(is_valid()), SIGNAL)
-        .repartition(*AREA_TIME)
+        slots.repartition(*AREA_TIME)
         .withColumns(
             {
                 "first_slot": F.min("slot").over(whole_site),
@@ -57,21 +78,20 @@ def site_readings(series: DataFrame, wires: Lookup, balance: DataFrame) -> DataF
             }
         )
         .where("slot = first_slot")
-        .join(balance.select(*AREA_TIME, "consumption").hint("merge"), AREA_TIME)
         .selectExpr(
+            "network_id",
             *AREA_TIME,
             *_SITE,
             "min_flow",
-            "consumption",
             "if(slot = 0, reading, NULL) AS pressure",
             "if(size(flows) = n_meters, flows, NULL) AS flows",
         )
     )
 
 
-def point_readings(sites: DataFrame) -> DataFrame:
+def point_readings(readings: DataFrame) -> DataFrame:
     """The points' rows, with `point_pressure` and `point_flow`, either of which may be null."""
-    return sites.where("point_id IS NOT NULL").selectExpr(
+    return readings.where("point_id IS NOT NULL").selectExpr(
         *AREA_TIME,
         "point_id",
         "min_flow",
@@ -81,9 +101,9 @@ def point_readings(sites: DataFrame) -> DataFrame:
     )
 
 
-def station_readings(sites: DataFrame) -> DataFrame:
+def station_readings(readings: DataFrame) -> DataFrame:
     """The stations' rows without gaps. Their `flows` start with the area's consumption."""
-    whole = sites.where("station_id IS NOT NULL AND pressure IS NOT NULL AND flows IS NOT NULL")
+    whole = readings.where("station_id IS NOT NULL AND pressure IS NOT NULL AND flows IS NOT NULL")
     return whole.selectExpr(
         *AREA_TIME,
         "station_id",

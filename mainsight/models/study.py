@@ -7,13 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.domain import FIT, MODEL_PERIOD, TIME
+from mainsight.domain import FIT, MODEL_PERIOD
 from mainsight.functions.clock import wall_clock
-from mainsight.models import bands, fits, prediction, sites, training
+from mainsight.models import bands, fits, prediction, training
 from mainsight.models.least_squares import summarise
-from mainsight.operators.balance import Metering
+from mainsight.models.sites import Sites
 from mainsight.operators.completeness import complete_times
-from mainsight.operators.joins import Lookup
 from mainsight.operators.topology import Topology
 from mainsight.sources.warehouse import Warehouse
 from mainsight.sources.workspace import checkpoint
@@ -49,35 +48,20 @@ class PressureStudy:
         return cls(warehouse.history, warehouse.config, topology, train_before=train_before)
 
     @cached_property
-    def wiring(self) -> Lookup:
-        """Which signals belong to which points and stations."""
-        return sites.wiring(self.topology.accepted_points(), self.topology.supplying_stations())
+    def sites(self) -> Sites:
+        """The modelled points and their stations."""
+        return Sites.of(self.topology, self.config)
 
     @cached_property
-    def metering(self) -> Metering:
-        """Which signals make up the consumption of the modelled areas."""
-        return Metering(self.config, self.topology.areas_with_points())
-
-    @cached_property
-    def sites(self) -> DataFrame:
-        """The readings of the points and stations at the complete times."""
+    def readings(self) -> DataFrame:
+        """The sites' readings at the complete times."""
         times = complete_times(self.series, period=self.period)
-        if self.balance is None:
-            balance = self.metering.balance(self.series, times)
-        else:
-            balance = self.balance.join(times, TIME, "left_semi")
-        return checkpoint(sites.site_readings(self.series, self.wiring, balance))
-
-    @cached_property
-    def all_sites(self) -> DataFrame:
-        """The same at all times, complete or not."""
-        balance = self.metering.balance(self.series) if self.balance is None else self.balance
-        return checkpoint(sites.site_readings(self.series, self.wiring, balance))
+        return self.sites.readings(self.series, times, self.balance)
 
     @cached_property
     def observations(self) -> DataFrame:
         """Each route's inputs at the times that may be learned from."""
-        known = self.sites
+        known = self.readings
         if self.train_before is not None:
             known = known.where(F.col("ts") < wall_clock(self.train_before))
         return training.observations(known, self.flow_tolerance)
@@ -106,7 +90,7 @@ class PressureStudy:
     def scored(self) -> DataFrame:
         """Measured and predicted pressure per point and complete time, with the flows used."""
         models = prediction.point_models(self.winners)
-        return prediction.predict(self.sites, models, self.flow_tolerance)
+        return prediction.predict(self.readings, models, self.flow_tolerance)
 
     @cached_property
     def predictions(self) -> DataFrame:

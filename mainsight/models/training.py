@@ -23,16 +23,16 @@ TRACK = ["point_id", "station_id", "idle_only"]
 _BLOCK = timedelta(days=2)
 
 
-def observations(sites: DataFrame, flow_tolerance: float = 0.0) -> DataFrame:
+def observations(readings: DataFrame, flow_tolerance: float = 0.0) -> DataFrame:
     """The `inputs` of each route at each time of its two tracks.
 
     A point runs above `min_flow` and is idle below it; within `flow_tolerance` it does neither.
     """
     idle = f"min_flow - point_flow > {flow_tolerance}"
     return (
-        point_readings(sites)
+        point_readings(readings)
         .where("point_pressure IS NOT NULL")
-        .join(station_readings(sites).hint("merge"), AREA_TIME)
+        .join(station_readings(readings).hint("merge"), AREA_TIME)
         .selectExpr(
             "point_id",
             "station_id",

@@ -52,6 +52,14 @@ def sheet_links(config: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+def sum_flows(terms: DataFrame) -> DataFrame:
+    """The `inflow` and `outflow` per area and time, of valid readings joined to `area_meters`."""
+    return terms.groupBy(*AREA_TIME).agg(
+        stable_sum("reading", "n_in").alias("inflow"),
+        stable_sum("reading", "n_out").alias("outflow"),
+    )
+
+
 def _at_times(sums: DataFrame, areas: Lookup, times: DataFrame) -> DataFrame:
     """Every area at all `times` of its network, with the columns of `sums`, or zeros."""
     grid = areas.fan_out(times, "network_id")
@@ -71,14 +79,7 @@ class Metering:
 
         Missing readings count as 0, so parts of a series give parts that add up.
         """
-        sums = (
-            self._meters.attach_to(series.where(is_valid()), SIGNAL)
-            .groupBy(*AREA_TIME)
-            .agg(
-                stable_sum("reading", "n_in").alias("inflow"),
-                stable_sum("reading", "n_out").alias("outflow"),
-            )
-        )
+        sums = sum_flows(self._meters.attach_to(series.where(is_valid()), SIGNAL))
         return _at_times(sums, self._areas, network_times(series) if times is None else times)
 
     def balance(self, series: DataFrame, times: DataFrame | None = None) -> DataFrame:

@@ -44,14 +44,17 @@ def merge_runs(
     in another block, so only those meet the rest of their key.
     """
     block_keys = [*keys, "block"]
-    pieces = merge_spans(spans.withColumn("block", floor_time("start_ts", block)), block_keys, totals)
+    in_blocks = spans.withColumn("block", floor_time("start_ts", block))
+    pieces = merge_spans(in_blocks, block_keys, totals)
     in_block = Window.partitionBy(*block_keys).orderBy("start_ts")
     enclosed = F.lag("block").over(in_block) == F.lead("block").over(in_block)
     regrouped = pieces.withColumn("block", F.when(enclosed, F.col("block")))
     return merge_spans(regrouped, block_keys, totals).drop("block")
 
 
-def merge_steps(cells: DataFrame, keys: Sequence[str], totals: Totals, step: timedelta) -> DataFrame:
+def merge_steps(
+    cells: DataFrame, keys: Sequence[str], totals: Totals, step: timedelta
+) -> DataFrame:
     """Merge a key's cells whose `ts` are exactly `step` apart; a run ends a step after its last."""
     spans = cells.withColumns(
         {

@@ -78,7 +78,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
-    degrees = _both_ways(links).groupBy("node").agg(*exprs("count(*) AS degree", "min(root) AS root"))
+    neighbours = _both_ways(links).groupBy("node")
+    degrees = neighbours.agg(*exprs("count(*) AS degree", "min(root) AS root"))
     return degrees.where("degree > 1 AND root < node").isEmpty()
 
 

@@ -25,6 +25,11 @@ SURGE_TIME = timedelta(minutes=1)
 _SKETCH_ACCURACY = 2000
 
 
+def _pressures(readings: DataFrame, config: DataFrame) -> DataFrame:
+    gauges = Lookup(signals_of_kind(config, "Pressure"))
+    return gauges.select_from(readings.select(*CELL, "reading"), SIGNAL)
+
+
 def pressure_excursions(
     readings: DataFrame, config: DataFrame, low: float = MIN_PRESSURE, high: float = MAX_PRESSURE
 ) -> DataFrame:
@@ -32,10 +37,8 @@ def pressure_excursions(
 
     `next_ts` is the time of the signal's first reading after the run, if there is one.
     """
-    gauges = Lookup(signals_of_kind(config, "Pressure"))
-    pressures = gauges.select_from(readings.select(*CELL, "reading"), SIGNAL)
     spans = (
-        with_neighbours(pressures, SIGNAL, "ts", HOUR, next_ts=1)
+        with_neighbours(_pressures(readings, config), SIGNAL, "ts", HOUR, next_ts=1)
         .where(f"reading < {low} OR reading > {high}")
         .selectExpr(
             *SIGNAL,
@@ -67,8 +70,7 @@ def pressure_surges(
 
     Only the `n_steps` between readings close enough in time count, so slow gauges have no rows.
     """
-    gauges = Lookup(signals_of_kind(config, "Pressure"))
-    pressures = gauges.select_from(readings, SIGNAL).selectExpr(*CELL, "struct(ts, reading) AS here")
+    pressures = _pressures(readings, config).selectExpr(*CELL, "struct(ts, reading) AS here")
     return (
         with_neighbours(pressures, SIGNAL, "here", HOUR, earlier=-1)
         .where(F.expr("ts - earlier.ts") <= F.lit(within))

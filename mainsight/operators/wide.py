@@ -21,7 +21,7 @@ def pivot_signals(series: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def unpivot_signals(wide: DataFrame) -> DataFrame:
-    """The series in a table of `network_id`, `ts` and one column per signal; gaps stay, as nulls."""
+    """The series in a table of `network_id`, `ts` and a column per signal; gaps stay as nulls."""
     cells = wide.unpivot(TIME, None, "signal_name", "reading")
     return cells.select(*CELL, valid_or_null("double(reading)").alias("reading"))
 

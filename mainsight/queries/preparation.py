@@ -53,7 +53,8 @@ def raw_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
 def fact_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table of facts that cannot be used, each with the reason."""
     tables = Warehouse(spark, folder)
-    unusable = ingest.quarantined(ingest.classify_facts(tables.facts, tables.signals, tables.config))
+    classified = ingest.classify_facts(tables.facts, tables.signals, tables.config)
+    unusable = ingest.quarantined(classified)
     return Store.scratch(spark).write_series("quarantine", unusable, "date_key")
 
 

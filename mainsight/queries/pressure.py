@@ -76,7 +76,8 @@ def demand_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 def virtual_pressure_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """A point's modelled pressure wherever its gauge is missing, stuck or out of range."""
     study = _study(spark, folder)
-    return prediction.virtual_sensor(study.series, study.config, study.all_sites, study.winners)
+    all_readings = study.sites.readings(study.series)
+    return prediction.virtual_sensor(study.series, study.config, all_readings, study.winners)
 
 
 def day_ahead_pressure_forecast(

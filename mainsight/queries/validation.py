@@ -40,7 +40,7 @@ def fault_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def network_fault_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """The periods in which most sensors of a network failed together, listed as untrusted or not."""
+    """The periods in which most sensors of a network failed together, to list as untrusted."""
     tables = Warehouse(spark, folder)
     untrusted = quality.untrusted_times(tables.history, tables.config, tables.rules)
     present = completeness.present_signals(tables.history)

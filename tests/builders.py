@@ -83,7 +83,7 @@ def column(result: DataFrame, name: str, order: Sequence[str] = ("ts",)) -> list
 def run_selected(
     request: pytest.FixtureRequest, parameter: str, work: Callable[[Hashable], object]
 ) -> dict[Hashable, Future]:
-    """Do the work of all selected tests that use a fixture side by side, as small jobs idle a lot."""
+    """Do the work of a fixture's selected tests side by side, since small jobs mostly wait."""
     cases = [
         item.callspec.params[parameter]
         for item in request.session.items

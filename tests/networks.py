@@ -88,7 +88,7 @@ _ODD_SHEET = (
     ("", "", "", "", "", METHODS[0]),
     (),
 )
-_ODD_TAGS = ("F1", "F1", "F2", "F3", "F4", "F5", "F6", "P1", "P2", "P3", "P4", "P5", "P6", "p1", None)
+_ODD_TAGS = (*"F1 F1 F2 F3 F4 F5 F6 P1 P2 P3 P4 P5 P6 p1".split(), None)
 _ODD_FLOWS = ("in", "link", "back", "draw", "loop", "well", "unlisted")
 _ODD_PRESSURES = ("pump", "Pump", "tap é", "tap")
 
@@ -171,7 +171,8 @@ def _odd_history(network: int, rng: random.Random) -> list[tuple]:
         for day in range(12)
         for step in (-3, -2, -1, 0, 1, 2, 8, 9, 10, 11, 15, 16)
     ]
-    times += [datetime(2022, 6, 23, 23, 52, 1), datetime(2022, 6, 24, 0, 7, 1), datetime(2000, 1, 1)]
+    times += [datetime(2022, 6, 23, 23, 52, 1), datetime(2022, 6, 24, 0, 7, 1)]
+    times += [datetime(2000, 1, 1)]
     # These never happened on the clocks of the tests' time zone.
     times += [datetime(2022, 3, 27, 2, minute) for minute in (15, 30, 45)]
     rows = [(network, "dead", ts, NAN) for ts in (times[0], datetime(2022, 6, 19, 12))]

@@ -19,7 +19,8 @@ def hours(spark):
 
 
 def test_empty_hours_are_listed_as_unavailable(hours):
-    assert column(hours, "available", ["signal_name", "hour_start"]) == [1, 1, 0, 1, 1, 0, 1, 0, 0, 0]
+    available = column(hours, "available", ["signal_name", "hour_start"])
+    assert available == [1, 1, 0, 1, 1] + [0, 1, 0, 0, 0]
 
 
 def test_density_has_quartiles_whiskers_and_zeros_for_silent_signals(spark, hours):

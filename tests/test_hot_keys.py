@@ -61,7 +61,8 @@ def test_a_group_ranked_in_slices_has_the_ranks_and_percentiles_of_a_window(even
 def test_runs_continue_over_any_number_of_days(spark):
     rng = random.Random(10)
     steps = [step for step in range(900) if 200 < step < 600 or rng.random() < 0.7]
-    runs = [[step for _, step in run] for _, run in groupby(enumerate(steps), lambda p: p[1] - p[0])]
+    unbroken = groupby(enumerate(steps), lambda pair: pair[1] - pair[0])
+    runs = [[step for _, step in run] for _, run in unbroken]
     rows = frame(spark, EVENTS, [(1, quarter(step), 1) for step in steps])
     assert rows_of(merge_steps(rows, ["key"], {"value": F.sum}, QUARTER_HOUR)) == [
         (1, quarter(run[0]), quarter(run[-1] + 1), len(run)) for run in runs
@@ -99,7 +100,7 @@ def largest_task_share(rows):
 def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     assert joins.Lookup(spark.range(100)).is_small
-    assert not joins.Lookup(spark.range(1).withColumn("remark", F.repeat(F.lit("x"), 2000))).is_small
+    assert not joins.Lookup(spark.range(1).selectExpr("repeat('x', 2000) AS remark")).is_small
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -102,7 +102,8 @@ def test_a_refreshed_series_reports_what_the_late_facts_revised(spark, odd):
         both = None not in (reading, old_reading)
         same = abs(reading - old_reading) <= 1e-6 if both else reading == old_reading
         assert old_reading == pytest.approx(old.get(tuple(cell)))
-        assert kind == ("inserted" if tuple(cell) not in old else "unchanged" if same else "updated")
+        revision = "unchanged" if same else "updated"
+        assert kind == (revision if tuple(cell) in old else "inserted")
         kinds.add(kind)
     assert len(kinds) == 3
 

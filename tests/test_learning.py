@@ -38,8 +38,8 @@ def test_the_forecast_beats_yesterday_and_never_peeks(spark, tmp_path):
 
     assert result.groupby("point_id").size().to_dict() == {1: 96, 2: 96}
     assert np.isfinite(result.forecast).all()
-    errors = result[["forecast", "naive_forecast"]].sub(result.measured, axis=0).dropna().abs().mean()
-    assert errors.forecast < errors.naive_forecast
+    errors = result[["forecast", "naive_forecast"]].sub(result.measured, axis=0).dropna().abs()
+    assert errors.forecast.mean() < errors.naive_forecast.mean()
     assert list(peeked.forecast) == pytest.approx(list(result.forecast), abs=1e-9)
 
 

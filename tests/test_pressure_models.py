@@ -39,8 +39,11 @@ def test_each_regime_applies_its_two_filters_in_its_own_order(spark, tmp_path):
     assert [row[:2] for row in rows] == [(r, quarter(n)) for r in kept for n in kept[r]]
     assert rows[0][2:] == ([110**2, 55**2, 20**2], 31)
 
-    report = rows_of(fits.fit_report(study.models, study.topology), "fit_name", "n_rows", "mse", "r2")
-    assert report[2:4] == [("tap-s1-ZeroFlow", 1, 0, None), ("tap-s2-Flow", 0, None, None)]
+    report = fits.fit_report(study.models, study.topology)
+    assert rows_of(report, "fit_name", "n_rows", "mse", "r2")[2:4] == [
+        ("tap-s1-ZeroFlow", 1, 0, None),
+        ("tap-s2-Flow", 0, None, None),
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +71,7 @@ def test_an_idle_point_uses_the_idle_winner_and_its_station(spark, three_draws,
     ]
     models = frame(spark, MODELS, [row for row in candidates if row[2] in regimes])
     winners = fits.best_fits(models, three_draws.topology)
-    scored = prediction.predict(three_draws.sites, prediction.point_models(winners))
+    scored = prediction.predict(three_draws.readings, prediction.point_models(winners))
     assert column(scored, "predicted") == expected
 
 

@@ -26,13 +26,13 @@ def training(spark, problems):
 
 
 def solved(summaries):
-    models = rows_of(fits.fit_models(summaries), "point_id", "intercept", "coefficients", "mse", "r2")
-    return [[intercept, *slopes, mse, r2] for _, intercept, slopes, mse, r2 in models]
+    models = sorted(fits.fit_models(summaries).collect(), key=lambda model: model.point_id)
+    return [[model.intercept, *model.coefficients, model.mse, model.r2] for model in models]
 
 
 def test_worked_example_and_its_collinear_variant(spark):
-    drops = [11, 33, 15, 41]
-    problems = [([[1, 1], [1, 9], [4, 1], [4, 9]], drops), ([[1, 1], [1, 1], [4, 4], [4, 4]], drops)]
+    features = ([[1, 1], [1, 9], [4, 1], [4, 9]], [[1, 1], [1, 1], [4, 4], [4, 4]])
+    problems = [(x, [11, 33, 15, 41]) for x in features]
     distinct, collinear = solved(summarise(training(spark, problems), FIT))
     assert distinct == pytest.approx([5, 2, 3, 1, 1 - 1 / 154])
     assert collinear == pytest.approx([20, 1, 1, 145, 1 - 145 / 154])

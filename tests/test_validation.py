@@ -68,7 +68,8 @@ def test_missing_meters_count_as_zero_and_transfers_cancel(spark, config):
 
 def test_a_balance_does_not_depend_on_the_order_of_its_terms(spark):
     config = frame(spark, "signal_config", sheet(*((n, n, "Flow", None, "north") for n in "abc")))
-    series = frame(spark, "series_history", cells({"a": [0.1, 0.3], "b": [0.2, 0.2], "c": [0.3, 0.1]}))
+    readings = {"a": [0.1, 0.3], "b": [0.2, 0.2], "c": [0.3, 0.1]}
+    series = frame(spark, "series_history", cells(readings))
     result = balance.flow_balance(series, config, frame(spark, "areas", AREAS[:1]))
     assert column(result, "consumption") == [0.6, 0.6]
 
