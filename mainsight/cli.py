@@ -1,14 +1,16 @@
-"""The command line: run the batch stages, a single query or a streaming job."""
+"""The command line: run the batch stages, a routine, a query or a streaming job."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
 from mainsight.domain import EXTRACT_START
+from mainsight.plans import routines
 from mainsight.plans.refresh import STAGES, refresh
 from mainsight.queries import configuration, fitting, jobs, preparation, pressure, validation
 from mainsight.session import build_session
@@ -25,12 +27,18 @@ from mainsight.streaming.facts import (
 from mainsight.streaming.job import read_landing
 from mainsight.streaming.pressure import FitUpdates, PressureAlerts
 
-QUERIES = {
-    name: query
-    for module in (configuration, fitting, jobs, preparation, pressure, validation)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = _public_functions(configuration, fitting, jobs, preparation, pressure, validation)
+ROUTINES = _public_functions(routines)
 
 STREAMS = {
     "fact_ingest": FactIngest,
@@ -50,6 +58,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh(warehouse, store, last_stage=args.until, resume=args.resume, start=args.start)
 
 
+def _routine(spark: SparkSession, args: argparse.Namespace) -> None:
+    ROUTINES[args.name](Warehouse(spark, args.input), Store(spark, args.output))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = QUERIES[args.name](spark, args.input)
     if args.output:
@@ -66,7 +78,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _menu() -> str:
     lines = []
-    for title, entries in (("Queries", QUERIES), ("Streams", STREAMS)):
+    for title, entries in (("Queries", QUERIES), ("Routines", ROUTINES), ("Streams", STREAMS)):
         lines.append(f"{title}:")
         for name in sorted(entries):
             lines.append(f"  {name:30}{inspect.getdoc(entries[name]).splitlines()[0]}")
@@ -80,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="mainsight", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe the queries and streaming jobs")
+    commands.add_parser("list", help="describe the queries, routines and streaming jobs")
 
     stages = commands.add_parser("refresh", parents=[shared], help="prepare, validate and model")
     stages.add_argument("--output", required=True, help="folder of the output tables")
@@ -91,6 +103,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     stages.set_defaults(run=_refresh)
 
+    routine = commands.add_parser("run", parents=[shared], help="run one routine")
+    routine.add_argument("name", choices=sorted(ROUTINES))
+    routine.add_argument("--output", required=True, help="folder of the tables to keep current")
+    routine.set_defaults(run=_routine)
+
     query = commands.add_parser("query", parents=[shared], help="run one query")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name")
     query.add_argument("--output", help="new folder for the result; without it, rows are shown")

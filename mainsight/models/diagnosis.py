@@ -2,9 +2,10 @@
 
 There are no labelled incidents to learn from, so causes are told apart by their physics. A burst
 lowers the pressure at most of an area's points at once while the area takes in extra water. A
-sensor fault shows in a quality code, or as a gauge that creeps away from its model day by day.
-What is neither, yet large or lasting, means that the network is run in a way the model has not
-seen. The rest is scatter: a 5 to 95 percent band is left a tenth of the time by design.
+sensor fault shows in a quality code, as a leap that no other point feels, or as a gauge that creeps
+away from its model day by day. What is neither, yet large or lasting, means that the network is run
+in a way the model has not seen. The rest is scatter: a 5 to 95 percent band is left a tenth of the
+time by design.
 """
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,9 @@ _DRIFT_DAYS = 5
 # A breach is more than scatter once its excess adds up to this many widths of the band.
 _NOTABLE = 1.0
 
+# Real pressure cannot be this many widths of the band off without the area's other points noticing.
+_LEAP = 5.0
+
 # A burst takes at least this many typical deviations more water than the area usually does.
 _EXTRA_WATER = 1.0
 
@@ -71,18 +75,25 @@ def diagnose_breaches(study: PressureStudy) -> DataFrame:
     totals = {
         **dict.fromkeys(["n_rows", "severity", "n_peers", "n_peers_out", "n_flagged"], F.sum),
         **dict.fromkeys(["surplus", "typical_surplus"], F.sum),
-        **dict.fromkeys(["deepest", "flagged", "drifting_gauge"], F.max),
+        **dict.fromkeys(["deepest", "flagged", "drifted", "point_gauge"], F.max),
     }
-    cause = f"""
-        CASE WHEN 2 * n_flagged >= n_rows AND flagged.is_own THEN 'sensor_fault'
-             WHEN side = 'low' AND severity >= {_NOTABLE} AND 2 * n_peers_out >= n_peers
-              AND surplus > {_EXTRA_WATER} * typical_surplus THEN 'pipe_burst'
-             WHEN 2 * n_flagged >= n_rows OR drifting_gauge IS NOT NULL THEN 'sensor_fault'
-             WHEN severity >= {_NOTABLE} THEN 'changed_operation'
-             ELSE 'normal_scatter' END"""
-    suspect = "if(2 * n_flagged >= n_rows, flagged.signal_name, drifting_gauge)"
+    signs = (
+        "2 * n_flagged >= n_rows AS mostly_flagged",
+        "2 * n_peers_out >= n_peers AS area_wide",
+        f"surplus > {_EXTRA_WATER} * typical_surplus AS extra_water",
+        f"severity >= {_NOTABLE} AS notable",
+        f"severity >= {_LEAP} * n_rows AS leap",
+    )
+    cause = """
+        CASE WHEN mostly_flagged AND flagged.is_own THEN 'sensor_fault'
+             WHEN side = 'low' AND notable AND area_wide AND extra_water THEN 'pipe_burst'
+             WHEN mostly_flagged OR drifted OR leap AND NOT area_wide THEN 'sensor_fault'
+             WHEN notable THEN 'changed_operation'
+             ELSE 'normal_scatter' END AS cause"""
+    suspect = "if(mostly_flagged, flagged.signal_name, point_gauge)"
     episodes = merge_steps(_evidence(study), ["point_id", "side"], totals, QUARTER_HOUR)
-    return episodes.withColumn("cause", F.expr(cause)).selectExpr(
+    judged = episodes.selectExpr("*", *signs).selectExpr("*", cause)
+    return judged.selectExpr(
         "point_id",
         "start_ts",
         "end_ts",
@@ -102,15 +113,14 @@ def _evidence(study: PressureStudy) -> DataFrame:
     sided = checkpoint(with_side(study.bands))
     drifts = (
         gauge_drift(sided)
-        .where("drifting")
         .join(study.topology.points_in_areas(), "point_id")
-        .select("point_id", "point_gauge", "last_day", "last_offset", "drift_per_day")
+        .select("point_id", "point_gauge", "drifting", "last_day", "last_offset", "drift_per_day")
     )
-    drifted = "last_offset + drift_per_day * datediff(date(ts), last_day)"
+    offset = "last_offset + drift_per_day * datediff(date(ts), last_day)"
     width = f"greatest(upper_bound - lower_bound, {PRESSURE_MARGIN})"
     return (
         Lookup(drifts)
-        .attach_to(sided.where("side IS NOT NULL"), ["point_id"], "left")
+        .attach_to(sided.where("side IS NOT NULL"), ["point_id"])
         .join(_area_states(sided), AREA_TIME)
         .join(_flagged_sensors(study), [*FIT, "ts"], "left")
         .selectExpr(
@@ -120,7 +130,7 @@ def _evidence(study: PressureStudy) -> DataFrame:
             "n_points - 1 AS n_peers",
             "if(side = 'low', n_low, n_high) - 1 AS n_peers_out",
             "nvl2(flagged, 1, 0) AS n_flagged",
-            f"if(({drifted} < 0) = (side = 'low'), point_gauge, NULL) AS drifting_gauge",
+            f"drifting AND ({offset} < 0) = (side = 'low') AS drifted",
         )
     )
 

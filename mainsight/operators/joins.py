@@ -1,16 +1,14 @@
 """Joining many rows to a smaller table, whatever that table's size and however hot a key."""
 
 import copy
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mainsight.sources.workspace import checkpoint
 
-# The largest table that is sent to every executor, measured as text.
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-
 # A shuffled join cuts every key into this many. Adaptive execution splits any still too large.
 N_SALTS = 32
 
@@ -24,20 +22,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 class Lookup:
     """The smaller side of one or more joins, computed once and measured on the way.
 
-    Every table grows with the number of networks, so none is assumed to fit in memory. One that
-    proves small is broadcast; any other is joined by a salted shuffle. A negative
-    `spark.sql.autoBroadcastJoinThreshold` turns the broadcast off here as well.
+    Every table grows with the number of networks, so none is assumed to fit in memory, and Spark's
+    own estimate for a joined table is far off. One whose measured bytes are within
+    `spark.sql.autoBroadcastJoinThreshold` is broadcast; any other is joined by a salted shuffle.
     """
 
     def __init__(self, table: DataFrame):
         size = Observation()
-        as_text = F.expr("coalesce(sum(octet_length(cast(struct(*) AS string))), 0) AS bytes")
-        self.rows = checkpoint(table.observe(size, as_text))
-        threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        self.is_small = not threshold.startswith("-") and size.get["bytes"] <= MAX_BROADCAST_BYTES
+        row_bytes = f"octet_length(cast(struct(*) AS string)) + 8 * {len(table.columns)}"
+        self.rows = checkpoint(table.observe(size, F.expr(f"nvl(sum({row_bytes}), 0) AS bytes")))
+        self.is_small = size.get["bytes"] <= _broadcast_limit(table.sparkSession)
 
     def where(self, condition: Column | str) -> "Lookup":
         """Some of the table's rows. They need no measuring, as they cannot be more."""

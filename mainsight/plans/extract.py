@@ -32,8 +32,7 @@ class ChunkedExtract:
 
     def pending(self) -> list[date]:
         """The first days of the chunks that have facts and are not copied yet, oldest first."""
-        days = days_in(self._facts, "date_key")
-        chunks = {day - (day - self._start) % self._length for day in days}
+        chunks = set(map(self._chunk_of, days_in(self._facts, "date_key")))
         return [chunk for chunk in sorted(chunks) if not self.table.has(f"chunk-{chunk}")]
 
     def copy(self, chunk: date) -> None:
@@ -52,6 +51,11 @@ class ChunkedExtract:
             self.copy(chunk)
         return chunks
 
+    def top_up(self) -> None:
+        """Copy the newest stored chunk again, since it may have been still filling up."""
+        if days := self.table.days():
+            self.copy(self._chunk_of(days[-1]))
+
     def manifest(self) -> DataFrame:
         """Control totals of the stored copy, per chunk and network."""
         return (
@@ -67,3 +71,6 @@ class ChunkedExtract:
                 )
             )
         )
+
+    def _chunk_of(self, day: date) -> date:
+        return day - (day - self._start) % self._length

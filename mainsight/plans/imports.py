@@ -1,9 +1,13 @@
-"""Loading the hand-kept configuration into typed, checked tables."""
+"""Loading hand-kept configuration and existing series into typed, checked tables."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mainsight.operators.catalog import check_rules, mark_effective_rows
 from mainsight.operators.topology import Topology, check_points
+from mainsight.operators.wide import stack_extracts, unpivot_signals
 from mainsight.plans.stages import report_rejected_points
 from mainsight.sources.sheets import read_sheet
 from mainsight.sources.store import Store
@@ -30,3 +34,17 @@ def import_topology(topology: Topology, config: DataFrame, store: Store) -> Data
     store.write("routes", topology.routes())
     report_rejected_points(checked, store)
     return checked
+
+
+def import_wide_series(
+    paths: Sequence[str], network_id: int, time_column: str, store: Store
+) -> DataFrame:
+    """Store one network's Parquet extracts, which have a column per signal, as a long series.
+
+    The extracts need not have the same signals, but must not overlap in time.
+    """
+    wide = stack_extracts([store.spark.read.parquet(path) for path in paths])
+    keyed = wide.withColumnRenamed(time_column, "ts").withColumns(
+        {"network_id": F.lit(network_id).cast("bigint"), "ts": F.col("ts").cast("timestamp_ntz")}
+    )
+    return store.write_series(f"imported_series_{network_id}", unpivot_signals(keyed))

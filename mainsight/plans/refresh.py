@@ -12,24 +12,20 @@ from mainsight.operators.topology import Topology
 from mainsight.plans import stages
 from mainsight.sources.journal import Journal
 from mainsight.sources.store import Store
-from mainsight.sources.warehouse import SCHEMAS, Warehouse
+from mainsight.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 STAGES = ("prepare", "validate", "model")
 
 
-def _stored_series(store: Store) -> DataFrame:
-    return store.read(stages.RESAMPLED, SCHEMAS["series_history"])
-
-
 def _validate(warehouse: Warehouse, store: Store) -> DataFrame:
-    return stages.run_validate(_stored_series(store), warehouse, store, tolerance=NOISE)
+    return stages.run_validate(stages.stored_series(store), warehouse, store, tolerance=NOISE)
 
 
 def _model(warehouse: Warehouse, store: Store) -> DataFrame:
     study = PressureStudy(
-        _stored_series(store),
+        stages.stored_series(store),
         warehouse.config,
         Topology.of(warehouse),
         balance=stages.stored_balance(store),

@@ -19,7 +19,7 @@ from mainsight.operators.resampling import resample
 from mainsight.operators.topology import point_status
 from mainsight.plans.scoring import save_models
 from mainsight.sources.store import Store
-from mainsight.sources.warehouse import Warehouse
+from mainsight.sources.warehouse import SCHEMAS, Warehouse
 
 RESAMPLED = "resampled"
 QUALITY_CODES = "quality_codes"
@@ -59,6 +59,11 @@ def run_prepare(warehouse: Warehouse, store: Store, start: date = EXTRACT_START)
     return store.write_series(RESAMPLED, series.select(*CELL, "reading"))
 
 
+def stored_series(store: Store) -> DataFrame:
+    """The 15-minute series that the prepare stage stored."""
+    return store.read(RESAMPLED, SCHEMAS["series_history"])
+
+
 def run_validate(
     series: DataFrame, warehouse: Warehouse, store: Store, tolerance: float = 0.0
 ) -> DataFrame:

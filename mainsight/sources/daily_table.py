@@ -68,13 +68,17 @@ class DailyTable:
         self._journal.append(label, folders={str(day): name for day, name in folders.items()})
 
     def merge(
-        self, rows: DataFrame, label: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        label: str,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        days: list[date] | None = None,
     ) -> list[date]:
         """Rewrite the days that `rows` touch as `combine(stored, rows)`, once per label.
 
-        Returns those days. `rows` is read twice, so checkpoint it if it is costly.
+        Returns those days. Unless they are passed in, finding them reads `rows` one more time.
         """
-        days = days_in(rows, self._time)
+        days = days or days_in(rows, self._time)
         if not self.has(label):
             self.replace(days, combine(self.read(days), rows), label)
         return days

@@ -1,16 +1,22 @@
 """The command line."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from mainsight.cli import QUERIES, STREAMS, main
-from tests.builders import write_table
+from mainsight.cli import QUERIES, ROUTINES, STREAMS, main
+from mainsight.operators.ingest import extract_facts, raw_readings
+from mainsight.plans.extract import ChunkedExtract
+from mainsight.plans.history import StoredHistory
+from mainsight.plans.readings import StoredReadings
+from tests.builders import write_table, write_warehouse
+from tests.compare import assert_same_rows
 from tests.networks import odd_networks
 
 
-def test_the_list_describes_every_query_and_stream(capsys):
+def test_the_list_describes_everything_that_can_be_run(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    assert {line[0] for line in lines if len(line) == 2} == {*QUERIES, *STREAMS}
+    assert {line[0] for line in lines if len(line) == 2} == {*QUERIES, *ROUTINES, *STREAMS}
 
 
 def test_an_unknown_query_is_refused(capsys):
@@ -34,6 +40,30 @@ def test_a_refresh_honours_its_first_day_and_last_stage(spark, odd, tmp_path):
     assert not (tmp_path / "quality_codes").exists()
 
 
+def test_routines_pick_up_what_was_booked_since_their_last_run(spark, odd, store, tmp_path):
+    tables = odd_networks()
+    tables["measurements"] = [fact for fact in tables["measurements"] if fact[1].day == 1]
+    for warehouse in (write_warehouse(spark, tmp_path / "first day", tables), odd):
+        for name in ("extract", "merge_readings"):
+            main(["run", name, "--input", warehouse.location, "--output", store.folder])
+
+    inputs = (odd.facts, odd.signals, odd.config)
+    copied = ChunkedExtract(odd, store).table.read().drop("chunk_start")
+    merged = StoredReadings(store).table.read().drop("first_load", "last_load")
+    assert_same_rows(copied, extract_facts(*inputs))
+    assert_same_rows(merged, raw_readings(*inputs))
+
+
+def test_routines_archive_and_score_the_prepared_series(odd, store):
+    prepared = odd.history.withColumn("ts", F.expr("ts + INTERVAL 200 DAYS"))
+    store.write_series("resampled", prepared)
+    for name in ("archive", "train", "score"):
+        main(["run", name, "--input", odd.location, "--output", store.folder])
+
+    assert StoredHistory(store).table.read().count() == 2 * odd.history.count()
+    assert not store.read("scored").where("ts > '2023-01-01' AND lower_bound > 0").isEmpty()
+
+
 def test_a_stream_catches_up_and_stops(odd, store, tmp_path):
     write_table(tmp_path / "landing" / "0.parquet", "measurements", odd_networks()["measurements"])
     folders = ["--input", odd.location, "--output", store.folder]

@@ -83,10 +83,10 @@ def test_spans_merge_up_to_exactly_the_slack(spark):
 
 
 @pytest.fixture
-def sixteen_tasks(spark, monkeypatch):
+def sixteen_tasks(spark):
     """A session in which no table counts as small, and nothing evens tasks out afterwards."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5)
     session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "5")
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     return session
@@ -97,10 +97,11 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
-    assert joins.Lookup(spark.range(100)).is_small
-    assert not joins.Lookup(spark.range(1).selectExpr("repeat('x', 2000) AS remark")).is_small
+def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2KB")
+    assert joins.Lookup(session.range(100)).is_small
+    assert not joins.Lookup(session.range(1).selectExpr("repeat('x', 2100) AS remark")).is_small
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

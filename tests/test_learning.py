@@ -69,6 +69,7 @@ def diagnosed(spark, tmp_path_factory):
     readings.loc["2022-06-24 14:00":"2022-06-24 16:00", "p_east"] = 430.0
     readings.loc["2022-06-27 12:00":"2022-06-27 15:00", ["p_mill", "p_school"]] += 12
     readings.loc["2022-06-28 12:00", "p_mill"] = NAN
+    readings.loc["2022-06-29 09:00", "p_school"] += 80
     readings["p_harbour"] += np.linspace(0, 8, len(readings))
     folder = tmp_path_factory.mktemp("incidents")
     return run_on_town(pressure.breach_cause_diagnosis, spark, folder, readings)
@@ -89,6 +90,10 @@ def test_a_stuck_gauge_is_named_whether_at_the_point_or_at_its_station(diagnosed
     assert verdicts_at(diagnosed, "2022-06-24 15:00", [2]) == [("sensor_fault", 2, "p_east")]
 
 
+def test_a_leap_that_no_other_point_feels_is_the_gauge(diagnosed):
+    assert verdicts_at(diagnosed, "2022-06-29 09:00", [2]) == [("sensor_fault", 2, "p_school")]
+
+
 def test_a_lasting_rise_without_faults_is_changed_operation(diagnosed):
     assert verdicts_at(diagnosed, "2022-06-27 13:00", [1, 2]) == [
         ("changed_operation", 1, None),
