@@ -95,10 +95,15 @@ def measure(loss: Loss, search: dict, rows: np.ndarray) -> np.ndarray:
 
 
 def advance(loss: Loss, search: dict, totals: np.ndarray) -> dict:
-    """Accept or reject the model just measured, and choose the next one to try."""
+    """Accept or reject the model just measured, and choose the next one to try.
+
+    A search whose rows overflow is given up, so that it cannot hold up the others.
+    """
     n_rows, n_axes = totals[0], len(search["axes"][0])
     means = np.asarray(totals[1:]) / n_rows
     exact, objective, downhill = means[0], means[1], means[2 : 2 + n_axes]
+    if not np.isfinite(objective):
+        return search | {"done": True}
     stalled = search["step"] < _SMALLEST_STEP
     if objective > search["objective"] - search["step"] * search["promised"] / 100 and not stalled:
         return search | {"step": search["step"] / 4}

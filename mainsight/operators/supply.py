@@ -1,7 +1,8 @@
 """The graph of areas that pass water to each other.
 
-Each loop here shortens paths by a constant factor per step, so the number of Spark jobs grows with
-the logarithm of a network's depth, and no network has to fit in one task.
+Each loop here doubles the distance covered per step, so the number of Spark jobs grows with the
+logarithm of a network's depth, and no network has to fit in one task. Where doubling would pair up
+all the neighbours of a hub, the loops take smaller steps instead.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,10 @@ from mainsight.operators.joins import Lookup
 from mainsight.sources.workspace import snapshot
 
 _PAIR = ["source_area_id", "dest_area_id"]
+_AREA_DAY = ["area_id", "cal_day"]
+
+# An area that draws on more areas than this is at first not traced through.
+_HUB_WIDTH = 16
 
 
 def _area_links(config: DataFrame, areas: DataFrame) -> DataFrame:
@@ -27,12 +32,12 @@ def reachability(config: DataFrame, areas: DataFrame) -> DataFrame:
     """Every area downstream of another, the fewest `hops` to it, and whether that is `mutual`."""
     paths = snapshot(_area_links(config, areas).selectExpr("*", "1 AS hops"))
     # All shortest paths up to `horizon` hops are known. Any longer one starts with one of exactly
-    # that length, so extending only those doubles the horizon.
-    horizon = 1
-    while not (longest := paths.where(f"hops = {horizon}")).isEmpty():
-        extended = longest.selectExpr("source_area_id", "dest_area_id AS via").join(
-            paths.withColumnRenamed("source_area_id", "via"), "via"
-        )
+    # that length, so only those are extended: by all known paths if they are few, else by a link.
+    horizon, n_links = 1, paths.count()
+    while n_longest := (longest := paths.where(f"hops = {horizon}")).count():
+        stride = horizon if n_longest <= 2 * n_links else 1
+        onward = paths.where(f"hops <= {stride}").withColumnRenamed("source_area_id", "via")
+        extended = longest.selectExpr("source_area_id", "dest_area_id AS via").join(onward, "via")
         paths = snapshot(
             extended.where("source_area_id != dest_area_id")
             .selectExpr(*_PAIR, "network_id", f"hops + {horizon} AS hops")
@@ -40,7 +45,7 @@ def reachability(config: DataFrame, areas: DataFrame) -> DataFrame:
             .groupBy(*_PAIR, "network_id")
             .agg(F.expr("min(hops) AS hops"))
         )
-        horizon *= 2
+        horizon += stride
     ways_back = paths.selectExpr(
         "dest_area_id AS source_area_id", "source_area_id AS dest_area_id", "true AS mutual"
     )
@@ -105,23 +110,32 @@ def inlet_shares(series: DataFrame, config: DataFrame, areas: DataFrame) -> Data
     areas is negligible and hides no further inlet. Loops that no inlet feeds carry nothing.
     """
     mixes = snapshot(_direct_mixes(series, config, areas))
-    area_day = ["area_id", "cal_day"]
+    widest = _HUB_WIDTH
     while _is_untraced(mixes):
-        upstream = mixes.selectExpr(
-            "area_id AS via", "cal_day", "origin_id", "inlet_signal", "share AS upstream_share"
-        )
-        traced = (
-            mixes.selectExpr(*area_day, "origin_id AS via", "share")
-            .join(upstream, ["via", "cal_day"])
-            .selectExpr(*area_day, "origin_id", "inlet_signal", "share * upstream_share AS share")
-        )
-        mixes = snapshot(
-            traced.unionByName(mixes.where("origin_id IS NULL"))
-            .groupBy(*area_day, "origin_id", "inlet_signal")
-            .agg(F.expr("sum(share) AS share"))
-        )
+        mixes = snapshot(_trace_further(mixes, widest))
+        widest *= 2
     inlets = mixes.where("origin_id IS NULL")
-    return inlets.selectExpr(*area_day, "inlet_signal", "least(share, 1) AS supply_share")
+    return inlets.selectExpr(*_AREA_DAY, "inlet_signal", "least(share, 1) AS supply_share")
+
+
+def _trace_further(mixes: DataFrame, widest: int) -> DataFrame:
+    """Replace each origin by its own mix, unless that names more than `widest` areas.
+
+    Such a hub waits for a later step, by when its own origins have been traced and are fewer.
+    """
+    source = ["origin_id", "inlet_signal"]
+    hubs = mixes.groupBy(*_AREA_DAY).agg(F.count("origin_id").alias("n")).where(f"n > {widest}")
+    upstream = mixes.join(hubs, _AREA_DAY, "left_anti").unionByName(
+        hubs.selectExpr(*_AREA_DAY, "area_id AS origin_id", "1D AS share"), allowMissingColumns=True
+    )
+    return (
+        mixes.selectExpr(*_AREA_DAY, "origin_id AS via", "share AS weight")
+        .join(upstream.withColumnRenamed("area_id", "via"), ["via", "cal_day"])
+        .selectExpr(*_AREA_DAY, *source, "weight * share AS share")
+        .unionByName(mixes.where("origin_id IS NULL"))
+        .groupBy(*_AREA_DAY, *source)
+        .agg(F.expr("sum(share) AS share"))
+    )
 
 
 def _direct_mixes(series: DataFrame, config: DataFrame, areas: DataFrame) -> DataFrame:
@@ -139,17 +153,17 @@ def _direct_mixes(series: DataFrame, config: DataFrame, areas: DataFrame) -> Dat
         )
         .agg(F.expr("sum(reading * n_listed) AS weight"))
     )
-    totals = feeds.groupBy("area_id", "cal_day").agg(F.expr("sum(weight) AS total"))
-    return feeds.join(totals, ["area_id", "cal_day"]).selectExpr(
-        "area_id", "cal_day", "origin_id", "inlet_signal", "weight / total AS share"
+    totals = feeds.groupBy(*_AREA_DAY).agg(F.expr("sum(weight) AS total"))
+    return feeds.join(totals, _AREA_DAY).selectExpr(
+        *_AREA_DAY, "origin_id", "inlet_signal", "weight / total AS share"
     )
 
 
 def _is_untraced(mixes: DataFrame) -> bool:
     """Whether tracing one step further would still move a share or reach a new inlet."""
-    key = ["area_id", "cal_day", "inlet_signal"]
+    key = [*_AREA_DAY, "inlet_signal"]
     inlets = mixes.where("origin_id IS NULL").select(*key)
-    pending = mixes.selectExpr("area_id", "cal_day", "origin_id AS via", "share").join(
+    pending = mixes.selectExpr(*_AREA_DAY, "origin_id AS via", "share").join(
         inlets.withColumnRenamed("area_id", "via"), ["via", "cal_day"]
     )
     known = inlets.selectExpr("*", "true AS known")

@@ -13,7 +13,10 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates a few hundred classes; the default cache keeps one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every adaptive step renders its plan as text, and this is the cheapest form.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

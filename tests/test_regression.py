@@ -151,3 +151,10 @@ def test_quantile_fits_reach_the_loss_of_the_best_line(spark, spiky):
         residuals = y - model.intercept - x @ model.coefficients
         assert model.mean_loss == pytest.approx(pinball(residuals, share), abs=1e-10)
         assert model.mean_loss <= least_pinball_loss(x[:, 0], y, share) * 1.01 + 0.001
+
+
+def test_a_fit_that_overflows_does_not_stop_the_others(spark):
+    line = ([[1], [2], [3]], [2, 4, 6])
+    rows = training(spark, [([[1], [np.inf], [3]], [1, 2, 3]), line])
+    models = rows_of(robust.huber_fits(rows, summarise(rows, FIT)), "point_id", "mean_loss")
+    assert models == [(0, np.inf), (1, pytest.approx(0))]

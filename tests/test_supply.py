@@ -78,3 +78,22 @@ def test_inlet_shares_solve_the_mixing_equations(spark, links):
         (area, f"meter {inlet}", pytest.approx(shares[area, inlet], abs=1e-7))
         for area, inlet in np.argwhere(reached)
     ]
+
+
+def test_tracing_does_not_pair_up_the_neighbours_of_a_hub(spark, monkeypatch):
+    upstream, hub, downstream = range(1, 35), 35, range(36, N_AREAS)
+    feeds = [(None, 0), *((0, area) for area in upstream), *((area, hub) for area in upstream)]
+    feeds += [(hub, area) for area in downstream]
+    rows = [(1, f"meter {number}", quarter(0), 1.0) for number in range(len(feeds))]
+    sizes, snapshot = [], supply.snapshot
+
+    def measured_snapshot(state):
+        stored = snapshot(state)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(supply, "snapshot", measured_snapshot)
+    traced = supply.inlet_shares(frame(spark, "series_history", rows), *tables(spark, feeds))
+
+    assert [share for (share,) in rows_of(traced, "supply_share")] == pytest.approx([1] * N_AREAS)
+    assert max(sizes) <= 2 * len(feeds)
