@@ -27,19 +27,21 @@ def with_neighbours(
     Each keyword names a new column, as in `earlier=-1, later=1`; it is null at the key's ends.
     `column` must never be null, and `ts` must be unique within a key.
     """
-    if not set(offsets.values()) <= {-1, 1}:
+    if not offsets or not set(offsets.values()) <= {-1, 1}:
         raise ValueError("a neighbour's offset is -1 or 1")
     in_block = Window.partitionBy(*keys, "block").orderBy("ts")
     in_key = Window.partitionBy(*keys).orderBy("ts")
     shifted = {name: F.lead(column, offset) for name, offset in offsets.items()}
-    on_rim = F.lag("ts").over(in_block).isNull() | F.lead("ts").over(in_block).isNull()
+    # A block's first and last row lack a neighbour in it. Both are needed to link the blocks up.
+    probes = {"other_side": F.lead("ts", side) for side in {-1, 1} - set(offsets.values())}
     local = rows.withColumn("block", floor_time("ts", block)).withColumns(
-        {"on_rim": on_rim, **{name: value.over(in_block) for name, value in shifted.items()}}
+        {name: value.over(in_block) for name, value in (shifted | probes).items()}
     )
-    rims = local.where("on_rim").withColumns(
+    on_rim = F.expr(" OR ".join(f"{name} IS NULL" for name in shifted | probes))
+    rims = local.where(on_rim).withColumns(
         {name: F.coalesce(name, value.over(in_key)) for name, value in shifted.items()}
     )
-    return local.where("NOT on_rim").union(rims).drop("block", "on_rim")
+    return local.where(~on_rim).union(rims).drop("block", *probes)
 
 
 def match_as_of(events: DataFrame, keys: Sequence[str], column: str, block: timedelta) -> DataFrame:

@@ -1,7 +1,10 @@
 """The three batch stages: prepare, validate and model. Each replaces all of its outputs."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from mainsight.domain import CELL, EXTRACT_START
@@ -46,17 +49,32 @@ def report_rejected_points(checked_points: DataFrame, store: Store) -> DataFrame
     return store.report("rejected_points", rejected, "points without an area or a station")
 
 
+def _together(store: Store, *steps: Callable[[], object]) -> None:
+    """Submit independent writes as concurrent jobs, so that small ones use the cores left idle."""
+    in_session = [inheritable_thread_target(store.spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(step) for step in in_session]:
+            running.result()
+
+
 def run_prepare(warehouse: Warehouse, store: Store, start: date = EXTRACT_START) -> DataFrame:
     """Store raw readings, their hourly profiles and the 15-minute series; return that series."""
     config = warehouse.config
-    report_unknown_methods(config, store)
     readings = store.write_series(
         "raw_readings", raw_readings(warehouse.facts, warehouse.signals, config, start)
     )
-    hours = store.write_series("hourly_availability", hourly_availability(readings), "hour_start")
-    store.write("density_profile", density_profile(hours, config))
-    series = resample(readings, interpolation_methods(config))
-    return store.write_series(RESAMPLED, series.select(*CELL, "reading"))
+
+    def write_profiles() -> None:
+        hours = hourly_availability(readings)
+        stored = store.write_series("hourly_availability", hours, "hour_start")
+        store.write("density_profile", density_profile(stored, config))
+
+    def write_series() -> None:
+        series = resample(readings, interpolation_methods(config))
+        store.write_series(RESAMPLED, series.select(*CELL, "reading"))
+
+    _together(store, write_series, write_profiles, lambda: report_unknown_methods(config, store))
+    return stored_series(store)
 
 
 def stored_series(store: Store) -> DataFrame:
@@ -69,9 +87,16 @@ def run_validate(
 ) -> DataFrame:
     """Store a series' quality codes and flow balance; return both as one long table."""
     config = warehouse.config
-    report_flows_without_data(series, config, store)
-    store.write_series(QUALITY_CODES, quality_codes(series, config, tolerance=tolerance))
-    store.write_series(FLOW_BALANCE, flow_balance(series, config, warehouse.areas))
+
+    def write_codes() -> None:
+        store.write_series(QUALITY_CODES, quality_codes(series, config, tolerance=tolerance))
+
+    def write_balance() -> None:
+        store.write_series(FLOW_BALANCE, flow_balance(series, config, warehouse.areas))
+
+    _together(
+        store, write_codes, write_balance, lambda: report_flows_without_data(series, config, store)
+    )
     return validation_outputs(store)
 
 
