@@ -16,6 +16,9 @@ from mainsight.operators.topology import IDLE, RUNNING
 
 FLOW_PERCENTS = (100, 125, 150, 200)
 
+# Headrooms closer than this, in percent of today's flows, count as equal.
+_SAME_PERCENT = 1e-6
+
 
 def point_models(winners: DataFrame) -> Lookup:
     """One row per point with its `main` and `idle` model, one of which may be null."""
@@ -106,7 +109,7 @@ def pressure_headroom(predictions: DataFrame, minimum: float = MIN_PRESSURE) ->
         .selectExpr(
             "point_id", "area_id", "least.percent AS max_flow_percent", "least.ts AS tightest_ts"
         )
-        .withColumn("limits_area", F.col("max_flow_percent") == weakest)
+        .withColumn("limits_area", F.col("max_flow_percent") - weakest <= _SAME_PERCENT)
         .fillna({"limits_area": False})
     )
 

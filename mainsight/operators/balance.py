@@ -23,8 +23,11 @@ BALANCE_SCHEMA = (
 
 
 def area_meters(config: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per area and signal on its boundary, how many sheet rows count it in and how many out."""
-    ends = config.where("signal_name IS NOT NULL").selectExpr(
+    """Per area and signal on its boundary, how many sheet rows count it in and how many out.
+
+    Rows without a signal name are listed too, though they never match a reading.
+    """
+    ends = config.selectExpr(
         *SIGNAL, "stack(2, dest_area, true, source_area, false) AS (area_name, enters)"
     )
     return (
@@ -125,7 +128,7 @@ def balance_reliability(series: DataFrame, config: DataFrame, areas: DataFrame)
             *exprs("count(*) AS n_valid", f"count_if(code = {Code.CONSTANT}) AS n_stuck"),
         )
     )
-    sizes = meters.rows.groupBy("area_id").agg(F.expr("count(*) AS n_meters"))
+    sizes = meters.rows.groupBy("area_id").agg(F.expr("count(signal_name) AS n_meters"))
     sized_areas = Lookup(areas.join(sizes, "area_id", "left").fillna(0, ["n_meters"]))
     return _at_times(sums, sized_areas, network_times(series)).selectExpr(
         *AREA_TIME,

@@ -8,6 +8,9 @@ import re
 from collections.abc import Mapping
 from importlib.resources import files
 
+_USES = re.compile(r"^-- Uses: (.*)$", re.MULTILINE)
+_SWAP = re.compile(r"^-- Reads (\w+) as (\w+)$", re.MULTILINE)
+
 
 def _text(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
@@ -16,17 +19,21 @@ def _text(name: str) -> str:
 def _inputs(text: str, stand_ins: Mapping[str, str]) -> dict[str, str]:
     """The text of every file that a statement needs, each after its own inputs."""
     steps: dict[str, str] = {}
-    for line in re.findall(r"^-- Uses: (.*)$", text, re.MULTILINE):
+    for line in _USES.findall(text):
         for name in line.split(", "):
             used = _text(stand_ins.get(name, name))
-            steps |= _inputs(used, stand_ins) | {name: used}
+            if _SWAP.search(used):
+                # Its swaps must not reach the other files, so it gets inputs of its own.
+                steps[name] = with_inputs(used)
+            else:
+                steps |= _inputs(used, stand_ins) | {name: used}
     return steps
 
 
 def with_inputs(text: str) -> str:
     """A statement with the files that it uses put in front, so that it needs only input tables."""
-    swaps = re.findall(r"^-- Reads (\w+) as (\w+)$", text, re.MULTILINE)
-    steps = _inputs(text, {usual: instead for instead, usual in swaps}) | {"result": text}
+    stand_ins = {usual: instead for instead, usual in _SWAP.findall(text)}
+    steps = _inputs(text, stand_ins) | {"result": text}
     clauses = ",\n".join(f"{name} AS MATERIALIZED (\n{step})" for name, step in steps.items())
     return f"WITH {clauses}\nSELECT * FROM result"
 

@@ -10,6 +10,7 @@ WITH limits AS (
 )
 SELECT point_id, area_id, min(flow_percent) AS max_flow_percent,
        first(ts ORDER BY flow_percent, ts) FILTER (flow_percent IS NOT NULL) AS tightest_ts,
-       (max_flow_percent = min(max_flow_percent) OVER (PARTITION BY area_id)) IS TRUE AS limits_area
+       (max_flow_percent - min(max_flow_percent) OVER (PARTITION BY area_id) <= 1e-6) IS TRUE
+           AS limits_area
 FROM limits JOIN pressure_points USING (point_id)
 GROUP BY point_id, area_id

@@ -83,9 +83,9 @@ _ODD_SHEET = (
     ("P3", "tap é", "Pressure", None, None, "values", "kPa", " ", 'say "hi",\r\nthen \\ go'),
     ("P4", "tap", "Pressure", None, None, "ffill"),
     ("P5", "tap", "Level", None, None, "backfill"),
-    ("P6", None, "Pressure"),
     (None, "untagged", "Level"),
     ("", "", "", "", "", METHODS[0]),
+    ("P6", None, "Pressure", "tap", "down"),
     (),
 )
 _ODD_TAGS = (*"F1 F1 F2 F3 F4 F5 F6 P1 P2 P3 P4 P5 P6 p1".split(), None)

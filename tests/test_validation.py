@@ -84,10 +84,14 @@ def test_a_time_is_complete_if_all_signals_with_any_data_are_valid(spark):
 
 
 def test_only_areas_whose_meters_change_are_affected_by_an_edit(spark, config):
-    edit = [(9000, 1, "X", "link", "Flow", None, "south"), (9001, 1, "Y", "p", "Pressure")]
+    edit = [
+        (9000, 1, "X", "link", "Flow", None, "south"),
+        (9001, 1, "Y", "p", "Pressure"),
+        (9002, 1, "Z", None, "Flow", "east"),
+    ]
     edited = config.union(frame(spark, "signal_config", edit))
     affected = balance.changed_areas(config, edited, frame(spark, "areas", AREAS))
-    assert rows_of(affected, "area_name") == [("south",)]
+    assert rows_of(affected, "area_name") == [("east",), ("south",)]
 
 
 def test_the_suggested_min_flow_lies_between_the_idle_and_the_running_flows(spark):
