@@ -27,7 +27,7 @@ def hourly_availability(readings: DataFrame) -> DataFrame:
     spans = counts.groupBy("network_id").agg(
         *exprs("min(hour_start) AS first_hour", "max(hour_start) AS last_hour")
     )
-    signals = spread(counts.select(*SIGNAL).distinct().join(spans, "network_id"), *SIGNAL)
+    signals = spread(counts.select(*SIGNAL).distinct().join(spans, "network_id"))
     grid = signals.selectExpr(
         *SIGNAL, "explode(sequence(first_hour, last_hour, INTERVAL 1 HOUR)) AS hour_start"
     )

@@ -17,9 +17,13 @@ FAN_OUT_ROWS = 200
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all shuffle partitions for rows that are few but each cause much work."""
+    """Use all shuffle partitions for rows that are few but each cause much work.
+
+    Without `keys` they go by a hash of the whole row. Naming the columns would not do: Spark drops
+    a repartition by the keys of the step before, and then merges that step's small partitions.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(partitions, *(keys or [F.xxhash64(*rows.columns)]))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -68,14 +72,14 @@ class Lookup:
         """The `rows` that have a match in this table."""
         return self.attach_to(rows, on, "left_semi")
 
-    def fan_out(self, rows: DataFrame, key: str, spread_by: str = "ts") -> DataFrame:
+    def fan_out(self, rows: DataFrame, key: str) -> DataFrame:
         """An inner join whose result is far larger than its sides, such as times by areas.
 
         Spark sizes tasks by their input, which says little here. So `rows` are spread over all
         tasks, and a table too large to broadcast is cut into shards of bounded size per key.
         """
         if self.is_small:
-            return spread(rows, key, spread_by).join(F.broadcast(self.rows), key)
+            return spread(rows).join(F.broadcast(self.rows), key)
         sizes = self.rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {FAN_OUT_ROWS}) AS n_shards"))
         shard = F.pmod(F.xxhash64(*self.rows.columns), F.col("n_shards"))
         sharded = self.rows.join(sizes, key).select(*self.rows.columns, shard.alias("shard"))

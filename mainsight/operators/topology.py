@@ -69,7 +69,7 @@ class Topology:
 
     def routes(self) -> DataFrame:
         """Each point with each station of its area."""
-        return Lookup(self.outlets()).fan_out(self.points_in_areas(), "area_id", "point_id")
+        return Lookup(self.outlets()).fan_out(self.points_in_areas(), "area_id")
 
     def fit_grid(self) -> DataFrame:
         """Every candidate model: a route in one `regime`, with its `fit_name` and `features`."""

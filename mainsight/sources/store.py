@@ -16,7 +16,8 @@ log = logging.getLogger(__name__)
 # The name of the folders that hold one calendar day of a table.
 DAY_COLUMN = "ts_day"
 
-# A day is dealt over this many tasks. Adaptive execution merges small shares and splits large ones.
+# A day is dealt over this many tasks by the table's first column, so that the day of a single
+# network stays one file. Adaptive execution splits a share that is too large.
 _WRITERS_PER_DAY = 4
 
 
@@ -30,7 +31,7 @@ def write_by_day(
     """
     days = rows.withColumn(DAY_COLUMN, day_of(time))
     if regroup:
-        dealt = days.withColumn("writer", F.pmod(F.hash(*rows.columns), _WRITERS_PER_DAY))
+        dealt = days.withColumn("writer", F.pmod(F.hash(rows.columns[0]), _WRITERS_PER_DAY))
         days = dealt.hint("rebalance", DAY_COLUMN, "writer").drop("writer")
     writer = days.write.partitionBy(DAY_COLUMN).option("partitionOverwriteMode", "static")
     writer.parquet(path, mode)

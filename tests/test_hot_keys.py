@@ -121,3 +121,9 @@ def test_a_fan_out_spreads_the_product_of_one_large_key(sixteen_tasks):
 
     assert_same_rows(grid, times.join(members, "key"))
     assert largest_task_share(grid) < 0.2
+
+
+def test_a_broadcast_fan_out_is_not_merged_into_one_task(spark):
+    times = spark.range(600).selectExpr("0L AS key", "id % 300 AS ts").distinct()
+    members = spark.range(50).selectExpr("0L AS key", "id AS member")
+    assert largest_task_share(joins.Lookup(members).fan_out(times, "key")) < 0.5

@@ -1,7 +1,7 @@
 """Properties of the physical plans that matter at scale, and empty input."""
 
 import re
-import threading
+from collections import defaultdict
 
 import pytest
 
@@ -20,17 +20,17 @@ def plan_of(rows):
 def on_empty_tables(request, spark, tmp_path_factory):
     """Each query's rows, and the plans of its result and of every checkpoint on the way."""
     empty = write_warehouse(spark, tmp_path_factory.mktemp("empty"), {})
-    frame_type, seen = type(empty.areas), threading.local()
+    frame_type, plans = type(empty.areas), defaultdict(list)
     checkpoint = frame_type.checkpoint
 
     def record_and_checkpoint(rows):
-        seen.plans.append(plan_of(rows))
+        plans[spark.sparkContext.getLocalProperty("query")].append(plan_of(rows))
         return checkpoint(rows)
 
     def run(name):
-        seen.plans = []
+        spark.sparkContext.setLocalProperty("query", name)
         result = QUERIES[name](spark, empty.location)
-        return "\n".join([*seen.plans, plan_of(result)]), result.collect()
+        return "\n".join([*plans[name], plan_of(result)]), result.collect()
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frame_type, "checkpoint", record_and_checkpoint)
