@@ -1,6 +1,7 @@
 """Joining many rows to a smaller table, whatever that table's size and however hot a key."""
 
 import copy
+import math
 import re
 from collections.abc import Sequence
 
@@ -9,42 +10,88 @@ from pyspark.sql import functions as F
 
 from mainsight.sources.workspace import checkpoint
 
-# A shuffled join cuts every key into this many. Adaptive execution splits any still too large.
-N_SALTS = 32
+# A key is hot if it has this many rows, and more than an even share of one shuffle partition.
+HOT_ROWS = 500
+
+# Only so many keys are salted. Any other has under a thousandth of the rows, and adaptive
+# execution splits its partition if that is still too much.
+MAX_HOT_KEYS = 1000
 
 # About how many rows of a key one task multiplies out.
 FAN_OUT_ROWS = 200
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all shuffle partitions for rows that are few but each cause much work.
 
     Without `keys` they go by a hash of the whole row. Naming the columns would not do: Spark drops
     a repartition by the keys of the step before, and then merges that step's small partitions.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return rows.repartition(partitions, *(keys or [F.xxhash64(*rows.columns)]))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The bytes that a setting such as `10MB` stands for."""
+    setting = spark.conf.get(name).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows`, on the left, to a table of any size, dealing each hot key over many tasks.
+
+    Only the table's rows for hot keys are copied. `salt_by` is a column of `rows` that varies
+    within a key. Finding the hot keys reads the key columns of `rows` once more, unless `counts`
+    already holds the `n_rows` of each key.
+    """
+    key = F.xxhash64(*[F.col(name).try_cast(table.schema[name].dataType) for name in on])
+    counted = rows.select(*on, F.lit(1).alias("n_rows")) if counts is None else counts
+    hot, n_salts = _hot_keys(counted.select(key.alias("key"), "n_rows"))
+    if not hot:
+        return rows.join(table.hint("merge"), list(on), how)
+    salts = F.when(key.isin(hot), n_salts).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.hash(salt_by), salts))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def _hot_keys(counted: DataFrame) -> tuple[list[int], int]:
+    """The hot keys, and into how many shares to cut them so that the hottest is no longer hot."""
+    sizes = counted.rollup("key").agg(F.sum("n_rows").alias("n_rows"))
+    large = sizes.where(F.col("n_rows") >= HOT_ROWS).orderBy(F.desc("n_rows"), "key")
+    n_rows = dict(large.take(MAX_HOT_KEYS + 1))
+    share = max(n_rows.pop(None, 0) / shuffle_partitions(counted.sparkSession), HOT_ROWS)
+    hot = {key: count for key, count in n_rows.items() if count > share}
+    return sorted(hot), math.ceil(4 * max(hot.values(), default=0) / share)
+
+
 class Lookup:
     """The smaller side of one or more joins, computed once and measured on the way.
 
     Every table grows with the number of networks, so none is assumed to fit in memory, and Spark's
     own estimate for a joined table is far off. One whose measured bytes are within
-    `spark.sql.autoBroadcastJoinThreshold` is broadcast; any other is joined by a salted shuffle.
+    `spark.sql.autoBroadcastJoinThreshold` is broadcast; any other goes through `salted_join`.
     """
 
     def __init__(self, table: DataFrame):
         size = Observation()
         row_bytes = f"octet_length(cast(struct(*) AS string)) + 8 * {len(table.columns)}"
         self.rows = checkpoint(table.observe(size, F.expr(f"nvl(sum({row_bytes}), 0) AS bytes")))
-        self.is_small = size.get["bytes"] <= _broadcast_limit(table.sparkSession)
+        limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+        self.is_small = size.get["bytes"] <= limit
 
     def where(self, condition: Column | str) -> "Lookup":
         """Some of the table's rows. They need no measuring, as they cannot be more."""
@@ -64,9 +111,7 @@ class Lookup:
             return rows.join(F.broadcast(self.rows), list(on), how)
         if salt_by is None or salt_by in on:
             return rows.join(self.rows.hint("merge"), list(on), how)
-        salted = rows.withColumn("salt", F.pmod(F.hash(salt_by), N_SALTS))
-        copies = self.rows.selectExpr("*", f"explode(sequence(0, {N_SALTS - 1})) AS salt")
-        return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+        return salted_join(rows, self.rows, on, salt_by, how)
 
     def select_from(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The `rows` that have a match in this table."""
