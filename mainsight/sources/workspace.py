@@ -4,13 +4,20 @@ Nothing here lives on an executor's own disk or memory, so losing an executor lo
 """
 
 import atexit
+import io
 import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
+from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PACKAGE = Path(__file__).parents[1]
+_SHIPPING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -50,5 +57,31 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "snapshot")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, whether or not it is installed there.
+
+    A package that was itself loaded from an archive, as with `--py-files`, is there already.
+    """
+    context, name = spark.sparkContext, f"{_PACKAGE.name}-modules.zip"
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(file.endswith(name) for file in context.listFiles):
+            context.addPyFile(_write_modules(spark, name))
+
+
+def _write_modules(spark: SparkSession, name: str) -> str:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    path = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, "code"), name)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = files.create(path, False)
+    try:
+        stream.write(content.getvalue())
+    finally:
+        stream.close()
+    return files.makeQualified(path).toUri().toString()
