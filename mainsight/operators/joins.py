@@ -100,18 +100,23 @@ class Lookup:
         return narrowed
 
     def attach_to(
-        self, rows: DataFrame, on: Sequence[str], how: str = "inner", salt_by: str | None = "ts"
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        salt_by: str | None = "ts",
+        counts: DataFrame | None = None,
     ) -> DataFrame:
         """Join `rows`, on the left, to this table; `how` is `inner` or one of the left joins.
 
         `salt_by` is a column of `rows` that varies within a key. Pass None where no key can be
-        hot, such as one that includes a time.
+        hot, such as one that includes a time. For `counts`, see `salted_join`.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), list(on), how)
         if salt_by is None or salt_by in on:
             return rows.join(self.rows.hint("merge"), list(on), how)
-        return salted_join(rows, self.rows, on, salt_by, how)
+        return salted_join(rows, self.rows, on, salt_by, how, counts)
 
     def select_from(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The `rows` that have a match in this table."""
