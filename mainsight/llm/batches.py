@@ -61,6 +61,13 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a task's batches, with only a few of them held as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            yield from zip(*batch.slice(start, 256).to_pydict().values())
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of some consecutive stretches starts, and where the last one ends."""
     return np.cumulative_sum(np.asarray(lengths, np.int64), include_initial=True)

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.llm.batches import whole_text
+from mainsight.llm.expressions import bisect, let
 
 # A token is a character of a script written without spaces, or a run of other letters and digits.
 # The ranges are Thai and Lao, then kana and Chinese characters.
-WORDS = r"[฀-໿぀-鿿]|[\p{L}\p{N}\p{M}&&[^฀-໿぀-鿿]]+"
+_UNSPACED = r"\u0e00-\u0eff\u3040-\u9fff"
+WORDS = rf"[{_UNSPACED}]|[\pL\pN\pM&&[^{_UNSPACED}]]+"
 CHARACTERS = r"\S"
 
 _LOW_HALF = (1 << 32) - 1
@@ -42,9 +44,9 @@ def with_fingerprint(
 
     def winnowed(each: Column) -> Column:
         hashes = _whole_spans(_gram_hashes(each, k), F.size(each), k)
-        return _let(hashes, lambda grams: _winnow(grams, window))
+        return let(hashes, lambda grams: _winnow(grams, window))
 
-    return docs.withColumn(name, _let(_token_hashes(whole_text(text), tokens), winnowed))
+    return docs.withColumn(name, let(_token_hashes(whole_text(text), tokens), winnowed))
 
 
 def likeness(left: str, right: str) -> Column:
@@ -56,9 +58,14 @@ def likeness(left: str, right: str) -> Column:
 
 def matched_positions(left: str, right: str) -> Column:
     """Where the `left` text has passages of the `right` one: the positions of their shared hashes."""
-    shared = F.array_intersect(F.col(left)["hash"], F.col(right)["hash"])
-    found = _let(shared, lambda both: F.filter(left, lambda m: F.array_contains(both, m["hash"])))
-    return found["position"]
+
+    def among(theirs: Column) -> Column:
+        def is_shared(mark: Column) -> Column:
+            return F.get(theirs, bisect(theirs, lambda value: value < mark["hash"])) == mark["hash"]
+
+        return F.filter(left, is_shared)["position"]
+
+    return let(F.sort_array(F.col(right)["hash"]), among)
 
 
 def as_text(fingerprint: str) -> Column:
@@ -71,7 +78,7 @@ def _token_hashes(text: Column, pattern: str) -> Column:
     def or_whole(found: Column) -> Column:
         return F.when((F.size(found) == 0) & (text != ""), F.array(text)).otherwise(found)
 
-    tokens = _let(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0), or_whole)
+    tokens = let(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0), or_whole)
     return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
@@ -88,7 +95,7 @@ def _gram_hashes(tokens: Column, k: int) -> Column:
     def extended(heads: Column) -> Column:
         return F.zip_with(heads, _skip(tokens if k % 2 else heads, span), roll)
 
-    return _let(_gram_hashes(tokens, span), extended)
+    return let(_gram_hashes(tokens, span), extended)
 
 
 def _winnow(hashes: Column, window: int) -> Column:
@@ -109,7 +116,7 @@ def _minima(keys: Column, width: int) -> Column:
     if width == 1:
         return keys
     narrower = _minima(keys, (width + 1) // 2)
-    return _let(narrower, lambda m: F.zip_with(m, _skip(m, width // 2), lambda a, b: F.least(a, b)))
+    return let(narrower, lambda m: F.zip_with(m, _skip(m, width // 2), lambda a, b: F.least(a, b)))
 
 
 def _whole_spans(spans: Column, n_items: Column, width: int) -> Column:
@@ -119,8 +126,3 @@ def _whole_spans(spans: Column, n_items: Column, width: int) -> Column:
 
 def _skip(items: Column, count: int) -> Column:
     return F.slice(items, count + 1, F.size(items))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]

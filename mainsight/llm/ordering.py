@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mainsight.llm.expressions import bisect
 from mainsight.sources.workspace import snapshot
 
 # The first keys of all runs are part of the plan. Rather than grow more numerous, runs grow longer.
@@ -26,13 +27,8 @@ class Runs:
 
     def number_of(self, key: Column) -> Column:
         """The run, counted from 0, in which a key lies."""
-        steps = [1 << bit for bit in reversed(range(max(self.count, 1).bit_length()))]
-
-        def advance(run: Column, step: Column) -> Column:
-            reached = F.get(self.starts, run + step)["key"] <= _sortable(key)
-            return F.when(reached, run + step).otherwise(run)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        reached = bisect(self.starts, lambda start: start["key"] <= _sortable(key), self.count)
+        return F.greatest(reached - 1, F.lit(0))
 
     def start(self, number: Column) -> Column:
         """The struct that describes a run."""

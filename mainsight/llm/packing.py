@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.llm.batches import CHUNK_SIZE, binaries_of, offsets_of, whole_text
+from mainsight.llm.batches import CHUNK_SIZE, binaries_of, offsets_of, rows_in, whole_text
 from mainsight.llm.ordering import KeyOrder
 from mainsight.llm.word_encoder import Tokens, WordEncoder
 from mainsight.operators.joins import spread
@@ -69,8 +69,7 @@ def pack(
     runs = KeyOrder(texts, key, F.octet_length("text") + 1).runs(size=block_bytes)
 
     def pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for run, members in groupby(rows, itemgetter(0)):
+        for run, members in groupby(rows_in(batches), itemgetter(0)):
             sequence_id = run << 32
             for doc_ids, block in _blocks(members, block_bytes):
                 tokens = encoder.value.encode(block, end_id)
