@@ -7,9 +7,12 @@ fresh folder under `spark.checkpoint.dir`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainsight.llm import bpe, packing, quality, sharding, token_counts
+from mainsight.llm import bpe, language, packing, quality, sharding, token_counts, toxicity
 from mainsight.llm.corpus import Corpus
+from mainsight.llm.minhash import MinHash
+from mainsight.llm.near_duplicates import near_duplicates
 from mainsight.llm.vocabulary import vocabulary_path
+from mainsight.llm.warc import Archive
 from mainsight.sources.workspace import new_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -21,6 +24,9 @@ END_OF_DOCUMENT = 1
 N_SHARDS = 8
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
+# The fifth of the documents whose toxicity labels are kept out of training, to measure accuracy on.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
@@ -33,6 +39,12 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's language, from its text, its markup and its address."""
+    corpus = Corpus(spark, sf_dir)
+    return language.identify_languages(corpus.pages, language.fit_text_model(corpus.documents))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document is fit to train on, and if not, by which rule."""
     corpus = Corpus(spark, sf_dir)
@@ -69,9 +81,35 @@ def token_budgets(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of texts that share at least 85 % of their 3-word shingles."""
+    return near_duplicates(Corpus(spark, sf_dir).documents, MinHash(shingle_words=3, percent=85))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page as it comes back from a web archive, looked up by its URL in the archive's index."""
+    pages, archive = Corpus(spark, sf_dir).pages, Archive(spark, new_folder(spark, "archive"))
+    archive.write(pages)
+    return archive.read(pages).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     docs = Corpus(spark, sf_dir).documents
     return packing.pack(docs, vocabulary_path(WORD_VOCABULARY), END_OF_DOCUMENT).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the `held_out` ones."""
+    corpus = Corpus(spark, sf_dir)
+    model = toxicity.fit_toxicity(corpus.documents, corpus.labels.where(f"NOT {HELD_OUT}"))
+    scored = toxicity.with_toxicity(corpus.documents, model)
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
