@@ -97,14 +97,19 @@ def measure(loss: Loss, search: dict, rows: np.ndarray) -> np.ndarray:
 def advance(loss: Loss, search: dict, totals: np.ndarray) -> dict:
     """Accept or reject the model just measured, and choose the next one to try.
 
-    A search whose rows overflow is given up, so that it cannot hold up the others.
+    A step on which the loss overflows is shortened. If it overflows for the least-squares model
+    too, the search ends with that model and an infinite loss, so that it cannot hold up the others.
     """
     n_rows, n_axes = totals[0], len(search["axes"][0])
     means = np.asarray(totals[1:]) / n_rows
     exact, objective, downhill = means[0], means[1], means[2 : 2 + n_axes]
-    if not np.isfinite(objective):
-        return search | {"done": True}
     stalled = search["step"] < _SMALLEST_STEP
+    if not np.isfinite(means).all():
+        if stalled or not np.any(search["direction"]):
+            return search | {"done": True}
+        if np.isfinite(search["objective"]):
+            return search | {"step": search["step"] / 4}
+        return search | {"direction": np.zeros(len(search["weights"]))}
     if objective > search["objective"] - search["step"] * search["promised"] / 100 and not stalled:
         return search | {"step": search["step"] / 4}
 
@@ -134,6 +139,13 @@ def finish(loss: Loss, search: dict, rows: np.ndarray) -> dict:
     return search
 
 
+def head_start(loss: Loss, search: dict, rows: np.ndarray) -> dict:
+    """Aim a new search at the best model for some of its rows, without accepting that model."""
+    ended = finish(loss, search, rows)
+    direction = np.subtract(ended["weights"], search["weights"])
+    return search | {"direction": direction, "smoothing": ended["smoothing"]}
+
+
 def start_each(loss: Loss, factors: pa.Array, levels: pa.Array) -> pa.Array:
     """`start` for a batch of rows."""
     return pa.array([start(loss, *row) for row in zip(to_matrices(factors), levels.to_pylist())])
@@ -152,3 +164,9 @@ def advance_each(loss: Loss, searches: pa.Array, totals: pa.Array) -> pa.Array:
 def finish_each(loss: Loss, searches: pa.Array, parts: pa.Array) -> pa.Array:
     """`finish` for a batch of rows."""
     return pa.array([finish(loss, *row) for row in zip(searches.to_pylist(), to_matrices(parts))])
+
+
+def head_start_each(loss: Loss, searches: pa.Array, parts: pa.Array) -> pa.Array:
+    """`head_start` for a batch of rows."""
+    rows = zip(searches.to_pylist(), to_matrices(parts))
+    return pa.array([head_start(loss, *row) for row in rows])

@@ -2,11 +2,11 @@
 
 These need several passes over the rows. A fit's rows are dealt over parts of bounded size, and its
 first part is solved inside a task. That settles the fits with a single part. For the larger ones it
-is a close start, from which they all take their last few steps together, each a job over all parts.
+only suggests the first model to try. They then take their last few steps together, and accept a
+model only after a job has measured it on all parts.
 """
 
 from collections.abc import Callable, Sequence
-from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -54,15 +54,19 @@ def quantile_fits(
 def _minimise(training: DataFrame, problems: DataFrame, loss: newton.Loss) -> DataFrame:
     problems = checkpoint(problems.select(*_PROBLEM, "n_rows", "factor"))
     parts = checkpoint(_parts(training, problems))
-    searches = checkpoint(
+    searches = (
         spread(parts.where("part = 0"), *FIT)
         .join(problems.hint("merge"), FIT)
         .withColumn("search", _call(newton.start_each, loss, newton.SEARCH, "factor", "level"))
-        .withColumn("search", _call(newton.finish_each, loss, newton.SEARCH, "search", "rows"))
-        .select(*_PROBLEM, "n_rows", "search")
     )
-    settled = searches.where(f"n_rows <= {PART_ROWS}")
-    refined = _search_across_tasks(parts, searches.where(f"n_rows > {PART_ROWS}"), loss)
+
+    def in_one_task(size: str, step: Callable[..., pa.Array]) -> DataFrame:
+        stepped = _call(step, loss, newton.SEARCH, "search", "rows").alias("search")
+        return searches.where(f"n_rows {size}").select(*_PROBLEM, "n_rows", stepped)
+
+    settled = in_one_task(f"<= {PART_ROWS}", newton.finish_each)
+    aimed = checkpoint(in_one_task(f"> {PART_ROWS}", newton.head_start_each))
+    refined = _search_across_tasks(parts, aimed, loss)
     return settled.unionByName(refined).selectExpr(
         *_PROBLEM,
         "n_rows",
@@ -85,9 +89,7 @@ def _parts(training: DataFrame, problems: DataFrame) -> DataFrame:
 
 
 def _search_across_tasks(parts: DataFrame, searches: DataFrame, loss: newton.Loss) -> DataFrame:
-    """Take searches that ended on one part further, until they end on all parts."""
-    reopened = F.col("search").withField("done", F.lit(False)).withField("objective", F.lit(inf))
-    searches = searches.withColumn("search", reopened)
+    """Take searches to their end, measuring each step on all parts."""
     measured = _call(newton.measure_each, loss, "array<double>", "search", "rows")
     advanced = _call(newton.advance_each, loss, newton.SEARCH, "search", "totals")
     while not (running := searches.where("NOT search.done")).isEmpty():

@@ -68,21 +68,24 @@ def pressure_surges(
 ) -> DataFrame:
     """Per gauge and day, the sudden rises and falls that fatigue pipes, and the largest of each.
 
-    Only the `n_steps` between readings close enough in time count, so slow gauges have no rows.
+    Every gauge has a row for each day with readings. Only the `n_steps` between readings at most
+    `within` apart can be judged; `n_slow_steps` counts the others. Without a judged step, the
+    largest rise and fall are null.
     """
     pressures = _pressures(readings, config).selectExpr(*CELL, "struct(ts, reading) AS here")
     return (
         with_neighbours(pressures, SIGNAL, "here", HOUR, earlier=-1)
-        .where(F.expr("ts - earlier.ts") <= F.lit(within))
-        .selectExpr("*", "here.reading - earlier.reading AS step")
+        .withColumn("sudden", F.expr("ts - earlier.ts") <= F.lit(within))
+        .selectExpr("*", "if(sudden, here.reading - earlier.reading, NULL) AS step")
         .groupBy(*SIGNAL, day_of("ts").alias("cal_day"))
         .agg(
             *exprs(
-                "count(*) AS n_steps",
+                "count(step) AS n_steps",
+                "count_if(NOT sudden) AS n_slow_steps",
                 f"count_if(step - {size} > {NOISE}) AS n_rises",
                 f"count_if(-step - {size} > {NOISE}) AS n_falls",
-                "greatest(0, max(step)) AS max_rise",
-                "greatest(0, max(-step)) AS max_fall",
+                "max(if(step <= 0, 0, step)) AS max_rise",
+                "max(if(step >= 0, 0, -step)) AS max_fall",
             )
         )
     )

@@ -1,7 +1,7 @@
 """Queries on the warehouse's raw facts: extraction, availability, interpolation and resampling."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -121,9 +121,15 @@ def raw_pressure_excursions(spark: SparkSession, folder: str) -> DataFrame:
     return transients.pressure_excursions(raw_readings(spark, folder), config)
 
 
-def pressure_surges(spark: SparkSession, folder: str) -> DataFrame:
-    """Per gauge and day, the sudden pressure steps that fatigue pipes."""
-    return transients.pressure_surges(raw_readings(spark, folder), Warehouse(spark, folder).config)
+def pressure_surges(
+    spark: SparkSession,
+    folder: str,
+    size: float = transients.SURGE_SIZE,
+    within: timedelta = transients.SURGE_TIME,
+) -> DataFrame:
+    """Per gauge and day, the sudden steps of over `size` kPa that fatigue pipes."""
+    config = Warehouse(spark, folder).config
+    return transients.pressure_surges(raw_readings(spark, folder), config, size, within)
 
 
 def raw_bucket_envelope(spark: SparkSession, folder: str) -> DataFrame:

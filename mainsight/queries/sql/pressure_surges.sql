@@ -7,9 +7,11 @@ WITH steps AS (
     WHERE is_pressure
     WINDOW signal AS (PARTITION BY network_id, signal_name ORDER BY ts)
 )
-SELECT network_id, signal_name, ts::DATE AS cal_day, count(*) AS n_steps,
-       count(*) FILTER (step > 50 + 1e-9) AS n_rises, count(*) FILTER (-step > 50 + 1e-9) AS n_falls,
-       greatest(max(step), 0) AS max_rise, greatest(max(-step), 0) AS max_fall
+SELECT network_id, signal_name, ts::DATE AS cal_day, count(*) FILTER (sudden) AS n_steps,
+       count(*) FILTER (NOT sudden) AS n_slow_steps,
+       count(*) FILTER (sudden AND step > 50 + 1e-9) AS n_rises,
+       count(*) FILTER (sudden AND -step > 50 + 1e-9) AS n_falls,
+       max(greatest(step, 0)) FILTER (sudden) AS max_rise,
+       max(greatest(-step, 0)) FILTER (sudden) AS max_fall
 FROM steps
-WHERE sudden
 GROUP BY ALL

@@ -158,3 +158,18 @@ def test_a_fit_that_overflows_does_not_stop_the_others(spark):
     rows = training(spark, [([[1], [np.inf], [3]], [1, 2, 3]), line])
     models = rows_of(robust.huber_fits(rows, summarise(rows, FIT)), "point_id", "mean_loss")
     assert models == [(0, np.inf), (1, pytest.approx(0))]
+
+
+@pytest.mark.parametrize("fit", [robust.huber_fits, robust.quantile_fits])
+def test_an_overflow_in_any_part_gives_what_it_gives_in_a_single_part(spark, fit, monkeypatch):
+    def with_overflow_at(row):
+        return [[np.inf if a == row else a] for a in range(40)], [2.0 * a for a in range(40)]
+
+    rows = training(spark, map(with_overflow_at, range(6)))
+    whole = fit(rows, summarise(rows, FIT)).select("point_id", "n_rows", "mean_loss")
+    expected = rows_of(whole)
+    monkeypatch.setattr(robust, "PART_ROWS", 10)
+
+    assert not rows.where("squared_flows[0] > 40 AND pmod(xxhash64(ts), 4) > 0").isEmpty()
+    assert {loss for _, _, loss in expected} == {np.inf}
+    assert rows_of(fit(rows, summarise(rows, FIT)), *whole.columns) == expected
