@@ -6,7 +6,7 @@ so move the times that fall in a daylight-saving gap. These functions do not.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = date(1970, 1, 1)
@@ -14,6 +14,7 @@ MICROSECOND = timedelta(microseconds=1)
 
 _ZERO = f"TIMESTAMP_NTZ'{EPOCH}'"
 _TICK = "INTERVAL '0.000001' SECOND"
+_STEPS_PER_STRETCH = 1000
 
 
 def wall_clock(moment: date) -> Column:
@@ -39,3 +40,27 @@ def micros(column: str) -> Column:
 def from_micros(column: str) -> Column:
     """The inverse of `micros`."""
     return F.expr(f"{_ZERO} + {column} * {_TICK}")
+
+
+def with_steps(rows: DataFrame, name: str, first: str, last: str, step: int) -> DataFrame:
+    """Repeat each row for every `step`-th number from `first` through `last`, such as microseconds.
+
+    The numbers are made in stretches, so that a span of decades never is one huge array.
+    """
+    stride = _STEPS_PER_STRETCH * step
+    stretches = F.expr(f"explode(sequence({first}, {last}, {stride}L))")
+    steps = F.expr(
+        f"explode(sequence(stretch, least(stretch + {stride - step}L, {last}), {step}L))"
+    )
+    return rows.withColumn("stretch", stretches).withColumn(name, steps).drop("stretch")
+
+
+def with_clock_grid(
+    spans: DataFrame, name: str, first: str, last: str, step: timedelta
+) -> DataFrame:
+    """Repeat each row for every clock bucket that starts from time `first` through `last`."""
+    width = step // MICROSECOND
+    ends = {"grid_from": micros(first) + F.pmod(-micros(first), width), "grid_to": micros(last)}
+    bounded = spans.withColumns(ends).where("grid_from <= grid_to")
+    grid = with_steps(bounded, "grid_at", *ends, width)
+    return grid.withColumn(name, from_micros("grid_at")).drop("grid_at", *ends)

@@ -29,13 +29,16 @@ def exact_mean(column: str, weight: str = "1") -> Column:
     return F.expr(f"least(greatest({mean}, min({column})), max({column}))")
 
 
-def stable_sum(column: str, times: str = "1") -> Column:
+def stable_sum(column: str, times: str = "1", over: str = "") -> Column:
     """Aggregate: the sum of values, each taken a whole number of `times`; 0 without any.
 
     Terms are added as whole grid steps, which doubles hold exactly for totals up to 90,000, so
-    their order cannot matter. Larger totals are as accurate as a plain sum.
+    their order cannot matter. Larger totals are as accurate as a plain sum, and those too large to
+    count in steps are one. With an `OVER` clause, this is a window function.
     """
-    return F.expr(f"coalesce(sum(rint({column} * {_GRID:e}) * ({times})), 0) / {_GRID:e}")
+    in_steps = f"sum(rint({column} * {_GRID:e}) * ({times})) {over} / {_GRID:e}"
+    plain = f"sum({column} * ({times})) {over}"
+    return F.expr(f"if(abs({in_steps}) < double('inf'), {in_steps}, coalesce({plain}, 0))")
 
 
 def on_grid(value: Column) -> Column:

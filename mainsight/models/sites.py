@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainsight.domain import AREA_TIME, SIGNAL, TIME
-from mainsight.functions.numeric import is_valid
-from mainsight.operators.balance import area_meters, sum_flows, with_consumption
+from mainsight.functions.numeric import is_valid, stable_sum
+from mainsight.operators.balance import area_meters, with_consumption
 from mainsight.operators.joins import Lookup
 from mainsight.operators.topology import Topology
 from mainsight.sources.workspace import checkpoint
@@ -53,20 +53,21 @@ class Sites:
         `pressure` is null without a valid reading, and `flows` unless all meters have one. Pass
         `times` to keep only those, and `balance` if the series' flow balance is already stored.
         """
-        valid = series.where(is_valid())
-        if balance is None:
-            terms = self._wiring.where("slot IS NULL").attach_to(valid, SIGNAL)
-            balance = with_consumption(sum_flows(terms))
-        consumption = balance.select(*AREA_TIME, "consumption").hint("merge")
-        sites = _side_by_side(self._wiring.where("slot IS NOT NULL").attach_to(valid, SIGNAL))
-        sites = sites.join(consumption, AREA_TIME, "left").fillna({"consumption": 0})
+        wiring = self._wiring if balance is None else self._wiring.where("slot IS NOT NULL")
+        sites = _side_by_side(wiring.attach_to(series.where(is_valid()), SIGNAL))
+        if balance is not None:
+            stored = balance.select(*AREA_TIME, "consumption").hint("merge")
+            sites = sites.drop("consumption").join(stored, AREA_TIME, "left")
+            sites = sites.fillna({"consumption": 0})
         if times is not None:
             sites = sites.join(times, TIME)
         return checkpoint(sites.drop("network_id"))
 
 
 def _side_by_side(slots: DataFrame) -> DataFrame:
-    """One row per site and time, partitioned and sorted as a join on area and time needs them."""
+    """One row per site and time, with its area's consumption from the same shuffle and sort."""
+    area = "OVER (PARTITION BY area_id, ts)"
+    gross = {"inflow": "n_in", "outflow": "n_out"}
     site = Window.partitionBy(*AREA_TIME, *_SITE).orderBy("slot")
     whole_site = site.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
@@ -77,7 +78,9 @@ def _side_by_side(slots: DataFrame) -> DataFrame:
                 "flows": F.expr("collect_list(if(slot > 0, reading, NULL))").over(whole_site),
             }
         )
+        .withColumns({name: stable_sum("reading", times, area) for name, times in gross.items()})
         .where("slot = first_slot")
+        .transform(with_consumption)
         .selectExpr(
             "network_id",
             *AREA_TIME,
@@ -85,6 +88,7 @@ def _side_by_side(slots: DataFrame) -> DataFrame:
             "min_flow",
             "if(slot = 0, reading, NULL) AS pressure",
             "if(size(flows) = n_meters, flows, NULL) AS flows",
+            "consumption",
         )
     )
 

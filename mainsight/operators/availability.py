@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainsight.domain import HOUR, SIGNAL, TARGET_READINGS_PER_HOUR
-from mainsight.functions.clock import day_of, floor_time
+from mainsight.functions.clock import day_of, floor_time, with_clock_grid
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import valid_or_null
 from mainsight.operators.joins import spread
@@ -28,9 +28,7 @@ def hourly_availability(readings: DataFrame) -> DataFrame:
         *exprs("min(hour_start) AS first_hour", "max(hour_start) AS last_hour")
     )
     signals = spread(counts.select(*SIGNAL).distinct().join(spans, "network_id"))
-    grid = signals.selectExpr(
-        *SIGNAL, "explode(sequence(first_hour, last_hour, INTERVAL 1 HOUR)) AS hour_start"
-    )
+    grid = with_clock_grid(signals, "hour_start", "first_hour", "last_hour", HOUR)
     return grid.join(counts, [*SIGNAL, "hour_start"], "left").selectExpr(
         *SIGNAL,
         "hour_start",

@@ -35,15 +35,16 @@ def complete_times(
     """
     start, end = period
     valid = series.where(is_valid())
-    if present is not None:
-        valid = present.select_from(valid, SIGNAL)
-    signals = present_signals(series) if present is None else present.rows
+    if present is None:
+        # One pass counts both per time and per signal.
+        counts = checkpoint(valid.groupingSets([TIME, SIGNAL], *CELL).count())
+        per_time, signals = counts.where("signal_name IS NULL"), counts.where("ts IS NULL")
+    else:
+        per_time, signals = present.select_from(valid, SIGNAL).groupBy(*TIME).count(), present.rows
     return (
-        valid.where((F.col("ts") > wall_clock(start)) & (F.col("ts") < wall_clock(end)))
-        .groupBy(*TIME)
-        .agg(F.expr("count(*) AS n_valid"))
+        per_time.where((F.col("ts") > wall_clock(start)) & (F.col("ts") < wall_clock(end)))
         .join(signals.groupBy("network_id").agg(F.expr("count(*) AS n_present")), "network_id")
-        .where("n_valid >= n_present")
+        .where("count >= n_present")
         .select(*TIME)
     )
 

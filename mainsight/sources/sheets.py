@@ -1,5 +1,7 @@
 """Hand-kept sheets as comma-separated text that spreadsheet programs can open and save."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Quoting as in RFC 4180. An empty field is null and a quoted empty field is the empty string.
@@ -11,8 +13,8 @@ _DIALECT = {
 }
 
 # The reader turns fields equal to its null marker into null, quoted or not. Its default marker is
-# the empty string; this Unicode noncharacter never occurs in text.
-_NO_MARKER = "\ufdd0"
+# the empty string; no sheet holds this one, as it is drawn afresh in every process.
+_NO_MARKER = uuid.uuid4().hex
 
 
 def write_sheet(sheet: DataFrame, path: str) -> None:
