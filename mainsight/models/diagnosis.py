@@ -34,6 +34,9 @@ _NOTABLE = 1.0
 # Real pressure cannot be this many widths of the band off without the area's other points noticing.
 _LEAP = 5.0
 
+# A breach of this many quarter-hours is no spike of a gauge.
+_LASTING = 2
+
 # A burst takes at least this many typical deviations more water than the area usually does.
 _EXTRA_WATER = 1.0
 
@@ -79,15 +82,16 @@ def diagnose_breaches(study: PressureStudy) -> DataFrame:
     }
     signs = (
         "2 * n_flagged >= n_rows AS mostly_flagged",
-        "2 * n_peers_out >= n_peers AS area_wide",
+        # Without other points to feel it, only its duration shows that a breach is real.
+        f"if(n_peers > 0, 2 * n_peers_out >= n_peers, n_rows >= {_LASTING}) AS borne_out",
         f"surplus > {_EXTRA_WATER} * typical_surplus AS extra_water",
         f"severity >= {_NOTABLE} AS notable",
         f"severity >= {_LEAP} * n_rows AS leap",
     )
     cause = """
         CASE WHEN mostly_flagged AND flagged.is_own THEN 'sensor_fault'
-             WHEN side = 'low' AND notable AND area_wide AND extra_water THEN 'pipe_burst'
-             WHEN mostly_flagged OR drifted OR leap AND NOT area_wide THEN 'sensor_fault'
+             WHEN side = 'low' AND notable AND borne_out AND extra_water THEN 'pipe_burst'
+             WHEN mostly_flagged OR drifted OR leap AND NOT borne_out THEN 'sensor_fault'
              WHEN notable THEN 'changed_operation'
              ELSE 'normal_scatter' END AS cause"""
     suspect = "if(mostly_flagged, flagged.signal_name, point_gauge)"
@@ -122,7 +126,7 @@ def _evidence(study: PressureStudy) -> DataFrame:
         Lookup(drifts)
         .attach_to(sided.where("side IS NOT NULL"), ["point_id"])
         .join(_area_states(sided), AREA_TIME)
-        .join(_flagged_sensors(study), [*FIT, "ts"], "left")
+        .join(flagged_sensors(study), [*FIT, "ts"], "left")
         .selectExpr(
             "*",
             "1L AS n_rows",
@@ -163,7 +167,7 @@ def _area_states(sided: DataFrame) -> DataFrame:
     )
 
 
-def _flagged_sensors(study: PressureStudy) -> DataFrame:
+def flagged_sensors(study: PressureStudy) -> DataFrame:
     """Per best fit and time, a sensor of it that validation `flagged`, the point's gauge first.
 
     A meter that stays at zero is not counted, since that is how a pump at rest reads.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainsight.domain import CELL, MIN_PRESSURE, NOISE, PRESSURE_MARGIN, SIGNAL
+from mainsight.domain import CELL, FIT, MIN_PRESSURE, NOISE, PRESSURE_MARGIN, SIGNAL
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import dot, on_grid
 from mainsight.models.sites import point_readings, station_readings
@@ -16,6 +16,9 @@ from mainsight.operators.topology import IDLE, RUNNING
 
 FLOW_PERCENTS = (100, 125, 150, 200)
 
+# A prediction this many kPa off its measurement rests on a bad reading, whatever the codes say.
+GROSS_ERROR = 50
+
 # Headrooms closer than this, in percent of today's flows, count as equal.
 _SAME_PERCENT = 1e-6
 
@@ -91,23 +94,42 @@ def demand_scenarios(predictions: DataFrame, percents: Sequence[int] = FLOW_PERC
     )
 
 
-def pressure_headroom(predictions: DataFrame, minimum: float = MIN_PRESSURE) -> DataFrame:
+def pressure_headroom(
+    predictions: DataFrame,
+    flagged: DataFrame,
+    minimum: float = MIN_PRESSURE,
+    gross_error: float = GROSS_ERROR,
+) -> DataFrame:
     """Per point, the percentage of today's flows at which it would first fall to `minimum`.
 
     That is 0 if the pressure is too low even without flow, and null if flow never lowers it.
     `tightest_ts` is the time that sets the limit, and `limits_area` marks an area's weakest point.
+    Of the `n_times` with a prediction, `n_left_out` cannot set it: those at which a sensor of the
+    fit is `flagged`, or the prediction misses the measurement by over `gross_error` kPa.
     """
-    percent = f"""CASE WHEN reserve <= 0 THEN 0
+    percent = f"""CASE WHEN left_out THEN NULL
+                       WHEN reserve <= 0 THEN 0
                        WHEN friction > {NOISE} THEN 100 * sqrt(reserve / friction) END"""
     weakest = F.min("max_flow_percent").over(Window.partitionBy("area_id"))
     return (
         predictions.where("predicted IS NOT NULL")
-        .selectExpr("*", f"predicted + friction - {minimum} AS reserve")
+        .join(flagged, [*FIT, "ts"], "left")
+        .selectExpr(
+            "*",
+            f"predicted + friction - {minimum} AS reserve",
+            f"flagged IS NOT NULL OR abs(predicted - measured) > {gross_error} AS left_out",
+        )
         .selectExpr("*", f"{percent} AS percent")
         .groupBy("point_id", "area_id")
-        .agg(F.expr("min(struct(percent, ts)) FILTER (WHERE percent IS NOT NULL) AS least"))
+        .agg(
+            *exprs(
+                "count(*) AS n_times",
+                "count_if(left_out) AS n_left_out",
+                "min(struct(percent, ts)) FILTER (WHERE percent IS NOT NULL) AS least",
+            )
+        )
         .selectExpr(
-            "point_id", "area_id", "least.percent AS max_flow_percent", "least.ts AS tightest_ts"
+            "* EXCEPT (least)", "least.percent AS max_flow_percent", "least.ts AS tightest_ts"
         )
         .withColumn("limits_area", F.col("max_flow_percent") - weakest <= _SAME_PERCENT)
         .fillna({"limits_area": False})

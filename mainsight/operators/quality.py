@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainsight.domain import CELL, DAY, MAX_PRESSURE, MIN_PRESSURE, QUARTER_HOUR, SIGNAL, TIME
-from mainsight.functions.clock import MICROSECOND, day_of, floor_time, micros
+from mainsight.functions.clock import MICROSECOND, day_of, floor_time, micros, with_clock_grid
 from mainsight.functions.columns import exprs
 from mainsight.functions.numeric import valid_or_null
 from mainsight.operators.catalog import signals_of_kind
@@ -47,34 +47,37 @@ def quality_codes(
              WHEN is_pressure AND {low} - reading > {tolerance} THEN {Code.BELOW_MIN}
              WHEN is_pressure AND reading - {high} > {tolerance} THEN {Code.ABOVE_MAX}
              ELSE {Code.GOOD} END AS code"""
-    cells = _with_step_earlier(series.select(*CELL, valid_or_null().alias("reading")))
-    return gauges.attach_to(cells, SIGNAL, "left").selectExpr(*CELL, "reading", code)
-
-
-def _with_step_earlier(cells: DataFrame) -> DataFrame:
-    """Add the signal's reading 15 minutes earlier, in one shuffle by signal and day.
-
-    A cell in the last quarter-hour of a day is also lent to the next day, and dropped there after
-    the window has seen it.
-    """
+    cells = _in_day_blocks(series.select(*CELL, valid_or_null().alias("reading")))
     step = QUARTER_HOUR // MICROSECOND
     step_back = Window.partitionBy(*SIGNAL, "block").orderBy("micros").rangeBetween(-step, -step)
+    # The join comes first, so that if it needs a shuffle, that one serves the window too.
+    return (
+        gauges.attach_to(cells, SIGNAL, "left", salt_by="block")
+        .withColumn("step_earlier", F.max("reading").over(step_back))
+        .where("ts >= block")
+        .selectExpr(*CELL, "reading", code)
+    )
+
+
+def _in_day_blocks(cells: DataFrame) -> DataFrame:
+    """Give each cell its day as `block`, and lend a day's last quarter-hour to the next."""
     return (
         cells.withColumns({"day": floor_time("ts", DAY), "due": F.col("ts") + F.lit(QUARTER_HOUR)})
         .withColumns({"due_day": floor_time("due", DAY), "micros": micros("ts")})
         .selectExpr("*", "explode(if(due_day = day, array(day), array(day, due_day))) AS block")
-        .withColumn("step_earlier", F.max("reading").over(step_back))
-        .where("ts >= block")
     )
 
 
-def untrusted_times(series: DataFrame, config: DataFrame, rules: DataFrame) -> DataFrame:
-    """The times of each network that lie in a period of a rule in force, ends included.
+def untrusted_times(
+    series: DataFrame, config: DataFrame, rules: DataFrame, times: DataFrame | None = None
+) -> DataFrame:
+    """The `times`, by default those of `series`, in a period of a rule in force, ends included.
 
     A rule is in force if a signal of its kind has data in `series`. It is listed under each day of
     data that it touches, so that a time is compared with the rules of its own day only.
     """
-    times = checkpoint(network_times(series)).withColumn("cal_day", day_of("ts"))
+    times = checkpoint(network_times(series)) if times is None else times.select(*TIME)
+    times = times.withColumn("cal_day", day_of("ts"))
     spans = times.groupBy("network_id").agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts"))
     kinds = config.join(present_signals(series), SIGNAL, "left_semi")
     days = "sequence(date(greatest(start_ts, first_ts)), date(least(end_ts, last_ts)))"
@@ -131,19 +134,28 @@ def fault_episodes(codes: DataFrame) -> DataFrame:
     return episodes.select(*SIGNAL, "start_ts", "end_ts", "code", *totals)
 
 
-def network_fault_periods(codes: DataFrame, present: DataFrame, untrusted: DataFrame) -> DataFrame:
-    """The periods in which most of a network's `present` signals were not good at once.
+def network_fault_periods(series: DataFrame, config: DataFrame, rules: DataFrame) -> DataFrame:
+    """The periods in which most of a network's present signals were not good at once.
 
-    These point at the telemetry rather than at sensors, and belong in the sheet of untrusted
-    periods; `n_listed` counts the times that are among the `untrusted` ones already.
+    Every quarter-hour from the network's first time to its last is judged, so one without any row
+    is wholly faulty. Such periods point at the telemetry rather than at sensors, and belong in the
+    sheet of untrusted periods; `n_listed` counts the quarter-hours that its `rules` cover already.
     """
-    faulty = (
-        codes.groupBy(*TIME)
+    tallies = checkpoint(
+        quality_codes(series, config)
+        .groupBy(*TIME)
         .agg(F.expr(f"count_if(code = {Code.GOOD}) AS n_good"))
-        .join(present.groupBy("network_id").agg(F.expr("count(*) AS n_present")), "network_id")
+    )
+    spans = tallies.groupBy("network_id").agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts"))
+    sizes = present_signals(series).groupBy("network_id").agg(F.expr("count(*) AS n_present"))
+    faulty = checkpoint(
+        with_clock_grid(spans.join(sizes, "network_id"), "ts", "first_ts", "last_ts", QUARTER_HOUR)
+        .join(tallies, TIME, "left")
+        .fillna(0, ["n_good"])
         .where("2 * n_good < n_present")
-        .join(untrusted.selectExpr("*", "1L AS n_listed"), TIME, "left")
-        .selectExpr("*", "1L AS n_times", "1 - n_good / n_present AS max_faulty_share")
+        .selectExpr(*TIME, "1L AS n_times", "1 - n_good / n_present AS max_faulty_share")
     )
+    listed = untrusted_times(series, config, rules, faulty).selectExpr("*", "1L AS n_listed")
     totals = {"n_times": F.sum, "n_listed": F.sum, "max_faulty_share": F.max}
-    return merge_steps(faulty, ["network_id"], totals, QUARTER_HOUR).fillna(0, ["n_listed"])
+    periods = merge_steps(faulty.join(listed, TIME, "left"), ["network_id"], totals, QUARTER_HOUR)
+    return periods.fillna(0, ["n_listed"])

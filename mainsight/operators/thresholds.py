@@ -16,12 +16,19 @@ from mainsight.operators.joins import Lookup
 # Bins per unit of log(1 + flow). A histogram thus has a few hundred bins whatever the flows are.
 _BINS_PER_UNIT = 20
 
+# The two sides of a cut are two humps if their means lie this many deviations apart, which no
+# single hump reaches (a flat one gives 3.5 and a sine wave 4.1), and each has more than a few stray
+# readings.
+_HUMP_DISTANCE = 5
+_HUMP_SHARE = 0.02
+
 
 def suggest_min_flows(series: DataFrame, points: DataFrame) -> DataFrame:
-    """Per metered point whose flow varies, the `suggested_min_flow` beside the configured one.
+    """Per metered point with readings, the `suggested_min_flow` beside the configured one.
 
     `n_idle` and `n_idle_suggested` count the readings under each. `separation` is the share of the
     variance that the cut explains: near 1 for two clear regimes, and about 0.65 for a single hump.
+    A point that always runs or never does has the `status` `one_regime`, and no suggestion.
     """
     meters = points.selectExpr("point_id", "network_id", "point_meter AS signal_name", "min_flow")
     histogram = (
@@ -47,17 +54,24 @@ def suggest_min_flows(series: DataFrame, points: DataFrame) -> DataFrame:
     )
     total = F.expr("sum(n * pow(bin - mean, 2))").over(point)
     best_first = point.orderBy(F.desc("separation"), "bin")
+    between = f"expm1((bin + 1 + next_bin) / 2 / {_BINS_PER_UNIT})"
+    two_humps = f"""
+        least(share, 1 - share) >= {_HUMP_SHARE}
+        AND separation >= {_HUMP_DISTANCE**2} * share * (1 - share) * (1 - separation)"""
     return (
         cuts.withColumn("separation", F.try_divide(explained, total))
         .withColumn("place", F.row_number().over(best_first))
-        .where("place = 1 AND next_bin IS NOT NULL")
+        .where("place = 1")
+        .withColumn("share", F.expr("n_low / n_readings"))
+        .withColumn("two_humps", F.expr(two_humps))
         .selectExpr(
             "point_id",
             "n_readings",
             "min_flow",
             "n_idle",
-            f"expm1((bin + 1 + next_bin) / 2 / {_BINS_PER_UNIT}) AS suggested_min_flow",
-            "n_low AS n_idle_suggested",
+            "if(two_humps, 'two_regimes', 'one_regime') AS status",
+            f"if(two_humps, {between}, NULL) AS suggested_min_flow",
+            "if(two_humps, n_low, NULL) AS n_idle_suggested",
             "separation",
         )
     )

@@ -100,4 +100,5 @@ def gauge_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def pressure_headroom(spark: SparkSession, folder: str) -> DataFrame:
     """How far all flows could grow before each point falls to the minimum pressure."""
-    return prediction.pressure_headroom(_study(spark, folder).scored)
+    study = _study(spark, folder)
+    return prediction.pressure_headroom(study.scored, diagnosis.flagged_sensors(study))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mainsight.models import clusters
-from mainsight.operators import balance, completeness, demand, quality, thresholds
+from mainsight.operators import balance, completeness, demand, quality, repair, thresholds
 from mainsight.operators.topology import Topology
 from mainsight.plans.stages import report_flows_without_data
 from mainsight.sources.store import Store
@@ -42,9 +42,7 @@ def fault_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def network_fault_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which most sensors of a network failed together, to list as untrusted."""
     tables = Warehouse(spark, folder)
-    untrusted = quality.untrusted_times(tables.history, tables.config, tables.rules)
-    present = completeness.present_signals(tables.history)
-    return quality.network_fault_periods(quality_codes(spark, folder), present, untrusted)
+    return quality.network_fault_periods(tables.history, tables.config, tables.rules)
 
 
 def min_flow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +56,12 @@ def completeness_blockers(spark: SparkSession, folder: str) -> DataFrame:
     return completeness.completeness_blockers(Warehouse(spark, folder).history)
 
 
+def series_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The history with its gaps estimated from whichever signal tracks the missing one best."""
+    tables = Warehouse(spark, folder)
+    return repair.repair_gaps(tables.history, tables.config)
+
+
 def padded_flow_series(spark: SparkSession, folder: str) -> DataFrame:
     """A full series for every configured flow meter, after reporting those without data."""
     tables = Warehouse(spark, folder)

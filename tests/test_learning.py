@@ -9,7 +9,7 @@ import pytest
 from mainsight.models.clusters import cluster_shapes
 from mainsight.queries import fitting, pressure, validation
 from tests.builders import INF, NAN, frame, rows_of, write_warehouse
-from tests.networks import town, town_readings
+from tests.networks import TOWN_PIPES, town, town_readings
 
 SHAPES = "area_id bigint, shape array<double>"
 
@@ -94,6 +94,47 @@ def test_a_leap_that_no_other_point_feels_is_the_gauge(diagnosed):
     assert verdicts_at(diagnosed, "2022-06-29 09:00", [2]) == [("sensor_fault", 2, "p_school")]
 
 
+def test_at_the_only_point_of_an_area_a_spike_is_the_gauge_and_a_burst_a_burst(spark, tmp_path):
+    readings = town_readings()
+    readings.loc["2022-06-21 10:00":"2022-06-21 11:30", ["q_west", "p_school"]] += [40, -45]
+    readings.loc["2022-06-28 09:00", ["q_west", "p_school"]] += [15, -80]
+    readings.loc["2022-06-29 09:00", "p_school"] += 80
+    tables = town(readings) | {"pressure_points": [(2, 1, "school", "p_school")]}
+    folder = write_warehouse(spark, tmp_path, tables).location
+    alone = pressure.breach_cause_diagnosis(spark, folder).toArrow().to_pandas()
+
+    assert verdicts_at(alone, "2022-06-21 10:30", [2]) == [("pipe_burst", 2, None)]
+    for spike in ("2022-06-28 09:00", "2022-06-29 09:00"):
+        assert verdicts_at(alone, spike, [2]) == [("sensor_fault", 2, "p_school")]
+
+
+def test_faulty_station_readings_do_not_set_the_headroom(spark, tmp_path):
+    readings = town_readings()
+    use = readings.q_east + readings.q_west - readings.q_mill
+    at_rest, loss = TOWN_PIPES["p_school"]
+    true_headroom = (100 * np.sqrt((readings.p_east - at_rest - 100) / (loss * use**2))).min()
+    readings.loc[["2022-06-20 09:00", "2022-06-25 20:00"], "p_east"] = [0.0, 100.0]
+    tables = town(readings) | {"stations": [(1, 1, "east", 0, "p_east", ["q_east"])]}
+    headroom = pressure.pressure_headroom(spark, write_warehouse(spark, tmp_path, tables).location)
+    (school,) = headroom.where("limits_area").collect()
+
+    assert (school.point_id, school.n_times, school.n_left_out) == (2, len(readings), 2)
+    assert school.max_flow_percent == pytest.approx(true_headroom, rel=0.03)
+
+
+def test_the_learners_keep_their_accuracy_on_the_samples(spark, data_dir):
+    def error_ratio(result, own, plain):
+        errors = result.toArrow().to_pandas().eval(f"a = {own} - measured\nb = {plain} - measured")
+        mean_errors = errors[["a", "b"]].dropna().abs().mean()
+        return mean_errors.a / mean_errors.b
+
+    folder = str(data_dir / "sf0.01")
+    forecast = pressure.day_ahead_pressure_forecast(spark, folder)
+    flexible = fitting.nonlinear_drop_model(spark, folder)
+    assert error_ratio(forecast, "forecast", "naive_forecast") <= 1.1
+    assert error_ratio(flexible, "predicted", "linear_predicted") <= 1.25
+
+
 def test_a_lasting_rise_without_faults_is_changed_operation(diagnosed):
     assert verdicts_at(diagnosed, "2022-06-27 13:00", [1, 2]) == [
         ("changed_operation", 1, None),

@@ -1,5 +1,6 @@
 """Quality codes, completeness and the flow balance."""
 
+import math
 from datetime import timedelta
 
 import pytest
@@ -103,8 +104,43 @@ def test_the_suggested_min_flow_lies_between_the_idle_and_the_running_flows(spar
         "point_id bigint, network_id bigint, point_meter string, min_flow double",
         [(1, 1, "draw", 10.0), (2, 1, "steady", 10.0), (3, 1)],
     )
-    (row,) = suggest_min_flows(frame(spark, "series_history", rows), points).collect()
+    row, steady = sorted(suggest_min_flows(frame(spark, "series_history", rows), points).collect())
 
     assert (row.point_id, row.n_readings, row.n_idle, row.n_idle_suggested) == (1, 35, 0, 15)
     assert 16 < row.suggested_min_flow < 80
     assert row.separation > 0.95
+    assert (steady.status, steady.suggested_min_flow) == ("one_regime", None)
+
+
+def test_a_point_that_always_runs_gets_no_suggestion(spark):
+    wave = [38 + 15 * math.sin(step / 15) for step in range(500)]
+    series = frame(spark, "series_history", cells({"wave": wave, "spiky": [*wave, 900.0, 950.0]}))
+    points = frame(
+        spark,
+        "point_id bigint, network_id bigint, point_meter string, min_flow double",
+        [(1, 1, "wave", 10.0), (2, 1, "spiky", 10.0)],
+    )
+    suggested = suggest_min_flows(series, points)
+    assert rows_of(suggested, "status", "suggested_min_flow") == [("one_regime", None)] * 2
+
+
+def test_an_hour_without_any_row_is_a_fault_period(spark, config):
+    rising = [300.0 + step for step in range(10)]
+    rows = cells(
+        {"p": rising, "inflow": [*rising[:8], None, 1.0], "link": [*rising[:8], NAN, None]}
+    )
+    outage = [quarter(step) for step in range(2, 6)]
+    series = frame(spark, "series_history", [row for row in rows if row[2] not in outage])
+    rules = frame(spark, "validation_rules", [(1, 1, "Flow", quarter(3), quarter(7))])
+    periods = quality.network_fault_periods(series, config, rules)
+
+    assert rows_of(periods, "start_ts", "end_ts", "n_times", "n_listed", "max_faulty_share") == [
+        (quarter(2), quarter(6), 4, 3, 1),
+        (quarter(8), quarter(9), 1, 0, pytest.approx(2 / 3)),
+    ]
+
+
+def test_a_huge_reading_does_not_spoil_the_other_side_of_a_balance(spark, config):
+    series = frame(spark, "series_history", cells({"inflow": [1e300], "link": [5.0]}))
+    north = balance.flow_balance(series, config, frame(spark, "areas", AREAS[:1]))
+    assert rows_of(north, "inflow", "outflow", "consumption") == [(1e300, 5, 1e300)]
