@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import ModuleType
 
 from pyspark.sql import SparkSession
 
-from mainsight.domain import EXTRACT_START
+from mainsight.domain import EXTRACT_START, MAX_PRESSURE, MIN_PRESSURE, MODEL_PERIOD
 from mainsight.plans import routines
-from mainsight.plans.refresh import STAGES, refresh
+from mainsight.plans.refresh import STAGES, RunSettings, refresh
 from mainsight.queries import configuration, fitting, jobs, preparation, pressure, validation
 from mainsight.session import build_session
 from mainsight.sources.store import Store
@@ -53,13 +53,18 @@ STREAMS = {
 }
 
 
+def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, Store]:
+    usual = Warehouse.in_catalog(spark, args.input).named if args.catalog else {}
+    return Warehouse(spark, args.input, {**usual, **dict(args.table)}), Store(spark, args.output)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse, store = Warehouse(spark, args.input), Store(spark, args.output)
-    refresh(warehouse, store, last_stage=args.until, resume=args.resume, start=args.start)
+    settings = RunSettings(args.start, args.end, (*args.pressure_limits,), (*args.model_period,))
+    refresh(*_open(spark, args), args.until, args.resume, settings)
 
 
 def _routine(spark: SparkSession, args: argparse.Namespace) -> None:
-    ROUTINES[args.name](Warehouse(spark, args.input), Store(spark, args.output))
+    ROUTINES[args.name](*_open(spark, args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,7 +76,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = STREAMS[args.name](Warehouse(spark, args.input), Store(spark, args.output))
+    job = STREAMS[args.name](*_open(spark, args))
     arrivals = read_landing(spark, args.landing, job.source, args.files_per_batch)
     job.start(arrivals, args.every).awaitTermination()
 
@@ -90,20 +95,50 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--input", required=True, help="folder of the input tables")
     shared.add_argument("--master", help="Spark master; by default that of spark-submit")
 
+    sourced = argparse.ArgumentParser(add_help=False, parents=[shared])
+    sourced.add_argument(
+        "--catalog", action="store_true", help="the input is a namespace of Spark's catalog"
+    )
+    sourced.add_argument(
+        "--table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("INPUT", "NAME"),
+        help="read one input from the catalog table of this name",
+    )
+
     parser = argparse.ArgumentParser(prog="mainsight", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the queries, routines and streaming jobs")
 
-    stages = commands.add_parser("refresh", parents=[shared], help="prepare, validate and model")
+    stages = commands.add_parser("refresh", parents=[sourced], help="prepare, validate and model")
     stages.add_argument("--output", required=True, help="folder of the output tables")
     stages.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
     stages.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     stages.add_argument(
         "--start", type=date.fromisoformat, default=EXTRACT_START, help="first booking day"
     )
+    stages.add_argument("--end", type=date.fromisoformat, help="last booking day")
+    stages.add_argument(
+        "--pressure-limits",
+        nargs=2,
+        type=float,
+        default=(MIN_PRESSURE, MAX_PRESSURE),
+        metavar=("LOW", "HIGH"),
+        help="range of good pressures in kPa",
+    )
+    stages.add_argument(
+        "--model-period",
+        nargs=2,
+        type=datetime.fromisoformat,
+        default=MODEL_PERIOD,
+        metavar=("AFTER", "BEFORE"),
+        help="model only the times strictly between these",
+    )
     stages.set_defaults(run=_refresh)
 
-    routine = commands.add_parser("run", parents=[shared], help="run one routine")
+    routine = commands.add_parser("run", parents=[sourced], help="run one routine")
     routine.add_argument("name", choices=sorted(ROUTINES))
     routine.add_argument("--output", required=True, help="folder of the tables to keep current")
     routine.set_defaults(run=_routine)
@@ -113,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result; without it, rows are shown")
     query.set_defaults(run=_query)
 
-    stream = commands.add_parser("stream", parents=[shared], help="run one streaming job")
+    stream = commands.add_parser("stream", parents=[sourced], help="run one streaming job")
     stream.add_argument("name", choices=sorted(STREAMS), metavar="name")
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--output", required=True, help="folder of the job's tables and checkpoint")

@@ -20,21 +20,27 @@ def extract_facts(
     end: date | None = None,
 ) -> DataFrame:
     """The facts of configured tags booked from `start` through `end`, each as often as stored."""
-    booked = facts.where(F.col("date_key") >= wall_clock(start))
-    if end is not None:
-        booked = booked.where(F.col("date_key") <= wall_clock(end))
     channels = Lookup(signals.join(config, TAG, "left_semi"))
-    return channels.attach_to(booked, ["signal_id"]).select(
+    return channels.attach_to(_booked(facts, start, end), ["signal_id"]).select(
         "signal_id", *TAG, "date_key", "ts", valid_or_null().alias("reading")
     )
 
 
+def _booked(facts: DataFrame, start: date, end: date | None) -> DataFrame:
+    facts = facts.where(F.col("date_key") >= wall_clock(start))
+    return facts if end is None else facts.where(F.col("date_key") <= wall_clock(end))
+
+
 def usable_facts(
-    facts: DataFrame, signals: DataFrame, config: DataFrame, start: date = EXTRACT_START
+    facts: DataFrame,
+    signals: DataFrame,
+    config: DataFrame,
+    start: date = EXTRACT_START,
+    end: date | None = None,
 ) -> DataFrame:
-    """The facts booked from `start` on that have a name, a time and a valid reading."""
+    """The facts booked from `start` through `end` that have a name, a time and a valid reading."""
     channels = Lookup(channel_names(signals, config).where("signal_name IS NOT NULL"))
-    sound = facts.where((F.col("date_key") >= wall_clock(start)) & F.isnotnull("ts") & is_valid())
+    sound = _booked(facts, start, end).where(F.isnotnull("ts") & is_valid())
     return channels.attach_to(sound, ["signal_id"]).select(*CELL, "reading", "date_key")
 
 
@@ -67,7 +73,11 @@ def average_repeats(named_facts: DataFrame) -> DataFrame:
 
 
 def raw_readings(
-    facts: DataFrame, signals: DataFrame, config: DataFrame, start: date = EXTRACT_START
+    facts: DataFrame,
+    signals: DataFrame,
+    config: DataFrame,
+    start: date = EXTRACT_START,
+    end: date | None = None,
 ) -> DataFrame:
     """The irregular series that every later step starts from."""
-    return average_repeats(usable_facts(facts, signals, config, start))
+    return average_repeats(usable_facts(facts, signals, config, start, end))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from mainsight.domain import CELL, TIME
 from mainsight.functions.numeric import valid_or_null
+from mainsight.operators.joins import Lookup
+from mainsight.sources.workspace import checkpoint
 
 
 def pivot_signals(series: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -29,3 +31,40 @@ def unpivot_signals(wide: DataFrame) -> DataFrame:
 def stack_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name; a column that one lacks is null there."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), extracts)
+
+
+def check_wide_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Match rows of `readings` to the `column_names` of their extract, for any number of networks.
+
+    Each row gains its `network_id`, and the first `reason`, if any, why it cannot be used.
+    """
+    reason = """
+        CASE WHEN network_id IS NULL THEN 'unknown_extract' WHEN ts IS NULL THEN 'no_time'
+             WHEN n_columns IS NULL THEN 'no_header' WHEN readings IS NULL THEN 'no_readings'
+             WHEN size(readings) != n_columns THEN 'wrong_length' END AS reason"""
+    widths = headers.selectExpr("extract_id", "network_id", "array_size(column_names) AS n_columns")
+    matched = Lookup(widths).attach_to(rows, ["extract_id"], "left")
+    return matched.selectExpr(*rows.columns, "network_id", reason)
+
+
+def stack_wide_rows(accepted: DataFrame, headers: DataFrame) -> DataFrame:
+    """`stack_extracts` and `unpivot_signals` for the checked rows of all networks at once.
+
+    Each row, repeats included, gives a cell for every signal in its network's extracts that have
+    rows. The cell is null if its own extract lacks that column. Of a repeated name the first column
+    counts.
+    """
+    used = checkpoint(headers.join(accepted.select("extract_id").distinct(), "extract_id"))
+    names = used.selectExpr("network_id", "explode(column_names) AS name")
+    signals = names.groupBy("network_id").agg(F.expr("collect_set(name) AS signals"))
+    place = "nullif(int(array_position(column_names, name)), 0)"
+    layouts = used.join(signals, "network_id").selectExpr(
+        "extract_id",
+        f"transform(signals, name -> (name AS signal_name, {place} AS place)) AS layout",
+    )
+    return (
+        Lookup(layouts)
+        .attach_to(accepted, ["extract_id"])
+        .selectExpr(*TIME, "readings", "inline(layout)")
+        .select(*CELL, valid_or_null("element_at(readings, place)").alias("reading"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainsight.domain import EXTRACT_START
-from mainsight.functions.clock import wall_clock
+from mainsight.functions.clock import day_of, wall_clock
 from mainsight.functions.columns import exprs
 from mainsight.operators.ingest import extract_facts
 from mainsight.sources.daily_table import DailyTable, days_in
@@ -30,10 +30,14 @@ class ChunkedExtract:
         self._length = timedelta(days=chunk_days)
         self.table = DailyTable(store.spark, store.path("extract"), _SCHEMA, "date_key")
 
+    def uncopied(self) -> DataFrame:
+        """The facts of the chunks not copied yet. Partitions of the other chunks are not opened."""
+        copied = {day for stored in self.table.days() for day in self._days(self._chunk_of(stored))}
+        return self._facts.where(~day_of("date_key").isin(sorted(copied)))
+
     def pending(self) -> list[date]:
         """The first days of the chunks that have facts and are not copied yet, oldest first."""
-        chunks = set(map(self._chunk_of, days_in(self._facts, "date_key")))
-        return [chunk for chunk in sorted(chunks) if not self.table.has(f"chunk-{chunk}")]
+        return sorted(set(map(self._chunk_of, days_in(self.uncopied(), "date_key"))))
 
     def copy(self, chunk: date) -> None:
         """Copy the chunk that starts on this day, in place of any earlier copy of it."""
@@ -41,8 +45,8 @@ class ChunkedExtract:
         facts = self._facts.where(
             (booked >= wall_clock(chunk)) & (booked < wall_clock(chunk + self._length))
         )
-        days = [chunk + timedelta(days=offset) for offset in range(self._length.days)]
-        self.table.replace(days, facts.withColumn("chunk_start", F.lit(chunk)), f"chunk-{chunk}")
+        marked = facts.withColumn("chunk_start", F.lit(chunk))
+        self.table.replace(self._days(chunk), marked, f"chunk-{chunk}")
 
     def run(self, max_chunks: int | None = None) -> list[date]:
         """Copy the pending chunks, or only the oldest few of them; return those copied."""
@@ -74,3 +78,6 @@ class ChunkedExtract:
 
     def _chunk_of(self, day: date) -> date:
         return day - (day - self._start) % self._length
+
+    def _days(self, chunk: date) -> list[date]:
+        return [chunk + timedelta(days=offset) for offset in range(self._length.days)]

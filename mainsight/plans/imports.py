@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from mainsight.operators.catalog import check_rules, mark_effective_rows
 from mainsight.operators.topology import Topology, check_points
-from mainsight.operators.wide import stack_extracts, unpivot_signals
+from mainsight.operators.wide import (
+    check_wide_rows,
+    stack_extracts,
+    stack_wide_rows,
+    unpivot_signals,
+)
+from mainsight.plans.history import StoredHistory
 from mainsight.plans.stages import report_rejected_points
 from mainsight.sources.sheets import read_sheet
 from mainsight.sources.store import Store
-from mainsight.sources.warehouse import SCHEMAS
+from mainsight.sources.warehouse import SCHEMAS, Warehouse
 
 
 def import_signal_sheet(path: str, store: Store, line_end: str = "\n") -> DataFrame:
@@ -48,3 +54,18 @@ def import_wide_series(
         {"network_id": F.lit(network_id).cast("bigint"), "ts": F.col("ts").cast("timestamp_ntz")}
     )
     return store.write_series(f"imported_series_{network_id}", unpivot_signals(keyed))
+
+
+def import_wide_rows(warehouse: Warehouse, store: Store, label: str) -> DataFrame:
+    """Merge all networks' wide extracts into the store's copy of the history, and return that.
+
+    Rows that cannot be used are stored with their reason. Importing again, under any `label`,
+    changes no reading.
+    """
+    headers = warehouse.table("wide_extracts")
+    checked = check_wide_rows(warehouse.table("wide_rows"), headers)
+    store.report("rejected_wide_rows", checked.where("reason IS NOT NULL"), "unusable wide rows")
+    history = StoredHistory(store)
+    history.seed(warehouse.history)
+    history.upsert(stack_wide_rows(checked.where("reason IS NULL"), headers), label)
+    return history.table.read()

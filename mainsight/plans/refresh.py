@@ -1,12 +1,10 @@
 """Running the batch stages one after another, and picking up after a stop."""
 
 import logging
-from datetime import date
-from functools import partial
+from dataclasses import dataclass
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
-
-from mainsight.domain import EXTRACT_START, NOISE
+from mainsight.domain import EXTRACT_START, MAX_PRESSURE, MIN_PRESSURE, MODEL_PERIOD, NOISE
 from mainsight.models.study import PressureStudy
 from mainsight.operators.topology import Topology
 from mainsight.plans import stages
@@ -19,19 +17,47 @@ log = logging.getLogger(__name__)
 STAGES = ("prepare", "validate", "model")
 
 
-def _validate(warehouse: Warehouse, store: Store) -> DataFrame:
-    return stages.run_validate(stages.stored_series(store), warehouse, store, tolerance=NOISE)
+@dataclass(frozen=True)
+class RunSettings:
+    """What a run may choose.
+
+    Attributes:
+        start, end: the first and last booking day to extract. Without an end, all later days count.
+        pressure_limits: the lowest and highest pressure in kPa that is coded as good.
+        model_period: only times strictly between these two are modelled.
+    """
+
+    start: date = EXTRACT_START
+    end: date | None = None
+    pressure_limits: tuple[float, float] = (MIN_PRESSURE, MAX_PRESSURE)
+    model_period: tuple[datetime, datetime] = MODEL_PERIOD
+
+    def __post_init__(self):
+        ranges = (self.start, self.end or self.start), self.pressure_limits, self.model_period
+        if any(low > high for low, high in ranges):
+            raise ValueError(f"a range ends before it starts: {self}")
+
+
+def _prepare(warehouse: Warehouse, store: Store, settings: RunSettings) -> None:
+    stages.run_prepare(warehouse, store, settings.start, settings.end)
+
+
+def _validate(warehouse: Warehouse, store: Store, settings: RunSettings) -> None:
+    stages.run_validate(
+        stages.stored_series(store), warehouse, store, settings.pressure_limits, NOISE
+    )
 
 
-def _model(warehouse: Warehouse, store: Store) -> DataFrame:
+def _model(warehouse: Warehouse, store: Store, settings: RunSettings) -> None:
     study = PressureStudy(
         stages.stored_series(store),
         warehouse.config,
         Topology.of(warehouse),
         balance=stages.stored_balance(store),
+        period=settings.model_period,
         flow_tolerance=NOISE,
     )
-    return stages.run_model(study, store)
+    stages.run_model(study, store)
 
 
 def refresh(
@@ -39,29 +65,37 @@ def refresh(
     store: Store,
     last_stage: str = STAGES[-1],
     resume: bool = False,
-    start: date = EXTRACT_START,
+    settings: RunSettings = RunSettings(),
 ) -> list[str]:
     """Run the stages up to `last_stage`, each on the stored output of the one before.
 
-    The start and end of each are journalled. With `resume`, a stage is skipped if it has ended
-    since it, or any stage before it, last started; so output that is half-written, or older than
-    its input, is never taken as finished. Returns the stages that ran.
+    The start and end of each are journalled. With `resume`, a stage is skipped if it has ended,
+    with the same source and settings, since it or any stage before it last started. So output that
+    is half-written, older than its input or made otherwise is never reused. Returns the stages that
+    ran.
     """
     if last_stage not in STAGES:
         raise ValueError(f"the stages are {STAGES}, not {last_stage!r}")
-    work = dict(zip(STAGES, (partial(stages.run_prepare, start=start), _validate, _model)))
+    work = {
+        "prepare": (_prepare, [warehouse.describe(), settings.start, settings.end]),
+        "validate": (_validate, [*map(float, settings.pressure_limits)]),
+        "model": (_model, settings.model_period),
+    }
     journal = Journal(store.spark, store.path("_stages"))
     ran = []
     latest_start = 0
     for name in STAGES[: STAGES.index(last_stage) + 1]:
+        run, choices = work[name][0], [*map(str, work[name][1])]
         latest_start = max(latest_start, journal.position(f"{name}-started"))
-        if resume and not ran and journal.position(f"{name}-finished") > latest_start:
+        finished = journal.latest(f"{name}-finished")
+        current = finished.get("choices") == choices and finished["number"] > latest_start
+        if resume and not ran and current:
             log.info("stage %s has already finished", name)
             continue
         log.info("stage %s starts", name)
         journal.append(f"{name}-started")
-        work[name](warehouse, store)
-        journal.append(f"{name}-finished")
+        run(warehouse, store, settings)
+        journal.append(f"{name}-finished", choices=choices)
         log.info("stage %s has finished", name)
         ran.append(name)
     return ran

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from mainsight.domain import CELL, EXTRACT_START
+from mainsight.domain import CELL, EXTRACT_START, MAX_PRESSURE, MIN_PRESSURE
 from mainsight.models.bands import BANDED
 from mainsight.models.fits import fit_report
 from mainsight.models.study import PressureStudy
@@ -19,7 +19,7 @@ from mainsight.operators.ingest import raw_readings
 from mainsight.operators.joins import Lookup
 from mainsight.operators.quality import quality_codes
 from mainsight.operators.resampling import resample
-from mainsight.operators.topology import point_status
+from mainsight.operators.topology import Topology, point_status
 from mainsight.plans.scoring import save_models
 from mainsight.sources.store import Store
 from mainsight.sources.warehouse import SCHEMAS, Warehouse
@@ -30,6 +30,8 @@ FLOW_BALANCE = "flow_balance"
 FIT_REPORT = "fit_report"
 PREDICTIONS = "predictions"
 
+_CODES = "network_id bigint, signal_name string, ts timestamp_ntz, code int"
+
 
 def report_unknown_methods(config: DataFrame, store: Store) -> DataFrame:
     """Store and log the signals that cannot be interpolated."""
@@ -57,11 +59,13 @@ def _together(store: Store, *steps: Callable[[], object]) -> None:
             running.result()
 
 
-def run_prepare(warehouse: Warehouse, store: Store, start: date = EXTRACT_START) -> DataFrame:
+def run_prepare(
+    warehouse: Warehouse, store: Store, start: date = EXTRACT_START, end: date | None = None
+) -> DataFrame:
     """Store raw readings, their hourly profiles and the 15-minute series; return that series."""
     config = warehouse.config
     readings = store.write_series(
-        "raw_readings", raw_readings(warehouse.facts, warehouse.signals, config, start)
+        "raw_readings", raw_readings(warehouse.facts, warehouse.signals, config, start, end)
     )
 
     def write_profiles() -> None:
@@ -83,13 +87,17 @@ def stored_series(store: Store) -> DataFrame:
 
 
 def run_validate(
-    series: DataFrame, warehouse: Warehouse, store: Store, tolerance: float = 0.0
+    series: DataFrame,
+    warehouse: Warehouse,
+    store: Store,
+    limits: tuple[float, float] = (MIN_PRESSURE, MAX_PRESSURE),
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Store a series' quality codes and flow balance; return both as one long table."""
     config = warehouse.config
 
     def write_codes() -> None:
-        store.write_series(QUALITY_CODES, quality_codes(series, config, tolerance=tolerance))
+        store.write_series(QUALITY_CODES, quality_codes(series, config, *limits, tolerance))
 
     def write_balance() -> None:
         store.write_series(FLOW_BALANCE, flow_balance(series, config, warehouse.areas))
@@ -107,8 +115,7 @@ def stored_balance(store: Store) -> DataFrame:
 
 def validation_outputs(store: Store) -> DataFrame:
     """The stored codes and balances in one table, told apart by `output_name`."""
-    schema = "network_id bigint, signal_name string, ts timestamp_ntz, code int"
-    codes = store.read(QUALITY_CODES, schema).selectExpr(
+    codes = store.read(QUALITY_CODES, _CODES).selectExpr(
         "'validation' AS output_name", "network_id", "signal_name AS series_name", "ts", "code"
     )
     balances = stored_balance(store).selectExpr(
@@ -126,3 +133,16 @@ def run_model(study: PressureStudy, store: Store) -> DataFrame:
     named = names.attach_to(study.bands, ["point_id"])
     predictions = named.select("point_id", "ts", "point_name", *BANDED)
     return store.write_per_point(PREDICTIONS, predictions, "ts")
+
+
+def coded_predictions(store: Store, topology: Topology) -> DataFrame:
+    """The stored predictions and bounds, with the stored `code` of the point's own gauge."""
+    gauges = topology.points_in_areas().selectExpr(
+        "point_id", "network_id", "point_gauge AS signal_name"
+    )
+    return (
+        Lookup(gauges)
+        .attach_to(store.read(PREDICTIONS), ["point_id"])
+        .join(store.read(QUALITY_CODES, _CODES).hint("merge"), CELL, "left")
+        .select("point_id", "ts", "code", "measured", "predicted", "lower_bound", "upper_bound")
+    )

@@ -1,41 +1,77 @@
-"""A Parquet table that is revised a few days at a time, and safely so."""
+"""A Parquet table that is changed a few rows or days at a time, and safely so."""
 
+import time
 import uuid
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mainsight.functions.clock import day_of
 from mainsight.sources.journal import Journal
 from mainsight.sources.store import DAY_COLUMN, write_by_day
 
+# Once a day ends in this many layers of one level, they are merged into one of the next level. A
+# row of a day with 1,440 batches is thus written three times, and the day has under 50 layers.
+LAYERS_PER_LEVEL = 16
+
 # Up to this many days, every task may write a file for each without making too many small ones.
 _FEW_DAYS = 7
 
+Step = Callable[[DataFrame], DataFrame]
+
+# Each day's layers as folder and level, the oldest first.
+_Layers = dict[date, list[tuple[str, int]]]
+
 
 def days_in(rows: DataFrame, time: str = "ts") -> list[date]:
     """The calendar days on which the rows fall, in order."""
     return sorted(day for (day,) in rows.select(day_of(time)).distinct().collect())
 
 
+def newest_per(key: Sequence[str]) -> Step:
+    """A way to combine layers, in which a row takes the place of older ones with its key."""
+
+    def combine(layers: DataFrame) -> DataFrame:
+        values = layers.drop(*key, "revision").columns
+        return layers.groupBy(*key).agg(
+            *(F.max_by(name, "revision").alias(name) for name in values)
+        )
+
+    return combine
+
+
 class DailyTable:
     """Rows partitioned by the day of a time column, changed only through labelled revisions.
 
-    Overwriting Parquet partitions in place loses them if the job stops halfway. A revision
-    instead writes its days to a new folder and then journals which folder holds each day. So a
-    stop leaves the table as it was, the cost follows the days touched rather than the history,
-    and the journal tells which revisions have been applied. Replaced folders are left in place, for
-    readers that still use them; those not in `live_folders` can be expired afterwards.
+    Overwriting Parquet partitions in place loses them if the job stops halfway. A revision instead
+    writes to a new folder and then journals which folders hold each day. So a stop leaves the table
+    as it was, and the journal tells which revisions have been applied.
+
+    A revision either replaces whole days, or adds a layer that holds only what has changed. Reading
+    folds a day's layers with `combine`, which sees each row's `revision` number and must give the
+    same result if some of the layers were folded before. Without it, layers are simply stacked.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str = "ts"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        time: str = "ts",
+        combine: Step | None = None,
+    ):
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
+        self._stored = f"{schema}, revision bigint"
         self._time = time
+        self._combine = combine
         self._journal = Journal(spark, f"{path}/_revisions")
+        # The folders written through this object, and when each was last part of the table.
+        self._last_live: dict[str, float] = {}
 
     def has(self, label: str) -> bool:
         """Whether a revision with this label has been applied."""
@@ -43,50 +79,92 @@ class DailyTable:
 
     def days(self, since: date = date.min) -> list[date]:
         """The days that hold rows, in order."""
-        return sorted(day for day in self._folders() if day >= since)
+        return sorted(day for day in self._layers() if day >= since)
+
+    def read(self, days: Collection[date] | None = None, only: Step | None = None) -> DataFrame:
+        """The rows of some days, or of all, as they are now; later revisions leave them alone.
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of some days, or of all, as they are now; later revisions leave them alone."""
-        return self._spark.read.schema(self._schema).parquet(*self.live_folders(days))
+        `only` picks rows by their key before layers are folded, which spares folding the others.
+        """
+        chosen = self._layers(days)
+        layered = {day: stack for day, stack in chosen.items() if len(stack) > 1 and self._combine}
+        flat = self._scan({day: chosen[day] for day in chosen if day not in layered}, only)
+        flat = flat.select(self._schema.names)
+        return flat.union(self._fold(self._scan(layered, only))) if layered else flat
 
     def live_folders(self, days: Collection[date] | None = None) -> list[str]:
         """The folders that now hold some days, or all."""
-        return [
-            f"{self._path}/{folder}/{DAY_COLUMN}={day}"
-            for day, folder in self._folders().items()
-            if days is None or day in days
-        ]
+        return self._paths(self._layers(days))
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Lay `rows` over the stored ones, unless that was done under this label."""
+        if not self.has(label):
+            self._commit(self._layers(), rows, label, level=0)
+        level = 0
+        while due := self._full_levels(level):
+            below = {day: self._layers([day])[day][:-LAYERS_PER_LEVEL] for day in due}
+            level += 1
+            self._commit(self._layers() | below, self._fold(self._scan(due)), "compaction", level)
 
     def replace(self, days: Collection[date], rows: DataFrame, label: str) -> None:
-        """Put `rows` in the place of `days`, and of any other day on which they fall."""
+        """Put `rows` in the place of `days`. Any other day on which they fall must be empty."""
+        kept = {day: stack for day, stack in self._layers().items() if day not in days}
+        self._commit(kept, rows, label, level=-1, regroup=not 0 < len(days) <= _FEW_DAYS)
+
+    def expire(self, grace: timedelta) -> None:
+        """Delete the folders that this object wrote and that have been out of use for `grace`.
+
+        Folders of earlier runs are left to a retention rule, which must spare `live_folders`.
+        """
+        live = _folder_names(self._layers())
+        for folder, last_live in list(self._last_live.items()):
+            if folder not in live and time.monotonic() - last_live >= grace.total_seconds():
+                path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path, folder)
+                path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+                del self._last_live[folder]
+
+    def _commit(
+        self, kept: _Layers, rows: DataFrame, label: str, level: int, regroup: bool = True
+    ) -> None:
+        """Write `rows` as a layer on top of the `kept` ones. Level -1 is never merged again."""
         folder = f"{label}-{uuid.uuid4().hex}"
         path = f"{self._path}/{folder}"
-        typed = rows.to(StructType.fromDDL(self._schema))
-        write_by_day(typed, self._time, path, regroup=not 0 < len(days) <= _FEW_DAYS)
-        kept = {day: old for day, old in self._folders().items() if day not in days}
-        folders = kept | dict.fromkeys(self._written_days(path), folder)
-        self._journal.append(label, folders={str(day): name for day, name in folders.items()})
+        revision = F.lit(self._journal.position() + 1).cast("bigint")
+        numbered = rows.to(self._schema).withColumn("revision", revision)
+        write_by_day(numbered, self._time, path, regroup=regroup)
+        files = self._spark.read.schema(self._stored).parquet(path).inputFiles()
+        written = {date.fromisoformat(file.split("/")[-2].partition("=")[2]) for file in files}
+        layers = kept | {day: [*kept.get(day, []), (folder, level)] for day in written}
+        in_use = {folder, *_folder_names(self._layers()).intersection(self._last_live)}
+        self._journal.append(
+            label, layers={str(day): stack for day, stack in layers.items() if stack}
+        )
+        self._last_live |= dict.fromkeys(in_use, time.monotonic())
+
+    def _layers(self, days: Collection[date] | None = None) -> _Layers:
+        stored = self._journal.latest().get("layers", {})
+        layers = {date.fromisoformat(day): stack for day, stack in stored.items()}
+        return layers if days is None else {day: layers[day] for day in days if day in layers}
+
+    def _full_levels(self, level: int) -> _Layers:
+        tops = {day: stack[-LAYERS_PER_LEVEL:] for day, stack in self._layers().items()}
+        full = [level] * LAYERS_PER_LEVEL
+        return {day: top for day, top in tops.items() if [height for _, height in top] == full}
+
+    def _paths(self, layers: _Layers) -> list[str]:
+        return [
+            f"{self._path}/{folder}/{DAY_COLUMN}={day}"
+            for day, stack in layers.items()
+            for folder, _ in stack
+        ]
 
-    def merge(
-        self,
-        rows: DataFrame,
-        label: str,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        days: list[date] | None = None,
-    ) -> list[date]:
-        """Rewrite the days that `rows` touch as `combine(stored, rows)`, once per label.
-
-        Returns those days. Unless they are passed in, finding them reads `rows` one more time.
-        """
-        days = days or days_in(rows, self._time)
-        if not self.has(label):
-            self.replace(days, combine(self.read(days), rows), label)
-        return days
+    def _scan(self, layers: _Layers, only: Step | None = None) -> DataFrame:
+        rows = self._spark.read.schema(self._stored).parquet(*self._paths(layers))
+        return only(rows) if only and layers else rows
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return (self._combine(rows) if self._combine else rows).select(self._schema.names)
 
-    def _folders(self) -> dict[date, str]:
-        folders = self._journal.latest().get("folders", {})
-        return {date.fromisoformat(day): name for day, name in folders.items()}
 
-    def _written_days(self, path: str) -> set[date]:
-        files = self._spark.read.schema(self._schema).parquet(path).inputFiles()
-        return {date.fromisoformat(file.split("/")[-2].partition("=")[2]) for file in files}
+def _folder_names(layers: _Layers) -> set[str]:
+    return {folder for stack in layers.values() for folder, _ in stack}

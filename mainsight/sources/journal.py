@@ -10,48 +10,70 @@ from pyspark.sql import SparkSession
 
 
 class Journal:
-    """An append-only folder of small JSON entries named `<number>.<label>.json`.
+    """An append-only folder of small JSON entries, numbered from 1 without gaps.
 
     An entry is written under a hidden name and then renamed, so it is seen whole or not at all.
-    A journal has one writer at a time.
+    The folder is never listed: the newest entry is found by probing numbers, and an older one by a
+    note under its label. A journal has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._newest: dict[str, Any] = {}
 
     def append(self, label: str, **details: Any) -> None:
-        """Add an entry, stamped with the current time."""
+        """Add an entry, stamped with its `number` and the current time."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label may hold letters, digits, '_' and '-' only: {label!r}")
-        entry = {"label": label, "at": datetime.now(UTC).isoformat(), **details}
-        draft = self._path(self._folder, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(entry).encode())
-        finally:
-            stream.close()
-        name = f"{self.position() + 1:010d}.{label}.json"
-        if not self._files.rename(draft, self._path(self._folder, name)):
-            raise OSError(f"could not record {name} in {self._folder}")
+        # A note is not needed while its entry is the newest, so a stop while writing it is
+        # harmless.
+        if previous := self.latest():
+            self._write(f"labels/{previous['label']}", previous["number"])
+        number, draft = previous.get("number", 0) + 1, f"_draft-{uuid.uuid4().hex}"
+        stamp = {"number": number, "label": label, "at": datetime.now(UTC).isoformat()}
+        self._write(draft, stamp | details)
+        if not self._files.rename(self._file(draft), self._file(_entry_name(number))):
+            raise OSError(f"could not record entry {number} in {self._folder}")
 
-    def position(self, label: str = "*") -> int:
+    def position(self, label: str | None = None) -> int:
         """The number of the newest entry with this label, or with any; 0 if there is none."""
-        path = self._newest(label)
-        return int(path.getName().partition(".")[0]) if path else 0
+        return self.latest(label).get("number", 0)
 
-    def latest(self) -> dict[str, Any]:
-        """The newest entry; empty for a new journal."""
-        path = self._newest("*")
-        if path is None:
+    def latest(self, label: str | None = None) -> dict[str, Any]:
+        """The newest entry with this label, or with any; empty if there is none."""
+        known = number = self._newest.get("number", 0)
+        step = 1
+        while step:
+            found = self._files.exists(self._file(_entry_name(number + step)))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > known:
+            self._newest = self._read(_entry_name(number))
+        if label in (None, self._newest.get("label")):
+            return self._newest
+        note = f"labels/{label}"
+        if not self._files.exists(self._file(note)):
             return {}
-        stream = self._files.open(path)
+        return self._read(_entry_name(self._read(note)))
+
+    def _file(self, name: str) -> Any:
+        return self._path(self._folder, name)
+
+    def _read(self, name: str) -> Any:
+        stream = self._files.open(self._file(name))
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def _newest(self, label: str) -> Any:
-        matches = self._files.globStatus(self._path(self._folder, f"*.{label}.json"))
-        return matches[-1].getPath() if matches else None
+    def _write(self, name: str, content: Any) -> None:
+        stream = self._files.create(self._file(name), True)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -1,6 +1,7 @@
 """The input tables, with their declared schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,18 +28,42 @@ SCHEMAS = {
         "point_id bigint, area_id bigint, point_name string, pressure_signal string, "
         "flow_signal string, min_flow double"
     ),
+    "wide_extracts": "extract_id bigint, network_id bigint, column_names array<string>",
+    "wide_rows": "extract_id bigint, ts timestamp_ntz, readings array<double>",
 }
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
+    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files.
+
+    The tables in `named` come from Spark's catalog instead, under the names given there. That is
+    how to read a database: declare its tables with `USING jdbc` and a `partitionColumn`. Their
+    columns are matched by name, and a missing one or an unfit type fails at once.
+    """
 
     spark: SparkSession
     location: str
+    named: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if unknown := self.named.keys() - SCHEMAS.keys():
+            raise ValueError(f"{sorted(unknown)} are not among the input tables {list(SCHEMAS)}")
+
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, namespace: str) -> "Warehouse":
+        """All input tables as tables or views of their own name in one namespace."""
+        return cls(spark, namespace, {name: f"{namespace}.{name}" for name in SCHEMAS})
+
+    def describe(self) -> str:
+        """Where the tables come from, as text."""
+        return " ".join([self.location, *sorted(map("=".join, self.named.items()))])
 
     def table(self, name: str) -> DataFrame:
         """One of the tables of `SCHEMAS`."""
+        if name in self.named:
+            schema = StructType.fromDDL(SCHEMAS[name])
+            return self.spark.table(self.named[name]).select(schema.names).to(schema)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
 
     @property
@@ -80,16 +105,3 @@ class Warehouse:
     def points(self) -> DataFrame:
         """Places whose pressure is modelled."""
         return self.table("pressure_points")
-
-
-class CatalogWarehouse(Warehouse):
-    """The input tables as tables or views in one namespace of a Spark catalog.
-
-    This is how to read a database: declare its tables with `USING jdbc` and a `partitionColumn`.
-    Columns are matched by name, and a missing one or an unfit type fails at once.
-    """
-
-    def table(self, name: str) -> DataFrame:
-        """One of the tables of `SCHEMAS`."""
-        schema = StructType.fromDDL(SCHEMAS[name])
-        return self.spark.table(f"{self.location}.{name}").select(schema.names).to(schema)
