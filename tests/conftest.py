@@ -12,6 +12,7 @@ from mainsight.sources.store import Store
 from mainsight.sources.warehouse import Warehouse
 from tests.builders import write_warehouse
 from tests.networks import odd_networks
+from tests.recorder import PlanRecorder
 
 # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the better one.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -25,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "Europe/Amsterdam",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
@@ -39,6 +41,8 @@ def shuffling(spark: SparkSession) -> SparkSession:
     """A session that never broadcasts, and so takes the plans of very large tables."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Spark merges these bounded filters in one task, which would trip the check on plans.
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.enabled", "false")
     return session
 
 
@@ -56,6 +60,13 @@ def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Wareho
     return write_warehouse(spark, tmp_path_factory.mktemp("odd"), odd_networks())
 
 
+@pytest.fixture(scope="session")
+def plans(spark: SparkSession) -> Iterator[PlanRecorder]:
+    """Shows the physical plans of everything that some code computes or writes."""
+    with pytest.MonkeyPatch.context() as patch:
+        yield PlanRecorder(spark, patch)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """An empty output folder."""

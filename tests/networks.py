@@ -88,6 +88,18 @@ _ODD_SHEET = (
     ("P6", None, "Pressure", "tap", "down"),
     (),
 )
+_ODD_WIDE_ROWS = (
+    *[(0, (20,), [0.1, NAN, 3.0, 4.0])] * 3,
+    (0, (21,), [None, 2.0, 3.0, 4.0]),
+    (0, (10,), [1.0, 2.0, 3.0, 4.0]),
+    (1, (10,), [INF, 5.0, 2.0]),
+    (1, None, [1.0, 2.0, 3.0]),
+    (1, (11,), None),
+    (2, (12,), []),
+    (3, (13,), []),
+    (4, (14,), [1.0, 2.0]),
+    (9, (15,), [1.0]),
+)
 _ODD_TAGS = (*"F1 F1 F2 F3 F4 F5 F6 P1 P2 P3 P4 P5 P6 p1".split(), None)
 _ODD_FLOWS = ("in", "link", "back", "draw", "loop", "well", "unlisted")
 _ODD_PRESSURES = ("pump", "Pump", "tap é", "tap")
@@ -150,6 +162,17 @@ def _odd_layout(network: int) -> Tables:
             (network, "Flow", datetime(2022, 6, 1)),
             (network, None, datetime(2022, 6, 1), datetime(2022, 7, 1)),
         ),
+        "wide_extracts": numbered(
+            (network, ["pump", "ts", None, "pump"]),
+            (network, ["Pump", "a.`b`", "pump"]),
+            (network, []),
+            (network, None),
+            (network, ["only in rejected rows"]),
+        ),
+        "wide_rows": [
+            (100 * network + extract, ts and datetime(2022, 6, *ts), readings)
+            for extract, ts, readings in _ODD_WIDE_ROWS
+        ],
     }
 
 

@@ -8,7 +8,7 @@ from mainsight.operators.ingest import extract_facts, raw_readings
 from mainsight.plans.extract import ChunkedExtract
 from mainsight.plans.history import StoredHistory
 from mainsight.plans.readings import StoredReadings
-from tests.builders import write_table, write_warehouse
+from tests.builders import column, write_table, write_warehouse
 from tests.compare import assert_same_rows
 from tests.networks import odd_networks
 
@@ -40,6 +40,32 @@ def test_a_refresh_honours_its_first_day_and_last_stage(spark, odd, tmp_path):
     assert not (tmp_path / "quality_codes").exists()
 
 
+def test_a_refresh_from_catalog_tables_honours_its_end_limits_and_period(spark, odd, store):
+    spark.sql("CREATE NAMESPACE waterworks")
+    for name in ("signals", "signal_config", "areas", "stations", "pressure_points"):
+        odd.table(name).write.saveAsTable(f"waterworks.{name}")
+    odd.facts.write.saveAsTable("waterworks.booked_facts")
+    main(
+        [
+            *("refresh", "--catalog", "--input", "waterworks", "--output", store.folder),
+            *("--table", "measurements", "waterworks.booked_facts", "--end", "2022-07-02"),
+            *(
+                "--pressure-limits",
+                "300",
+                "400",
+                "--model-period",
+                "2022-07-02",
+                "2022-07-02T01:00",
+            ),
+        ]
+    )
+
+    assert store.read("raw_readings").agg(F.expr("day(max(ts))")).first()[0] == 2
+    good = store.read("quality_codes").where("signal_name = 'pump' AND code = 1")
+    assert 300 <= min(column(good, "reading")) <= max(column(good, "reading")) <= 400
+    assert {ts.minute for ts in column(store.read("predictions"), "ts")} == {15, 30, 45}
+
+
 def test_routines_pick_up_what_was_booked_since_their_last_run(spark, odd, store, tmp_path):
     tables = odd_networks()
     tables["measurements"] = [fact for fact in tables["measurements"] if fact[1].day == 1]
@@ -52,6 +78,8 @@ def test_routines_pick_up_what_was_booked_since_their_last_run(spark, odd, store
     merged = StoredReadings(store).table.read().drop("first_load", "last_load")
     assert_same_rows(copied, extract_facts(*inputs))
     assert_same_rows(merged, raw_readings(*inputs))
+    main(["run", "resample_readings", "--input", odd.location, "--output", store.folder])
+    assert_same_rows(store.read("resampled"), QUERIES["resampled_series"](spark, odd.location))
 
 
 def test_routines_archive_and_score_the_prepared_series(odd, store):

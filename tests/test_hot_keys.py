@@ -9,10 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mainsight.domain import HOUR, QUARTER_HOUR
+from mainsight.functions.clock import with_clock_grid
 from mainsight.operators import joins, ordering
 from mainsight.operators.spans import merge_spans, merge_steps
 from tests.builders import at, frame, quarter, rows_of
 from tests.compare import assert_same_rows
+from tests.recorder import plan_of
 
 EVENTS = "key bigint, ts timestamp_ntz, value bigint"
 
@@ -127,3 +129,20 @@ def test_a_broadcast_fan_out_is_not_merged_into_one_task(spark):
     times = spark.range(600).selectExpr("0L AS key", "id % 300 AS ts").distinct()
     members = spark.range(50).selectExpr("0L AS key", "id AS member")
     assert largest_task_share(joins.Lookup(members).fan_out(times, "key")) < 0.5
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_only_hot_keys_are_salted_and_the_join_stays_the_same(spark, how):
+    rows = spark.range(3000).selectExpr("int(if(id < 2000, 7, nullif(id, 2500))) AS key", "id")
+    table = spark.range(2600).selectExpr("id AS key", "-id AS value")
+    salted = joins.salted_join(rows, table, ["key"], "id", how)
+
+    assert_same_rows(salted, rows.join(table, "key", how))
+    assert "CASE WHEN (xxhash64(key" in plan_of(salted)
+    assert "salt" not in plan_of(joins.salted_join(rows.where("id > 1990"), table, ["key"], "id"))
+
+
+def test_a_grid_of_many_stretches_has_every_step_once(spark):
+    spans = frame(spark, "first timestamp_ntz, last timestamp_ntz", [(at("00:01"), quarter(2001))])
+    grid = with_clock_grid(spans, "ts", "first", "last", QUARTER_HOUR)
+    assert rows_of(grid, "ts") == [(quarter(number),) for number in range(1, 2002)]

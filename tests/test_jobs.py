@@ -1,5 +1,6 @@
 """Jobs that store their results: reruns, stops, replays and late data."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -12,11 +13,11 @@ from mainsight.operators.balance import flow_balance
 from mainsight.operators.catalog import interpolation_methods
 from mainsight.operators.ingest import extract_facts, raw_readings
 from mainsight.operators.resampling import resample
-from mainsight.plans import stages
+from mainsight.plans import routines, stages, versions
 from mainsight.plans.extract import ChunkedExtract
 from mainsight.plans.history import StoredBalance, StoredHistory
 from mainsight.plans.readings import StoredReadings
-from mainsight.plans.refresh import refresh
+from mainsight.plans.refresh import RunSettings, refresh
 from mainsight.plans.scoring import Scorer, save_models
 from mainsight.plans.series import StoredSeries
 from mainsight.queries import jobs, preparation
@@ -49,6 +50,50 @@ def test_resuming_redoes_exactly_what_is_unfinished_or_out_of_date(odd, store, m
     assert_same_rows(store.read(stages.PREDICTIONS), predictions)
 
 
+def test_resuming_with_other_settings_redoes_the_stages_that_they_affect(odd, store, monkeypatch):
+    for stage in ("run_prepare", "run_validate", "run_model", "stored_series", "stored_balance"):
+        monkeypatch.setattr(stages, stage, lambda *arguments: None)
+    settings = RunSettings()
+    refresh(odd, store, settings=settings)
+    changes = [
+        ({}, []),
+        ({"model_period": (at("06:00"), at("18:00"))}, ["model"]),
+        ({"pressure_limits": (250, 450)}, ["validate", "model"]),
+        ({"end": date(2022, 7, 3)}, ["prepare", "validate", "model"]),
+    ]
+    for change, redone in changes:
+        settings = replace(settings, **change)
+        assert refresh(odd, store, resume=True, settings=settings) == redone
+    elsewhere = replace(odd, named={"signals": "other_signals"})
+    assert len(refresh(elsewhere, store, resume=True, settings=settings)) == 3
+
+
+def test_retraining_sees_archived_days_and_a_half_written_version_never_counts(
+    spark, store, tmp_path, monkeypatch
+):
+    def save_and_crash(study, version):
+        save_models(study, version)
+        raise OSError("power cut")
+
+    readings = town_readings(n_days=5)
+    readings.loc["2022-06-20":, "p_school"] -= 10
+    warehouse = write_warehouse(spark, tmp_path / "old", town(readings[:"2022-06-19"]))
+    fresh = write_warehouse(spark, tmp_path / "new", town(readings["2022-06-20":]))
+    models = versions.ModelVersions(store)
+    assert routines.train(warehouse, store) == 1
+    store.write_series(stages.RESAMPLED, fresh.history)
+    routines.archive(warehouse, store)
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="power cut"):
+        broken.setattr(versions, "save_models", save_and_crash)
+        routines.train(warehouse, store)
+    assert models.open() == models.open(1)
+
+    (school,) = models.compare(1, routines.train(warehouse, store)).where("point_id = 2").collect()
+    assert (school.old_n_rows, school.new_n_rows) == (3 * 96 - 1, 5 * 96 - 1)
+    assert school.stale_mse == pytest.approx(2 / 5 * 10**2, rel=0.05)
+    assert school.old_mse < school.new_mse < school.stale_mse
+
+
 def test_an_extract_resumes_and_a_repeated_chunk_replaces_itself(odd, store):
     assert ChunkedExtract(odd, store).run(max_chunks=1) == [date(2022, 7, 1)]
     resumed = ChunkedExtract(odd, store)

@@ -1,53 +1,81 @@
 """Properties of the physical plans that matter at scale, and empty input."""
 
 import re
-from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 
 from mainsight.cli import QUERIES
-from mainsight.operators.ingest import extract_facts
-from mainsight.queries import preparation
+from mainsight.operators.ingest import extract_facts, usable_facts
+from mainsight.plans.extract import ChunkedExtract
+from mainsight.plans.readings import StoredReadings
+from mainsight.queries import preparation, pressure, validation
 from mainsight.sources.warehouse import Warehouse
 from tests.builders import run_selected, write_warehouse
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.recorder import assert_scales, plan_of
+from tests.test_queries_match_sql import WITHOUT_SQL
 
 
 @pytest.fixture(scope="module")
-def on_empty_tables(request, spark, tmp_path_factory):
-    """Each query's rows, and the plans of its result and of every checkpoint on the way."""
+def on_empty_tables(request, spark, plans, tmp_path_factory):
+    """Each query's rows, and the plans of its result and of all that it stores on the way."""
     empty = write_warehouse(spark, tmp_path_factory.mktemp("empty"), {})
-    frame_type, plans = type(empty.areas), defaultdict(list)
-    checkpoint = frame_type.checkpoint
+    return run_selected(
+        request, "name", lambda name: plans.run(lambda: QUERIES[name](spark, empty.location))
+    )
 
-    def record_and_checkpoint(rows):
-        plans[spark.sparkContext.getLocalProperty("query")].append(plan_of(rows))
-        return checkpoint(rows)
 
-    def run(name):
-        spark.sparkContext.setLocalProperty("query", name)
-        result = QUERIES[name](spark, empty.location)
-        return "\n".join([*plans[name], plan_of(result)]), result.collect()
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(frame_type, "checkpoint", record_and_checkpoint)
-        return run_selected(request, "name", run)
+@pytest.fixture(scope="module")
+def without_broadcasts(request, shuffling, odd, plans):
+    return run_selected(
+        request, "name", lambda name: plans.run(lambda: QUERIES[name](shuffling, odd.location))
+    )
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables_give_an_empty_result(on_empty_tables, name):
-    _, rows = on_empty_tables[name].result()
-    assert rows == []
+    rows, _ = on_empty_tables[name].result()
+    assert rows.num_rows == 0
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_no_plan_has_a_cross_join_a_single_task_or_row_wise_python(on_empty_tables, name):
-    plans, _ = on_empty_tables[name].result()
-    assert "Scan" in plans
-    assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plans)
+    assert_scales(on_empty_tables[name].result()[1])
+
+
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
+def test_nor_have_the_large_table_plans_of_queries_without_sql(without_broadcasts, name):
+    assert_scales(without_broadcasts[name].result()[1])
+
+
+def test_bands_take_two_passes_over_the_history(spark, odd, plans):
+    _, all_plans = plans.run(lambda: pressure.pressure_bands(spark, odd.location))
+    assert len(re.findall(r"FileScan parquet \[[^]]*signal_name[^]]*reading", str(all_plans))) == 2
+
+
+def test_quality_codes_shuffle_the_series_once_even_without_broadcasts(shuffling, odd):
+    plan = plan_of(validation.quality_codes(shuffling, odd.location))
+    above_the_join, _, below = plan.partition("SortMergeJoin")
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
+    assert below.count("Exchange") == 2
+
+
+def test_resumed_loads_do_not_open_the_partitions_of_finished_days(spark, odd, store, tmp_path):
+    odd.facts.write.partitionBy("date_key").parquet(str(tmp_path / "measurements.parquet"))
+    Warehouse(spark, str(tmp_path)).facts.createTempView("partitioned_facts")
+    tables = replace(odd, named={"measurements": "partitioned_facts"})
+    facts = usable_facts(tables.facts, tables.signals, tables.config)
+    extract, readings = ChunkedExtract(tables, store), StoredReadings(store)
+    extract.run(max_chunks=1)
+    readings.catch_up(facts, max_loads=1)
+    # Made-up damage: a job that opened these files again would fail.
+    for file in tmp_path.glob("measurements.parquet/date_key=2022-07-01*/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+
+    for rest in (extract.uncopied(), readings.unmerged(facts)):
+        assert re.search(r"PartitionFilters: \[[^\]]*NOT", plan_of(rest))
+    assert len(extract.pending()) == 3
+    assert [day.day for day in readings.catch_up(facts, max_loads=1)] == [2]
 
 
 def test_facts_are_named_without_a_shuffle_and_averaged_with_one(spark, odd):
