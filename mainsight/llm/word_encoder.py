@@ -3,6 +3,7 @@
 import string
 from array import array
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
@@ -11,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from mainsight.llm.batches import MEMO_LIMIT, binaries_of, int_lists, lists_of, offsets_of, strings_of
-from mainsight.llm.words import Words
+from mainsight.llm.batches import binaries_of, lists_of, offsets_of, strings_of
+from mainsight.llm.words import Words, WordTable
 
 # The characters that end a sentence, and those that may follow them in the same word.
 _SENTENCE_MARKS = pa.array([*".!?…。！？"])
@@ -38,16 +39,17 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = WordTable()
         expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE]), 0).ids.tolist() != [*expected, 0]:
             raise ValueError(f"{path} does not encode word by word in lower case")
+        self._known = WordTable()
 
     def encode(self, texts: pa.Array, end_id: int) -> Tokens:
         """The ids of all texts, each followed by `end_id`."""
         words = Words.of(texts)
         parts = pc.dictionary_encode(_stems_and_marks(words.distinct))
-        per_part = self._look_up(strings_of(parts.dictionary)).take(parts.indices)
+        per_part = self._known.look_up(parts.dictionary, self._tokenize).take(parts.indices)
         per_word = lists_of(per_part.values, per_part.offsets.to_numpy()[::2]).take(words.codes)
         word_offsets = per_word.offsets.to_numpy().astype(np.int64)
         text_offsets = word_offsets[words.offsets]
@@ -59,15 +61,25 @@ class WordEncoder:
             sentence_ends=word_offsets[closes + 1] + words.owners[closes],
         )
 
-    def _look_up(self, words: list[str]) -> pa.ListArray:
-        if len(self._known) > MEMO_LIMIT:
-            self._known.clear()
-        for new in batched([word for word in words if word not in self._known], 256):
-            tokens = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(array("i", tokens.word_ids), minlength=len(new))
-            packed = binaries_of(array("i", tokens.ids), 4 * offsets_of(counts))
-            self._known.update(zip(new, strings_of(packed)))
-        return int_lists(list(map(self._known.get, words)))
+    @cached_property
+    def _merges_only(self) -> Tokenizer:
+        return Tokenizer(self._tokenizer.model)
+
+    def _tokenize(self, words: pa.Array) -> pa.ListArray:
+        """Words of a to z need no normalising or splitting, which is half of the library's work."""
+        plain = np.asarray(pc.match_substring_regex(words, "^[a-z]*$"))
+        groups = (self._merges_only, plain), (self._tokenizer, ~plain)
+        ids = pa.concat_arrays([_ids_of(words.filter(chosen), by) for by, chosen in groups])
+        return ids.take(np.argsort(np.argsort(~plain, kind="stable")))
+
+
+def _ids_of(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+    ids, counts = array("i"), []
+    for some in batched(strings_of(words), 256):
+        tokens = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.extend(tokens.ids)
+        counts += np.bincount(array("i", tokens.word_ids), minlength=len(some)).tolist()
+    return lists_of(np.asarray(ids), offsets_of(counts))
 
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:

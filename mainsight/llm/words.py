@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from mainsight.llm.batches import offsets_of, strings_of
+from mainsight.llm.batches import MEMO_LIMIT, offsets_of, strings_of
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
@@ -78,6 +78,32 @@ class Words:
         return scramble(hashes), lengths
 
 
+class WordTable:
+    """Remembers a list of numbers for each of up to `limit` words, and then starts afresh.
+
+    It is a hash table in arrays, in which a new word replaces any other in its slot. That takes a
+    third of the time and memory of a dictionary.
+    """
+
+    def __init__(self, limit: int = 2 * MEMO_LIMIT):
+        self._limit = limit
+        self._words = pa.array([], pa.string())
+
+    def look_up(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """The list of each word. Those not remembered are computed together."""
+        if not 0 < len(self._words) <= self._limit:
+            self._words = pa.array([""])
+            self._lists = compute(self._words)
+            self._entries = np.zeros(4 * self._limit, np.int32)
+        slots = hash_strings(words) % len(self._entries)
+        entries = self._entries[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        entries[new] = self._entries[slots[new]] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._lists = pa.concat_arrays([self._lists, compute(words.take(new))])
+        return self._lists.take(entries)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same on every machine."""
     encoded = strings_of(strings.cast(pa.large_binary()))
