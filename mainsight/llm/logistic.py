@@ -4,7 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_LASSO, _RIDGE, _STEPS = 0.3, 0.1, 800
+_LASSO, _RIDGE, _STEPS = 0.3, 0.02, 1000
+
+# The chance that a label 0 has missed something. Allowing for it keeps the intercept from falling
+# without end on clean labels, which would take the faintest positives down with it.
+_OVERLOOKED = 0.01
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,7 @@ def fit_logistic(features: Sparse, labels: np.ndarray, penalty: Sparse) -> tuple
     each weight from a bound on its curvature.
     """
     importance = np.where(labels, np.sqrt((~labels).sum() / labels.sum()), 1.0)
+    targets = np.where(labels, 1.0, _OVERLOOKED)
     by_term, ones = features.transposed(), np.ones(features.shape[1])
     bend = importance * (features.times(ones) + 1) / 4
     stiffness = np.bincount(penalty.rows, np.abs(penalty.values), len(ones))
@@ -61,7 +66,7 @@ def fit_logistic(features: Sparse, labels: np.ndarray, penalty: Sparse) -> tuple
     current = ahead = np.zeros(len(curvature))
     for step in range(_STEPS):
         weights = ahead[:-1]
-        errors = importance * (sigmoid(features.times(weights) + ahead[-1]) - labels)
+        errors = importance * (sigmoid(features.times(weights) + ahead[-1]) - targets)
         slopes = by_term.times(errors) + penalty.times(weights) + _RIDGE * weights + _LASSO
         moved = ahead - np.append(slopes, errors.sum()) / curvature
         moved[:-1] = moved[:-1].clip(min=0)
