@@ -28,7 +28,8 @@ from mainsight.streaming.job import read_landing
 from mainsight.streaming.pressure import FitUpdates, PressureAlerts
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that some modules define and do not mark as private, by name."""
     return {
         name: function
         for module in modules
@@ -37,8 +38,8 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-QUERIES = _public_functions(configuration, fitting, jobs, preparation, pressure, validation)
-ROUTINES = _public_functions(routines)
+QUERIES = public_functions(configuration, fitting, jobs, preparation, pressure, validation)
+ROUTINES = public_functions(routines)
 
 STREAMS = {
     "fact_ingest": FactIngest,
