@@ -1,12 +1,13 @@
 """Files of separately compressed members, any of which can be read by its offset and length.
 
-Spark's own readers and writers cannot do that, so tasks open such files through Arrow's file systems.
+Spark's own readers and writers cannot do that, so tasks open such files through Arrow's file
+systems.
 """
 
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 from pyarrow import NativeFile
@@ -17,6 +18,7 @@ from mainsight.llm.batches import Memo
 
 # The window setting with which zlib writes and reads the gzip format.
 _GZIP = 31
+_STRIDE = 1 << 15
 
 
 class MemberFolder:
@@ -30,8 +32,8 @@ class MemberFolder:
     def write(self, members: Iterable[bytes], suffix: str) -> tuple[str, list[int]]:
         """Write a gzip file, and return its name and the offsets between its members.
 
-        It appears whole, under a name made from its content. So a task that runs twice writes the same
-        file twice, and one that dies leaves only a hidden draft.
+        It appears whole, under a name made from its content. So a task that runs twice writes the
+        same file twice, and one that dies leaves only a hidden draft.
         """
         self._files.base_fs.create_dir(self._files.base_path)
         draft, digest, offsets = f"_draft-{uuid.uuid4().hex}", hashlib.sha256(), [0]
@@ -49,6 +51,21 @@ class MemberFolder:
         """One member, by a range read."""
         return zlib.decompress(self._open[name].read_at(length, offset), _GZIP)
 
+    def scan(self, name: str) -> Iterator[tuple[int, int, bytes]]:
+        """The offset, length and content of each member, with one in memory at a time."""
+        with self._files.open_input_stream(name, compression=None, buffer_size=1 << 20) as stream:
+            offset, unread = 0, b""
+            while unread := unread or stream.read(_STRIDE):
+                unpacker, parts, length = zlib.decompressobj(_GZIP), [], 0
+                while not unpacker.eof:
+                    if not (unread := unread or stream.read(_STRIDE)):
+                        raise EOFError(f"{name} ends inside the member at {offset}")
+                    parts.append(unpacker.decompress(unread))
+                    length += len(unread) - len(unpacker.unused_data)
+                    unread = unpacker.unused_data
+                yield offset, length, b"".join(parts)
+                offset += length
+
     @cached_property
     def _files(self) -> SubTreeFileSystem:
         files, path = FileSystem.from_uri(self._uri)

@@ -2,11 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain, pairwise
-from urllib.parse import quote
+from itertools import batched, chain, pairwise
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +27,13 @@ MIN_REVISIT_BYTES = 100
 RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload binary"
 
 _PLACE = "struct<file: string, offset: bigint, length: bigint>"
-_WRITTEN = f"page_id bigint, url string, digest string, refers_to bigint, place {_PLACE}"
+_LOCATED = f"url string, date string, digest string, is_revisit boolean, place {_PLACE}"
 _CAPTURE = f"url string, place {_PLACE}, response {_PLACE}"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNFIT_FOR_URI = re.compile(r"[^!-~]+")
 
 
@@ -51,30 +53,47 @@ class Archive:
     ) -> None:
         """Fill a new folder with a record for each row of `page_id`, `url` and `html`.
 
-        Of equal payloads of at least 100 bytes, that with the least id is a response, and the others
-        revisit it. A file holds about `file_bytes` before compression. Null html is an empty payload,
-        and a null URL is written as `about:blank`. A null id counts as the greatest. Repeated rows each
-        get a record of the same type. Other columns are ignored.
+        Of equal payloads of at least 100 bytes, that with the least id is a response, and the
+        others revisit it. A file holds about `file_bytes` before compression. Null html is an empty
+        payload, and a null URL is written as `about:blank`. A null id counts as the greatest.
+        Repeated rows each get a record of the same type. Other columns are ignored.
         """
         ship_package(self.spark)
-        moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
-        written = snapshot(self._write_files(_with_originals(pages), moment, file_bytes))
-        revisits = written.where("refers_to IS NOT NULL")
-        responses = written.where("refers_to IS NULL")
-        revisited = responses.join(revisits.select("digest").distinct(), "digest", "left_semi")
-        places = revisited.groupBy("digest").agg(F.min("place").alias("response"))
-        resolved = salted_join(revisits, places, ["digest"], "place")
-        entries = responses.unionByName(resolved, allowMissingColumns=True).select(
-            url_key("url").alias("key"),
-            F.lit(f"{moment:%Y%m%d%H%M%S}").alias("timestamp"),
-            F.struct("url", "place", "response").alias("capture"),
-        )
-        write_index(entries, f"{self.folder}/index", lines_per_block)
+        date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%FT%TZ}"
+        self._index(self._write_files(_with_originals(pages), date, file_bytes), lines_per_block)
+
+    def index_files(self, lines_per_block: int = LINES_PER_BLOCK) -> None:
+        """Index the `*.warc.gz` files that another tool has put in `warc`, a gzip member a record.
+
+        Responses and revisits are indexed. A revisit whose response is in none of the files reads
+        with an empty payload. A damaged file fails the job.
+        """
+        ship_package(self.spark)
+        files = self._files()
+
+        def located(name: str) -> Iterator[tuple]:
+            for offset, length, record in files.scan(name):
+                fields, _ = parse_record(record)
+                if (kind := fields["WARC-Type"]) in ("response", "revisit"):
+                    url, date = fields["WARC-Target-URI"].strip("<>"), fields["WARC-Date"]
+                    digest = fields.get("WARC-Payload-Digest")
+                    yield url, date, digest, kind == "revisit", (name, offset, length)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (path,) in rows_in(batches):
+                for rows in batched(located(unquote(path.rpartition("/")[2])), 10_000):
+                    yield _as_batch(rows, schema)
+
+        schema = to_arrow_schema(StructType.fromDDL(_LOCATED))
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
+        paths = reader.load(f"{self.folder}/warc").select("_metadata.file_path")
+        self._index(paths.mapInArrow(scan, _LOCATED), lines_per_block)
 
     def read(self, urls: DataFrame) -> DataFrame:
-        """The `RECORDS` whose `url_key` is that of any `url`, each once; a revisit with its payload.
+        """The `RECORDS` whose `url_key` is that of any `url`, each once.
 
-        A URL that was never captured gives no row. A null URL finds those captured without one.
+        A revisit comes with the payload of its response. A URL that was never captured gives no
+        row. A null URL finds those captured without one.
         """
         keys = urls.select(url_key("url").alias("low"))
         return self._fetch(keys.withColumn("high", F.col("low")))
@@ -86,9 +105,25 @@ class Archive:
         ranges = self.spark.range(1).select(F.explode(lows).alias("low"))
         return self._fetch(ranges.withColumn("high", F.concat("low", F.lit(chr(0x10FFFF)))))
 
-    def _write_files(self, pages: DataFrame, moment: datetime, file_bytes: int) -> DataFrame:
-        files, date = MemberFolder(self.spark, f"{self.folder}/warc"), f"{moment:%FT%TZ}"
-        schema = to_arrow_schema(StructType.fromDDL(_WRITTEN))
+    def _files(self) -> MemberFolder:
+        return MemberFolder(self.spark, f"{self.folder}/warc")
+
+    def _index(self, located: DataFrame, lines_per_block: int) -> None:
+        """A revisit's entry also names the place of its response, which saves a second lookup."""
+        records = snapshot(located)
+        revisits, responses = records.where("is_revisit"), records.where("NOT is_revisit")
+        places = responses.groupBy("digest").agg(F.min("place").alias("response"))
+        resolved = salted_join(revisits, places, ["digest"], "place", "left")
+        entries = responses.unionByName(resolved, allowMissingColumns=True).select(
+            url_key("url").alias("key"),
+            F.regexp_replace("date", r"\D", "").substr(1, 14).alias("timestamp"),
+            F.struct("url", "place", "response").alias("capture"),
+        )
+        write_index(entries, f"{self.folder}/index", lines_per_block)
+
+    def _write_files(self, pages: DataFrame, date: str, file_bytes: int) -> DataFrame:
+        files = self._files()
+        schema = to_arrow_schema(StructType.fromDDL(_LOCATED))
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = rows_in(batches)
@@ -97,12 +132,12 @@ class Archive:
                 records = _records(chain([first], rows), date, file_bytes, described)
                 name, offsets = files.write(records, ".warc.gz")
                 places = [(name, start, end - start) for start, end in pairwise(offsets)]
-                yield pa.record_batch([*map(list, zip(*described)), places], schema)
+                yield _as_batch([(*row, place) for row, place in zip(described, places)], schema)
 
-        return pages.mapInArrow(write, _WRITTEN)
+        return pages.mapInArrow(write, _LOCATED)
 
     def _fetch(self, ranges: DataFrame) -> DataFrame:
-        files = MemberFolder(self.spark, f"{self.folder}/warc")
+        files = self._files()
         schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,14 +145,14 @@ class Archive:
             for url, place, response in rows_in(batches):
                 fields, _ = records[tuple(place.values())]
                 _, payload = records[tuple((response or place).values())]
-                page_id, refers_to = (fields.get(name) for name in ("Page-ID", "Refers-To-Page-ID"))
-                kind = fields["WARC-Type"]
-                held.append((page_id and int(page_id), url, kind, refers_to and int(refers_to), payload))
+                ids = map(fields.get, ("Page-ID", "Refers-To-Page-ID"))
+                page_id, refers_to = (number and int(number) for number in ids)
+                held.append((page_id, url, fields["WARC-Type"], refers_to, payload))
                 if (size := size + len(payload) + 100) >= CHUNK_SIZE:
-                    yield pa.record_batch(list(map(list, zip(*held))), schema)
+                    yield _as_batch(held, schema)
                     held, size = [], 0
             if held:
-                yield pa.record_batch(list(map(list, zip(*held))), schema)
+                yield _as_batch(held, schema)
 
         captures = search_index(self.spark, f"{self.folder}/index", ranges, _CAPTURE)
         # Each task reads forward through stretches of 4 MB.
@@ -128,10 +163,15 @@ class Archive:
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     """The named fields of a response or revisit record, and the body of its HTTP message."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name: value.strip() for name, _, value in lines}
     return fields, rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
+def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([list(column) for column in zip(*rows)], schema)
+
+
 def _with_originals(pages: DataFrame) -> DataFrame:
     """Each page with its payload and digest, and the id and URL of the page that it revisits."""
     payloads = pages.select(
@@ -151,7 +191,9 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     joined = repeated.attach_to(payloads, ["digest"], "left", "page_id", counts=repeated.rows)
     original = F.expr("if(page_id <=> first.page_id, null, first)")
     return joined.select(
-        *payloads.columns, original["page_id"].alias("refers_to"), original["url"].alias("original_url")
+        *payloads.columns,
+        original["page_id"].alias("refers_to"),
+        original["url"].alias("original_url"),
     )
 
 
@@ -180,8 +222,10 @@ def _records(rows: Iterator[tuple], date: str, limit: int, described: list) -> I
                 "Refers-To-Page-ID": refers_to,
             }
         fields["Content-Length"] = len(block)
-        head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-        described.append((page_id, url, digest, refers_to))
+        head = "".join(
+            f"{name}: {value}\r\n" for name, value in fields.items() if value is not None
+        )
+        described.append((url, date, digest, refers_to is not None))
         yield b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
         if (limit := limit - len(head) - len(block)) <= 0:
             return
