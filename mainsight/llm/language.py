@@ -4,8 +4,8 @@
 
 The text's likelihood comes from byte n-grams. The other factors are estimated from the pages
 themselves, by adding up what their texts say over groups. So a declaration counts for as much as it
-turns out to be right, and a host's prior falls back on its domain, its address suffix and all pages,
-as far as it has few pages of its own. A page is left out of the groups that judge it.
+turns out to be right, and a host's prior falls back on its domain, its address suffix and all
+pages, as far as it has few pages of its own. A page is left out of the groups that judge it.
 """
 
 import html
@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.llm.batches import chunks, lists_of, offsets_of, strings_of, whole_text, with_computed
+from mainsight.llm.batches import (
+    chunks,
+    lists_of,
+    offsets_of,
+    strings_of,
+    whole_text,
+    with_computed,
+)
 from mainsight.llm.expressions import let
 from mainsight.llm.urls import host_of
 from mainsight.operators.joins import Lookup
@@ -45,6 +52,7 @@ SUFFIXES = {
 }
 
 _GRAM_BYTES, _BUCKET_BITS = 4, 17
+_ADDRESS_LEVELS = ("suffix", "domain", "host")
 
 # How far a declaration and a suffix are believed before any page has confirmed them.
 _TRUST_DECLARED, _TRUST_SUFFIX = 0.9, 0.7
@@ -65,9 +73,11 @@ class TextModel:
     log_chances: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per text. Each byte is in several n-grams, so the sum is divided by their number."""
+        """A row per text. Each byte is in several n-grams, so sums are divided by their number."""
         buckets, offsets = _grams(texts)
-        sums = [np.add.reduceat(row[buckets], offsets[:-1], dtype=float) for row in self.log_chances]
+        sums = [
+            np.add.reduceat(row[buckets], offsets[:-1], dtype=float) for row in self.log_chances
+        ]
         has_text = np.asarray(pc.not_equal(pc.utf8_trim_whitespace(texts), ""))
         return np.stack(sums, axis=1) * has_text[:, None] / _GRAM_BYTES
 
@@ -100,49 +110,51 @@ def fit_text_model(docs: DataFrame) -> TextModel:
     return TextModel(languages or [UNDETERMINED], np.log(chances).astype(np.float32))
 
 
-def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 10.0) -> DataFrame:
-    """For each row of `page_id`, `url` and `html`: its `language` and that one's `probability`.
+def page_clues(pages: DataFrame) -> DataFrame:
+    """Each page's `page_id`, its visible `text`, its `host`, and the language `declared` in it."""
+    return pages.select(
+        "page_id",
+        F.regexp_replace("html", _MARKUP, " ").alias("text"),
+        host_of("url").alias("host"),
+        F.lower(F.regexp_extract("html", _DECLARED, 1)).alias("declared"),
+    )
+
+
+def document_clues(docs: DataFrame) -> DataFrame:
+    """The same for plain documents, which declare nothing and have their `source` as a host."""
+    return docs.selectExpr("doc_id", "text", "source AS host", "string(NULL) AS declared")
 
-    Also returned are its `host`, the `declared` language and the `text_language` that the text alone
-    suggests, each null if absent. A group's prior counts its parent's as `smoothing` pages.
 
-    What is null or empty is no evidence, and a page without any gets the commonest language. Of equally
-    likely languages the first in the alphabet wins. Repeated rows count as pages of their own. Other
-    columns are ignored.
+def identify_languages(
+    clues: DataFrame, keys: Sequence[str], model: TextModel, smoothing: float = 10.0
+) -> DataFrame:
+    """For each row of clues: its `keys`, its `language` and that one's `probability`.
+
+    Also returned are its `host`, the `declared` language and the `text_language` that the text
+    alone suggests, each null if absent. A group's prior counts its parent's as `smoothing` pages.
+
+    What is null or empty is no evidence, and a row without any gets the commonest language. Of
+    equally likely languages the first in the alphabet wins. Repeated rows count as pages of their
+    own. Other columns are ignored.
     """
     languages = F.lit(list(model.languages))
-    evidence = snapshot(_evidence(pages, model))
-    n_languages = len(model.languages)
-    votes = F.array(*[F.sum(F.col("votes")[n]) for n in range(n_languages)]).alias("votes")
-    cells = evidence.groupBy("suffix", "domain", "host", "declared")
-    cells = snapshot(cells.agg(votes, F.count("*").alias("n_rows")))
-    overall = np.array(cells.agg(votes).first().votes, float)
-    overall = np.nan_to_num(overall) + 1
-    everywhere = F.lit((overall / overall.sum()).tolist())
-
-    tallies = cells.drop("votes")
-    for level in ("declared", "suffix", "domain", "host"):
-        groups = Lookup(cells.groupBy(level).agg(votes, F.count("*").alias("n_rows")))
-        attached = groups.attach_to(tallies.drop("n_rows"), [level], "inner", "host", groups.rows)
-        tallies = attached.withColumnRenamed("votes", f"{level}_votes")
-    judged = Lookup(tallies.drop("suffix", "domain", "n_rows")).attach_to(
-        evidence, ["host", "declared"], "inner", "page_id", counts=cells
-    )
+    evidence = snapshot(_evidence(clues, keys, model))
+    judged, everywhere = _with_group_votes(evidence, len(model.languages))
 
     def leaning(language: Column, trust: float) -> Column:
-        seed = F.zip_with(
-            languages, everywhere, lambda name, p: trust * (name == language).cast("int") + (1 - trust) * p
-        )
+        named = F.transform(languages, lambda name: (name == language).cast("int"))
+        seed = F.zip_with(named, everywhere, lambda a, b: trust * a + (1 - trust) * b)
         return F.when(F.array_contains(languages, language), seed).otherwise(everywhere)
 
     def smoothed(level: str, parent: Column) -> Column:
-        others = F.zip_with(f"{level}_votes", "votes", lambda all_, own: F.greatest(all_ - own, F.lit(0)))
+        others = F.zip_with(f"{level}_votes", "votes", lambda total, own: F.abs(total - own))
         weight = (F.col(level) != "").cast("int")
         return _normalised(F.zip_with(others, parent, lambda n, p: weight * n + smoothing * p))
 
-    usual = [F.lit(name) for language, names in SUFFIXES.items() for s in names for name in (s, language)]
-    prior = leaning(F.create_map(*usual)[F.col("suffix")], _TRUST_SUFFIX)
-    for level in ("suffix", "domain", "host"):
+    usual = {suffix: language for language, suffixes in SUFFIXES.items() for suffix in suffixes}
+    by_suffix = F.map_from_arrays(F.lit([*usual]), F.lit([*usual.values()]))
+    prior = leaning(by_suffix[F.col("suffix")], _TRUST_SUFFIX)
+    for level in _ADDRESS_LEVELS:
         prior = smoothed(level, prior)
     # P(declared | language) is proportional to P(language | declared) / P(language).
     given_declared = smoothed("declared", leaning(F.col("declared"), _TRUST_DECLARED))
@@ -154,7 +166,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 10
         return F.element_at(languages, F.array_position(chances, F.array_max(chances)).cast("int"))
 
     return judged.withColumn("posterior", posterior).select(
-        "page_id",
+        "key.*",
         likeliest("posterior").alias("language"),
         F.array_max("posterior").alias("probability"),
         F.expr("nullif(host, '') AS host"),
@@ -163,29 +175,44 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 10
     )
 
 
-def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    """What each page shows by itself. Its `votes` are its text's posterior, or all 0 without text."""
-    shared = pages.sparkSession.sparkContext.broadcast(model)
+def _evidence(clues: DataFrame, keys: Sequence[str], model: TextModel) -> DataFrame:
+    """What each row shows by itself. Its `votes` are its text's posterior, or 0 without text."""
+    shared = clues.sparkSession.sparkContext.broadcast(model)
 
     def read(texts: pa.Array) -> dict[str, pa.Array]:
         plain = pa.array([" ".join(html.unescape(text).split()) for text in strings_of(texts)])
         rows = shared.value.log_likelihoods(plain)
         return {"log_likelihoods": lists_of(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1))}
 
-    visible = F.regexp_replace(whole_text("html"), _MARKUP, " ")
-    columns = pages.select("page_id", "html", host_of("url").alias("host"))
+    known = [whole_text(name).alias(name) for name in ("text", "host", "declared")]
+    rows = clues.select(F.struct(*keys).alias("key"), *known)
     has_text = (F.array_min("log_likelihoods") < 0).cast("int")
-    return with_computed(columns, visible, read, {"log_likelihoods": "array<double>"}).select(
-        "page_id",
-        "host",
+    return with_computed(rows, F.col("text"), read, {"log_likelihoods": "array<double>"}).select(
+        *("key", "host", "declared", "log_likelihoods"),
         F.regexp_extract("host", _DOMAIN, 1).alias("domain"),
         F.regexp_extract("host", r"\.([a-z][^.]*)$", 1).alias("suffix"),
-        F.lower(F.regexp_extract(whole_text("html"), _DECLARED, 1)).alias("declared"),
-        "log_likelihoods",
         F.transform(_softmax(F.col("log_likelihoods")), lambda p: p * has_text).alias("votes"),
     )
 
 
+def _with_group_votes(evidence: DataFrame, n_languages: int) -> tuple[DataFrame, Column]:
+    """Each row with the summed votes of its four groups, and the languages' shares over all rows.
+
+    The rows are added up once and joined once. All levels are rolled up from those sums.
+    """
+    votes = F.array(*[F.sum(F.col("votes")[n]) for n in range(n_languages)]).alias("votes")
+    size = F.count("*").alias("n_rows")
+    cells = snapshot(evidence.groupBy("declared", *_ADDRESS_LEVELS).agg(votes, size))
+    overall = np.nan_to_num(np.array(cells.agg(votes).first().votes, float)) + 1
+    tallies = cells.drop("votes", "n_rows")
+    for level in ("declared", *_ADDRESS_LEVELS):
+        groups = Lookup(cells.groupBy(level).agg(votes.alias(f"{level}_votes"), size))
+        tallies = groups.attach_to(tallies, [level], "inner", "host", groups.rows).drop("n_rows")
+    by_cell = Lookup(tallies.drop("suffix", "domain"))
+    judged = by_cell.attach_to(evidence, ["host", "declared"], "inner", "key", counts=cells)
+    return judged, F.lit((overall / overall.sum()).tolist())
+
+
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the n-gram at each byte of the lowered texts, and where each text starts."""
     gap = b" " * (_GRAM_BYTES - 1)

@@ -39,10 +39,14 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each page's language, from its text, its markup and its address."""
+def corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each page and each document. A row has a `page_id` or a `doc_id`."""
     corpus = Corpus(spark, sf_dir)
-    return language.identify_languages(corpus.pages, language.fit_text_model(corpus.documents))
+    clues = language.page_clues(corpus.pages).unionByName(
+        language.document_clues(corpus.documents), allowMissingColumns=True
+    )
+    model = language.fit_text_model(corpus.documents)
+    return language.identify_languages(clues, ["doc_id", "page_id"], model)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,7 +91,7 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each page as it comes back from a web archive, looked up by its URL in the archive's index."""
+    """Each page as it comes back from a web archive, looked up by its URL in the index."""
     pages, archive = Corpus(spark, sf_dir).pages, Archive(spark, new_folder(spark, "archive"))
     archive.write(pages)
     return archive.read(pages).selectExpr(
@@ -103,7 +107,8 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     docs = Corpus(spark, sf_dir).documents
     return packing.pack(docs, vocabulary_path(WORD_VOCABULARY), END_OF_DOCUMENT).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        *("doc_id", "start", "length", "crc32(ids) AS ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset"),
     )
 
 
