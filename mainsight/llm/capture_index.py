@@ -1,9 +1,10 @@
 """A two-level index from URL keys to places in archive files.
 
-Index lines, in the CDXJ format, are sorted and cut into compressed blocks. Each task's share of them is
-one part, with a sparse directory that holds the first key of each block. A lookup is sent to the parts
-whose key range holds it, searches the directory, and reads only the blocks that it needs. So no task
-holds more than one part's directory, and the captures of a hot URL spread over parts like any others.
+Index lines, in the CDXJ format, are sorted and cut into compressed blocks. Each task's share of
+them is one part, with a sparse directory that holds the first key of each block. A lookup is sent
+to the parts whose key range holds it, searches the directory, and reads only the blocks that it
+needs. So no task holds more than one part's directory, and the captures of a hot URL spread over
+parts like any others.
 """
 
 import json
@@ -86,7 +87,9 @@ def search_index(spark: SparkSession, folder: str, ranges: DataFrame, schema: st
         .distinct()
         .withColumn("start", bisect(lasts, lambda key: key < F.col("low"), len(parts)))
         .withColumn("end", bisect(firsts, lambda key: key <= F.col("high"), len(parts)))
-        .selectExpr("explode(if(start < end, sequence(start, end - 1), null)) AS part", "low", "high")
+        .selectExpr(
+            "explode(if(start < end, sequence(start, end - 1), null)) AS part", "low", "high"
+        )
     )
     in_order = routed.hint("rebalance", "part").sortWithinPartitions("part", "low")
     captures = in_order.mapInArrow(search, "capture string")

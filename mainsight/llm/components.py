@@ -1,7 +1,8 @@
 """Connected components by alternating star operations (Kiveris et al., 2014).
 
-The number of passes grows with the logarithm of the graph's size, not with the length of its chains.
-A task also merges whatever the edges that it holds connect, which saves most of those passes.
+The number of passes grows with the logarithm of the graph's size, not with the length of its
+chains. A task also merges whatever the edges that it holds connect, which saves most of those
+passes.
 """
 
 from collections.abc import Iterator

@@ -29,7 +29,7 @@ class Corpus:
 
     @property
     def labels(self) -> DataFrame:
-        """Judgements on some documents: `quality` is 1 for good ones, `toxic` 1 for abusive ones."""
+        """Judgements on some documents: `quality` is 1 if good, `toxic` 1 if abusive."""
         return self.table("labels")
 
     @property

@@ -1,8 +1,8 @@
 """Learning ordered threshold rules by sequential covering, after IREP (Fürnkranz and Widmer, 1994).
 
 A rule is grown on two thirds of the examples, one threshold at a time, until it covers no negative.
-Its last thresholds are then pruned as far as the other third allows. The examples that it covers are
-set aside, and the next rule is learned from the rest.
+Its last thresholds are then pruned as far as the other third allows. The examples that it covers
+are set aside, and the next rule is learned from the rest.
 """
 
 from collections.abc import Sequence
@@ -48,7 +48,9 @@ class Rule:
 
     def condition(self) -> Column:
         """The rule as a Spark expression over columns named like the statistics."""
-        return reduce(Column.__and__, [test.holds(F.col(test.statistic)) for test in self.thresholds])
+        return reduce(
+            Column.__and__, [test.holds(F.col(test.statistic)) for test in self.thresholds]
+        )
 
     def tried_on(self, examples: pd.DataFrame, target: str) -> "Rule":
         """The rule with its record on some examples."""
@@ -79,7 +81,9 @@ def learn_rules(
     while len(rules) < max_rules:
         thirds = np.arange(len(examples)) % 3
         attempts = (
-            _prune(_grow(examples[thirds != n], target, max_thresholds), examples[thirds == n], target)
+            _prune(
+                _grow(examples[thirds != n], target, max_thresholds), examples[thirds == n], target
+            )
             for n in range(3)
         )
         tried = [rule.tried_on(examples, target) for rule in attempts if rule.thresholds]
@@ -111,7 +115,7 @@ def _grow(examples: pd.DataFrame, target: str, max_thresholds: int) -> Rule:
 def _best_thresholds(
     name: str, values: np.ndarray, wanted: np.ndarray
 ) -> list[tuple[float, float, Threshold]]:
-    """In each direction, the cut with the most FOIL gain, and the width of the gap that it is in."""
+    """In each direction, the cut with the most FOIL gain, and the width of its gap."""
     order = np.argsort(values, kind="stable")
     values, hits = values[order], np.cumsum(wanted[order])
     gaps = np.flatnonzero(np.diff(values))

@@ -8,8 +8,6 @@ Nothing is shuffled. Spark's array functions cannot carry a value from one eleme
 sliding hashes and minima are built by doubling: from spans of 1 to spans of 2, 4 and so on.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +33,9 @@ def with_fingerprint(
 ) -> DataFrame:
     """Add an array of (`position`, `hash`) in text order; positions count tokens from 0.
 
-    `tokens` is a pattern. Case and whatever it does not match are ignored, unless it matches nothing:
-    then the whole text is one token. Fewer than `k` tokens count as one k-gram, and fewer than
-    `window` hashes as one window. So only a null or empty text has an empty fingerprint.
+    `tokens` is a pattern. Case and whatever it does not match are ignored, unless it matches
+    nothing: then the whole text is one token. Fewer than `k` tokens count as one k-gram, and fewer
+    than `window` hashes as one window. So only a null or empty text has an empty fingerprint.
     """
     if min(k, window) < 1:
         raise ValueError("k and window must be positive")
@@ -57,7 +55,7 @@ def likeness(left: str, right: str) -> Column:
 
 
 def matched_positions(left: str, right: str) -> Column:
-    """Where the `left` text has passages of the `right` one: the positions of their shared hashes."""
+    """Where the `left` text has passages of the `right` one: the positions of shared hashes."""
 
     def among(theirs: Column) -> Column:
         def is_shared(mark: Column) -> Column:

@@ -53,9 +53,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def fit_logistic(features: Sparse, labels: np.ndarray, penalty: Sparse) -> tuple[np.ndarray, float]:
     """Weights and intercept that minimise log loss, an elastic net, and `w' penalty w / 2`.
 
-    Weights are not negative, so harmless words cannot outweigh abuse. The rarer label is weighted up
-    by the root of its rarity. The solver is accelerated projected gradient descent, with a step for
-    each weight from a bound on its curvature.
+    Weights are not negative, so harmless words cannot outweigh abuse. The rarer label is weighted
+    up by the root of its rarity. The solver is accelerated projected gradient descent, with a step
+    for each weight from a bound on its curvature.
     """
     importance = np.where(labels, np.sqrt((~labels).sum() / labels.sum()), 1.0)
     targets = np.where(labels, 1.0, _OVERLOOKED)

@@ -27,8 +27,8 @@ class MinHash:
     """Sketches for finding sets whose Jaccard similarity is at least `percent`.
 
     Words are separated by ASCII white space, and A to Z count as a to z. A text's set holds its
-    distinct runs of `shingle_words` words, or all its words as one shingle if they are fewer, each as
-    a 64-bit hash. A text without words has the empty set.
+    distinct runs of `shingle_words` words, or all its words as one shingle if they are fewer, each
+    as a 64-bit hash. A text without words has the empty set.
 
     The numbers of bands and hashes follow from `miss_chance`. It bounds the chance that a pair
     exactly at the threshold shares no band, and also that its estimate is under `least_estimate`.

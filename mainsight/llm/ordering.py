@@ -42,15 +42,19 @@ class Runs:
 class KeyOrder:
     """The distinct keys of a table in ascending order, nulls first.
 
-    `keys` holds each `key` with its `n_rows` and `size`, and the `rows_before` and `size_before` it.
-    These do not depend on how the table is partitioned. Rows with equal keys are added up before
-    they are shuffled, so a hot key costs nothing.
+    `keys` holds each `key` with its `n_rows` and `size`, and the `rows_before` and `size_before`
+    it. These do not depend on how the table is partitioned. Rows with equal keys are added up
+    before they are shuffled, so a hot key costs nothing.
     """
 
     def __init__(self, rows: DataFrame, key: Column, size: Column | int = 1):
         sized = rows.select(_sortable(key).alias("key"), F.lit(size).alias("size"))
-        distinct = sized.groupBy("key").agg(F.count("*").alias("n_rows"), F.sum("size").alias("size"))
-        parts = snapshot(distinct.repartitionByRange("key").withColumn("part", F.spark_partition_id()))
+        distinct = sized.groupBy("key").agg(
+            F.count("*").alias("n_rows"), F.sum("size").alias("size")
+        )
+        parts = snapshot(
+            distinct.repartitionByRange("key").withColumn("part", F.spark_partition_id())
+        )
         sums = parts.groupBy("part").agg(F.struct(F.sum("n_rows"), F.sum("size")))
         by_part = dict(sums.collect())
         in_order = [by_part.get(part, (0, 0)) for part in range(max(by_part, default=0) + 1)]
@@ -63,7 +67,10 @@ class KeyOrder:
 
         self.n_rows, self.size = rows_before[-1], size_before[-1]
         self.keys = parts.withColumns(
-            {"rows_before": before("n_rows", rows_before), "size_before": before("size", size_before)}
+            {
+                "rows_before": before("n_rows", rows_before),
+                "size_before": before("size", size_before),
+            }
         )
 
     def runs(self, label: Column | int = 0, size: int | None = None) -> Runs:

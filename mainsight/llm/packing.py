@@ -52,9 +52,9 @@ def pack(
 ) -> DataFrame:
     """Tokenize the `text`s, end each with `end_id`, and pack them in the order of `doc_id`.
 
-    Returns a row per piece, which is the part of one document that lies in one sequence: its `start`
-    among the document's `doc_tokens`, its `length`, its `offset` in the sequence, and its `ids` as
-    little-endian 32-bit numbers. `sequence_id` rises along the corpus, with gaps.
+    Returns a row per piece, which is the part of one document that lies in one sequence: its
+    `start` among the document's `doc_tokens`, its `length`, its `offset` in the sequence, and its
+    `ids` as little-endian 32-bit numbers. `sequence_id` rises along the corpus, with gaps.
 
     Each block of about `block_bytes` of text is packed optimally by itself, which leaves less than
     one sequence unused per block. Blocks do not depend on how the table is partitioned.
@@ -83,7 +83,7 @@ def pack(
 
 
 def sequences(pieces: DataFrame, pad_id: int, length: int = Layout.length) -> DataFrame:
-    """Join pieces into rows to train on: `sequence_id`, `n_tokens`, and `ids` padded to `length`."""
+    """Pieces as rows to train on: `sequence_id`, `n_tokens`, and `ids` padded to `length`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded = F.rpad(joined, 4 * length, F.lit(pad_id.to_bytes(4, "little")))

@@ -56,6 +56,10 @@ def with_quality(docs: DataFrame, rules: Sequence[Rule], text: str = "text") ->
 
 
 def _with_ratios(docs: DataFrame, text: str) -> DataFrame:
-    ratios = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in RATIOS.items()}
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    ratios = {
+        name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in RATIOS.items()
+    }
+    failed = F.expr(
+        f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    )
     return with_statistics(docs, text).withColumns({**ratios, "base_failed": failed})

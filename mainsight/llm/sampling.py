@@ -11,11 +11,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     are chosen by a hash of `doc_id`, the same in every run. Those with a null id, with any other
     value or without a document teach nothing, and repeated ones count once.
     """
-    known = labels.select("doc_id", F.col(label).alias("value")).dropna().distinct()
-    zeros, ones = (
-        known.where(F.col("value") == value).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2)
-        for value in (0, 1)
-    )
-    chosen = F.broadcast(zeros.union(ones))
-    joined = docs.select("doc_id", "text").join(chosen, "doc_id")
-    return joined.select("text", (F.col("value") == 1).alias("label"))
+    known = labels.where(F.col(label).isin(0, 1) & F.isnotnull("doc_id"))
+    known = known.select("doc_id", (F.col(label) == 1).alias("label")).distinct()
+    sizes, lot = dict(known.groupBy("label").count().collect()), F.xxhash64("doc_id")
+
+    def drawn(value: bool) -> DataFrame:
+        # Thinning to about twice the need first keeps every task from sending a full share.
+        likely = lot / 2.0**64 + 0.5 <= (max_rows + 100) / sizes.get(value, 1)
+        return known.where((F.col("label") == value) & likely).orderBy(lot).limit(max_rows // 2)
+
+    chosen = F.broadcast(drawn(False).union(drawn(True)))
+    return docs.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id")

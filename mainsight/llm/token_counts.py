@@ -2,8 +2,8 @@
 
 A prefix's tokens are not a prefix of the text's tokens, and one more character can even lower their
 number. But of the tokens that end a prefix, exactly one is compatible with the last token of the
-prefix before it, so the count is one more than that prefix's count. With all counts stored, questions
-about truncation and budgets are array lookups, and nothing is encoded again.
+prefix before it, so the count is one more than that prefix's count. With all counts stored,
+questions about truncation and budgets are array lookups, and nothing is encoded again.
 """
 
 import re

@@ -1,9 +1,9 @@
 """A toxicity classifier that is kept from taking the mention of a group for abuse.
 
 It is a logistic regression on how dense certain words and word beginnings are in a text. Abusive
-texts often name groups, so such a model would learn the names. Against that, every labelled sentence
-with an identity term is also read with the term swapped for others of its kind, and the squared
-change of the logit is added to the loss: counterfactual logit pairing (Garg et al., 2019).
+texts often name groups, so such a model would learn the names. Against that, every labelled
+sentence with an identity term is also read with the term swapped for others of its kind, and the
+squared change of the logit is added to the loss: counterfactual logit pairing (Garg et al., 2019).
 """
 
 import re
@@ -17,7 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.llm.batches import chunks, lists_of, offsets_of, strings_of, whole_text, with_computed
+from mainsight.llm.batches import (
+    chunks,
+    lists_of,
+    offsets_of,
+    strings_of,
+    whole_text,
+    with_computed,
+)
 from mainsight.llm.logistic import Sparse, fit_logistic, sigmoid
 from mainsight.llm.sampling import labelled_sample
 from mainsight.llm.words import Words
@@ -69,9 +76,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on a sample of at most `max_rows` documents with a `toxic` label; equal ones count once.
 
-    Only texts are read. The model takes the `max_terms` terms that are most significantly frequent in
-    toxic ones. `pairing` weighs the counterfactual penalty, and 0 turns it off. Without examples of
-    both labels, the model flags nothing.
+    Only texts are read. The model takes the `max_terms` terms that are most significantly frequent
+    in toxic ones. `pairing` weighs the counterfactual penalty, and 0 turns it off. Without examples
+    of both labels, the model flags nothing.
     """
     ship_package(docs.sparkSession)
     chosen = labelled_sample(docs, labels, "toxic", max_rows).withColumn("text", whole_text("text"))
@@ -85,7 +92,10 @@ def fit_toxicity(
     def as_lists(texts: pa.Array) -> dict[str, pa.Array]:
         matrix = _densities(texts, terms)
         offsets = offsets_of(np.bincount(matrix.rows, minlength=len(texts)))
-        return {"terms": lists_of(matrix.columns, offsets), "values": lists_of(matrix.values, offsets)}
+        return {
+            "terms": lists_of(matrix.columns, offsets),
+            "values": lists_of(matrix.values, offsets),
+        }
 
     lists = {"terms": "array<bigint>", "values": "array<double>"}
     described = with_computed(sample, F.col("text"), as_lists, lists)
@@ -146,7 +156,7 @@ def counterfactuals(
 
 
 def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """Terms that are in significantly more toxic texts, and in thrice the share; the surest first."""
+    """Terms in significantly more toxic texts, and in thrice the share; the surest first."""
 
     def present(texts: pa.Array) -> dict[str, pa.Array]:
         words = _words(texts)
@@ -185,7 +195,9 @@ def _pairing_penalty(
             gram = before.minus(after).gram()
             yield pa.record_batch([gram.rows, gram.columns, gram.values], ["i", "j", "product"])
 
-    parts = counterfactuals(sample, identities).mapInArrow(products, "i long, j long, product double")
+    parts = counterfactuals(sample, identities).mapInArrow(
+        products, "i long, j long, product double"
+    )
     summed = parts.groupBy("i", "j").agg(F.sum("product") * weight / _SWAPS_PER_SENTENCE).toArrow()
     return Sparse(*(column.to_numpy() for column in summed.columns), shape=(len(terms), len(terms)))
 
@@ -213,7 +225,9 @@ def _term_counts(words: Words, terms: pa.Array) -> Sparse:
     numbers = numbers.reshape(1 + len(_PREFIX_LENGTHS), len(words.distinct))
     hits = np.flatnonzero((numbers >= 0).any(axis=0)[words.codes])
     columns = numbers[:, words.codes[hits]]
-    cells, counts = np.unique((words.owners[hits] << 32 | columns)[columns >= 0], return_counts=True)
+    cells, counts = np.unique(
+        (words.owners[hits] << 32 | columns)[columns >= 0], return_counts=True
+    )
     return Sparse(*np.divmod(cells, 1 << 32), counts, (len(words.counts), len(terms)))
 
 

@@ -20,8 +20,8 @@ def host_of(url: Column | str) -> Column:
 def url_key(url: Column | str) -> Column:
     """A sort key that keeps a site's pages together: `org,example,blog)/post?a=1&b=2`.
 
-    Scheme, case, `www.`, a default port, a final slash, the fragment and the order of parameters make
-    no difference. Null counts as empty. A key has no spaces or control characters.
+    Scheme, case, `www.`, a default port, a final slash, the fragment and the order of parameters
+    make no difference. Null counts as empty. A key has no spaces or control characters.
     """
     query = F.array_join(F.sort_array(F.split(_part(url, 4), "&")), "&")
     key = F.concat(
