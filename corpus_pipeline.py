@@ -75,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Each row as one struct beside its text, so that no added column can replace one of its own."""
+    """Each row as one struct beside its text, so that no added column replaces one of its own."""
     return docs.select(F.struct("*").alias("row"), "text")
 
 
