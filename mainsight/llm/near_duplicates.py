@@ -33,17 +33,17 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = snapshot(minhash.with_sketch(texts).drop("text"))
-    comparable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = snapshot(
-        sketches.groupBy("digest").agg(
-            F.min(F.when(comparable, F.col("doc_id"))).alias("doc_id"), F.count("*").alias("n_rows")
+    comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    distinct = snapshot(
+        comparable.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("n_rows"),
+            *(F.first(name).alias(name) for name in ("signature", "bands")),
         )
     )
-    firsts = copies.where("doc_id IS NOT NULL").select("digest", F.col("doc_id").alias("other_id"))
-    with_first = salted_join(sketches.where(comparable), firsts, ["digest"], "doc_id", counts=copies)
-    equal = snapshot(with_first.where("doc_id != other_id").select(*_PAIR, "digest"))
-    distinct = sketches.where(comparable).join(equal, ["doc_id", "digest"], "left_anti")
-    roots = components(_links(texts, distinct, minhash).union(equal.select(_PAIR)))
+    firsts = distinct.where("n_rows > 1").selectExpr("digest", "doc_id AS other_id")
+    equal = salted_join(comparable, firsts, ["digest"], "doc_id", counts=distinct).select(_PAIR)
+    roots = components(_links(texts, distinct, minhash).union(equal))
     classes = _with_component(sketches.select("doc_id", "n_shingles"), roots)
     return classes.withColumn("kept", F.expr("doc_id <=> component_id"))
 
@@ -56,30 +56,30 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     dropped = near_duplicates(docs, minhash).where("NOT kept").select("doc_id")
     named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    staying = named.join(dropped, "doc_id", "left_anti").withColumn("number", number)
+    staying = named.join(_shuffled(dropped), "doc_id", "left_anti").withColumn("number", number)
     return staying.where("number = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """Enough links between distinct sets to connect all that any links connect."""
     members, buckets = _shared_buckets(sketches)
-    suspects = members.select("doc_id").distinct()
+    suspects = _shuffled(members.select("doc_id").distinct())
     signatures = snapshot(sketches.join(suspects, "doc_id").select("doc_id", "signature"))
     sets = snapshot(minhash.with_shingles(texts.join(suspects, "doc_id")).drop("text"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, among: DataFrame) -> DataFrame:
         estimate = minhash.estimate("signature", "other_signature")
-        likely = _with_both(pairs, signatures).where(estimate >= minhash.least_estimate)
+        likely = _with_both(pairs, signatures, "signature").where(estimate >= minhash.least_estimate)
         shared = "bigint(size(array_intersect(shingles, other_shingles)))"
         sizes = "(bigint(size(shingles)) + size(other_shingles))"
         similar = f"{100 + minhash.percent} * {shared} >= {minhash.percent} * {sizes}"
-        return _with_both(snapshot(likely.select(_PAIR)), sets).where(similar).select(_PAIR)
+        return _with_both(snapshot(likely.select(_PAIR)), among, "shingles").where(similar).select(_PAIR)
 
     led = salted_join(members, buckets, ["band"], "doc_id", counts=buckets)
     proposals = snapshot(led.where("doc_id != other_id").select(_PAIR).distinct())
-    roots = components(confirmed(proposals))
-    open_sets = sets.join(_unsettled(members, buckets, roots), "doc_id")
-    return roots.union(confirmed(_possible_pairs(open_sets, minhash.percent)))
+    roots = components(confirmed(proposals, sets))
+    open_sets = snapshot(sets.join(_shuffled(_unsettled(members, buckets, roots)), "doc_id"))
+    return roots.union(confirmed(_possible_pairs(open_sets, minhash.percent), open_sets))
 
 
 def _shared_buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +99,7 @@ def _unsettled(members: DataFrame, buckets: DataFrame, roots: DataFrame) -> Data
     is_open = F.expr("count(*) > 2 AND min(component_id) < max(component_id) AS is_open")
     mixed = classed.groupBy("band").agg(is_open).where("is_open")
     inside = salted_join(classed, mixed, ["band"], "doc_id", "left_semi", buckets)
-    return snapshot(inside.select("doc_id", "component_id").distinct())
+    return inside.select("doc_id", "component_id").distinct()
 
 
 def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
@@ -148,14 +148,20 @@ def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
     return snapshot(once.selectExpr("doc_id", "other.doc_id AS other_id").distinct())
 
 
-def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Attach a table's one value to both ends of each pair; `other_id` may be a hot leader."""
-    value = table.columns[1]
-    others = table.toDF("other_id", f"other_{value}")
+def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+    """Attach a table's `value` to both ends of each pair; `other_id` may be a hot leader."""
+    own = table.select("doc_id", value)
+    others = own.toDF("other_id", f"other_{value}")
     counts = pairs.selectExpr("other_id", "1 AS n_rows")
-    return salted_join(pairs.join(table, "doc_id"), others, ["other_id"], "doc_id", counts=counts)
+    half = pairs.join(_shuffled(own), "doc_id")
+    return salted_join(half, others, ["other_id"], "doc_id", counts=counts)
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    joined = rows.join(_shuffled(roots.withColumnRenamed("node", "doc_id")), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
+
+
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Every table here grows with the corpus, so none is broadcast on the size of its files."""
+    return table.hint("merge")
