@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mainsight.llm.ordering import MAX_RUNS, KeyOrder
-from mainsight.operators.joins import size_setting, spread
+from mainsight.operators.joins import size_setting
 from mainsight.sources.workspace import snapshot
 
 _PLACE = ("curve", "shard", "run", "slot")
@@ -67,7 +67,7 @@ def write_shards(
         with_curve_index(described, cells, bits)
         .select("row", "curve", "tie_break", runs.number_of(key).alias("run"))
         .withColumn("shard", start["label"])
-        .transform(spread, "shard", "run")
+        .repartitionById(max(runs.count, 1), "run")
         .withColumn("slot", start["rows_before"] + F.row_number().over(in_run) - 1)
         .select("row.*", *_PLACE)
     )
