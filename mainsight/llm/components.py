@@ -30,7 +30,7 @@ def components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFram
     edges = edges.where("node > root")
     while True:
         # Merging before the shuffle leaves a node with many neighbours one edge per task.
-        by_node = _merged(edges, edges_at_once).repartition("node").sortWithinPartitions("node")
+        by_node = _merged(edges, edges_at_once).repartition("node")
         stars = snapshot(_merged(by_node, edges_at_once))
         both_ways = stars.selectExpr("stack(2, node, true, root, false) AS (id, below)", "root")
         degrees = snapshot(
@@ -47,7 +47,10 @@ def components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFram
 
 
 def _merged(edges: DataFrame, limit: int) -> DataFrame:
-    """Replace each stretch of edges by edges to the least node that the stretch connects to."""
+    """Replace each stretch of edges by edges to the least node that the stretch connects to.
+
+    Sorting keeps a node's edges together, and makes a task that is run again give the same edges.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [np.empty((2, 0), np.int64)], 0
@@ -61,7 +64,7 @@ def _merged(edges: DataFrame, limit: int) -> DataFrame:
                 yield pa.record_batch(list(stars[:, :-1]), ["node", "root"])
         yield pa.record_batch(list(_stars(np.hstack(held))), ["node", "root"])
 
-    return edges.mapInArrow(merge, "node bigint, root bigint")
+    return edges.sortWithinPartitions("node", "root").mapInArrow(merge, "node bigint, root bigint")
 
 
 def _stars(edges: np.ndarray) -> np.ndarray:
