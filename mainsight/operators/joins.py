@@ -55,27 +55,29 @@ def salted_join(
 
     Only the table's rows for hot keys are copied. `salt_by` is a column of `rows` that varies
     within a key. Finding the hot keys reads the key columns of `rows` once more, unless `counts`
-    already holds the `n_rows` of each key.
+    already has one row for each key, with its `n_rows`.
     """
     key = F.xxhash64(*[F.col(name).try_cast(table.schema[name].dataType) for name in on])
-    counted = rows.select(*on, F.lit(1).alias("n_rows")) if counts is None else counts
-    hot, n_salts = _hot_keys(counted.select(key.alias("key"), "n_rows"))
+    if counts is None:
+        sizes = _largest(rows.select(key.alias("key")).rollup("key").count())
+        total = sizes.pop(None, 0)
+    else:
+        sizes = _largest(counts.select(key, "n_rows"))
+        total = counts.agg(F.sum("n_rows")).first()[0] if sizes else 0
+    share = max(total / shuffle_partitions(rows.sparkSession), HOT_ROWS)
+    hot = sorted(value for value, size in sizes.items() if size > share)
     if not hot:
         return rows.join(table.hint("merge"), list(on), how)
-    salts = F.when(key.isin(hot), n_salts).otherwise(1)
+    salts = F.when(key.isin(hot), math.ceil(4 * max(sizes.values()) / share)).otherwise(1)
     salted = rows.withColumn("salt", F.pmod(F.hash(salt_by), salts))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
-def _hot_keys(counted: DataFrame) -> tuple[list[int], int]:
-    """The hot keys, and into how many shares to cut them so that the hottest is no longer hot."""
-    sizes = counted.rollup("key").agg(F.sum("n_rows").alias("n_rows"))
-    large = sizes.where(F.col("n_rows") >= HOT_ROWS).orderBy(F.desc("n_rows"), "key")
-    n_rows = dict(large.take(MAX_HOT_KEYS + 1))
-    share = max(n_rows.pop(None, 0) / shuffle_partitions(counted.sparkSession), HOT_ROWS)
-    hot = {key: count for key, count in n_rows.items() if count > share}
-    return sorted(hot), math.ceil(4 * max(hot.values(), default=0) / share)
+def _largest(sizes: DataFrame) -> dict[int | None, int]:
+    """Of keys with their sizes, the few that could be hot."""
+    large = sizes.toDF("key", "size").where(F.col("size") > HOT_ROWS)
+    return dict(large.orderBy(F.desc("size"), "key").take(MAX_HOT_KEYS + 1))
 
 
 class Lookup:
