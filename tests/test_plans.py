@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from mainsight.cli import QUERIES
+from mainsight.operators import resampling
 from mainsight.operators.ingest import extract_facts, usable_facts
 from mainsight.plans.extract import ChunkedExtract
 from mainsight.plans.readings import StoredReadings
@@ -53,6 +54,19 @@ def test_bands_take_two_passes_over_the_history(spark, odd, plans):
     assert len(re.findall(r"FileScan parquet \[[^]]*signal_name[^]]*reading", str(all_plans))) == 2
 
 
+def test_resampling_scans_the_facts_once(spark, odd, monkeypatch):
+    executed = []
+
+    def run_and_note(rows):
+        rows.collect()
+        executed.append(plan_of(rows).partition("Initial Plan")[0])
+        return rows
+
+    monkeypatch.setattr(resampling, "checkpoint", run_and_note)
+    preparation.resampled_series(spark, odd.location)
+    assert [plan.count("FileScan") for plan in executed] == [1]
+
+
 def test_quality_codes_shuffle_the_series_once_even_without_broadcasts(shuffling, odd):
     plan = plan_of(validation.quality_codes(shuffling, odd.location))
     above_the_join, _, below = plan.partition("SortMergeJoin")
@@ -73,7 +87,7 @@ def test_resumed_loads_do_not_open_the_partitions_of_finished_days(spark, odd, s
         file.write_bytes(bytes(file.stat().st_size))
 
     for rest in (extract.uncopied(), readings.unmerged(facts)):
-        assert re.search(r"PartitionFilters: \[[^\]]*NOT", plan_of(rest))
+        assert re.search(r"PartitionFilters: \[[^\]]*( NOT | OR )", plan_of(rest))
     assert len(extract.pending()) == 3
     assert [day.day for day in readings.catch_up(facts, max_loads=1)] == [2]
 

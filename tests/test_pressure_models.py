@@ -3,6 +3,7 @@
 import pytest
 
 from mainsight.models import fits, prediction
+from mainsight.models.diagnosis import flagged_sensors
 from mainsight.models.study import PressureStudy
 from tests.builders import cells, column, frame, quarter, rows_of, sheet, write_warehouse
 from tests.networks import MILL_DRAW_LOSS, TOWN_PIPES, town, town_readings
@@ -93,7 +94,8 @@ def test_the_planted_station_and_losses_are_recovered(exact_town):
 
 
 def test_the_weakest_point_fails_just_beyond_its_headroom(exact_town):
-    (weakest,) = prediction.pressure_headroom(exact_town.scored).where("limits_area").collect()
+    headroom = prediction.pressure_headroom(exact_town.scored, flagged_sensors(exact_town))
+    (weakest,) = headroom.where("limits_area").collect()
     within = int(weakest.max_flow_percent)
     scenarios = prediction.demand_scenarios(exact_town.scored, [within, within + 1])
     failing = scenarios.where("n_below_minimum > 0")
