@@ -19,8 +19,11 @@ MAX_RUNS = 1 << 16
 
 @dataclass(frozen=True)
 class Runs:
-    """Stretches of a key order. `starts` is a constant array with a struct for each of them: its
-    first `key`, its `label`, and the `rows_before` it that have the same label."""
+    """Stretches of a key order.
+
+    `starts` is a constant array with a struct for each: its first `key`, its `label`, and the
+    `rows_before` it that have the same label.
+    """
 
     starts: Column
     count: int

@@ -2,8 +2,8 @@
 skips most files.
 
 Each dimension is quantised to cells that hold equally many rows. The curve visits all combinations
-of cells, always stepping to a neighbour, so a run of it is compact in every dimension at once.
-Only the dimensions are sorted to find the cuts. The rows themselves are shuffled once, to their file.
+of cells, always stepping to a neighbour, so a run of it is compact in every dimension at once. Only
+the dimensions are sorted to find the cuts. The rows themselves are shuffled once, to their file.
 """
 
 from collections.abc import Mapping, Sequence
@@ -32,9 +32,9 @@ def write_shards(
     """Write documents to a new folder as `n_shards` stretches of the curve, and read them back.
 
     Rows keep their columns and gain `curve`, `shard`, `run` and `slot`, their gapless place in the
-    shard. A run is one file of about `file_bytes` of text, by default what one task reads. Under the
-    law `rows`, the shards' counts are at most one apart. Under `bytes`, each shard's `text_size` is
-    within one document of an equal share.
+    shard. A run is one file of about `file_bytes` of text, by default what one task reads. Under
+    the law `rows`, the shards' counts are at most one apart. Under `bytes`, each shard's
+    `text_size` is within one document of an equal share.
 
     A null dimension is the least value. Ties on the curve go by text, then by `doc_id`. Rows that
     agree in all of these stay in one shard, even if that bends the law.
@@ -55,7 +55,10 @@ def write_shards(
     cells = {axis: _cell(narrow, axis, bits) for axis in axes}
     key = F.struct("curve", "tie_break")
     order = KeyOrder(with_curve_index(narrow, cells, bits), key, F.col("size"))
-    progress = {"rows": ("rows_before", order.n_rows), "bytes": ("size_before + size div 2", order.size)}
+    progress = {
+        "rows": ("rows_before", order.n_rows),
+        "bytes": ("size_before + size div 2", order.size),
+    }
     reached, total = progress[law]
     runs = order.runs(
         F.expr(f"int(cast({reached} AS decimal(20)) * {n_shards} div {max(total, 1)})"),
@@ -83,8 +86,7 @@ def write_shards(
 def read_shards(
     spark: SparkSession, path: str, ranges: Mapping[str, tuple[Any, Any]] | None = None
 ) -> DataFrame:
-    """The stored rows whose dimensions lie in the inclusive `ranges`, from only the runs that can
-    hold such rows."""
+    """The stored rows whose dimensions lie in the inclusive `ranges`; other runs are not opened."""
     schema = spark.read.parquet(f"{path}/_schema/*.parquet").schema
     rows = spark.read.schema(schema).parquet(path)
     if not ranges:
@@ -104,8 +106,8 @@ def text_size(text: str = "text") -> Column:
 def with_curve_index(rows: DataFrame, cells: Mapping[str, Column], bits: int) -> DataFrame:
     """Add `curve`, the place on the Hilbert curve of the `cells`, each below `2 ** bits`.
 
-    This is the transposition of Skilling (2004). The cells' names serve as working columns. Each step
-    is a projection of its own, since nesting the expressions would double them at every step.
+    This is the transposition of Skilling (2004). The cells' names serve as working columns. Each
+    step is a projection of its own, since nesting the expressions would double them at every step.
     """
     names = list(cells)
     axes = [F.col(name) for name in names]
