@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mainsight.sources.workspace import ship_package
 
 # Kernels need some twenty times their input in memory, so they get about this much at once.
-CHUNK_SIZE = 2 << 20
+CHUNK_SIZE = 1 << 20
 
 # How many words a worker remembers the tokens of, which takes some 150 MB.
 MEMO_LIMIT = 1 << 20
@@ -34,7 +34,7 @@ def with_computed(
     """
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in tidily(batches):
             for result in map(kernel, chunks(batch)):
                 yield pa.StructArray.from_arrays([result[name] for name in columns], list(columns))
 
@@ -52,6 +52,22 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
     return rows.withColumn(holder, struct).withColumns(fields).drop(holder)
 
 
+def tidily[Batch](batches: Iterable[Batch]) -> Iterator[Batch]:
+    """A task's batches, with freed memory handed back to the system before and after each.
+
+    Workers outlive tasks, and allocators would keep the peak of every operator that has run in one.
+    """
+    _release_memory()
+    for batch in batches:
+        yield batch
+        _release_memory()
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
     """Consecutive slices that hold at most `size` bytes or elements, plus their last value."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
@@ -63,7 +79,7 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
 
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of a task's batches, with only a few of them held as Python objects at a time."""
-    for batch in batches:
+    for batch in tidily(batches):
         for start in range(0, batch.num_rows, 256):
             yield from zip(*batch.slice(start, 256).to_pydict().values())
 

@@ -48,7 +48,7 @@ def pack(
     vocabulary: Path | str,
     end_id: int,
     layout: Layout = Layout(),
-    block_bytes: int = CHUNK_SIZE,
+    block_bytes: int = 2 * CHUNK_SIZE,
 ) -> DataFrame:
     """Tokenize the `text`s, end each with `end_id`, and pack them in the order of `doc_id`.
 

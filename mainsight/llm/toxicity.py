@@ -195,9 +195,9 @@ def _pairing_penalty(
             gram = before.minus(after).gram()
             yield pa.record_batch([gram.rows, gram.columns, gram.values], ["i", "j", "product"])
 
-    parts = counterfactuals(sample, identities).mapInArrow(
-        products, "i long, j long, product double"
-    )
+    # The shuffle keeps the two Python steps apart. In one stage they would double the workers.
+    pairs = spread(counterfactuals(sample, identities))
+    parts = pairs.mapInArrow(products, "i long, j long, product double")
     summed = parts.groupBy("i", "j").agg(F.sum("product") * weight / _SWAPS_PER_SENTENCE).toArrow()
     return Sparse(*(column.to_numpy() for column in summed.columns), shape=(len(terms), len(terms)))
 

@@ -85,7 +85,7 @@ class WordTable:
     third of the time and memory of a dictionary.
     """
 
-    def __init__(self, limit: int = 2 * MEMO_LIMIT):
+    def __init__(self, limit: int = MEMO_LIMIT):
         self._limit = limit
         self._words = pa.array([], pa.string())
 
