@@ -19,10 +19,11 @@ from mainsight.sources.workspace import ship_package, snapshot
 EDGES_AT_ONCE = 1 << 20
 
 
-def components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+def components(links: DataFrame, n_tasks: int, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """From pairs of ids, each `node` with its `root`, the least id that it is connected to.
 
-    Roots themselves get no row. Pairs with a null or with equal ids link nothing.
+    Roots themselves get no row. Pairs with a null or with equal ids link nothing. The edges are
+    merged by at most `n_tasks` tasks, since each finds more to merge the more it holds.
     """
     ship_package(links.sparkSession)
     ends = [F.col(name).cast("long") for name in links.columns]
@@ -30,15 +31,17 @@ def components(links: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFram
     edges = edges.where("node > root")
     while True:
         # Merging before the shuffle leaves a node with many neighbours one edge per task.
-        by_node = _merged(edges, edges_at_once).repartition("node")
-        stars = snapshot(_merged(by_node, edges_at_once))
+        by_node = _merged(edges.coalesce(n_tasks), edges_at_once).repartition("node")
+        stars = snapshot(_merged(by_node.coalesce(n_tasks), edges_at_once))
         both_ways = stars.selectExpr("stack(2, node, true, root, false) AS (id, below)", "root")
         degrees = snapshot(
-            both_ways.groupBy(F.col("id").alias("root")).agg(
+            both_ways.groupBy(F.col("id").alias("root"))
+            .agg(
                 F.min("root").alias("least"),
                 F.count_if("below").alias("n_roots"),
                 F.count_if(~F.col("below")).alias("n_rows"),
             )
+            .coalesce(n_tasks)
         )
         if degrees.where("n_roots > 1 OR n_roots > 0 AND n_rows > 0").isEmpty():
             return stars

@@ -6,14 +6,17 @@ copies and variants.
 1. Documents with equal sets are reduced to one.
 2. Each band's bucket proposes its members to one leader, the member that collides most overall.
 3. Proposals whose b-bit estimate is too low are dropped, and the rest are confirmed on full sets.
-4. A bucket whose members now lie in one class is settled. In the others, two members might be
+4. A bucket whose members all follow one leader is settled. In the others, two members might be
    linked although neither is to the leader. Prefix filtering (Xiao et al., 2008) finds every pair
-   of them that could be and that would join two classes, and those go through step 3 as well.
+   of them that could be, unless they follow the same leader, and those are confirmed as well.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mainsight.functions.columns import exprs
 from mainsight.llm.components import components
 from mainsight.llm.minhash import MinHash
 from mainsight.operators.joins import salted_join
@@ -21,20 +24,28 @@ from mainsight.sources.workspace import snapshot
 
 _PAIR = ["doc_id", "other_id"]
 
+_Store = Callable[[DataFrame], DataFrame]
+
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For each row its `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
     Documents are linked if their similarity reaches the threshold, equality included. The
     `component_id` is the least id that links reach, and the document with that id is kept. A text
-    without words is linked with nothing. Rows that share an id are one document with the links of all
-    their texts. A row with a null id is never compared, has a null component and is kept. Other
+    without words is linked with nothing. Rows that share an id are one document with the links of
+    all their texts. A row with a null id is never compared, has a null component and is kept. Other
     columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = snapshot(minhash.with_sketch(texts).drop("text"))
+    # Later tables are smaller than the corpus, so they need no more files than it took tasks.
+    n_tasks = max(len(sketches.inputFiles()), docs.sparkSession.sparkContext.defaultParallelism)
+
+    def store(rows: DataFrame) -> DataFrame:
+        return snapshot(rows.coalesce(n_tasks))
+
     comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    distinct = snapshot(
+    distinct = store(
         comparable.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("n_rows"),
@@ -43,9 +54,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     )
     firsts = distinct.where("n_rows > 1").selectExpr("digest", "doc_id AS other_id")
     equal = salted_join(comparable, firsts, ["digest"], "doc_id", counts=distinct).select(_PAIR)
-    roots = components(_links(texts, distinct, minhash).union(equal))
-    classes = _with_component(sketches.select("doc_id", "n_shingles"), roots)
-    return classes.withColumn("kept", F.expr("doc_id <=> component_id"))
+    roots = components(_links(texts, distinct, minhash, store).union(equal), n_tasks)
+    return sketches.join(_shuffled(roots.toDF("doc_id", "root")), "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "nvl(root, doc_id) AS component_id", "root IS NULL AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -60,106 +72,118 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return staying.where("number = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
-def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
+def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash, store: _Store) -> DataFrame:
     """Enough links between distinct sets to connect all that any links connect."""
-    members, buckets = _shared_buckets(sketches)
-    suspects = _shuffled(members.select("doc_id").distinct())
-    signatures = snapshot(sketches.join(suspects, "doc_id").select("doc_id", "signature"))
-    sets = snapshot(minhash.with_shingles(texts.join(suspects, "doc_id")).drop("text"))
-
-    def confirmed(pairs: DataFrame, among: DataFrame) -> DataFrame:
-        estimate = minhash.estimate("signature", "other_signature")
-        likely = _with_both(pairs, signatures, "signature").where(estimate >= minhash.least_estimate)
-        shared = "bigint(size(array_intersect(shingles, other_shingles)))"
-        sizes = "(bigint(size(shingles)) + size(other_shingles))"
-        similar = f"{100 + minhash.percent} * {shared} >= {minhash.percent} * {sizes}"
-        return _with_both(snapshot(likely.select(_PAIR)), among, "shingles").where(similar).select(_PAIR)
-
-    led = salted_join(members, buckets, ["band"], "doc_id", counts=buckets)
-    proposals = snapshot(led.where("doc_id != other_id").select(_PAIR).distinct())
-    roots = components(confirmed(proposals, sets))
-    open_sets = snapshot(sets.join(_shuffled(_unsettled(members, buckets, roots)), "doc_id"))
-    return roots.union(confirmed(_possible_pairs(open_sets, minhash.percent), open_sets))
-
-
-def _shared_buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of buckets that have several, and each such bucket's size and leader."""
+    members, buckets = _shared_buckets(sketches, store)
+    suspects = texts.join(_shuffled(members), "doc_id", "left_semi")
+    sets = store(minhash.with_shingles(suspects).drop("text"))
+    proposals = (
+        salted_join(members, buckets, ["band"], "doc_id", counts=buckets)
+        .where("doc_id != leader.doc_id")
+        .where(minhash.estimate("signature", "leader.signature") >= minhash.least_estimate)
+        .selectExpr("doc_id", "leader.doc_id AS other_id", "leader.rank")
+    )
+    to_leaders = store(_confirmed(proposals, sets, minhash.percent, store))
+    open_sets = store(sets.join(_shuffled(_unsettled(members, buckets, to_leaders)), "doc_id"))
+    possible = _possible_pairs(open_sets, minhash.percent, store)
+    further = _confirmed(possible, open_sets, minhash.percent, store)
+    return to_leaders.select(_PAIR).union(further)
+
+
+def _shared_buckets(sketches: DataFrame, store: _Store) -> tuple[DataFrame, DataFrame]:
+    """The members of buckets that have several, and each such bucket's size and leader.
+
+    A member's `rank` is the lower the more it collides, so the original of many variants leads.
+    """
     entries = sketches.select("doc_id", F.explode("bands").alias("band"))
-    sizes = snapshot(entries.groupBy("band").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    collisions = F.sum("n_rows").over(Window.partitionBy("doc_id")).alias("collisions")
-    members = salted_join(entries, sizes, ["band"], "doc_id", counts=sizes)
-    members = snapshot(members.select("doc_id", "band", collisions))
-    leader = F.max(F.struct("collisions", "doc_id"))["doc_id"].alias("other_id")
-    return members, snapshot(members.groupBy("band").agg(leader, F.count("*").alias("n_rows")))
+    sizes = store(entries.groupBy("band").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    members = store(
+        salted_join(entries, sizes, ["band"], "doc_id", counts=sizes)
+        .withColumn("rank", -F.sum("n_rows").over(Window.partitionBy("doc_id")))
+        .join(_shuffled(sketches.select("doc_id", "signature")), "doc_id")
+        .drop("n_rows")
+    )
+    leader = F.min(F.struct("rank", "doc_id", "signature")).alias("leader")
+    return members, store(members.groupBy("band").agg(leader, F.count("*").alias("n_rows")))
 
 
-def _unsettled(members: DataFrame, buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """The documents, with their class so far, in buckets that hold an untried pair of classes."""
-    classed = _with_component(members, roots)
-    is_open = F.expr("count(*) > 2 AND min(component_id) < max(component_id) AS is_open")
-    mixed = classed.groupBy("band").agg(is_open).where("is_open")
-    inside = salted_join(classed, mixed, ["band"], "doc_id", "left_semi", buckets)
-    return inside.select("doc_id", "component_id").distinct()
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, store: _Store) -> DataFrame:
+    """The distinct pairs whose full sets are similar enough; `other_id` may be a hot leader."""
+    pairs, own = store(pairs.distinct()), sets.select("doc_id", "shingles")
+    counts = pairs.groupBy("other_id").agg(F.count("*").alias("n_rows"))
+    half = pairs.join(_shuffled(own), "doc_id")
+    both = salted_join(half, own.toDF("other_id", "others"), ["other_id"], "doc_id", counts=counts)
+    shared = "bigint(size(array_intersect(shingles, others)))"
+    sizes = "(bigint(size(shingles)) + size(others))"
+    return both.where(f"{100 + percent} * {shared} >= {percent} * {sizes}").select(pairs.columns)
 
 
-def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different classes that could be similar enough, and few others.
+def _unsettled(members: DataFrame, buckets: DataFrame, to_leaders: DataFrame) -> DataFrame:
+    """The documents in buckets with an untried pair, each with the best leader it `follows`."""
+    best = to_leaders.groupBy("doc_id").agg(F.expr("min((rank, other_id)).other_id AS follows"))
+    following = members.join(_shuffled(best), "doc_id", "left").selectExpr(
+        "doc_id", "band", "nvl(follows, doc_id) AS follows"
+    )
+    is_open = F.expr("count(*) > 2 AND min(follows) < max(follows) AS is_open")
+    mixed = following.groupBy("band").agg(is_open).where("is_open")
+    inside = salted_join(following, mixed, ["band"], "doc_id", "left_semi", buckets)
+    return inside.groupBy("doc_id").agg(F.min("follows").alias("follows"))
+
+
+def _prefixes(sets: DataFrame, percent: int, store: _Store) -> DataFrame:
+    """The shingles of each set that can be the first that it has in common with a similar one.
 
-    With each set ordered rarest shingle first, two sets share at most what follows their first common
-    shingle. So a shingle can be that first one only for partners up to some size, its `reach`, and
-    only near the front. Passages that many documents have come last, and propose nothing.
+    With each set ordered rarest shingle first, two sets share at most what follows their first
+    common shingle. So a shingle can be that one only near the front, and only for partners up to
+    some size, its `reach`. Passages that many documents have come last, and propose nothing.
     """
-    entries = sets.selectExpr(
-        "doc_id", "component_id", "bigint(size(shingles)) AS size", "hash(shingles) AS variant", "shingles"
-    ).selectExpr("doc_id", "component_id", "size", "variant", "explode(shingles) AS shingle")
-    spread = snapshot(entries.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    fronts = snapshot(
-        salted_join(entries, spread, ["shingle"], "doc_id", counts=spread)
-        .groupBy("doc_id", "component_id", "size", "variant")
-        .agg(F.expr("array_distinct(sort_array(collect_list((n_rows, shingle))).shingle) AS shared"))
-        .selectExpr("*", "bigint(size(shared)) AS n_shared")
-        .selectExpr("doc_id", "component_id", "size", "n_shared", "posexplode(shared) AS (n, shingle)")
-        .where(f"100 * (n_shared - n) >= {percent} * size")
-        .withColumn("reach", F.expr(f"{100 + percent} * (n_shared - n) div {percent} - size"))
-        .drop("n_shared", "n")
+    owner = F.expr("struct(doc_id, follows, bigint(size(shingles)) AS size, hash(shingles))")
+    entries = sets.withColumn("owner", owner).select(
+        "owner", F.explode("shingles").alias("shingle")
     )
-    per_class = fronts.groupBy("shingle", "component_id").agg(
-        F.count("*").alias("n_rows"), F.min("size").alias("least_size")
+    counts = entries.groupBy("shingle").agg(F.count("*").alias("n_rows"))
+    counts = store(counts.where("n_rows > 1"))
+    rarest_first = F.array_distinct(F.sort_array(F.expr("collect_list((n_rows, shingle))")).shingle)
+    return store(
+        salted_join(entries, counts, ["shingle"], "owner", counts=counts)
+        .groupBy("owner")
+        .agg(rarest_first.alias("shared"), F.size(rarest_first).cast("long").alias("n_shared"))
+        .selectExpr("owner.*", "n_shared", "posexplode(shared) AS (place, shingle)")
+        .where(f"100 * (n_shared - place) >= {percent} * size")
+        .withColumn("reach", F.expr(f"{100 + percent} * (n_shared - place) div {percent} - size"))
+        .select("shingle", "doc_id", "follows", "size", "reach")
     )
-    contested = snapshot(
-        per_class.groupBy("shingle")
+
+
+def _possible_pairs(sets: DataFrame, percent: int, store: _Store) -> DataFrame:
+    """Every pair that follows different leaders and could be similar enough, and few others."""
+    prefixes = _prefixes(sets, percent, store)
+    contested = store(
+        prefixes.groupBy("shingle", "follows")
+        .agg(*exprs("count(*) AS n_rows", "min(size) AS least_size"))
+        .groupBy("shingle")
         .agg(
-            F.expr("max((n_rows, component_id)).component_id AS largest_class"),
-            F.min("least_size").alias("least_size"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_classes"),
+            *exprs(
+                "max((n_rows, follows)).follows AS most_follow",
+                "min(least_size) AS least_size",
+                "sum(n_rows) AS n_rows",
+                "count(*) AS n_leaders",
+            )
         )
-        .where("n_classes > 1")
+        .where("n_leaders > 1")
     )
-    rivals = salted_join(fronts, contested, ["shingle"], "doc_id")
-    rivals = snapshot(rivals.where("reach >= least_size"))
-    # The largest class under a shingle is only ever looked up, so its members never meet each other.
-    seekers = rivals.where("component_id != largest_class").select(
-        "shingle", F.struct("doc_id", "component_id", "size", "reach").alias("other")
+    rivals = salted_join(prefixes, contested, ["shingle"], "doc_id")
+    rivals = store(rivals.where("reach >= least_size"))
+    # The largest following under a shingle is only looked up, so its members never meet each other.
+    seekers = rivals.where("follows != most_follow").select(
+        "shingle", F.struct("doc_id", "follows", "size", "reach").alias("other")
+    )
+    return (
+        salted_join(rivals, seekers, ["shingle"], "doc_id", counts=contested)
+        .where("size <= other.reach AND other.size <= reach")
+        .where("follows = most_follow OR follows < other.follows")
+        .selectExpr("doc_id", "other.doc_id AS other_id")
     )
-    met = salted_join(rivals, seekers, ["shingle"], "doc_id", counts=contested)
-    fitting = met.where("size <= other.reach AND other.size <= reach")
-    once = fitting.where("component_id = largest_class OR component_id < other.component_id")
-    return snapshot(once.selectExpr("doc_id", "other.doc_id AS other_id").distinct())
-
-
-def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
-    """Attach a table's `value` to both ends of each pair; `other_id` may be a hot leader."""
-    own = table.select("doc_id", value)
-    others = own.toDF("other_id", f"other_{value}")
-    counts = pairs.selectExpr("other_id", "1 AS n_rows")
-    half = pairs.join(_shuffled(own), "doc_id")
-    return salted_join(half, others, ["other_id"], "doc_id", counts=counts)
-
-
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(_shuffled(roots.withColumnRenamed("node", "doc_id")), "doc_id", "left")
-    return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
 def _shuffled(table: DataFrame) -> DataFrame:
