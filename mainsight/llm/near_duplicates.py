@@ -1,7 +1,7 @@
 """Near-duplicate classes from MinHash bands, b-bit estimates and confirmation on full sets.
 
-No step pairs up all members of a group, so the work stays linear when one text has millions of
-copies and variants.
+No step pairs up all members of a group. Millions of copies and close variants of one text cost a
+comparison each; only variants too far from it are tried against those that share a rare shingle.
 
 1. Documents with equal sets are reduced to one.
 2. Each band's bucket proposes its members to one leader, the member that collides most overall.
@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash, store: _Store) -> DataFrame:
     """Enough links between distinct sets to connect all that any links connect."""
     members, buckets = _shared_buckets(sketches, store)
-    suspects = texts.join(_shuffled(members), "doc_id", "left_semi")
+    suspects = texts.join(_shuffled(members), "doc_id", "left_semi").distinct()
     sets = store(minhash.with_shingles(suspects).drop("text"))
     proposals = (
         salted_join(members, buckets, ["band"], "doc_id", counts=buckets)
