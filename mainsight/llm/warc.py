@@ -18,7 +18,7 @@ from mainsight.llm.batches import CHUNK_SIZE, Memo, rows_in, whole_text
 from mainsight.llm.capture_index import LINES_PER_BLOCK, search_index, write_index
 from mainsight.llm.members import MemberFolder
 from mainsight.llm.urls import url_key
-from mainsight.operators.joins import Lookup, salted_join
+from mainsight.operators.joins import Lookup, salted_join, spread
 from mainsight.sources.workspace import ship_package, snapshot
 
 # A repeated payload under this size is stored again, as a revisit record would save nothing.
@@ -156,7 +156,8 @@ class Archive:
 
         captures = search_index(self.spark, f"{self.folder}/index", ranges, _CAPTURE)
         # Each task reads forward through stretches of 4 MB.
-        by_stretch = captures.repartition("place.file", F.shiftright("place.offset", 22))
+        stretches = captures.withColumn("stretch", F.shiftright("place.offset", 22))
+        by_stretch = spread(stretches, "place.file", "stretch").drop("stretch")
         return by_stretch.sortWithinPartitions("place").mapInArrow(fetch, RECORDS)
 
 
