@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mainsight.functions.columns import exprs
 from mainsight.llm.batches import (
     chunks,
     lists_of,
@@ -49,8 +50,8 @@ _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 _SWAPS_PER_SENTENCE = 3
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n")
 
-# The G statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# The G statistic that chance exceeds once in ten thousand times.
+_SIGNIFICANT = 15.14
 
 
 @dataclass(frozen=True)
@@ -83,11 +84,9 @@ def fit_toxicity(
     ship_package(docs.sparkSession)
     chosen = labelled_sample(docs, labels, "toxic", max_rows).withColumn("text", whole_text("text"))
     sample = snapshot(spread(chosen.distinct()))
-    sizes = dict(sample.groupBy("label").count().collect())
-    if len(sizes) < 2:
+    if sample.select("label").distinct().count() < 2:
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
-    terms = _telling_terms(sample, sizes[True], sizes[False]).limit(max_terms)
-    terms = terms.toArrow()["term"].combine_chunks()
+    terms = _telling_terms(sample).limit(max_terms).toArrow()["term"].combine_chunks()
 
     def as_lists(texts: pa.Array) -> dict[str, pa.Array]:
         matrix = _densities(texts, terms)
@@ -155,32 +154,49 @@ def counterfactuals(
     return docs.select(whole_text("text")).mapInArrow(pairs, "sentence string, swapped string")
 
 
-def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """Terms in significantly more toxic texts, and in thrice the share; the surest first."""
+def _telling_terms(sample: DataFrame) -> DataFrame:
+    """Terms that toxic texts use significantly more, and at thrice the rate; the surest first.
 
-    def present(texts: pa.Array) -> dict[str, pa.Array]:
-        words = _words(texts)
-        terms = pc.unique(_terms_of(words.distinct)).drop_null()
-        counts = _term_counts(words, terms)
-        offsets = offsets_of(np.bincount(counts.rows, minlength=len(texts)))
-        return {"terms": lists_of(terms.take(counts.columns), offsets)}
+    A use is one distinct word of one text. So a stem counts once for each of its forms and can be
+    learned from a text or two, while a long text is expected to have more rare words by chance.
+    """
+    uses = snapshot(_word_uses(sample))
+    sums = [F.sum(label).alias(label) for label in ("toxic", "clean")]
+    n_toxic, n_clean = (total or 1 for total in uses.agg(*sums).first())
 
-    def log_likelihood(hits: str, n: int) -> str:
-        return f"nvl({hits} * ln({hits} / {n}), 0) + nvl(({n} - {hits}) * ln(1 - {hits} / {n}), 0)"
+    def surprise(label: str, total: int) -> str:
+        expected = f"(toxic + clean) * {total / (n_toxic + n_clean)}D"
+        return f"nvl({label} * ln({label} / ({expected})), 0)"
 
-    apart = f"{log_likelihood('toxic', n_toxic)} + {log_likelihood('clean', n_clean)}"
-    together = log_likelihood("(toxic + clean)", n_toxic + n_clean)
+    prefixes = [f"if(length(word) < {n}, NULL, left(word, {n}) || '*')" for n in _PREFIX_LENGTHS]
     return (
-        with_computed(sample, F.col("text"), present, {"terms": "array<string>"})
-        .select("label", F.explode("terms").alias("term"))
+        uses.withColumn("term", F.explode(F.array("word", *exprs(*prefixes))))
+        .where("term IS NOT NULL")
         .groupBy("term")
-        .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
-        .withColumn("g", F.expr(f"2 * ({apart} - ({together}))"))
+        .agg(*sums)
+        .selectExpr("*", f"2 * ({surprise('toxic', n_toxic)} + {surprise('clean', n_clean)}) AS g")
         .where(f"g > {_SIGNIFICANT} AND toxic / {n_toxic} > 3 * clean / {n_clean}")
         .orderBy(F.desc("g"), "term")
     )
 
 
+def _word_uses(sample: DataFrame) -> DataFrame:
+    """Each `word`, with how many `toxic` and how many `clean` texts have it."""
+
+    def distinct_words(texts: pa.Array) -> dict[str, pa.Array]:
+        words = _words(texts)
+        owners, codes = np.divmod(np.unique(words.owners << 32 | words.codes), 1 << 32)
+        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+        return {"words": lists_of(words.distinct.take(codes), offsets)}
+
+    return (
+        with_computed(sample, F.col("text"), distinct_words, {"words": "array<string>"})
+        .select("label", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(*exprs("count_if(label) AS toxic", "count_if(NOT label) AS clean"))
+    )
+
+
 def _pairing_penalty(
     sample: DataFrame, terms: pa.Array, identities: Sequence[Sequence[str]], weight: float
 ) -> Sparse:

@@ -65,6 +65,19 @@ def test_insults_at_the_end_of_a_very_long_text_count(paired):
     assert list(scores >= 0.5) == [False, True]
 
 
+def test_a_stem_is_learned_from_its_forms_in_a_single_text(spark):
+    # Made-up insults: many texts share one word, and a single text has the forms of another.
+    rng = random.Random(4)
+    forms = " ".join(f"blockhead{ending}" for ending in ("", "s", "ed", "ish", "ery", "ism", "ly"))
+    rude = [f"{prose(rng, 2)} You nitwit." for _ in range(20)] + [f"{prose(rng, 2)} {forms}"]
+    texts = rude + [prose(rng, 2) for _ in range(200)]
+    labels = [(number, None, int(number < len(rude))) for number in range(len(texts))]
+    model = toxicity.fit_toxicity(documents(spark, texts), frame(spark, SCHEMAS["labels"], labels))
+
+    unseen = pa.array(["Blockheadedness, sheer blockheadedness.", prose(rng, 2)])
+    assert list(model.score(unseen) >= 0.5) == [True, False]
+
+
 @pytest.mark.parametrize("toxic", [[], [1, 1, None], [0, 1, None, 0, 0, 0]])
 def test_labels_that_teach_nothing_give_a_model_that_flags_nothing(spark, toxic):
     docs = with_clashes(documents(spark, AWKWARD), "toxic")
