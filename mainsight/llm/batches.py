@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainsight.sources.workspace import ship_package
@@ -17,9 +17,22 @@ CHUNK_SIZE = 1 << 20
 # How many words a worker remembers the tokens of, which takes some 150 MB.
 MEMO_LIMIT = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[[pa.Array], dict[str, pa.Array | np.ndarray]]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and have texts sent to them a few chunks at a time.
+
+    Spark's default of 64 MB a batch is buffered several times in each task, outside the heap. A
+    session that names its own size keeps it. No result depends on the size.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * CHUNK_SIZE)
+
+
 def whole_text(text: Column | str) -> Column:
     """A text column in which null is empty and every value is valid UTF-8."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -38,7 +51,7 @@ def with_computed(
             for result in map(kernel, chunks(batch)):
                 yield pa.StructArray.from_arrays([result[name] for name in columns], list(columns))
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
     # The mark keeps the optimiser from repeating the call for each use of its result.
     computed = F.arrow_udf(evaluate, schema).asNondeterministic()(values)

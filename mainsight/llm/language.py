@@ -22,6 +22,7 @@ from mainsight.llm.batches import (
     chunks,
     lists_of,
     offsets_of,
+    prepare_workers,
     strings_of,
     whole_text,
     with_computed,
@@ -29,7 +30,7 @@ from mainsight.llm.batches import (
 from mainsight.llm.expressions import let
 from mainsight.llm.urls import host_of
 from mainsight.operators.joins import Lookup
-from mainsight.sources.workspace import ship_package, snapshot
+from mainsight.sources.workspace import snapshot
 
 UNDETERMINED = "und"
 
@@ -84,7 +85,7 @@ class TextModel:
 
 def fit_text_model(docs: DataFrame) -> TextModel:
     """Count the n-grams of all documents that have a `lang`. Without any, all is `und`."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = docs.where("lang != ''").select("lang", whole_text("text").alias("text"))
     languages = sorted(lang for (lang,) in known.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:

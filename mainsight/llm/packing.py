@@ -18,11 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainsight.llm.batches import CHUNK_SIZE, binaries_of, offsets_of, rows_in, whole_text
+from mainsight.llm.batches import (
+    CHUNK_SIZE,
+    binaries_of,
+    offsets_of,
+    prepare_workers,
+    rows_in,
+    whole_text,
+)
 from mainsight.llm.ordering import KeyOrder
 from mainsight.llm.word_encoder import Tokens, WordEncoder
 from mainsight.operators.joins import spread
-from mainsight.sources.workspace import ship_package
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
@@ -62,7 +68,7 @@ def pack(
     A null or empty text is the end token alone. Null ids come first. Rows with equal ids are all
     packed, one after the other. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(vocabulary))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     key = F.struct("doc_id", F.xxhash64("text").alias("tie_break"))

@@ -22,6 +22,7 @@ from mainsight.llm.batches import (
     chunks,
     lists_of,
     offsets_of,
+    prepare_workers,
     strings_of,
     whole_text,
     with_computed,
@@ -30,7 +31,7 @@ from mainsight.llm.logistic import Sparse, fit_logistic, sigmoid
 from mainsight.llm.sampling import labelled_sample
 from mainsight.llm.words import Words
 from mainsight.operators.joins import spread
-from mainsight.sources.workspace import ship_package, snapshot
+from mainsight.sources.workspace import snapshot
 
 # Identity terms. Those in one group can stand in each other's place in a sentence.
 IDENTITY_GROUPS = (
@@ -81,7 +82,7 @@ def fit_toxicity(
     in toxic ones. `pairing` weighs the counterfactual penalty, and 0 turns it off. Without examples
     of both labels, the model flags nothing.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     chosen = labelled_sample(docs, labels, "toxic", max_rows).withColumn("text", whole_text("text"))
     sample = snapshot(spread(chosen.distinct()))
     if sample.select("label").distinct().count() < 2:
@@ -150,7 +151,7 @@ def counterfactuals(
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(whole_text("text")).mapInArrow(pairs, "sentence string, swapped string")
 
 

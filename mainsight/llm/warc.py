@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mainsight.llm.batches import CHUNK_SIZE, Memo, rows_in, whole_text
+from mainsight.llm.batches import CHUNK_SIZE, Memo, prepare_workers, rows_in, whole_text
 from mainsight.llm.capture_index import LINES_PER_BLOCK, search_index, write_index
 from mainsight.llm.members import MemberFolder
 from mainsight.llm.urls import url_key
 from mainsight.operators.joins import Lookup, salted_join, spread
-from mainsight.sources.workspace import ship_package, snapshot
+from mainsight.sources.workspace import snapshot
 
 # A repeated payload under this size is stored again, as a revisit record would save nothing.
 MIN_REVISIT_BYTES = 100
@@ -58,7 +58,7 @@ class Archive:
         payload, and a null URL is written as `about:blank`. A null id counts as the greatest.
         Repeated rows each get a record of the same type. Other columns are ignored.
         """
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%FT%TZ}"
         self._index(self._write_files(_with_originals(pages), date, file_bytes), lines_per_block)
 
@@ -68,7 +68,7 @@ class Archive:
         Responses and revisits are indexed. A revisit whose response is in none of the files reads
         with an empty payload. A damaged file fails the job.
         """
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         files = self._files()
 
         def located(name: str) -> Iterator[tuple]:
