@@ -11,7 +11,7 @@ comparison each; only variants too far from it are tried against those that shar
    of them that could be, unless they follow the same leader, and those are confirmed as well.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,15 @@ from mainsight.sources.workspace import snapshot
 
 _PAIR = ["doc_id", "other_id"]
 
-_Store = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class _Store:
+    """Writes tables that are smaller than the corpus, in no more files than that took tasks."""
+
+    n_tasks: int
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return snapshot(rows.coalesce(self.n_tasks))
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -38,12 +46,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = snapshot(minhash.with_sketch(texts).drop("text"))
-    # Later tables are smaller than the corpus, so they need no more files than it took tasks.
     n_tasks = max(len(sketches.inputFiles()), docs.sparkSession.sparkContext.defaultParallelism)
-
-    def store(rows: DataFrame) -> DataFrame:
-        return snapshot(rows.coalesce(n_tasks))
-
+    store = _Store(n_tasks)
     comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     distinct = store(
         comparable.groupBy("digest").agg(
@@ -76,7 +80,8 @@ def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash, store: _Stor
     """Enough links between distinct sets to connect all that any links connect."""
     members, buckets = _shared_buckets(sketches, store)
     suspects = texts.join(_shuffled(members), "doc_id", "left_semi").distinct()
-    sets = store(minhash.with_shingles(suspects).drop("text"))
+    # Merged only after the Python step, each partition would hold its buffers until the task ends.
+    sets = snapshot(minhash.with_shingles(suspects.coalesce(store.n_tasks)).drop("text"))
     proposals = (
         salted_join(members, buckets, ["band"], "doc_id", counts=buckets)
         .where("doc_id != leader.doc_id")
