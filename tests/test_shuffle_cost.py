@@ -27,3 +27,8 @@ def busy(spark, tmp_path_factory):
 def test_resampling_shuffles_the_facts_once(spark, busy):
     moved = rows_shuffled(spark, lambda: preparation.resample_frequencies(spark, busy.location))
     assert N_FACTS <= moved < 1.1 * N_FACTS
+
+
+def test_merging_a_day_of_bookings_shuffles_it_once(spark, busy, store):
+    facts, readings = usable_facts(busy.facts, busy.signals, busy.config), StoredReadings(store)
+    assert rows_shuffled(spark, lambda: readings.merge_load(facts, at("00:00").date())) == N_FACTS
