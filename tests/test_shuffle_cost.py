@@ -32,3 +32,11 @@ def test_resampling_shuffles_the_facts_once(spark, busy):
 def test_merging_a_day_of_bookings_shuffles_it_once(spark, busy, store):
     facts, readings = usable_facts(busy.facts, busy.signals, busy.config), StoredReadings(store)
     assert rows_shuffled(spark, lambda: readings.merge_load(facts, at("00:00").date())) == N_FACTS
+
+
+def test_a_revision_pools_and_resamples_stored_readings_in_one_shuffle(spark, busy, store):
+    facts = usable_facts(busy.facts, busy.signals, busy.config)
+    series = StoredSeries(store, busy.config)
+    series.update(facts, "first")
+    late = facts.where("hour(ts) = 3 AND minute(ts) = 0")
+    assert rows_shuffled(spark, lambda: series.update(late, "late")) < 1.1 * N_FACTS
