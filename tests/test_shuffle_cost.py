@@ -40,3 +40,9 @@ def test_a_revision_pools_and_resamples_stored_readings_in_one_shuffle(spark, bu
     series.update(facts, "first")
     late = facts.where("hour(ts) = 3 AND minute(ts) = 0")
     assert rows_shuffled(spark, lambda: series.update(late, "late")) < 1.1 * N_FACTS
+
+
+def test_training_shuffles_the_sites_and_not_their_pairs(spark, busy):
+    study = PressureStudy.of(busy)
+    assert study.readings.count() == 6 * N_TIMES
+    assert rows_shuffled(spark, lambda: study.training_rows) < 7 * N_TIMES
