@@ -46,3 +46,10 @@ def test_training_shuffles_the_sites_and_not_their_pairs(spark, busy):
     study = PressureStudy.of(busy)
     assert study.readings.count() == 6 * N_TIMES
     assert rows_shuffled(spark, lambda: study.training_rows) < 7 * N_TIMES
+
+
+@pytest.mark.parametrize(
+    "query", [preparation.interpolate_configured, preparation.interpolation_holdout_error]
+)
+def test_interpolation_shuffles_the_facts_once(spark, busy, query):
+    assert rows_shuffled(spark, lambda: query(spark, busy.location)) < 1.1 * N_FACTS
