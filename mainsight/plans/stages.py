@@ -15,13 +15,13 @@ from mainsight.operators.availability import density_profile, hourly_availabilit
 from mainsight.operators.balance import BALANCE_SCHEMA, flow_balance
 from mainsight.operators.catalog import interpolation_methods, unknown_methods
 from mainsight.operators.completeness import flows_without_data
-from mainsight.operators.ingest import raw_readings
+from mainsight.operators.ingest import booked, raw_readings
 from mainsight.operators.joins import Lookup
 from mainsight.operators.quality import quality_codes
 from mainsight.operators.resampling import resample
 from mainsight.operators.topology import Topology, point_status
 from mainsight.plans.scoring import save_models
-from mainsight.sources.store import Store
+from mainsight.sources.store import Store, needs_regrouping
 from mainsight.sources.warehouse import SCHEMAS, Warehouse
 
 RESAMPLED = "resampled"
@@ -65,7 +65,9 @@ def run_prepare(
     """Store raw readings, their hourly profiles and the 15-minute series; return that series."""
     config = warehouse.config
     readings = store.write_series(
-        "raw_readings", raw_readings(warehouse.facts, warehouse.signals, config, start, end)
+        "raw_readings",
+        raw_readings(warehouse.facts, warehouse.signals, config, start, end),
+        regroup=needs_regrouping(booked(warehouse.facts, start, end)),
     )
 
     def write_profiles() -> None:

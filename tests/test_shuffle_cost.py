@@ -48,6 +48,14 @@ def test_training_shuffles_the_sites_and_not_their_pairs(spark, busy):
     assert rows_shuffled(spark, lambda: study.training_rows) < 7 * N_TIMES
 
 
+def test_many_readings_of_few_days_are_stored_without_regrouping(spark, busy, store):
+    busy.facts.selectExpr("*", "explode(sequence(1, 4))").selectExpr(
+        "signal_id", "date_key", "ts + col * INTERVAL 1 MILLISECOND AS ts", "reading"
+    ).createOrReplaceTempView("denser_facts")
+    tables = Warehouse(spark, busy.location, {"measurements": "denser_facts"})
+    assert rows_shuffled(spark, lambda: stages.run_prepare(tables, store)) < 2.1 * 4 * N_FACTS
+
+
 @pytest.mark.parametrize(
     "query", [preparation.interpolate_configured, preparation.interpolation_holdout_error]
 )
