@@ -61,3 +61,11 @@ def test_many_readings_of_few_days_are_stored_without_regrouping(spark, busy, st
 )
 def test_interpolation_shuffles_the_facts_once(spark, busy, query):
     assert rows_shuffled(spark, lambda: query(spark, busy.location)) < 1.1 * N_FACTS
+
+
+def test_a_streamed_batch_is_named_once_for_both_of_its_tables(shuffling, busy, store, plans):
+    tables = Warehouse(shuffling, busy.location)
+    job = FactIngest(tables, Store(shuffling, store.folder))
+    with plans.recording() as recorded:
+        job.apply(job.transform(tables.facts), "batch")
+    assert sum("measurements.parquet" in plan for plan in recorded) == 1
