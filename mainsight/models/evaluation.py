@@ -19,6 +19,7 @@ from mainsight.models.monitoring import ERROR_MEASURES
 from mainsight.operators.joins import Lookup, spread
 from mainsight.operators.quality import Code
 from mainsight.operators.topology import Topology, fit_signals
+from mainsight.sources.workspace import checkpoint
 
 # A model is only judged if it was trained on at least this many rows.
 MIN_TRAINING_ROWS = 20
@@ -101,9 +102,10 @@ def cross_validate(training: DataFrame, n_folds: int = 5) -> DataFrame:
 
 def masked_fits(training: DataFrame, topology: Topology, codes: DataFrame) -> DataFrame:
     """Per fit, the error on its trusted rows before and after dropping the others from training."""
+    faults = checkpoint(codes.where(f"code != {Code.GOOD}").select(*SIGNAL, "ts"))
     distrusted = (
         Lookup(fit_signals(topology.fit_grid()).where("is_input"))
-        .attach_to(codes.where(f"code != {Code.GOOD}"), SIGNAL)
+        .attach_to(faults, SIGNAL)
         .selectExpr(*FIT, "ts", "true AS masked")
         .distinct()
     )

@@ -69,3 +69,10 @@ def test_a_streamed_batch_is_named_once_for_both_of_its_tables(shuffling, busy,
     with plans.recording() as recorded:
         job.apply(job.transform(tables.facts), "batch")
     assert sum("measurements.parquet" in plan for plan in recorded) == 1
+
+
+def test_masking_does_not_code_the_history_again_for_its_join(shuffling, busy):
+    study = PressureStudy.of(Warehouse(shuffling, busy.location))
+    codes = validation.quality_codes_with_rules(shuffling, busy.location)
+    masked = evaluation.masked_fits(study.training_rows, study.topology, codes)
+    assert "series_history.parquet" not in plan_of(masked)
