@@ -29,6 +29,11 @@ def test_resampling_shuffles_the_facts_once(spark, busy):
     assert N_FACTS <= moved < 1.1 * N_FACTS
 
 
+def test_without_broadcasts_only_naming_the_facts_adds_a_shuffle(shuffling, busy):
+    moved = rows_shuffled(shuffling, lambda: preparation.resampled_series(shuffling, busy.location))
+    assert moved < 2.1 * N_FACTS
+
+
 def test_merging_a_day_of_bookings_shuffles_it_once(spark, busy, store):
     facts, readings = usable_facts(busy.facts, busy.signals, busy.config), StoredReadings(store)
     assert rows_shuffled(spark, lambda: readings.merge_load(facts, at("00:00").date())) == N_FACTS
