@@ -81,3 +81,16 @@ def test_masking_does_not_code_the_history_again_for_its_join(shuffling, busy):
     codes = validation.quality_codes_with_rules(shuffling, busy.location)
     masked = evaluation.masked_fits(study.training_rows, study.topology, codes)
     assert "series_history.parquet" not in plan_of(masked)
+
+
+def test_wide_rows_are_not_shuffled_once_they_are_made(spark, busy):
+    moved = rows_shuffled(spark, lambda: preparation.raw_wide_rows(spark, busy.location))
+    assert moved < 2.1 * N_FACTS
+
+
+def test_a_signal_without_a_slot_takes_no_wide_row(spark):
+    rows = [(1, "a", at("00:00"), 1.0), (1, "b", at("00:01"), 2.0), (1, "a", at("09:00"), 3.0)]
+    readings = frame(spark, "series_history", rows)
+    slots = timeline.signal_slots(readings.where("signal_name = 'a'").select(*CELL))
+    wide = timeline.wide_rows(readings, slots)
+    assert rows_of(wide, "row_no", "readings") == [(1, [1.0]), (2, [3.0])]
