@@ -178,9 +178,11 @@ def flagged_sensors(study: PressureStudy) -> DataFrame:
         .join(study.topology.points.select("point_id", "pressure_signal"), "point_id")
         .selectExpr(*FIT, *SIGNAL, "signal_name = pressure_signal AS is_own")
     )
-    codes = quality_codes(sensors.select_from(study.series, SIGNAL), study.config)
+    # Picking the sensors' cells first pays only while that takes no shuffle of its own.
+    cells = sensors.select_from(study.series, SIGNAL) if sensors.is_small else study.series
+    faults = checkpoint(quality_codes(cells, study.config).where(f"code != {Code.GOOD}"))
     return (
-        sensors.attach_to(codes.where(f"code != {Code.GOOD}"), SIGNAL)
+        sensors.attach_to(faults, SIGNAL)
         .where(f"is_own OR code != {Code.CONSTANT} OR reading != 0")
         .groupBy(*FIT, "ts")
         .agg(F.expr("max(struct(is_own, signal_name)) AS flagged"))

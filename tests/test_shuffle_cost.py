@@ -94,3 +94,9 @@ def test_a_signal_without_a_slot_takes_no_wide_row(spark):
     slots = timeline.signal_slots(readings.where("signal_name = 'a'").select(*CELL))
     wide = timeline.wide_rows(readings, slots)
     assert rows_of(wide, "row_no", "readings") == [(1, [1.0]), (2, [3.0])]
+
+
+def test_flagging_sensors_shuffles_the_history_once(shuffling, busy):
+    study = PressureStudy.of(Warehouse(shuffling, busy.location))
+    assert study.winners.count() == 3
+    assert rows_shuffled(shuffling, lambda: diagnosis.flagged_sensors(study)) < 10 * N_TIMES
