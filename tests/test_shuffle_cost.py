@@ -10,7 +10,7 @@ from mainsight.operators.ingest import usable_facts
 from mainsight.plans import stages
 from mainsight.plans.readings import StoredReadings
 from mainsight.plans.series import StoredSeries
-from mainsight.queries import preparation, validation
+from mainsight.queries import jobs, preparation, validation
 from mainsight.sources.store import Store
 from mainsight.sources.warehouse import Warehouse
 from mainsight.streaming.facts import FactIngest
@@ -100,3 +100,9 @@ def test_flagging_sensors_shuffles_the_history_once(shuffling, busy):
     study = PressureStudy.of(Warehouse(shuffling, busy.location))
     assert study.winners.count() == 3
     assert rows_shuffled(shuffling, lambda: diagnosis.flagged_sensors(study)) < 10 * N_TIMES
+
+
+def test_a_refresh_names_pools_and_resamples_facts_in_packs(shuffling, busy):
+    moved = rows_shuffled(shuffling, lambda: jobs.resampled_refresh(shuffling, busy.location))
+    # So few readings are still regrouped to be written.
+    assert moved < 1.1 * N_FACTS
