@@ -106,3 +106,8 @@ def test_a_refresh_names_pools_and_resamples_facts_in_packs(shuffling, busy):
     moved = rows_shuffled(shuffling, lambda: jobs.resampled_refresh(shuffling, busy.location))
     # So few readings are still regrouped to be written.
     assert moved < 1.1 * N_FACTS
+
+
+def test_cells_reach_their_sites_in_packs(shuffling, busy):
+    study = PressureStudy.of(Warehouse(shuffling, busy.location))
+    assert rows_shuffled(shuffling, lambda: study.sites.readings(study.series)) < N_TIMES
