@@ -17,6 +17,7 @@ from mainsight.operators.catalog import interpolation_methods, unknown_methods
 from mainsight.operators.completeness import flows_without_data
 from mainsight.operators.ingest import booked, raw_readings
 from mainsight.operators.joins import Lookup
+from mainsight.operators.packs import signals_in_blocks
 from mainsight.operators.quality import quality_codes
 from mainsight.operators.resampling import resample
 from mainsight.operators.topology import Topology, point_status
@@ -76,7 +77,8 @@ def run_prepare(
         store.write("density_profile", density_profile(stored, config))
 
     def write_series() -> None:
-        series = resample(readings, interpolation_methods(config))
+        placed = signals_in_blocks(readings.select(*CELL, "reading"))
+        series = resample(placed, interpolation_methods(config))
         store.write_series(RESAMPLED, series.select(*CELL, "reading"))
 
     _together(store, write_series, write_profiles, lambda: report_unknown_methods(config, store))
@@ -134,7 +136,8 @@ def run_model(study: PressureStudy, store: Store) -> DataFrame:
     names = Lookup(study.topology.points.select("point_id", "point_name"))
     named = names.attach_to(study.bands, ["point_id"])
     predictions = named.select("point_id", "ts", "point_name", *BANDED)
-    return store.write_per_point(PREDICTIONS, predictions, "ts")
+    # Ranking has already brought each point's rows together.
+    return store.write_per_point(PREDICTIONS, predictions, "ts", regroup=False)
 
 
 def coded_predictions(store: Store, topology: Topology) -> DataFrame:

@@ -6,7 +6,7 @@ from mainsight.domain import CELL
 from mainsight.models import diagnosis, evaluation
 from mainsight.models.study import PressureStudy
 from mainsight.operators import timeline
-from mainsight.operators.ingest import usable_facts
+from mainsight.operators.ingest import raw_readings, usable_facts
 from mainsight.plans import stages
 from mainsight.plans.readings import StoredReadings
 from mainsight.plans.series import StoredSeries
@@ -111,3 +111,29 @@ def test_a_refresh_names_pools_and_resamples_facts_in_packs(shuffling, busy):
 def test_cells_reach_their_sites_in_packs(shuffling, busy):
     study = PressureStudy.of(Warehouse(shuffling, busy.location))
     assert rows_shuffled(shuffling, lambda: study.sites.readings(study.series)) < N_TIMES
+
+
+def test_preparing_moves_facts_and_stored_readings_in_packs(shuffling, busy, store):
+    tables, output = Warehouse(shuffling, busy.location), Store(shuffling, store.folder)
+    facts = tables.facts, tables.signals, tables.config
+    assert rows_shuffled(shuffling, lambda: raw_readings(*facts)) < 0.1 * N_FACTS
+    # So few readings are still regrouped to be written.
+    assert rows_shuffled(shuffling, lambda: stages.run_prepare(tables, output)) < 1.1 * N_FACTS
+
+
+def test_both_rankings_of_a_band_share_one_shuffle(spark, busy):
+    study = PressureStudy.of(busy)
+    assert study.predictions.count() == 3 * N_TIMES
+    assert rows_shuffled(spark, lambda: study.band_parameters) == 3 * N_TIMES
+
+
+def test_a_stored_balance_comes_to_the_sites(spark, busy):
+    study = PressureStudy.of(busy)
+    on_the_hour = busy.history.where("signal_name = 'pump0' AND minute(ts) = 0")
+    balance = on_the_hour.selectExpr("1L AS area_id", "ts", "7D AS consumption")
+
+    def readings():
+        return study.sites.readings(study.series, balance=balance)
+
+    assert rows_shuffled(spark, readings) < N_TIMES
+    assert readings().where("consumption = if(minute(ts) = 0, 7, 0)").count() == 6 * N_TIMES
