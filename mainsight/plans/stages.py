@@ -7,7 +7,7 @@ from datetime import date
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from mainsight.domain import CELL, EXTRACT_START, MAX_PRESSURE, MIN_PRESSURE
+from mainsight.domain import CELL, EXTRACT_START, MAX_PRESSURE, MIN_PRESSURE, SIGNAL
 from mainsight.models.bands import BANDED
 from mainsight.models.fits import fit_report
 from mainsight.models.study import PressureStudy
@@ -17,7 +17,7 @@ from mainsight.operators.catalog import interpolation_methods, unknown_methods
 from mainsight.operators.completeness import flows_without_data
 from mainsight.operators.ingest import booked, raw_readings
 from mainsight.operators.joins import Lookup
-from mainsight.operators.packs import signals_in_blocks
+from mainsight.operators.packs import attach_in_packs, signals_in_blocks
 from mainsight.operators.quality import quality_codes
 from mainsight.operators.resampling import resample
 from mainsight.operators.topology import Topology, point_status
@@ -142,12 +142,11 @@ def run_model(study: PressureStudy, store: Store) -> DataFrame:
 
 def coded_predictions(store: Store, topology: Topology) -> DataFrame:
     """The stored predictions and bounds, with the stored `code` of the point's own gauge."""
-    gauges = topology.points_in_areas().selectExpr(
-        "point_id", "network_id", "point_gauge AS signal_name"
-    )
+    points = topology.points_in_areas()
+    gauges = Lookup(points.selectExpr("point_id", "network_id", "point_gauge AS signal_name"))
+    codes = attach_in_packs(store.read(QUALITY_CODES, _CODES), gauges, SIGNAL, "left_semi")
     return (
-        Lookup(gauges)
-        .attach_to(store.read(PREDICTIONS), ["point_id"])
-        .join(store.read(QUALITY_CODES, _CODES).hint("merge"), CELL, "left")
+        gauges.attach_to(store.read(PREDICTIONS), ["point_id"])
+        .join(codes.hint("merge"), CELL, "left")
         .select("point_id", "ts", "code", "measured", "predicted", "lower_bound", "upper_bound")
     )

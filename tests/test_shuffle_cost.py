@@ -7,6 +7,7 @@ from mainsight.models import diagnosis, evaluation
 from mainsight.models.study import PressureStudy
 from mainsight.operators import timeline
 from mainsight.operators.ingest import raw_readings, usable_facts
+from mainsight.operators.topology import Topology
 from mainsight.plans import stages
 from mainsight.plans.readings import StoredReadings
 from mainsight.plans.series import StoredSeries
@@ -137,3 +138,14 @@ def test_a_stored_balance_comes_to_the_sites(spark, busy):
 
     assert rows_shuffled(spark, readings) < N_TIMES
     assert readings().where("consumption = if(minute(ts) = 0, 7, 0)").count() == 6 * N_TIMES
+
+
+def test_only_the_codes_of_gauges_are_moved_to_the_predictions(spark, busy, store):
+    store.write_series(stages.QUALITY_CODES, busy.history.selectExpr(*CELL, "4 AS code"))
+    pressures = [f"1D AS {n}" for n in ("measured", "predicted", "lower_bound", "upper_bound")]
+    times = busy.history.where("signal_name = 'gauge0'")
+    store.write(stages.PREDICTIONS, times.selectExpr("0L AS point_id", "ts", *pressures))
+    coded = stages.coded_predictions(store, Topology.of(busy))
+
+    assert rows_of(coded, "code") == [(4,)] * N_TIMES
+    assert rows_shuffled(spark, lambda: coded) == 4 * N_TIMES
