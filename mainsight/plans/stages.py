@@ -22,7 +22,8 @@ from mainsight.operators.quality import quality_codes
 from mainsight.operators.resampling import resample
 from mainsight.operators.topology import Topology, point_status
 from mainsight.plans.scoring import save_models
-from mainsight.sources.store import Store, needs_regrouping
+from mainsight.sources.daily_table import days_in
+from mainsight.sources.store import FEW_DAYS, Store, needs_regrouping
 from mainsight.sources.warehouse import SCHEMAS, Warehouse
 
 RESAMPLED = "resampled"
@@ -65,26 +66,34 @@ def run_prepare(
 ) -> DataFrame:
     """Store raw readings, their hourly profiles and the 15-minute series; return that series."""
     config = warehouse.config
+    regroup = needs_regrouping(booked(warehouse.facts, start, end))
     readings = store.write_series(
         "raw_readings",
         raw_readings(warehouse.facts, warehouse.signals, config, start, end),
-        regroup=needs_regrouping(booked(warehouse.facts, start, end)),
+        regroup=regroup,
     )
+    # Hours and buckets also fall on the days between those with readings.
+    scattered = regroup or _spans_many_days(readings)
 
     def write_profiles() -> None:
         hours = hourly_availability(readings)
-        stored = store.write_series("hourly_availability", hours, "hour_start")
+        stored = store.write_series("hourly_availability", hours, "hour_start", scattered)
         store.write("density_profile", density_profile(stored, config))
 
     def write_series() -> None:
         placed = signals_in_blocks(readings.select(*CELL, "reading"))
         series = resample(placed, interpolation_methods(config))
-        store.write_series(RESAMPLED, series.select(*CELL, "reading"))
+        store.write_series(RESAMPLED, series.select(*CELL, "reading"), regroup=scattered)
 
     _together(store, write_series, write_profiles, lambda: report_unknown_methods(config, store))
     return stored_series(store)
 
 
+def _spans_many_days(rows: DataFrame) -> bool:
+    days = days_in(rows)
+    return bool(days) and (days[-1] - days[0]).days >= FEW_DAYS
+
+
 def stored_series(store: Store) -> DataFrame:
     """The 15-minute series that the prepare stage stored."""
     return store.read(RESAMPLED, SCHEMAS["series_history"])
@@ -99,12 +108,15 @@ def run_validate(
 ) -> DataFrame:
     """Store a series' quality codes and flow balance; return both as one long table."""
     config = warehouse.config
+    regroup = needs_regrouping(series)
 
     def write_codes() -> None:
-        store.write_series(QUALITY_CODES, quality_codes(series, config, *limits, tolerance))
+        codes = quality_codes(series, config, *limits, tolerance)
+        store.write_series(QUALITY_CODES, codes, regroup=regroup)
 
     def write_balance() -> None:
-        store.write_series(FLOW_BALANCE, flow_balance(series, config, warehouse.areas))
+        balance = flow_balance(series, config, warehouse.areas)
+        store.write_series(FLOW_BALANCE, balance, regroup=regroup)
 
     _together(
         store, write_codes, write_balance, lambda: report_flows_without_data(series, config, store)

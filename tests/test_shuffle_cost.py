@@ -149,3 +149,15 @@ def test_only_the_codes_of_gauges_are_moved_to_the_predictions(spark, busy, stor
 
     assert rows_of(coded, "code") == [(4,)] * N_TIMES
     assert rows_shuffled(spark, lambda: coded) == 4 * N_TIMES
+
+
+def test_many_codes_of_few_days_are_stored_without_regrouping(spark, busy, store):
+    n_cells = 120_000
+    series = spark.range(n_cells).selectExpr(
+        "1L AS network_id",
+        "concat('gauge', id div 96) AS signal_name",
+        "TIMESTAMP_NTZ'2022-07-01' + id % 96 * INTERVAL 15 MINUTES AS ts",
+        "double(id) AS reading",
+    )
+    assert rows_shuffled(spark, lambda: stages.run_validate(series, busy, store)) < 1.1 * n_cells
+    assert store.read(stages.QUALITY_CODES).count() == n_cells
