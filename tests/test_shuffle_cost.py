@@ -15,6 +15,7 @@ from mainsight.queries import jobs, preparation, validation
 from mainsight.sources.store import Store
 from mainsight.sources.warehouse import Warehouse
 from mainsight.streaming.facts import FactIngest
+from mainsight.streaming.pressure import PressureAlerts
 from tests.builders import at, frame, rows_of
 from tests.recorder import plan_of
 from tests.traffic import N_FACTS, N_TIMES, busy_network, rows_shuffled
@@ -161,3 +162,14 @@ def test_many_codes_of_few_days_are_stored_without_regrouping(spark, busy, store
     )
     assert rows_shuffled(spark, lambda: stages.run_validate(series, busy, store)) < 1.1 * n_cells
     assert store.read(stages.QUALITY_CODES).count() == n_cells
+
+
+def test_a_batch_of_alerts_moves_its_sites_but_no_single_cells(shuffling, busy, store):
+    tables = Warehouse(shuffling, busy.location)
+    job = PressureAlerts(tables, Store(shuffling, store.folder))
+    job.prepare()
+    batch = tables.history.where("signal_name != 'pump0' OR minute(ts) != 0")
+    assert rows_shuffled(shuffling, lambda: job.apply(batch, "batch")) < 17 * N_TIMES
+
+    waiting = job.tables[0].read()
+    assert rows_of(waiting) == rows_of(batch.where("minute(ts) = 0"))
