@@ -173,3 +173,8 @@ def test_a_batch_of_alerts_moves_its_sites_but_no_single_cells(shuffling, busy,
 
     waiting = job.tables[0].read()
     assert rows_of(waiting) == rows_of(batch.where("minute(ts) = 0"))
+
+
+def test_judging_methods_moves_the_facts_in_packs(shuffling, busy):
+    errors = preparation.interpolation_holdout_error
+    assert rows_shuffled(shuffling, lambda: errors(shuffling, busy.location)) < 0.1 * N_FACTS
