@@ -178,3 +178,8 @@ def test_a_batch_of_alerts_moves_its_sites_but_no_single_cells(shuffling, busy,
 def test_judging_methods_moves_the_facts_in_packs(shuffling, busy):
     errors = preparation.interpolation_holdout_error
     assert rows_shuffled(shuffling, lambda: errors(shuffling, busy.location)) < 0.1 * N_FACTS
+
+
+def test_counting_filled_buckets_moves_the_facts_in_packs(spark, busy):
+    moved = rows_shuffled(spark, lambda: preparation.filled_share_daily(spark, busy.location))
+    assert moved < 0.1 * N_FACTS
