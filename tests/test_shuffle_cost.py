@@ -183,3 +183,8 @@ def test_judging_methods_moves_the_facts_in_packs(shuffling, busy):
 def test_counting_filled_buckets_moves_the_facts_in_packs(spark, busy):
     moved = rows_shuffled(spark, lambda: preparation.filled_share_daily(spark, busy.location))
     assert moved < 0.1 * N_FACTS
+
+
+def test_quarter_hour_means_move_the_facts_in_packs(shuffling, busy):
+    moved = rows_shuffled(shuffling, lambda: preparation.resampled_series(shuffling, busy.location))
+    assert moved < 0.1 * N_FACTS
