@@ -12,6 +12,7 @@ from mainsight.functions.numeric import valid_or_null
 from mainsight.operators.catalog import signals_of_kind
 from mainsight.operators.completeness import network_times, present_signals
 from mainsight.operators.joins import Lookup
+from mainsight.operators.packs import Packs
 from mainsight.operators.spans import merge_steps
 from mainsight.sources.workspace import checkpoint
 
@@ -50,9 +51,14 @@ def quality_codes(
     cells = _in_day_blocks(series.select(*CELL, valid_or_null().alias("reading")))
     step = QUARTER_HOUR // MICROSECOND
     step_back = Window.partitionBy(*SIGNAL, "block").orderBy("micros").rangeBetween(-step, -step)
-    # The join comes first, so that if it needs a shuffle, that one serves the window too.
+    day = [*SIGNAL, "block"]
+    # If the join needs a shuffle, that one serves the window too.
     return (
-        gauges.attach_to(cells, SIGNAL, "left", salt_by="block")
+        Packs.of(cells.select(*CELL, "reading", "block"), day, DAY)
+        .spread(*(day if gauges.is_small else SIGNAL))
+        .attach(gauges, SIGNAL, "left", salt_by="block")
+        .unpack()
+        .withColumn("micros", micros("ts"))
         .withColumn("step_earlier", F.max("reading").over(step_back))
         .where("ts >= block")
         .selectExpr(*CELL, "reading", code)
@@ -63,7 +69,7 @@ def _in_day_blocks(cells: DataFrame) -> DataFrame:
     """Give each cell its day as `block`, and lend a day's last quarter-hour to the next."""
     return (
         cells.withColumns({"day": floor_time("ts", DAY), "due": F.col("ts") + F.lit(QUARTER_HOUR)})
-        .withColumns({"due_day": floor_time("due", DAY), "micros": micros("ts")})
+        .withColumn("due_day", floor_time("due", DAY))
         .selectExpr("*", "explode(if(due_day = day, array(day), array(day, due_day))) AS block")
     )
 

@@ -188,3 +188,9 @@ def test_counting_filled_buckets_moves_the_facts_in_packs(spark, busy):
 def test_quarter_hour_means_move_the_facts_in_packs(shuffling, busy):
     moved = rows_shuffled(shuffling, lambda: preparation.resampled_series(shuffling, busy.location))
     assert moved < 0.1 * N_FACTS
+
+
+def test_flagging_sensors_moves_the_history_in_packs(spark, busy):
+    study = PressureStudy.of(busy)
+    assert study.winners.count() == 3
+    assert rows_shuffled(spark, lambda: diagnosis.flagged_sensors(study)) < N_TIMES
