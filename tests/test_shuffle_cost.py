@@ -194,3 +194,8 @@ def test_flagging_sensors_moves_the_history_in_packs(spark, busy):
     study = PressureStudy.of(busy)
     assert study.winners.count() == 3
     assert rows_shuffled(spark, lambda: diagnosis.flagged_sensors(study)) < N_TIMES
+
+
+def test_both_passes_for_wide_rows_move_the_facts_in_packs(spark, busy):
+    moved = rows_shuffled(spark, lambda: preparation.raw_wide_rows(spark, busy.location))
+    assert moved < 0.1 * N_FACTS
